@@ -31,7 +31,7 @@ def as_utc(instant: Column) -> Column:
 
 def from_utc(time: Column) -> Column:
     """The inverse of :func:`as_utc`."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), time))
+    return F.timestamp_seconds((time - _epoch()).cast("decimal(18, 6)"))
 
 
 def year_month(time: Column) -> Column:

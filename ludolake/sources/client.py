@@ -13,6 +13,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 from itertools import count
 from urllib.parse import parse_qs, urlencode, urljoin, urlsplit
 
@@ -61,11 +62,19 @@ class HttpTransport:
     def __init__(self, *handlers: urllib.request.BaseHandler):
         self.handlers = handlers
 
+    def __getstate__(self) -> dict:
+        return {"handlers": self.handlers}
+
+    @cached_property
+    def _opener(self) -> urllib.request.OpenerDirector:
+        # Built once per task: it loads the trusted certificates, and cannot be pickled.
+        return urllib.request.build_opener(*self.handlers)
+
     def __call__(self, url: str, timeout: float) -> tuple[int, str]:
         headers = {"Accept": "application/json", "User-Agent": "ludolake"}
-        opener = urllib.request.build_opener(*self.handlers)
+        request = urllib.request.Request(url, headers=headers)
         try:
-            with opener.open(urllib.request.Request(url, headers=headers), timeout=timeout) as reply:
+            with self._opener.open(request, timeout=timeout) as reply:
                 return reply.status, reply.read().decode(errors="replace")
         except urllib.error.HTTPError as refusal:
             refusal.close()
@@ -127,8 +136,7 @@ class PageReader:
                 status, body = transport(url, self.retry.timeout_seconds)
                 answer = _interpret(status, body)
             except (TimeoutError, ConnectionError) as fault:
-                status = None
-                answer = {"error": "timeout" if isinstance(fault, TimeoutError) else "no connection"}
+                status, answer = None, {"error": type(fault).__name__}
             transient = status is None or status in TRANSIENT_STATUSES
             if not transient or attempt > self.retry.retries:
                 break

@@ -27,7 +27,7 @@ def read_page_files(spark: SparkSession, root: str, years: Iterable[int] | None
     files, on any file system that Arrow supports.
     """
     pattern = "year=*" if years is None else "year={%s}" % ",".join(map(str, years))
-    uris = [(uri,) for uri in Location(spark, root).glob(pattern)]
+    uris = [(folder.uri,) for folder in Location(spark, root).glob(pattern)]
     folders = literal_frame(spark, uris, struct_of(folder=STRING))
 
     def open_folder(uri: str) -> tuple[fs.FileSystem, str]:

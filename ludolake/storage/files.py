@@ -33,10 +33,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The URIs below this folder that match ``pattern``."""
+    def glob(self, pattern: str) -> list["Location"]:
+        """The files and folders below this folder that match ``pattern``."""
         matches = self._files.globStatus((self / pattern)._path) or []
-        return [match.getPath().toString() for match in matches]
+        return [Location(self.spark, match.getPath().toString()) for match in matches]
 
     def any_data_file(self) -> "Location | None":
         """Some file below this folder that Spark would read, or None if there is none."""

@@ -56,7 +56,7 @@ class Table:
         """The values of the (integer) partition columns, from the names of the folders."""
         columns = self.spec.partition_by
         folders = self._folder.glob("/".join(f"{column}=*" for column in columns))
-        names = (folder.split("/")[-len(columns) :] for folder in folders)
+        names = (folder.uri.split("/")[-len(columns) :] for folder in folders)
         return sorted(tuple(int(part.partition("=")[2]) for part in name) for name in names)
 
     def append(self, rows: DataFrame) -> None:
@@ -66,17 +66,20 @@ class Table:
     def overwrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Make ``partitions`` hold exactly their share of ``rows``, even if that is nothing.
 
-        ``rows`` must not be derived from this table; :meth:`rewrite` is for that.
+        The old rows stay until the new ones are computed. If the job stops while it swaps them,
+        run it again; :meth:`rewrite` is for rows that could not be computed a second time.
         """
-        self._finish_rewrite()
-        self._overwrite(rows, partitions)
+        if self.spec.partition_by:
+            self._finish_rewrite()
+            self._overwrite(rows, partitions)
+        else:
+            self.rewrite(rows)
 
     def clear(self, partitions: Collection[int]) -> None:
         """Empty ``partitions``. A missing table or partition is no error."""
         self._finish_rewrite()
-        for value in partitions:
-            if self._partition(value).exists():
-                self._empty(value)
+        for folder in self._partition_folders(partitions):
+            self._empty(folder)
 
     def rewrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Like :meth:`overwrite`, for ``rows`` computed from the table itself.
@@ -154,27 +157,31 @@ class Table:
             return F.lit(True)
         return F.col(self.spec.partition_by[0]).isin(*partitions)
 
-    def _partition(self, value: int) -> Location:
-        return self._folder / f"{self.spec.partition_by[0]}={value:d}"
+    def _partition_folders(self, partitions: Partitions) -> list[Location]:
+        """The folders of those of ``partitions`` that exist."""
+        column = self.spec.partition_by[0]
+        values = ["*"] if partitions is None else partitions
+        return [folder for value in values for folder in self._folder.glob(f"{column}={value}")]
 
     def _overwrite(self, rows: DataFrame, partitions: Partitions) -> None:
         writer = self._writer(rows.where(self._within(partitions))).mode("overwrite")
-        if partitions is None:
-            writer.option("partitionOverwriteMode", "static").save(self.path)
+        if not self.spec.partition_by:
+            writer.save(self.path)
             return
         # A dynamic overwrite swaps all partitions in at the end of one job, but skips those that
         # get no rows. They are the ones in which a file from before the write has survived.
-        old_files = {value: self._partition(value).any_data_file() for value in partitions}
+        folders = self._partition_folders(partitions)
+        old_files = [folder.any_data_file() for folder in folders]
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-        for value, old_file in old_files.items():
+        for folder, old_file in zip(folders, old_files):
             if old_file and old_file.exists():
-                self._empty(value)
+                self._empty(folder)
 
-    def _empty(self, value: int) -> None:
+    def _empty(self, partition: Location) -> None:
         nothing = literal_frame(self.spark, [], self.spec.schema).drop(self.spec.partition_by[0])
         writer = nothing.write.format(self.spec.file_format).mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.spec.partition_by[1:]).save(self._partition(value).uri)
+        writer.partitionBy(*self.spec.partition_by[1:]).save(partition.uri)
 
     def _unfinished_rewrite(self) -> tuple[DataFrame, Partitions] | None:
         noted = self._journal.read_text() if self._journal.exists() else ""
