@@ -18,7 +18,7 @@ from ludolake.storage.scratch import Scratch, materialize
 
 def share_by_year(game_genre: DataFrame) -> DataFrame:
     """Each genre's share of a load year's games and its rank, beside those of the year before."""
-    games = label_sets(game_genre, "genre_id", ["year", "game_id"])
+    games = label_sets(game_genre, "genre_id", ["game_id", "year"])
     # Every game also counts under a null genre, which gives the year's total in the same pass.
     genre = F.explode(F.array_prepend("genre_ids", None)).alias("genre_id")
     counts = games.select("year", genre).groupBy("year", "genre_id").count()
@@ -39,7 +39,7 @@ def share_by_year(game_genre: DataFrame) -> DataFrame:
 
 def top_games(games: DataFrame, game_genre: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` most added games of each genre and load year, ties going to the smaller id."""
-    key = ["year", "game_id"]
+    key = ["game_id", "year"]
     best_first = [F.bitwise_not("added"), F.isnull("name"), "name"]
     best = first_per_key(games.dropna(subset="added"), key, best_first, ["name", "added"])
     labelled = with_labels(best, game_genre, "genre_id", key)

@@ -17,6 +17,7 @@ from ludolake.session import build_session
 from ludolake.sources.catalog import Catalog, RemoteCatalog, ServiceError, TableCatalog
 from ludolake.sources.page_files import read_page_files
 from ludolake.storage.lake import Lake
+from ludolake.storage.metastore import register_zone
 from ludolake.streaming import fetch_log, pages, reload
 from ludolake.streaming.runner import StreamRun
 
@@ -120,8 +121,8 @@ def _repair(args: Arguments) -> None:
 def _register(args: Arguments) -> None:
     """Make the warehouse and the marts known to the session's metastore."""
     lake = _lake(args)
-    lake.warehouse.register(args.database)
-    lake.marts.register(args.database)
+    for zone in (lake.warehouse, lake.marts):
+        register_zone(zone, args.database)
 
 
 def _follow(args: Arguments) -> None:

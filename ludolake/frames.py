@@ -34,6 +34,10 @@ def partition_values(rows: DataFrame, column: str = "year") -> list[int]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan over the cluster by its unique ``key`` if it has fewer splits than cores.
 

@@ -3,16 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NUMBERED_PAGE = r"(?s)\A(.*)_([0-9]{3,9})\.json\z"
+
 
 def is_page(file_path: Column) -> Column:
     """Whether a stored file counts as a page. Case matters."""
     return file_path.endswith(".json")
 
 
+def range_name(start: Column, end: Column) -> Column:
+    """``games_START_END``, with which the names of a range's pages begin."""
+    return F.format_string("games_%s_%s", *(F.date_format(day, "yyyyMMdd") for day in (start, end)))
+
+
 def page_name(start: Column, end: Column, page: Column) -> Column:
     """``games_START_END_NNN.json``. The page number is padded to three digits but never cut."""
-    bounds = (F.date_format(day, "yyyyMMdd") for day in (start, end))
-    return F.format_string("games_%s_%s_%03d.json", *bounds, page)
+    return F.format_string("%s_%03d.json", range_name(start, end), page)
+
+
+def split_page_path(file_path: Column) -> tuple[Column, Column]:
+    """A path's ``range_path`` and ``page``. The page is null if the path has no number."""
+    range_path, number = (F.regexp_extract(file_path, _NUMBERED_PAGE, group) for group in (1, 2))
+    return range_path.alias("range_path"), number.try_cast("long").alias("page")
 
 
 def in_year_folder(year: Column, name: Column) -> Column:

@@ -34,9 +34,9 @@ def suggest_genres(catalog: DataFrame) -> Evaluated:
         )
         train = in_subset(games, "train")
         commonest, its_share = _commonest_genre(train)
-        rules = _word_rules(train).where(F.col("strength") > its_share)
+        rules = scratch.keep(_word_rules(train).where(F.col("strength") > its_share))
         title_words = games.select("game_id", F.explode("words").alias("word"))
-        hints = salted_join(title_words, rules, ["word"], "game_id")
+        hints = salted_join(title_words, rules, ["word"], spread_by="game_id")
         best = last_per_key(hints, ["game_id"], ["strength", "genre_id"], ["genre_id"])
         suggestion = F.coalesce("genre_id", F.lit(commonest).cast("long"))
         result = materialize(

@@ -4,12 +4,12 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.frames import cached, literal_frame
+from ludolake.frames import literal_frame
 from ludolake.functions.games import id_set
 from ludolake.learning.holdout import Evaluated, in_subset, subset
 from ludolake.operators.label_sets import label_pair_totals
@@ -23,26 +23,27 @@ _MOST_GENRES = 2000
 def predict_popular(catalog: DataFrame, min_added: int = 100) -> Evaluated:
     """The probability that ``min_added`` users add a game, from what is known at its release."""
     popular = F.col("added") >= min_added
+    known = _known_at_release()
     games = catalog.select(
         F.col("id").alias("game_id"),
         subset(popular.isNotNull()),
         popular.alias("popular"),
         popular.cast("double").alias("label"),
-        _release_tags().alias("tags"),
+        *(values.alias(name) for name, values in known.items()),
     )
-    with cached(games):
-        train = in_subset(games, "train")
-        (rate,) = train.agg(F.avg("label")).first()
-        if rate in (None, 0, 1):
-            scored = games.withColumn("probability", F.lit(0.5 if rate is None else rate))
-        else:
-            stages = [
-                CountVectorizer(inputCol="tags", outputCol="features"),
-                LogisticRegression(regParam=0.001, tol=1e-4),
-            ]
-            scored = Pipeline(stages=stages).fit(train).transform(games)
-            scored = scored.withColumn("probability", vector_to_array("probability")[1])
-        result = materialize(scored.select("game_id", "subset", "popular", "probability", "label"))
+    train = in_subset(games, "train")
+    (rate,) = train.agg(F.avg("label")).first()
+    if rate in (None, 0, 1):
+        scored = games.withColumn("probability", F.lit(0.5 if rate is None else rate))
+    else:
+        stages = [
+            *(HashingTF(inputCol=name, outputCol=f"has_{name}", numFeatures=1024) for name in known),
+            VectorAssembler(inputCols=[f"has_{name}" for name in known], outputCol="features"),
+            LogisticRegression(regParam=0.001, tol=1e-4),
+        ]
+        scored = Pipeline(stages=stages).fit(train).transform(games)
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+    result = materialize(scored.select("game_id", "subset", "popular", "probability", "label"))
 
     test = in_subset(result, "test")
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
@@ -50,15 +51,13 @@ def predict_popular(catalog: DataFrame, min_added: int = 100) -> Evaluated:
     return Evaluated(result.drop("label"), "area under the ROC curve", *scores)
 
 
-def _release_tags() -> Column:
-    """The game's year, its labels of each kind and their number, as words."""
-
-    def tagged(ids: str) -> Column:
-        words = F.transform(id_set(ids), lambda label: F.concat_ws("=", F.lit(ids), label))
-        return F.array_append(words, F.concat_ws("#", F.lit(ids), F.size(id_set(ids))))
-
-    labels = map(tagged, ("genres.id", "platforms.platform.id", "stores.store.id"))
-    return F.array_append(F.concat(*labels), F.concat_ws("=", F.lit("year"), F.year("released")))
+def _known_at_release() -> dict[str, Column]:
+    return {
+        "genres": id_set("genres.id"),
+        "platforms": id_set("platforms.platform.id"),
+        "stores": id_set("stores.store.id"),
+        "years": F.array(F.year("released")),
+    }
 
 
 def genre_effects(catalog: DataFrame, penalty: float = 1.0) -> DataFrame:

@@ -42,7 +42,7 @@ def flat_records(records: DataFrame) -> DataFrame:
 
 def build_games(records: DataFrame, **totals: Column) -> DataFrame:
     """The first whole record of each game and year. A fractional critics' score becomes null."""
-    games = first_per_key(records, ["year", "game_id"], INPUT_ORDER, GAME_VALUES, **totals)
+    games = first_per_key(records, ["game_id", "year"], INPUT_ORDER, GAME_VALUES, **totals)
     scored = games.withColumn("metacritic", whole_number(F.col("metacritic")))
     return scored.select(*GAMES.schema.names, *totals)
 
@@ -79,20 +79,16 @@ def last_label_coverage(records: DataFrame) -> DataFrame:
 
 
 def label_elements(records: DataFrame, dimensions: tuple[TableSpec, ...] = DIMENSIONS) -> DataFrame:
-    """One row per label of each record, with its place ``element`` in the record's array."""
+    """Each record once per label, with that label's ``name`` and its place ``element``."""
     arrays = (
         F.struct(F.lit(spec.name).alias("dim_table"), F.col(_LABELS[spec.name]).alias("labels"))
         for spec in dimensions
     )
-    origin = ["year", "landed_at", *INPUT_ORDER]
-    elements = records.select(*origin, F.inline(F.array(*arrays))).select(
-        *origin,
-        "dim_table",
-        F.size("labels").alias("size"),
-        F.posexplode("labels").alias("element", "label"),
+    elements = records.select("*", F.inline(F.array(*arrays))).select(
+        "*", F.size("labels").alias("size"), F.posexplode("labels").alias("element", "label")
     )
     return elements.select(
-        *origin,
+        *records.drop("name").columns,
         "dim_table",
         "element",
         (F.col("element") == F.col("size") - 1).alias("is_last"),

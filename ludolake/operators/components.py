@@ -8,7 +8,7 @@ shrink geometrically, and no step adds edges. An edge always points from a ``nod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.operators.salting import salted_join, with_group_minimum
+from ludolake.operators.salting import salted_join
 from ludolake.storage.scratch import Scratch
 
 
@@ -21,32 +21,38 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = scratch.keep(oriented.where(F.col("node") != F.col("parent")).distinct())
-    while not _only_stars(edges):
-        edges = scratch.keep(_small_star(_large_star(edges)))
+    nodes = scratch.keep(_describe_nodes(edges))
+    # The edges are stars when every node that has a parent is on no other edge.
+    while not nodes.where(F.col("lowest").isNotNull() & (F.col("count") > 1)).isEmpty():
+        edges = scratch.keep(_small_star(_large_star(edges, nodes), nodes))
+        nodes = scratch.keep(_describe_nodes(edges))
 
-    roots = edges.groupBy("parent").agg((F.count("*") + 1).alias("size"))
-    leaves = salted_join(edges, roots, ["parent"], "node")
-    members = leaves.unionByName(roots.withColumn("node", F.col("parent")))
-    return members.select("node", F.col("parent").alias("component"), "size")
+    members = nodes.select("node", F.coalesce("lowest", "node").alias("component"))
+    roots = nodes.where(F.col("lowest").isNull()).select(F.col("node").alias("component"), "count")
+    sized = salted_join(members, roots, ["component"], spread_by="node", counts=roots)
+    return sized.select("node", "component", (F.col("count") + 1).alias("size"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end on to that node's smallest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
-    moved = salted_join(edges, lowest, ["parent"], "node", "left")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
+def _describe_nodes(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``lowest`` parent, if it has any, and the ``count`` of its edges."""
+    ends = edges.select(F.explode(F.array("node", "parent")).alias("node"), "parent")
+    lowest = F.min(F.when(F.col("parent") < F.col("node"), F.col("parent")))
+    return ends.groupBy("node").agg(lowest.alias("lowest"), F.count("*").alias("count"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node its smallest parent, and hang its other parents below that one."""
-    is_lowest = F.col("parent") == F.col("lowest")
-    child = F.when(is_lowest, F.col("node")).otherwise(F.col("parent"))
-    known = with_group_minimum(edges, ["node"], "parent", "lowest")
-    return known.select(child, "lowest").toDF("node", "parent").distinct()
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Move each edge's lower end on to that node's lowest parent."""
+    parents = nodes.withColumnRenamed("node", "parent")
+    moved = salted_join(edges, parents.drop("count"), ["parent"], "left", "node", parents)
+    return moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent is on no other edge."""
-    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    nodes = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("edges"))
-    return nodes.where((F.col("is_child") == 1) & (F.col("edges") > 1)).isEmpty()
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Leave each node its lowest parent, and hang its other parents below that one.
+
+    The large-star step gives no node more parents, so the counts from before it still hold.
+    """
+    lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    known = salted_join(edges, lowest, ["node"], spread_by="parent", counts=nodes)
+    child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
+    return known.select(child, "lowest").toDF("node", "parent").distinct()

@@ -6,6 +6,7 @@ not by the size of the catalog.
 
 from collections.abc import Iterable
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,12 @@ def calendar_years(years: Iterable[int]) -> list[Span]:
 
 
 def span_frame(spark: SparkSession, spans: Iterable[Span]) -> DataFrame:
-    """Inclusive spans as ranges. Each belongs to the ``year`` in which it starts."""
+    """Disjoint inclusive spans as ranges. Each belongs to the ``year`` in which it starts."""
+    spans = sorted(spans)
+    if any(end < start for start, end in spans):
+        raise ValueError("A date span ends before it starts")
+    if any(start <= end for (_, end), (start, _) in pairwise(spans)):
+        raise ValueError("Date spans overlap")
     rows = [(start.year, start, end) for start, end in spans]
     return literal_frame(spark, rows, struct_of(year=LONG, range_start=DATE, range_end=DATE))
 

@@ -2,7 +2,7 @@
 
 ``dropDuplicates`` keeps an arbitrary row, and ranking in a window sends every copy of a key to one
 task. These aggregate instead, so each map task forwards at most one candidate per key. Null keys
-count as one key.
+count as one key. Name the most selective key column first: Spark sorts fastest on that one.
 """
 
 from collections.abc import Callable, Sequence

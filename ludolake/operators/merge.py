@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.operators.salting import salted_join
+
 
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     """A join condition between two aliased frames under which null equals null."""
@@ -20,21 +22,15 @@ def merge_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     Every target row whose key is in the source is ``updated`` to the source's values, even nulls.
     Other source rows are ``inserted``, and other target rows are ``kept``. A null key matches
     nothing. ``source`` must hold each non-null key once.
-
-    This is a left join plus an anti join because adaptive execution can split a hot target key in
-    those, but not in a full outer join.
     """
     values = [name for name in target.columns if name != key]
-    changes = source.select(key, F.struct(*values).alias("_new"))
-    matched = F.col("_new").isNotNull()
-    stored = target.join(changes, key, "left").select(
-        key,
-        F.when(matched, F.col("_new")).otherwise(F.struct(*values)).alias("_row"),
-        F.when(matched, "updated").otherwise("kept").alias("action"),
-    )
-    inserted = source.join(target.select(key).distinct(), key, "left_anti")
-    return (
-        stored.select(key, "_row.*", "action")
-        .unionByName(inserted.select(key, *values, F.lit("inserted").alias("action")))
-        .select(*target.columns, "action")
+    old, new = F.col("_old"), F.col("_new")
+    both = salted_join(
+        target.select(key, F.struct(*values).alias("_old")),
+        source.select(key, F.struct(*values).alias("_new")),
+        [key],
+        "full",
     )
+    action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
+    merged = both.select(key, F.coalesce(new, old).alias("_merged"), action.alias("action"))
+    return merged.select(key, "_merged.*", "action").select(*target.columns, "action")

@@ -5,26 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludolake.functions.arrays import or_empty
 from ludolake.functions.numbers import ceil_div
 from ludolake.operators.date_ranges import RANGE
 from ludolake.operators.ranking import with_running_total
 
 
 def paginate(games: DataFrame, ranges: DataFrame, page_size: int) -> DataFrame:
-    """Give each game in one of the disjoint ``ranges`` its ``position`` and ``page`` from 1.
+    """Join games to the disjoint ``ranges`` they are in, with ``position`` and ``page`` from 1.
 
     A range runs from its newest game to its oldest, then by ``id``, which must be unique.
     ``range_count`` is its number of games. A placeholder date can hold much of the catalog, so
     games are ranked in blocks of neighbouring ids: no task sorts more than 2**16 games.
     """
-    days = ranges.select(*RANGE, F.explode(F.sequence(*RANGE)).alias("released"))
+    days = ranges.withColumn("released", F.explode(F.sequence(*RANGE)))
     newest_first = F.struct(-F.unix_date("released"), F.shiftright("id", 40))
     levels = [newest_first, F.shiftright("id", 16), F.col("id")]
     ranked = with_running_total(games.join(days, "released"), RANGE, levels, F.lit(1))
     position = F.col("before") + 1
     return ranked.select(
         *games.columns,
-        *RANGE,
+        *ranges.columns,
         F.col("total").alias("range_count"),
         position.alias("position"),
         ceil_div(position, page_size).alias("page"),
@@ -54,3 +55,16 @@ def page_blocks(ranges: DataFrame, pages: Column, size: int) -> DataFrame:
     blocks = ranges.where(pages > 0).withColumn("block", F.explode(numbers))
     end = F.col("block") * size
     return blocks.withColumns({"first_page": end - size + 1, "last_page": F.least(end, pages)})
+
+
+def with_missing_pages(blocks: DataFrame, stored: DataFrame, size: int) -> DataFrame:
+    """Add the ascending pages of each block that ``stored`` lacks, as ``missing``.
+
+    Both sides name their range by ``range_path``. They meet block by block, so no task gathers
+    all pages of a range.
+    """
+    block = ceil_div(F.col("page"), size).alias("block")
+    present = stored.groupBy("range_path", block).agg(F.collect_set("page").alias("present"))
+    missing = F.array_except(F.sequence("first_page", "last_page"), or_empty("present"))
+    both = blocks.join(present, ["range_path", "block"], "left")
+    return both.select(*blocks.columns, missing.alias("missing"))

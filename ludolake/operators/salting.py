@@ -1,36 +1,61 @@
-"""Bring a per-key result back to the key's rows without gathering a hot key in one task.
+"""Join rows to a per-key lookup without gathering a hot key in one task.
 
-Adaptive execution cannot split a join whose other side is an aggregate on the same key, so these
-salt by hand. A key gets one slot per salt that its rows really have, so rare keys are not
-multiplied. The salt is a hash of the data, so a retried task computes the same one.
+Adaptive execution splits a hot key only in some joins: not in a full outer one, and not if the
+other side is an aggregate on the same key. This join does not depend on it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALTS_PER_PARTITION = 4
+from ludolake.functions.numbers import ceil_div
 
+ROWS_PER_SALT = 20_000
 
-def with_group_minimum(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the smallest ``value`` of each non-null key as ``name``. Rows must be distinct."""
-    salted = _salt(rows, value)
-    slots = salted.groupBy(*key, "_salt").agg(F.min(value).alias(name))
-    slots = slots.withColumn(name, F.min(name).over(Window.partitionBy(*key)))
-    return salted.join(slots, [*key, "_salt"]).drop("_salt")
+# This bounds the broadcast. A key outside this many largest ones has under 0.01% of the rows.
+_MOST_SALTED_KEYS = 10_000
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    spread_by: str | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join to ``lookup`` that spreads each key's rows by their ``spread_by``."""
-    salted = _salt(rows, spread_by)
-    slots = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(slots, [*key, "_salt"], how).drop("_salt")
-
-
-def _salt(rows: DataFrame, column: str) -> DataFrame:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.lit(partitions * _SALTS_PER_PARTITION)
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(column), salts))
+    """An inner, left or full join in which only hot keys are salted and their lookups copied.
+
+    A hot key's rows are spread by their ``spread_by``. Without one they are spread by the split
+    they were read from, which also parts identical rows and is the same when a task is retried.
+    ``counts`` spares a pass over ``rows`` if each key's rough ``count`` is already known.
+    """
+    key = list(key)
+    counts = rows.groupBy(*key).count() if counts is None else counts
+    hot = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *key)
+    # Wrapped in a struct, a null key can be found hot too.
+    salts = F.broadcast(
+        hot.limit(_MOST_SALTED_KEYS).select(
+            F.struct(*key).alias("_key"), ceil_div(F.col("count"), ROWS_PER_SALT).alias("_salts")
+        )
+    )
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        marked = side.withColumn("_key", F.struct(*key)).join(salts, "_key", "left")
+        return marked.withColumn("_salts", F.coalesce("_salts", F.lit(1))).drop("_key")
+
+    spread = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+    left = with_salts(rows).withColumns({"_salt": F.pmod(spread, "_salts"), "_row": F.lit(True)})
+    # A null key meets no row, so its lookup needs no copies.
+    can_match = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    right = (
+        with_salts(lookup)
+        .withColumn("_salts", F.when(can_match, F.col("_salts")).otherwise(1))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    )
+    joined = left.drop("_salts").join(right, [*key, "_salt"], how)
+    if how == "full":
+        # A copy that met no row is not an unmatched key: other copies of it did.
+        joined = joined.where(F.col("_row") | (F.col("_salts") == 1))
+    return joined.drop("_salt", "_salts", "_row")

@@ -10,6 +10,7 @@ more than meeting every other set directly takes the direct way instead. Both wa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.frames import shuffle_partitions, stack
 from ludolake.operators.ranking import top_per_group
 from ludolake.operators.salting import salted_join
 from ludolake.storage.scratch import Scratch
@@ -35,17 +36,16 @@ def nearest_by_jaccard(items: DataFrame, count: int, scratch: Scratch) -> DataFr
     )
     number_of_sets, largest = sets.agg(F.count("*"), F.max("size")).first()
     most_labels = min(number_of_sets.bit_length(), _MOST_INDEXED_LABELS)
-    indexed = F.col("size") <= most_labels
-    overlaps = _overlaps_by_subset(sets.where(indexed), wanted)
+    # Few stored bytes turn into many rows here, so the work is not left to the files' splits.
+    spread = sets.repartition(shuffle_partitions(scratch.spark), "set_id")
+    small, large = spread.where(F.col("size") <= most_labels), sets.where(F.col("size") > most_labels)
+    overlaps = [_overlaps_by_subset(small, wanted)]
     if largest and largest > most_labels:
-        overlaps = overlaps.unionByName(_overlaps_by_label(sets.where(~indexed), sets))
-        overlaps = overlaps.unionByName(
-            _overlaps_by_label(sets.where(indexed), sets.where(~indexed))
-        )
+        overlaps += [_overlaps_by_label(large, spread), _overlaps_by_label(small, large)]
     closeness = F.col("shared") / (F.col("size") + F.col("peer_size") - F.col("shared"))
-    nearest = top_per_group(overlaps, ["set_id"], [closeness.desc(), "peer_set"], wanted)
+    nearest = top_per_group(stack(overlaps), ["set_id"], [closeness.desc(), "peer_set"], wanted)
 
-    candidates = salted_join(items, _best_members(nearest, sets, wanted), ["labels"], "id")
+    candidates = salted_join(items, _best_members(nearest, sets, wanted), ["labels"], spread_by="id")
     others = F.filter("peers", lambda peer: peer.peer_id != F.col("id"))
     return candidates.select("id", F.posexplode(F.slice(others, 1, count))).select(
         "id",
@@ -79,7 +79,7 @@ def _overlaps_by_subset(sets: DataFrame, wanted: int) -> DataFrame:
         .agg(F.collect_list(peer).alias("smallest"))
     )
     return (
-        salted_join(subsets, index, ["subset"], "set_id")
+        salted_join(subsets, index, ["subset"], spread_by="set_id")
         .select("set_id", "size", "shared", F.inline("smallest"))
         .groupBy("set_id", "size", "peer_set", "peer_size")
         .agg(F.max("shared").alias("shared"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ludolake.frames import literal_frame
 from ludolake.functions.dates import as_utc
 from ludolake.functions.numbers import sum_or_zero
-from ludolake.functions.pages import in_year_folder, page_name
+from ludolake.functions.pages import in_year_folder, page_name, range_name, split_page_path
 from ludolake.operators.date_ranges import RANGE, Span, calendar_years, span_frame
+from ludolake.operators.paging import with_missing_pages
 from ludolake.sources.catalog import Catalog, raise_first_failure
 from ludolake.storage.scratch import Scratch
 from ludolake.storage.table import Table
@@ -80,7 +81,8 @@ def extract_spans(
     blocks = catalog.blocks(plan, max_pages)
     with Scratch(catalog.spark) as scratch:
         if rerun is Rerun.RESUME:
-            blocks = scratch.keep(_unfinished(blocks, raw.read().where(F.col("year").isin(years))))
+            stored = raw.read().where(F.col("year").isin(years))
+            blocks = scratch.keep(_unfinished(blocks, stored, catalog.scope.block_size))
         answers = catalog.fetch(blocks, scratch)
         totals = {row.year: row.asDict() for row in _yearly_totals(answers).collect()}
         failed = sum(figures.pop("failures") for figures in totals.values())
@@ -110,25 +112,26 @@ def warn_of_oversized_days(plan: DataFrame, cap: Column) -> None:
         log.warning("%s alone holds %d games, more than the cap of %d", day, games, limit)
 
 
-def _page_path() -> Column:
-    return in_year_folder(F.col("year"), page_name(*map(F.col, RANGE), F.col("page")))
-
-
 def _as_pages(answers: DataFrame) -> DataFrame:
+    name = page_name(*map(F.col, RANGE), F.col("page"))
     return answers.where((F.col("http_status") == 200) & F.col("error").isNull()).select(
-        _page_path().alias("file_path"),
+        in_year_folder(F.col("year"), name).alias("file_path"),
         "year",
         as_utc(F.current_timestamp()).alias("landed_at"),
         "body",
     )
 
 
-def _unfinished(blocks: DataFrame, stored: DataFrame) -> DataFrame:
+def _unfinished(blocks: DataFrame, stored: DataFrame, block_size: int) -> DataFrame:
     """The blocks that lack a page, each cut to start at the first one it lacks."""
-    pages = blocks.withColumn("page", F.explode(F.sequence("first_page", "last_page")))
-    missing = pages.withColumn("file_path", _page_path()).join(stored, "file_path", "left_anti")
-    rest = [name for name in blocks.columns if name != "first_page"]
-    return missing.groupBy(*rest).agg(F.min("page").alias("first_page"))
+    range_path = in_year_folder(F.col("year"), range_name(*map(F.col, RANGE)))
+    compared = with_missing_pages(
+        blocks.withColumn("range_path", range_path),
+        stored.select(*split_page_path(F.col("file_path"))),
+        block_size,
+    )
+    resumed = compared.withColumn("first_page", F.array_min("missing"))
+    return resumed.where(F.col("first_page").isNotNull()).select(*blocks.columns)
 
 
 def _yearly_totals(answers: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def reconcile_pages(log: DataFrame, files: DataFrame) -> DataFrame:
         *newest.columns, in_year_folder(F.year("range_start"), name).alias("file_path")
     )
     expected = (
-        salted_join(fetched.distinct(), newest, newest.columns, "file_path")
+        salted_join(fetched, newest, newest.columns)
         .groupBy("file_path")
         .agg(F.lit(True).alias("expected"))
     )

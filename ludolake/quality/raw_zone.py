@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.arrays import or_empty
 from ludolake.functions.numbers import ceil_div
-from ludolake.models.normalize import GAME_FIELDS, MODEL_FIELDS
-from ludolake.operators.paging import page_blocks
+from ludolake.functions.pages import split_page_path
+from ludolake.models.normalize import GAME_FIELDS, MODEL_FIELDS, label_elements
+from ludolake.operators.paging import page_blocks, with_missing_pages
 from ludolake.schemas import GAME_VALUES
 from ludolake.scope import PAGE_SIZE
 from ludolake.sources import page_json
 from ludolake.storage.scratch import materialize
 
-_NUMBERED_PAGE = r"(?s)\A(.*)_([0-9]{3,9})\.json\z"
 _PAGES_PER_BLOCK = 1024
 
 
@@ -46,17 +46,10 @@ def range_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     A range is ``complete`` if no page is missing and it has as many distinct games as stated. A
     catalog that changes while it is paged shifts games between pages, which loses or repeats some.
     """
-    numbered = pages.where(F.col("file_path").rlike(_NUMBERED_PAGE))
-    readable = page_json.parse_pages(numbered, ["id"]).where(F.col("verdict") == "ok")
+    readable = page_json.parse_pages(pages, ["id"]).where(F.col("verdict") == "ok")
+    named = readable.select(*split_page_path(F.col("file_path")), "count", F.col("results.id").alias("ids"))
     # Three aggregations follow. Keeping the ids spares each of them a parse of every page.
-    found = materialize(
-        readable.select(
-            F.regexp_extract("file_path", _NUMBERED_PAGE, 1).alias("range_path"),
-            F.regexp_extract("file_path", _NUMBERED_PAGE, 2).cast("long").alias("page"),
-            "count",
-            F.col("results.id").alias("ids"),
-        )
-    )
+    found = materialize(named.where(F.col("page").isNotNull()))
     ranges = found.groupBy("range_path").agg(
         F.coalesce(F.max("count"), F.lit(0)).alias("expected_records"),
         F.count("*").alias("pages_found"),
@@ -86,14 +79,10 @@ def range_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
 
 
 def _missing_pages(expected: DataFrame, found: DataFrame) -> DataFrame:
-    """Compare block by block, so that only the missing pages of a range are ever gathered."""
     blocks = page_blocks(expected, F.col("pages"), _PAGES_PER_BLOCK)
-    block = ceil_div(F.col("page"), _PAGES_PER_BLOCK).alias("block")
-    present = found.groupBy("range_path", block).agg(F.collect_set("page").alias("present"))
-    absent = F.array_except(F.sequence("first_page", "last_page"), or_empty("present"))
     return (
-        blocks.join(present, ["range_path", "block"], "left")
-        .select("range_path", F.explode(absent).alias("page"))
+        with_missing_pages(blocks, found, _PAGES_PER_BLOCK)
+        .select("range_path", F.explode("missing").alias("page"))
         .groupBy("range_path")
         .agg(F.sort_array(F.collect_list("page")).alias("missing_pages"))
     )
@@ -132,16 +121,42 @@ def record_conflicts(pages: DataFrame) -> DataFrame:
     Processing keeps the first copy in input order, which a stale page can hold.
     """
     records = page_json.read_records(pages, GAME_FIELDS).where(F.col("game_id").isNotNull())
-    versions = records.groupBy("year", "game_id", *GAME_VALUES).agg(
+    versions = records.groupBy("game_id", "year", *GAME_VALUES).agg(
         F.count("*").alias("copies"),
         F.min(F.struct(*page_json.INPUT_ORDER)).alias("first"),
         F.max(F.struct("landed_at", *page_json.INPUT_ORDER)).alias("newest"),
     )
-    games = versions.groupBy("year", "game_id").agg(
+    games = versions.groupBy("game_id", "year").agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
         F.min("first")["file_path"].alias("kept_path"),
         F.max("newest")["file_path"].alias("newest_path"),
         (F.max_by("first", "newest") != F.min("first")).alias("kept_is_outdated"),
     )
-    return games.where(F.col("copies") > 1)
+    return games.where(F.col("copies") > 1).select("year", *games.drop("year").columns)
+
+
+def label_spellings(pages: DataFrame) -> DataFrame:
+    """Every name under which a year's records give a genre or platform id, and how often.
+
+    A dimension takes the last name seen, so one stray record can rename a genre on the dashboard.
+    That shows as a ``chosen`` name with a small ``share``.
+    """
+    label = ("year", "dim_table", "label_id")
+    spellings = (
+        label_elements(page_json.read_records(pages, ["genres", "platforms"]))
+        .where(F.col("label_id").isNotNull())
+        .groupBy("name", *label)
+        .agg(
+            F.count("*").alias("uses"),
+            F.max(F.struct(*page_json.INPUT_ORDER, "element")).alias("last_use"),
+        )
+    )
+    same_label = Window.partitionBy(*label)
+    return spellings.select(
+        *label,
+        "name",
+        "uses",
+        (F.col("uses") / F.sum("uses").over(same_label)).alias("share"),
+        (F.col("last_use") == F.max("last_use").over(same_label)).alias("chosen"),
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ludolake.frames import Tables, partition_values, stack
 from ludolake.functions.arrays import names_where, or_empty
 from ludolake.functions.dates import release_date
+from ludolake.functions.numbers import sum_or_zero
 from ludolake.schemas import GAME_VALUES
+from ludolake.scope import Scope
 
 # Each bridge column, and the table that should have a row for its values.
 REFERENCES = (
@@ -67,7 +69,7 @@ def reload_diff(stored: Tables, batch: Tables) -> DataFrame:
 
     games = (
         both_sides("games")
-        .groupBy("year", "game_id")
+        .groupBy("game_id", "year")
         .agg(
             F.min("waiting").alias("is_new"),
             (~F.max("waiting")).alias("is_gone"),
@@ -80,10 +82,10 @@ def reload_diff(stored: Tables, batch: Tables) -> DataFrame:
         if dimension != "games"
     )
     relabelled = (
-        pairs.groupBy("year", "game_id", "field", "label")
+        pairs.groupBy("game_id", "year", "field", "label")
         .agg(_varies("waiting").alias("on_both_sides"))
         .where(~F.col("on_both_sides"))
-        .groupBy("year", "game_id")
+        .groupBy("game_id", "year")
         .agg(F.sort_array(F.collect_set("field")).alias("labels"))
     )
     on_both = ~F.col("is_new") & ~F.col("is_gone")
@@ -94,11 +96,41 @@ def reload_diff(stored: Tables, batch: Tables) -> DataFrame:
         .when(F.size(fields) > 0, "changed")
         .otherwise("same")
     )
-    return games.join(relabelled, ["year", "game_id"], "left").select(
+    return games.join(relabelled, ["game_id", "year"], "left").select(
         "year", "game_id", change.alias("change"), fields.alias("changed_fields")
     )
 
 
+def staleness(games: DataFrame, catalog: DataFrame, scope: Scope = Scope()) -> DataFrame:
+    """How far each load year has fallen behind the catalog, to tell which is worth a refresh.
+
+    Of a year's ``stored_games``, some are ``gone`` from the scope or have lost their date, and some
+    have ``moved`` to another year, where a refresh would store them a second time. ``missing``
+    games belong to the year but are not stored under it. ``added_since`` is how much the adds of
+    all the others have grown.
+    """
+    stored = (
+        games.dropna(subset="game_id")
+        .groupBy("game_id", "year")
+        .agg(F.max("added").alias("stored_added"))
+    )
+    listed = scope.select(catalog.dropna(subset="released")).select(
+        F.col("id").alias("game_id"), F.year("released").cast("long").alias("due_year"), "added"
+    )
+    years = F.array_distinct(F.array_compact(F.array("year", "due_year")))
+    both = stored.join(listed, "game_id", "full").withColumn("concerns", F.explode(years))
+    is_stored, is_due = (F.col("concerns") == F.col(year) for year in ("year", "due_year"))
+    due_games = F.count_distinct(F.when(is_due, F.col("game_id")))
+    growth = F.col("added") - F.col("stored_added")
+    return both.groupBy(F.col("concerns").alias("year")).agg(
+        F.count_if(is_stored).alias("stored_games"),
+        F.count_if(F.col("due_year").isNull()).alias("gone"),
+        F.count_if(~is_due).alias("moved"),
+        (due_games - F.count_if(is_stored & is_due)).alias("missing"),
+        sum_or_zero(F.when(is_stored & is_due, growth)).alias("added_since"),
+    )
+
+
 def _varies(column: str) -> Column:
     """Aggregate whether a column has more than one value, counting null as a value."""
     partly_null = F.count(column).between(1, F.count("*") - 1)

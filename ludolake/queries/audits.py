@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.quality import data_tests, fetch_log, raw_zone, warehouse
-from ludolake.queries.shared_sql import DATED_GAMES, RECORDS, TRANSIENT_FAULT
+from ludolake.queries.shared_sql import DATED_GAMES, RECORDS, SCOPE, SIGHTINGS, TRANSIENT_FAULT
 from ludolake.sources.snapshot import Snapshot
 
 
@@ -133,6 +133,27 @@ FROM judged WHERE game_id IS NOT NULL AND year IN (SELECT year FROM batch_games)
 """
 
 
+def warehouse_staleness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How far each load year has fallen behind today's catalog."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return warehouse.staleness(snapshot["games"], snapshot["catalog_games"])
+
+
+WAREHOUSE_STALENESS_SQL = f"""
+WITH {SCOPE},
+stored AS (
+    SELECT year, game_id, max(added) AS added FROM games WHERE game_id IS NOT NULL GROUP BY ALL),
+due AS (
+    SELECT year(released) AS year, id AS game_id, added FROM in_scope WHERE released IS NOT NULL)
+SELECT year, count(stored.game_id) AS stored_games,
+    count(*) FILTER (game_id NOT IN (SELECT game_id FROM due)) AS gone,
+    count(*) FILTER (due.game_id IS NULL AND game_id IN (SELECT game_id FROM due)) AS moved,
+    count(*) FILTER (stored.game_id IS NULL) AS missing,
+    coalesce(sum(due.added - stored.added), 0)::BIGINT AS added_since
+FROM stored FULL JOIN due USING (year, game_id) GROUP BY ALL
+"""
+
+
 def check_page_shape(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """A verdict on every raw file, and whether it would fail its year."""
     return raw_zone.page_shapes(Snapshot(spark, snapshot_dir).pages())
@@ -218,6 +239,24 @@ FROM versioned GROUP BY ALL HAVING count(*) > 1
 """
 
 
+def label_spellings(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The competing names of each genre and platform id, and which one its dimension takes."""
+    return raw_zone.label_spellings(Snapshot(spark, snapshot_dir).pages())
+
+
+LABEL_SPELLINGS_SQL = f"""
+WITH {SIGHTINGS},
+placed AS (
+    SELECT *, count(*) OVER label AS total,
+        row_number() OVER (label ORDER BY file_path, pos, element) AS turn
+    FROM sightings WHERE label_id IS NOT NULL
+    WINDOW label AS (PARTITION BY year, dim_table, label_id))
+SELECT year, dim_table, label_id, name, count(*) AS uses, count(*) / max(total) AS share,
+    bool_or(turn = total) AS chosen
+FROM placed GROUP BY ALL
+"""
+
+
 def reconcile_landed_pages(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The raw zone against what the newest runs fetched: current, missing and stale pages."""
     snapshot = Snapshot(spark, snapshot_dir)

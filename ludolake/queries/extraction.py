@@ -115,7 +115,7 @@ def page_budget(
     runs = plan.withColumn("max_pages", F.explode(F.lit(list(limits)).cast("array<bigint>")))
     budget = paging.spend_page_limit(runs, F.col("max_pages"), PAGE_SIZE, ["max_pages", "year"])
     reached = budget.withColumn("position", F.least("games_count", F.col("pages_allowed") * PAGE_SIZE))
-    games = paging.paginate(catalog.games, plan, PAGE_SIZE)
+    games = paging.paginate(catalog.games, plan.select(*RANGE), PAGE_SIZE)
     return reached.join(games, [*RANGE, "position"], "left").select(
         "max_pages",
         *RANGE,

@@ -14,6 +14,7 @@ from ludolake.queries.sandbox import game_totals, label_rows, new_lake, yearly_r
 from ludolake.queries.shared_sql import LOADED, yearly_counts
 from ludolake.schemas import DIMENSIONS, GAMES, STRING, YEARLY_TABLES, struct_of
 from ludolake.sources.snapshot import Snapshot
+from ludolake.storage.metastore import register_table
 from ludolake.storage.scratch import materialize
 
 
@@ -114,7 +115,7 @@ def load_parquet(spark: SparkSession, snapshot_dir: str) -> DataFrame:
         if mode != "create":
             table.append(snapshot["games"])
         load.load_parquet(snapshot.path("batch_games"), table, truncate=mode == "truncate")
-        table.register(name)
+        register_table(table, name)
         return spark.table(name).withColumn("mode", F.lit(mode))
 
     loaded = run_together(spark, load_by, ["append", "truncate", "create"])

@@ -24,6 +24,11 @@ class Scope:
     page_size: int = PAGE_SIZE
     range_cap: int = RANGE_CAP
 
+    @property
+    def block_size(self) -> int:
+        """The pages of a range that just fits the cap."""
+        return -(-self.range_cap // self.page_size)
+
     def on_platform(self) -> Column:
         return _has_any("platforms.platform.id", self.platforms)
 

@@ -56,7 +56,6 @@ class Catalog(ABC):
         self.spark = spark
         self.scope = scope
         self._reader = reader
-        self._block_size = -(-scope.range_cap // scope.page_size)
 
     @abstractmethod
     def count(self, ranges: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ class Catalog(ABC):
         was counted.
         """
         budget = spend_page_limit(plan, F.lit(max_pages).cast("long"), self.scope.page_size)
-        blocks = page_blocks(budget, F.col("pages_allowed"), self._block_size)
+        blocks = page_blocks(budget, F.col("pages_allowed"), self.scope.block_size)
         open_ended = F.lit(max_pages is None) & (F.col("last_page") == F.col("pages_planned"))
         return blocks.withColumn("open_ended", open_ended).select(*_BLOCK)
 
@@ -204,17 +203,20 @@ class TableCatalog(Catalog):
 
     def render(self, blocks: DataFrame) -> DataFrame:
         """Each block once per ``page``, with the JSON ``body`` of that page."""
-        ranked = paginate(self.games, blocks.select(*RANGE).distinct(), self.scope.page_size)
+        wanted = blocks.groupBy(*RANGE).agg(
+            F.min("first_page").alias("from_page"), F.max("last_page").alias("to_page")
+        )
         record = F.to_json(F.struct(*CATALOG_GAMES.schema.names), {"ignoreNullFields": "false"})
         page = F.col("page")
         pages = (
-            ranked.withColumn("block", ceil_div(page, self._block_size))
-            .join(blocks, [*RANGE, "block"])
-            .where(page.between(F.col("first_page"), F.col("last_page")))
-            .select(*_BLOCK, "page", "range_count", "position", record.alias("record"))
+            paginate(self.games, wanted, self.scope.page_size)
+            .where(page.between(F.col("from_page"), F.col("to_page")))
+            .withColumns({"block": ceil_div(page, self.scope.block_size), "record": record})
             .repartition(*RANGE, "block")
-            .groupBy(*_BLOCK, "page", "range_count")
+            .groupBy("page", *RANGE, "block", "range_count")
             .agg(F.sort_array(F.collect_list(F.struct("position", "record"))).alias("ordered"))
+            # Blocks grow with the catalog, yet look tiny to the planner: never broadcast them.
+            .join(blocks.hint("shuffle_hash"), [*RANGE, "block"])
         )
         has_next = page * self.scope.page_size < F.col("range_count")
         bounds = (F.col(bound).cast("string") for bound in RANGE)

@@ -8,7 +8,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.frames import literal_frame
+from ludolake.frames import literal_frame, shuffle_partitions
 from ludolake.functions.dates import as_utc
 from ludolake.functions.pages import in_year_folder
 from ludolake.schemas import STRING, struct_of
@@ -59,8 +59,8 @@ def read_page_files(spark: SparkSession, root: str, years: Iterable[int] | None
 
     listing = folders.repartition(max(len(uris), 1)).mapInArrow(list_files, _LISTING)
     # The listing is tiny next to the files, so adaptive execution must not size the tasks by it.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = listing.repartition(tasks, "name").mapInArrow(read_files, f"{_LISTING}, body string")
+    spread = listing.repartition(shuffle_partitions(spark), "name")
+    files = spread.mapInArrow(read_files, f"{_LISTING}, body string")
     year = F.substring_index("folder", "=", -1).cast("long")
     return files.select(
         in_year_folder(year, F.col("name")).alias("file_path"),

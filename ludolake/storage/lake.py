@@ -46,13 +46,6 @@ class Zone:
             self.spark, lambda name: self[name].overwrite(tables[name], partitions), tables
         )
 
-    def register(self, database: str) -> None:
-        """Make the tables that exist known to SQL users as ``database.<name>``."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-        for name, table in self.tables.items():
-            if table.exists():
-                table.register(f"{database}.{name}")
-
 
 class Lake:
     """All zones below one root, which may be on any file system that Spark can write to.

@@ -120,20 +120,6 @@ class Table:
                 self.rewrite(merged, partitions)
             self.append(rows.where(~self._within(partitions)))
 
-    def register(self, name: str) -> None:
-        """Make the table's current files known to SQL users as the external table ``name``."""
-        columns, partition_by = self.spec.schema.toDDL(), ", ".join(self.spec.partition_by)
-        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        location = self._folder.qualified().replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) "
-            f"USING {self.spec.file_format} {layout} LOCATION '{location}'",
-            {"name": name},
-        )
-        if partition_by:
-            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
-        self.spark.catalog.refreshTable(name)
-
     def _scan(self) -> DataFrame:
         schema = self.spec.schema
         if not self._folder.exists():

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ludolake.frames import cached, partition_values, run_together, stack, use_all_cores
 from ludolake.models.normalize import label_elements
 from ludolake.operators.dedup import first_per_key, last_per_key
+from ludolake.operators.label_sets import count_shared_games
 from ludolake.plans.raw_zone import DAMAGED_PAGES, damaged_pages
 from ludolake.schemas import DIMENSIONS, DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, struct_of
 from ludolake.scope import MAJOR_PLATFORMS
@@ -21,12 +22,23 @@ _GAME_VALUES = {"name": STRING, "released": STRING, "rating": DOUBLE, "added": L
 LIVE_GAMES = TableSpec(
     "live_games",
     struct_of(
-        year=LONG, game_id=LONG, file_path=STRING, **_GAME_VALUES, copies=LONG, pos=LONG,
+        year=LONG,
+        game_id=LONG,
+        file_path=STRING,
+        **_GAME_VALUES,
+        copies=LONG,
+        pos=LONG,
         batch_id=LONG,
     ),
-    key=("year", "game_id"),
+    key=("game_id", "year"),
     partition_by=("year",),
 )
+KNOWN_LABELS = TableSpec(
+    "known_labels",
+    struct_of(game_id=LONG, dim_table=STRING, label_id=LONG, batch_id=LONG),
+    key=("game_id", "dim_table", "label_id"),
+    partition_by=("batch_id",),
+)
 LIVE_GENRE_PLATFORM_COUNTS = TableSpec(
     "live_genre_platform_counts",
     struct_of(genre_id=LONG, platform_id=LONG, games_count=LONG, batch_id=LONG),
@@ -101,23 +113,35 @@ def follow_dimensions(pages: DataFrame, lake: Lake, run: StreamRun) -> Streaming
 def follow_genre_platform_counts(pages: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Keep the exact number of distinct games per genre and major platform.
 
-    A game's genres and platforms may come from different pages. Each is let through once, and
-    their join then emits each combination once, so a micro-batch holds exactly what to add.
+    A game's genres and platforms may come from different pages, so each label of a game is stored
+    under the micro-batch that first showed it. A combination is new if either of its labels is,
+    and only the games with a new label are looked at again.
     """
-    counts = lake.table(LIVE_GENRE_PLATFORM_COUNTS)
-
-    def labels(field: str, ids: str, name: str) -> DataFrame:
-        records = read_records(pages, ["id", field])
-        return records.select("game_id", F.explode(ids).alias(name)).dropna()
-
-    genres = labels("genres", "genres.id", "genre_id")
-    platforms = labels("platforms", "platforms.platform.id", "platform_id")
-    major = platforms.where(F.col("platform_id").isin(*MAJOR_PLATFORMS))
+    known, counts = lake.table(KNOWN_LABELS), lake.table(LIVE_GENRE_PLATFORM_COUNTS)
+    is_genre = F.col("dim_table") == "genres"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        both = stack([counts.read(), batch.withColumn("games_count", F.lit(1))])
+        records = read_records(use_all_cores(batch, "file_path"), ["id", "genres", "platforms"])
+        labels = label_elements(records).select(*KNOWN_LABELS.key).dropna()
+        seen = labels.where(is_genre | F.col("label_id").isin(*MAJOR_PLATFORMS)).distinct()
+        earlier = known.read().where(F.col("batch_id") < batch_id)
+        fresh = seen.join(earlier, seen.columns, "left_anti")
+        known.overwrite(fresh.withColumn("batch_id", F.lit(batch_id)), [batch_id])
+
+        history, is_new = known.read(), F.col("batch_id") == batch_id
+        touched = history.join(history.where(is_new), "game_id", "left_semi")
+        label = F.struct("label_id", is_new.alias("is_new"))
+        pairs = count_shared_games(
+            touched.where(is_genre).withColumn("genre", label),
+            "genre",
+            touched.where(~is_genre).withColumn("platform", label),
+            "platform",
+        )
+        gains = pairs.where("genre.is_new OR platform.is_new").selectExpr(
+            "genre.label_id AS genre_id", "platform.label_id AS platform_id", "games_count"
+        )
         total = add_once("games_count", batch_id).alias("games_count")
-        totals = both.groupBy(*counts.spec.key).agg(total)
+        totals = stack([counts.read(), gains]).groupBy(*counts.spec.key).agg(total)
         counts.rewrite(totals.withColumn("batch_id", F.lit(batch_id)))
 
-    return run.start(genres.dropDuplicates().join(major.dropDuplicates(), "game_id"), add)
+    return run.start(pages, add)

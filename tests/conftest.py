@@ -12,7 +12,9 @@ from tests.awkward import write_awkward_snapshot
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -40,7 +42,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "the lake"))
 
 
 @pytest.fixture

@@ -2,10 +2,12 @@
 
 import json
 import logging
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from ludolake.operators.date_ranges import span_frame
 from ludolake.plans.extract import ExtractTotals, Rerun, extract_year
@@ -85,6 +87,24 @@ def test_pages_of_an_older_plan_go_only_when_asked(spark, lake, rerun, stale):
     assert landed_ids(lake, 2019) == [999]
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, lake):
+    service = FakeService(GAMES)
+
+    def dying(url: str, timeout: float) -> tuple[int, str]:
+        if "page=2" in url and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return service(url, timeout)
+
+    extract_year(RemoteCatalog(spark, URL, ACCESS_KEY, SCOPE, transport=dying), lake.raw, 2020)
+    assert landed_ids(lake) == IN_SCOPE
+
+
+@pytest.mark.parametrize("spans", [[(LAST_DAY, NEW_YEAR)], [(NEW_YEAR, LAST_DAY), (LAST_DAY,) * 2]])
+def test_reversed_and_overlapping_spans_are_refused(spark, spans):
+    with pytest.raises(ValueError):
+        span_frame(spark, spans)
+
+
 def test_a_refused_probe_fails_before_anything_is_written(spark, lake):
     with pytest.raises(ServiceError, match="HTTP 401"):
         extract_year(remote(spark, key="wrong"), lake.raw, 2020)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ludolake.schemas import LONG, STRING, TableSpec, struct_of
 from ludolake.storage import scratch
+from ludolake.storage.metastore import register_table
 from ludolake.storage.table import Table
 from tests.builders import bag, frame
 
@@ -106,12 +107,14 @@ def test_a_clustered_table_is_sorted_across_its_files(spark, lake, settings):
     assert len(files) > 1 and texts == sorted(texts)
 
 
-def test_a_registered_table_follows_reloads(spark, stored):
-    stored.register("registered_notes")
+def test_a_registered_table_follows_reloads_and_keeps_its_name(spark, lake, stored):
+    register_table(stored, "registered_notes")
     assert bag(spark.sql("SELECT id, text, year FROM registered_notes")) == bag(START)
     stored.overwrite(notes(spark, [(5, "all", 2025)]))
-    stored.register("registered_notes")
+    register_table(stored, "registered_notes")
     assert bag(spark.table("registered_notes")) == bag([(5, "all", 2025)])
+    with pytest.raises(FileExistsError):
+        register_table(lake.raw, "registered_notes")
 
 
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
