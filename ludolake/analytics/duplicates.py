@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ludolake.functions.games import has_title, plain_title
 from ludolake.operators.components import connected_components
 from ludolake.operators.salting import salted_join
-from ludolake.storage.scratch import Scratch
+from ludolake.storage.scratch import Scratch, materialize
 
 
 def listing_clusters(listings: DataFrame) -> DataFrame:
@@ -16,19 +16,16 @@ def listing_clusters(listings: DataFrame) -> DataFrame:
     such links through any chain of renames. Each id is linked only to the smallest id of its title
     and date, so a title with a million listings makes a million edges, not their square.
     """
-    scratch = Scratch(listings.sparkSession)
     usable = F.col("game_id").isNotNull() & (F.col("released") != "") & has_title(F.col("name"))
-    titled = listings.where(usable).select(
-        "game_id", F.struct(plain_title(F.col("name")).alias("title"), "released").alias("listing")
+    listing = F.struct(plain_title(F.col("name")).alias("title"), "released")
+    titled = listings.where(usable).select("game_id", listing.alias("listing"))
+    groups = titled.groupBy("listing").agg(
+        F.min("game_id").alias("first_id"),
+        F.max("game_id").alias("last_id"),
+        F.count("*").alias("count"),
     )
-    shared = scratch.keep(
-        titled.groupBy("listing")
-        .agg(
-            F.min("game_id").alias("first_id"),
-            F.max("game_id").alias("last_id"),
-            F.count("*").alias("count"),
-        )
-        .where(F.col("first_id") < F.col("last_id"))
-    )
-    links = salted_join(titled, shared, ["listing"], counts=shared).select("game_id", "first_id")
-    return connected_components(links, scratch).toDF("game_id", "cluster_id", "cluster_size")
+    with Scratch(listings.sparkSession) as scratch:
+        shared = scratch.keep(groups.where(F.col("first_id") < F.col("last_id")))
+        linked = salted_join(titled, shared, ["listing"], counts=shared)
+        clusters = connected_components(linked.select("game_id", "first_id"), scratch)
+        return materialize(clusters.toDF("game_id", "cluster_id", "cluster_size"))

@@ -36,12 +36,13 @@ def release_calendar(staged_games: DataFrame, game_platform: DataFrame) -> DataF
         .agg(F.trunc(F.max("released_date"), "month").alias("month"))
         .where(F.col("month").isNotNull())
     )
-    counts = with_labels(months, game_platform, "platform_id").groupBy("platform_id", "month").count()
+    releases = with_labels(months, game_platform, "platform_id")
+    counts = releases.groupBy("platform_id", "month").count()
     # Each month with releases also stands in for the empty months up to the next one.
     platform = Window.partitionBy("platform_id")
     until = F.coalesce(F.add_months(F.lead("month").over(platform.orderBy("month")), -1), "month")
     filled = counts.withColumn("until", until).select(
-        "*", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+        "*", F.explode(F.expr("sequence(month, until, INTERVAL 1 MONTH)")).alias("month_start")
     )
     games_count = F.when(F.col("month_start") == F.col("month"), F.col("count")).otherwise(0)
     last_twelve = platform.orderBy("month_start").rowsBetween(-11, 0)

@@ -36,11 +36,12 @@ def games_across_years(sketches: DataFrame) -> DataFrame:
         "first_year", F.explode(F.filter(years, lambda first: first <= F.col("year")))
     ).withColumn("last_year", F.explode(F.filter(years, lambda last: last >= F.col("year"))))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("games"))
-    return spans.groupBy("genre_id", "first_year", "last_year").agg(estimate.alias("games_estimate"))
+    per_span = spans.groupBy("genre_id", "first_year", "last_year")
+    return per_span.agg(estimate.alias("games_estimate"))
 
 
 def added_quantiles(games: DataFrame, game_genre: DataFrame) -> DataFrame:
-    """Each genre's exact number of games, and its estimated 50th, 90th and 99th percentile of adds."""
+    """Each genre's exact number of games, and estimates of three percentiles of their adds."""
     percentiles = (50, 90, 99)
     estimates = F.percentile_approx("added", [p / 100 for p in percentiles], _RANK_ACCURACY)
     return (

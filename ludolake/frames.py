@@ -29,8 +29,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def partition_values(rows: DataFrame, column: str = "year") -> list[int]:
-    """The ascending values of a column that tables are partitioned by, such as the load year."""
+def partition_values(rows: DataFrame, column: str = "year") -> list:
+    """The ascending values of a column that splits data into a few parts, such as the load year."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
@@ -50,11 +50,12 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Cache ``frames`` for the block. Their lineage stays, so a lost executor loses no rows."""
-    own = [frame.persist() for frame in frames if not frame.is_cached]
+    for frame in frames:
+        frame.persist()
     try:
         yield
     finally:
-        for frame in reversed(own):
+        for frame in reversed(frames):
             frame.unpersist()
 
 

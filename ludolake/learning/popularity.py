@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.frames import literal_frame
+from ludolake.functions.arrays import or_empty
 from ludolake.functions.games import id_set
 from ludolake.learning.holdout import Evaluated, in_subset, subset
 from ludolake.operators.label_sets import label_pair_totals
@@ -23,13 +24,12 @@ _MOST_GENRES = 2000
 def predict_popular(catalog: DataFrame, min_added: int = 100) -> Evaluated:
     """The probability that ``min_added`` users add a game, from what is known at its release."""
     popular = F.col("added") >= min_added
-    known = _known_at_release()
     games = catalog.select(
         F.col("id").alias("game_id"),
         subset(popular.isNotNull()),
         popular.alias("popular"),
         popular.cast("double").alias("label"),
-        *(values.alias(name) for name, values in known.items()),
+        _facts_at_release().alias("facts"),
     )
     train = in_subset(games, "train")
     (rate,) = train.agg(F.avg("label")).first()
@@ -37,8 +37,7 @@ def predict_popular(catalog: DataFrame, min_added: int = 100) -> Evaluated:
         scored = games.withColumn("probability", F.lit(0.5 if rate is None else rate))
     else:
         stages = [
-            *(HashingTF(inputCol=name, outputCol=f"has_{name}", numFeatures=1024) for name in known),
-            VectorAssembler(inputCols=[f"has_{name}" for name in known], outputCol="features"),
+            HashingTF(inputCol="facts", outputCol="features", numFeatures=2**13, binary=True),
             LogisticRegression(regParam=0.001, tol=1e-4),
         ]
         scored = Pipeline(stages=stages).fit(train).transform(games)
@@ -51,13 +50,14 @@ def predict_popular(catalog: DataFrame, min_added: int = 100) -> Evaluated:
     return Evaluated(result.drop("label"), "area under the ROC curve", *scores)
 
 
-def _known_at_release() -> dict[str, Column]:
-    return {
-        "genres": id_set("genres.id"),
-        "platforms": id_set("platforms.platform.id"),
-        "stores": id_set("stores.store.id"),
-        "years": F.array(F.year("released")),
-    }
+def _facts_at_release() -> Column:
+    """A code for the game's year and for each of its genres, platforms and stores."""
+
+    def codes(ids: str) -> Column:
+        return F.transform(or_empty(ids), lambda label: F.xxhash64(F.lit(ids), label))
+
+    labels = map(codes, ("genres.id", "platforms.platform.id", "stores.store.id"))
+    return F.concat(*labels, F.array(F.xxhash64(F.year("released"))))
 
 
 def genre_effects(catalog: DataFrame, penalty: float = 1.0) -> DataFrame:

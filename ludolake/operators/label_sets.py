@@ -59,4 +59,5 @@ def label_pair_totals(games: DataFrame, labels: str, /, **amounts: Column) -> Da
     padded = profiles.withColumn(labels, F.array_prepend(labels, None))
     firsts = padded.select("*", F.posexplode(labels).alias("place", "label_a"))
     partners = F.slice(labels, F.col("place") + 1, F.size(labels))
-    return firsts.withColumn("label_b", F.explode(partners)).groupBy("label_a", "label_b").agg(*sums)
+    pairs = firsts.withColumn("label_b", F.explode(partners))
+    return pairs.groupBy("label_a", "label_b").agg(*sums)

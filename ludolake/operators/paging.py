@@ -18,7 +18,8 @@ def paginate(games: DataFrame, ranges: DataFrame, page_size: int) -> DataFrame:
     ``range_count`` is its number of games. A placeholder date can hold much of the catalog, so
     games are ranked in blocks of neighbouring ids: no task sorts more than 2**16 games.
     """
-    days = ranges.withColumn("released", F.explode(F.sequence(*RANGE)))
+    # Disjoint ranges have at most one row per calendar day.
+    days = F.broadcast(ranges.withColumn("released", F.explode(F.sequence(*RANGE))))
     newest_first = F.struct(-F.unix_date("released"), F.shiftright("id", 40))
     levels = [newest_first, F.shiftright("id", 16), F.col("id")]
     ranked = with_running_total(games.join(days, "released"), RANGE, levels, F.lit(1))

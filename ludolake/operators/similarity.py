@@ -38,14 +38,16 @@ def nearest_by_jaccard(items: DataFrame, count: int, scratch: Scratch) -> DataFr
     most_labels = min(number_of_sets.bit_length(), _MOST_INDEXED_LABELS)
     # Few stored bytes turn into many rows here, so the work is not left to the files' splits.
     spread = sets.repartition(shuffle_partitions(scratch.spark), "set_id")
-    small, large = spread.where(F.col("size") <= most_labels), sets.where(F.col("size") > most_labels)
+    indexed = F.col("size") <= most_labels
+    small, large = spread.where(indexed), sets.where(~indexed)
     overlaps = [_overlaps_by_subset(small, wanted)]
     if largest and largest > most_labels:
         overlaps += [_overlaps_by_label(large, spread), _overlaps_by_label(small, large)]
     closeness = F.col("shared") / (F.col("size") + F.col("peer_size") - F.col("shared"))
     nearest = top_per_group(stack(overlaps), ["set_id"], [closeness.desc(), "peer_set"], wanted)
 
-    candidates = salted_join(items, _best_members(nearest, sets, wanted), ["labels"], spread_by="id")
+    best = _best_members(nearest, sets, wanted)
+    candidates = salted_join(items, best, ["labels"], spread_by="id")
     others = F.filter("peers", lambda peer: peer.peer_id != F.col("id"))
     return candidates.select("id", F.posexplode(F.slice(others, 1, count))).select(
         "id",

@@ -32,7 +32,8 @@ def load_years(batch: Tables, warehouse: Zone, years: Collection[int]) -> None:
     """Load ``years`` of ``batch`` as if one by one in ascending order, with one write per table."""
     replace_years(batch, warehouse, years)
     in_years = F.col("year").isin(*years)
-    upsert_dimensions({spec.name: batch[spec.name].where(in_years) for spec in DIMENSIONS}, warehouse)
+    labels = {spec.name: batch[spec.name].where(in_years) for spec in DIMENSIONS}
+    upsert_dimensions(labels, warehouse)
     log.info("Loaded %s", sorted(years))
 
 
@@ -57,7 +58,9 @@ def load_parquet(path: str, table: Table, truncate: bool = False) -> None:
 
 def upsert_dimensions(batch: Tables, warehouse: Zone) -> None:
     names = [spec.name for spec in DIMENSIONS]
-    run_together(warehouse.spark, lambda name: upsert_dimension(batch[name], warehouse[name]), names)
+    run_together(
+        warehouse.spark, lambda name: upsert_dimension(batch[name], warehouse[name]), names
+    )
 
 
 def upsert_dimension(labels: DataFrame, dimension: Table) -> None:

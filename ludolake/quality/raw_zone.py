@@ -47,7 +47,8 @@ def range_completeness(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
     catalog that changes while it is paged shifts games between pages, which loses or repeats some.
     """
     readable = page_json.parse_pages(pages, ["id"]).where(F.col("verdict") == "ok")
-    named = readable.select(*split_page_path(F.col("file_path")), "count", F.col("results.id").alias("ids"))
+    ids = F.col("results.id").alias("ids")
+    named = readable.select(*split_page_path(F.col("file_path")), "count", ids)
     # Three aggregations follow. Keeping the ids spares each of them a parse of every page.
     found = materialize(named.where(F.col("page").isNotNull()))
     ranges = found.groupBy("range_path").agg(

@@ -11,7 +11,7 @@ from ludolake.schemas import GAME_VALUES
 from ludolake.scope import Scope
 
 # Each bridge column, and the table that should have a row for its values.
-REFERENCES = (
+FOREIGN_KEYS = (
     ("game_genre", "game_id", "games"),
     ("game_genre", "genre_id", "genres"),
     ("game_platform", "game_id", "games"),
@@ -22,7 +22,7 @@ REFERENCES = (
 def orphans(tables: Tables) -> DataFrame:
     """Bridge ids without a game, genre or platform row, which the marts would drop silently."""
 
-    def missing(bridge: str, column: str, referenced: str) -> DataFrame:
+    def missing(bridge: str, column: str, parent: str) -> DataFrame:
         used = (
             tables[bridge]
             .where(F.col(column).isNotNull())
@@ -33,11 +33,11 @@ def orphans(tables: Tables) -> DataFrame:
                 F.max("year").alias("last_year"),
             )
         )
-        absent = used.join(tables[referenced].select(column).distinct(), column, "left_anti")
+        absent = used.join(tables[parent].select(column).distinct(), column, "left_anti")
         where = (F.lit(bridge).alias("table_name"), F.lit(column).alias("column_name"))
         return absent.withColumnRenamed(column, "missing_id").select(*where, "*")
 
-    return stack(missing(*reference) for reference in REFERENCES)
+    return stack(missing(*foreign_key) for foreign_key in FOREIGN_KEYS)
 
 
 def release_year_verdicts(games: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def reload_diff(stored: Tables, batch: Tables) -> DataFrame:
     )
     pairs = stack(
         both_sides(bridge).withColumnRenamed(column, "label").withColumn("field", F.lit(dimension))
-        for bridge, column, dimension in REFERENCES
+        for bridge, column, dimension in FOREIGN_KEYS
         if dimension != "games"
     )
     relabelled = (

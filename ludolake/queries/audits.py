@@ -70,9 +70,9 @@ CHECK_ORPHANS_SQL = "UNION ALL".join(
     f"""
 SELECT '{bridge}' AS table_name, '{column}' AS column_name, {column} AS missing_id,
     count(*) AS row_count, min(year) AS first_year, max(year) AS last_year
-FROM {bridge} ANTI JOIN {referenced} USING ({column}) WHERE {column} IS NOT NULL GROUP BY ALL
+FROM {bridge} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL GROUP BY ALL
 """
-    for bridge, column, referenced in warehouse.REFERENCES
+    for bridge, column, parent in warehouse.FOREIGN_KEYS
 )
 
 
@@ -125,7 +125,8 @@ judged AS (
             WHEN fields IS NULL THEN 'same'
             ELSE 'changed' END AS change
     FROM (SELECT DISTINCT year, game_id FROM games) AS old
-        FULL JOIN batch_games AS new USING (year, game_id) LEFT JOIN differing USING (year, game_id))
+        FULL JOIN batch_games AS new USING (year, game_id)
+        LEFT JOIN differing USING (year, game_id))
 SELECT year, game_id, change,
     list_select(['name', 'released', 'rating', 'ratings_count', 'added', 'playtime', 'metacritic',
         'genres', 'platforms'], if(change = 'changed', fields, [])) AS changed_fields
@@ -184,7 +185,8 @@ def range_completeness(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 RANGE_COMPLETENESS_SQL = rf"""
 WITH {RECORDS},
 numbered AS (
-    SELECT *, unnest(regexp_extract(file_path, '^(.*)_([0-9]{{3,9}})\.json$', ['range_path', 'page']))
+    SELECT *,
+        unnest(regexp_extract(file_path, '^(.*)_([0-9]{{3,9}})\.json$', ['range_path', 'page']))
     FROM readable),
 ranges AS (
     SELECT range_path, coalesce(max(try_cast(doc ->> 'count' AS BIGINT)), 0) AS expected_records,
@@ -213,7 +215,8 @@ members AS (
     FROM (SELECT year, record, count(*) OVER (PARTITION BY year) AS in_year FROM records))
 SELECT year, field,
     CASE WHEN kind = 'varchar' THEN 'string'
-        WHEN kind IN ('null', 'boolean', 'array', 'object') THEN kind ELSE 'number' END AS json_type,
+        WHEN kind IN ('null', 'boolean', 'array', 'object') THEN kind
+        ELSE 'number' END AS json_type,
     count(*) AS records, count(*) / max(in_year) AS share,
     field NOT IN ('id', 'name', 'released', 'rating', 'ratings_count', 'added', 'playtime',
         'metacritic', 'genres', 'platforms') AS unused
@@ -270,7 +273,8 @@ WITH newest AS (
 expected AS (
     SELECT DISTINCT printf('year=%d/%s_games_%s_%s_%03d.json', year(range_start), feed,
         strftime(range_start, '%Y%m%d'), strftime(range_end, '%Y%m%d'), page) AS file_path
-    FROM fetch_log JOIN newest USING (feed, year, run_id) WHERE kind = 'page' AND http_status = 200),
+    FROM fetch_log JOIN newest USING (feed, year, run_id)
+    WHERE kind = 'page' AND http_status = 200),
 landed AS (SELECT * FROM raw_pages WHERE ends_with(file_path, '.json'))
 SELECT file_path,
     CASE WHEN expected.file_path IS NULL THEN 'stale'

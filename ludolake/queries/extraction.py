@@ -91,7 +91,9 @@ def bounded_date_ranges(
     )
 
 
-BOUNDED_DATE_RANGES_SQL = f"WITH RECURSIVE {PLAN} SELECT *, games_count > cap AS oversized FROM plan"
+BOUNDED_DATE_RANGES_SQL = f"""
+WITH RECURSIVE {PLAN} SELECT *, games_count > cap AS oversized FROM plan
+"""
 
 
 def paginate(spark: SparkSession, snapshot_dir: str) -> DataFrame:
@@ -114,9 +116,10 @@ def page_budget(
     plan = materialize(_plan(catalog))
     runs = plan.withColumn("max_pages", F.explode(F.lit(list(limits)).cast("array<bigint>")))
     budget = paging.spend_page_limit(runs, F.col("max_pages"), PAGE_SIZE, ["max_pages", "year"])
-    reached = budget.withColumn("position", F.least("games_count", F.col("pages_allowed") * PAGE_SIZE))
+    last_position = F.least("games_count", F.col("pages_allowed") * PAGE_SIZE)
+    reached, place = budget.withColumn("position", last_position), [*RANGE, "position"]
     games = paging.paginate(catalog.games, plan.select(*RANGE), PAGE_SIZE)
-    return reached.join(games, [*RANGE, "position"], "left").select(
+    return reached.join(games.join(reached, place, "left_semi"), place, "left").select(
         "max_pages",
         *RANGE,
         "pages_planned",

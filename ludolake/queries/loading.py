@@ -150,7 +150,7 @@ FROM ({yearly_counts()})
 def replace_year(
     spark: SparkSession, snapshot_dir: str, also: tuple[int, ...] = (2023,)
 ) -> DataFrame:
-    """The games after reloading the waiting years and ``also``, for which the batch may be empty."""
+    """The games after reloading the waiting years, and ``also`` years that the batch may lack."""
     snapshot = Snapshot(spark, snapshot_dir)
     games = new_lake(spark, snapshot.warehouse([GAMES])).warehouse["games"]
     games.overwrite(snapshot["batch_games"], {*snapshot.batch_years(), *also})

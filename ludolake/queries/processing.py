@@ -37,7 +37,8 @@ def sink_raw_pages(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 SINK_RAW_PAGES_SQL = r"""
 SELECT file_path, year, strlen(stored) AS body_bytes, sha256(stored) AS body_sha256
-FROM (SELECT *, regexp_replace(body, '([?&]key=)[^&"]*', '\1REDACTED', 'g') AS stored FROM raw_pages)
+FROM (
+    SELECT *, regexp_replace(body, '([?&]key=)[^&"]*', '\1REDACTED', 'g') AS stored FROM raw_pages)
 WHERE ends_with(file_path, '.json')
 """
 

@@ -23,7 +23,7 @@ def yearly_rows(tables: Tables) -> DataFrame:
 
 
 def label_rows(tables: Tables) -> DataFrame:
-    """The rows of both dimensions together, with their ``dim_table`` and their id as ``label_id``."""
+    """The rows of both dimensions together, identified by ``dim_table`` and ``label_id``."""
     return stack(
         tables[spec.name]
         .withColumnRenamed(*spec.key, "label_id")

@@ -100,6 +100,10 @@ platform_pairs AS (
     WHERE game_id IS NOT NULL AND platform_id IS NOT NULL)
 """
 
+YEARLY_GENRE_PAIRS = """
+pairs AS (SELECT DISTINCT * FROM game_genre WHERE game_id IS NOT NULL AND genre_id IS NOT NULL)
+"""
+
 # Defines loaded_games, loaded_game_genre and loaded_game_platform: the tables after a load.
 LOADED = ",".join(
     f"""

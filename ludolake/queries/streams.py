@@ -41,7 +41,8 @@ def stream_dimension_upsert(spark: SparkSession, snapshot_dir: str) -> DataFrame
     """Both dimensions, upserted as pages land, the newest landed name winning."""
     lake = _drain(pages.follow_dimensions, Snapshot(spark, snapshot_dir).stream("raw_pages"))
     stored = {name: lake.table(spec).read() for name, spec in pages.LIVE_DIMENSIONS.items()}
-    return label_rows(stored).select("dim_table", "label_id", "name", "first_seen_at", "last_seen_at")
+    labels = label_rows(stored)
+    return labels.select("dim_table", "label_id", "name", "first_seen_at", "last_seen_at")
 
 
 STREAM_DIMENSION_UPSERT_SQL = f"""

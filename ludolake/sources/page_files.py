@@ -18,7 +18,9 @@ _LISTING = "folder string, name string, modified timestamp"
 _FILES_PER_BATCH = 256
 
 
-def read_page_files(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
+def read_page_files(
+    spark: SparkSession, root: str, years: Iterable[int] | None = None
+) -> DataFrame:
     """Every file in the folders of ``years`` (or of all years) as a row of a raw pages table.
 
     Spark's file sources skip empty files and names that start with ``_`` or ``.``, and they hold

@@ -10,8 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.frames import cached, literal_frame, partition_values
-from ludolake.operators.merge import same_key
+from ludolake.frames import literal_frame, partition_values
 from ludolake.schemas import TableSpec
 from ludolake.storage.files import Location
 from ludolake.storage.scratch import Scratch
@@ -101,24 +100,23 @@ class Table:
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of those with the same key; null keys equal each other.
 
-        Only partitions that hold such a key are rewritten. The others are appended to.
+        The key includes the partition column, so only the partitions of ``rows`` are searched.
+        Those that hold one of the keys are rewritten, and the others appended to. ``rows`` is
+        evaluated several times.
         """
         if not self.exists():
             self.append(rows)
             return
-        with cached(rows):
-            rows = self._conform(rows)
-            stored, keys = self.read().alias("stored"), rows.select(*self.spec.key).alias("new")
-            match = same_key("stored", "new", self.spec.key)
-            merged = stored.join(keys, match, "left_anti").unionByName(rows)
-            if not self.spec.partition_by:
-                self.rewrite(merged)
-                return
-            replaced = stored.join(keys, match, "left_semi")
-            partitions = partition_values(replaced, self.spec.partition_by[0])
-            if partitions:
-                self.rewrite(merged, partitions)
-            self.append(rows.where(~self._within(partitions)))
+        column, rows = self.spec.partition_by[0], self._conform(rows)
+        touched = set(partition_values(rows, column))
+        stored = self.read().where(self._within(touched)).alias("stored")
+        keys = rows.select(*self.spec.key).alias("new")
+        match = [F.expr(f"stored.{name} <=> new.{name}") for name in self.spec.key]
+        changed = set(partition_values(stored.join(keys, match, "left_semi"), column))
+        if changed:
+            self.rewrite(stored.join(keys, match, "left_anti").unionByName(rows), changed)
+        if touched - changed:
+            self.append(rows.where(self._within(touched - changed)))
 
     def _scan(self) -> DataFrame:
         schema = self.spec.schema

@@ -19,6 +19,7 @@ DATES += ["2020-02-29", "2023-11-30", "2024-01-01", "2018-06-15"]
 GENRE_IDS = [None, 1, 2, 3, 10, 52, 52, 52, 99]
 PLATFORM_IDS = [None, 4, 4, 7, 186, 187, 18, 999]
 LABEL_NAMES = [None, "Indie", "indie", "Indie ", "Ação"]
+STATUSES = [200, 200, 200, 404, 429, 500, 502, 503, 504, None, None]
 DAMAGED_BODIES = [
     "",
     "null",
@@ -36,6 +37,7 @@ DAMAGED_BODIES = [
 def write_awkward_snapshot(folder: Path, seed: int = 7) -> None:
     dice = _Dice(seed)
     batch_years = [2022, 2024, 2026]
+    labels = dice.labels([*batch_years, 2027])
     write_snapshot(
         folder,
         catalog_games=dice.catalog(),
@@ -49,7 +51,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 7) -> None:
         batch_games=_one_per(dice.games(batch_years), "game_id", "year"),
         batch_game_genre=_one_per(dice.bridge("genre_id", GENRE_IDS, [2021, 2024, 2026])),
         batch_game_platform=_one_per(dice.bridge("platform_id", PLATFORM_IDS, [2024])),
-        batch_labels=2 * _one_per(dice.labels([*batch_years, 2027]), "dim_table", "label_id", "year"),
+        batch_labels=2 * _one_per(labels, "dim_table", "label_id", "year"),
     )
 
 
@@ -109,7 +111,9 @@ class _Dice(random.Random):
 
         days = [None, date(2019, 12, 31), date(2026, 1, 1), *[date(2025, 12, 31)] * 8]
         days += [date(year, month, 1) for year in range(2020, 2026) for month in (1, 3)]
-        ids = {self.choice([1, -1]) * self.getrandbits(self.choice([8, 20, 62])) for _ in range(900)}
+        ids = {
+            self.choice([1, -1]) * self.getrandbits(self.choice([8, 20, 62])) for _ in range(900)
+        }
         return [
             {
                 "id": game_id,
@@ -149,7 +153,8 @@ class _Dice(random.Random):
         files[2022, "manifest.json"] = '{"note": "\\"results\\": 5"}'
         files[2022, "notes.txt"] = files[2023, "only.JSON"] = "not a page"
         for year in range(2018, 2023):
-            names = [f"f_games_{year}0101_{year}0630_{n}.json" for n in ("001", "0001", "003", 1000)]
+            numbers = ("001", "0001", "003", "1000")
+            names = [f"f_games_{year}0101_{year}0630_{number}.json" for number in numbers]
             for name in [*names, "_patch.json", "é_002.json", "🎲_002.json", "￮_002.json"]:
                 body = {
                     "count": self.choice([None, 0, 41, 130, 45000]),
@@ -171,6 +176,7 @@ class _Dice(random.Random):
 
     def fetch_log(self) -> list[dict]:
         days = [date(2020, 1, 1), date(2020, 6, 30), date(2025, 12, 31)]
+        start = datetime(2026, 1, 31, 23)
         attempts = [
             {
                 "attempt_id": attempt_id,
@@ -182,8 +188,8 @@ class _Dice(random.Random):
                 "range_end": self.choice(days),
                 "page": self.choice([1, 2, 3, 1000, 32768, 32769]),
                 "attempt": self.randint(1, 6),
-                "requested_at": datetime(2026, 1, 31, 23) + timedelta(seconds=30 * self.randrange(240)),
-                "http_status": self.choice([200, 200, 200, 404, 429, 500, 502, 503, 504, None, None]),
+                "requested_at": start + timedelta(seconds=30 * self.randrange(240)),
+                "http_status": self.choice(STATUSES),
                 "net_error": self.choice([None, "timeout", "connection", "other"]),
                 "elapsed_ms": self.choice([None, 5, 250]),
                 "total_count": self.choice([None, 0, 40, 81]),

@@ -43,7 +43,8 @@ def test_yearly_sketches_answer_every_span_within_five_percent(spark, any_dir):
         FROM pairs JOIN years AS a ON a.year <= pairs.year JOIN years AS b ON b.year >= pairs.year
         GROUP BY ALL"""
     exact = [tuple(row.values()) for row in run_sql(statement, any_dir).to_pylist()]
-    found = {row[:3]: row[3] for row in estimates.approx_games_across_years(spark, any_dir).collect()}
+    result = estimates.approx_games_across_years(spark, any_dir)
+    found = {row[:3]: row[3] for row in result.collect()}
     assert len(found) == len(exact)
     assert all(abs(found[row[:3]] - row[3]) <= max(2, 0.05 * row[3]) for row in exact)
 
@@ -58,7 +59,8 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, any_dir):
     assert {row.genre_id: row.games_count for row in found} == {g: len(v) for g, v in exact.items()}
     for genre_id, games, *quantiles in found:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last = bisect_left(exact[genre_id], value) + 1, bisect_right(exact[genre_id], value)
+            first = bisect_left(exact[genre_id], value) + 1
+            last = bisect_right(exact[genre_id], value)
             slack = 0.005 * games + 1
             assert first <= last and first - slack <= share * games <= last + slack
 
@@ -109,7 +111,7 @@ def test_predicted_scores_beat_the_mean_on_held_out_games(spark, sample_dir):
 def test_popular_games_are_ranked_above_the_others(spark, sample_dir):
     games = with_truth(estimates.predict_popular_games(spark, sample_dir), sample_dir)
     test = games.query("subset == 'test'")
-    hits, others = (test.probability[(test.added >= 100) == side].to_numpy() for side in (True, False))
+    hits, others = (test.query(side).probability.values for side in ("added >= 100", "added < 100"))
     assert games.probability.between(0, 1).all()
     assert np.greater.outer(hits, others).mean() >= 0.75
 
@@ -123,7 +125,11 @@ def test_suggested_genres_beat_the_commonest_one(spark, sample_dir):
     assert hits >= 1.5 * sum(commonest in labels for labels in test.labels)
 
 
-MODELS = [critic_score.predict_metacritic, popularity.predict_popular, genre_suggestion.suggest_genres]
+MODELS = [
+    critic_score.predict_metacritic,
+    popularity.predict_popular,
+    genre_suggestion.suggest_genres,
+]
 
 
 @pytest.mark.parametrize("model", MODELS)

@@ -45,7 +45,8 @@ def test_a_remote_service_and_a_table_land_the_same_pages(spark, lake, caplog):
     assert totals == ExtractTotals(2020, 2, requests=11, records=20, pages=11, ranges_visited=2)
     assert "2020-12-31 alone holds 15 games" in caplog.text
     assert landed_ids(lake) == IN_SCOPE
-    stored = "".join(file.read_text("utf-8") for file in Path(lake.raw.path).glob("year=2020/*.json"))
+    files = Path(lake.raw.path).glob("year=2020/*.json")
+    stored = "".join(file.read_text("utf-8") for file in files)
     assert "Délta" in stored and ACCESS_KEY not in stored
 
     from_service = bag(page_inventory(lake.raw.read()))

@@ -13,11 +13,12 @@ from ludolake.sources.catalog import RemoteCatalog, TableCatalog
 from tests.builders import URL, FakeService, bag, frame, game, page, table
 
 ACTION, CASUAL, INDIE, RENAMED = (4, "Action"), (40, "Casual"), (51, "Indie"), (51, "Independent")
+ALPHA_MEASURES = {"rating": 4.5, "added": 100}
 PAGES = [
     page(
         "games_20200101_20200701_001.json",
         [
-            game(1, [ACTION, INDIE], [4, 7], name="Alpha", released="2020-06-01", rating=4.5, added=100),
+            game(1, [ACTION, INDIE], [4, 7], name="Alpha", released="2020-06-01", **ALPHA_MEASURES),
             game(2, [INDIE, INDIE], [4], name="Beta", released="2020-03-05", rating=0, added=0),
             game(3, [], [18], name="Gamma", added=7),
         ],
@@ -65,7 +66,9 @@ def test_two_years_and_a_reload_give_the_expected_marts(spark, lake):
     assert contents(lake.marts) == {
         "games_by_year": bag([(date(2020, 1, 1), 2), (date(2021, 1, 1), 1)]),
         "games_by_genre": bag([("Action", 2), ("Casual", 2), ("Independent", 3)]),
-        "genre_avg_rating": bag([("Action", 2, 3.88), ("Casual", 2, 3.88), ("Independent", 2, 2.25)]),
+        "genre_avg_rating": bag(
+            [("Action", 2, 3.88), ("Casual", 2, 3.88), ("Independent", 2, 2.25)]
+        ),
         "genre_popularity": bag(POPULARITY),
         "genre_platform_distribution": bag(
             [(genre, *cell) for genre in ("Action", "Casual") for cell in spread.items()]
@@ -77,7 +80,8 @@ def test_two_years_and_a_reload_give_the_expected_marts(spark, lake):
 def test_registering_only_last_labels_loses_ids(spark, lake):
     load_pages(spark, lake, last_only=True)
     assert bag(lake.warehouse["genres"].read()) == bag([CASUAL, RENAMED])
-    assert bag(lake.warehouse["platforms"].read(), "platform_id") == bag([(4,), (7,), (18,), (187,)])
+    platforms = lake.warehouse["platforms"].read()
+    assert bag(platforms, "platform_id") == bag([(4,), (7,), (18,), (187,)])
 
 
 @pytest.mark.parametrize(
@@ -136,7 +140,8 @@ def test_a_first_dimension_load_keeps_both_names_and_later_ones_merge(spark, lak
 def test_rebuilding_sets_damaged_pages_aside(spark, lake):
     flows.rebuild_from_raw(table(spark, "raw_pages", [*PAGES, page("cut.json", "{")]), lake)
     assert bag(lake.marts["genre_popularity"].read()) == bag(POPULARITY)
-    assert bag(lake.table(DAMAGED_PAGES).read()) == bag([("year=2020/cut.json", "invalid_json", 2020)])
+    damaged = lake.table(DAMAGED_PAGES).read()
+    assert bag(damaged) == bag([("year=2020/cut.json", "invalid_json", 2020)])
 
 
 def test_a_backfill_stops_at_the_failed_year_and_reruns_change_nothing(spark, lake):

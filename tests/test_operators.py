@@ -22,8 +22,10 @@ def test_a_winner_keeps_its_nulls_and_null_keys_are_one_key(spark):
         "key bigint, turn bigint, value string",
         [(1, 2, "later"), (1, 1, None), (None, 1, "first"), (None, 2, None)],
     ).repartition(3)
-    assert bag(first_per_key(rows, ["key"], ["turn"], ["value"])) == bag([(1, None), (None, "first")])
-    assert bag(last_per_key(rows, ["key"], ["turn"], ["value"])) == bag([(1, "later"), (None, None)])
+    first = first_per_key(rows, ["key"], ["turn"], ["value"])
+    last = last_per_key(rows, ["key"], ["turn"], ["value"])
+    assert bag(first) == bag([(1, None), (None, "first")])
+    assert bag(last) == bag([(1, "later"), (None, None)])
 
 
 def test_merge_overwrites_inserts_and_never_matches_null(spark):
@@ -67,7 +69,9 @@ def test_ranges_match_recursive_halving(spark, cap):
 
 def test_pages_match_one_sort_whatever_the_ids_are(spark):
     dice = random.Random(1)
-    ids = {dice.choice([1, -1]) * dice.getrandbits(dice.choice([6, 18, 41, 63])) for _ in range(600)}
+    ids = {
+        dice.choice([1, -1]) * dice.getrandbits(dice.choice([6, 18, 41, 63])) for _ in range(600)
+    }
     games = [(game_id, date(2020, 1, dice.choice([1, 2, 3, 3, 3, 9]))) for game_id in ids]
     span = (date(2020, 1, 1), date(2020, 1, 3))
 
@@ -109,5 +113,6 @@ def test_nearest_sets_match_comparing_all_pairs(spark):
         expected.update((item, n + 1, peer, -score) for n, (score, peer) in enumerate(best))
     rows = [(item, sorted(labels)) for item, labels in items.items()]
     with Scratch(spark) as scratch:
-        found = nearest_by_jaccard(frame(spark, "id bigint, labels array<bigint>", rows), 5, scratch)
+        labelled = frame(spark, "id bigint, labels array<bigint>", rows)
+        found = nearest_by_jaccard(labelled, 5, scratch)
         assert bag(found) == expected

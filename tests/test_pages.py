@@ -30,7 +30,8 @@ def test_verdicts(spark):
         '{"results": [{"rating": NaN}]}': "invalid_json",
     }
     files = [page(f"{number}.json", body) for number, body in enumerate(expected)]
-    verdicts = dict(page_shapes(table(spark, "raw_pages", files)).select("file_path", "verdict").collect())
+    shapes = page_shapes(table(spark, "raw_pages", files))
+    verdicts = dict(shapes.select("file_path", "verdict").collect())
     assert {file["body"]: verdicts[file["file_path"]] for file in files} == expected
 
 
@@ -67,7 +68,8 @@ def test_page_files_include_those_that_spark_would_hide(spark, tmp_path):
 def test_storing_a_year_again_overwrites_by_name_and_hides_the_key(spark, lake):
     first = [page("a.json", "old"), page("b.json", ""), page("a.json", "other", year=2021)]
     raw_zone.store_pages(table(spark, "raw_pages", [*first, page("notes.txt", "x")]), lake.raw)
-    again = table(spark, "raw_pages", [page("a.json", 'é\r\n"?key=made-up"'), page("c.json", "new")])
+    second = [page("a.json", 'é\r\n"?key=made-up"'), page("c.json", "new")]
+    again = table(spark, "raw_pages", second)
     for _ in range(2):
         raw_zone.store_pages(again, lake.raw)
     assert bag(lake.raw.read(), "file_path", "body") == bag(
@@ -97,7 +99,8 @@ def test_compacting_twice_changes_nothing(spark, lake):
 def test_every_record_is_either_accepted_or_rejected(spark, lake):
     records = [game(1, released="2020-3-5"), game(2, released="TBA"), game(None, [None]), game(1)]
     screened = lake.table(raw_zone.SCREENED_RECORDS)
-    raw_zone.screen_records(read_records(table(spark, "raw_pages", [page("a.json", records)])), screened)
+    pages = table(spark, "raw_pages", [page("a.json", records)])
+    raw_zone.screen_records(read_records(pages), screened)
     assert bag(screened.read(), "pos", "status", "reasons") == bag(
         [
             (0, "accepted", []),

@@ -27,7 +27,8 @@ def test_a_game_stored_a_million_times_is_not_multiplied_out(spark):
     games = copies.selectExpr("7L AS game_id", "2L AS added")
     bridge = copies.selectExpr("7L AS game_id", "1L AS genre_id")
     genres = frame(spark, "genre_id bigint, genre_name string", [(1, "Indie")])
-    assert bag(marts.genre_popularity(bridge, genres, games)) == bag([("Indie", 1, 2.0, 2 * 10**12)])
+    popularity = marts.genre_popularity(bridge, genres, games)
+    assert bag(popularity) == bag([("Indie", 1, 2.0, 2 * 10**12)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
@@ -45,7 +46,8 @@ def test_salting_changes_no_row_of_a_join(spark, monkeypatch, how, spread_by):
 def test_salting_spreads_identical_rows_over_the_tasks(spark, settings, monkeypatch, hot_key):
     monkeypatch.setattr(salting, "ROWS_PER_SALT", 100)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(20_000, numPartitions=50).selectExpr(f"if(id % 10 > 0, {hot_key}, id) AS key")
+    key = f"if(id % 10 > 0, {hot_key}, id) AS key"
+    rows = spark.range(20_000, numPartitions=50).selectExpr(key)
     joined = salting.salted_join(rows, spark.range(100).toDF("key"), ["key"], "full")
     sizes = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert sizes.agg(F.max("count")).first()[0] < 6_000
@@ -75,7 +77,7 @@ def test_a_page_is_parsed_once_and_only_a_rejected_one_again(spark, awkward_dir,
 
 
 def test_top_games_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(reports.top_games_per_genre(spark, awkward_dir)))
+    assert "row_number(), 10, Partial" in plan_of(reports.top_games_per_genre(spark, awkward_dir))
 
 
 def test_a_year_is_read_without_opening_the_others(spark, lake, awkward_dir, plan_of):

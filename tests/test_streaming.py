@@ -26,7 +26,8 @@ def test_three_arrivals_and_a_replayed_batch(spark, awkward_dir, tmp_path, monke
     def in_three_files(_snapshot, table_name):
         rows = pq.read_table(Path(awkward_dir, f"{table_name}.parquet"))
         for piece in range(3):
-            pq.write_table(rows.take(list(range(piece, len(rows), 3))), tmp_path / f"{piece}.parquet")
+            every_third = rows.take(list(range(piece, len(rows), 3)))
+            pq.write_table(every_third, tmp_path / f"{piece}.parquet")
         reader = spark.readStream.schema(SCHEMAS[table_name]).option("maxFilesPerTrigger", 1)
         return reader.parquet(str(tmp_path))
 
@@ -72,7 +73,8 @@ def follow_faults(spark, lake, folder: Path, follow, *arrivals: list[int], **opt
 
 
 def test_a_late_fault_joins_two_outages_across_a_month_end(spark, lake, tmp_path):
-    follow_faults(spark, lake, tmp_path / "log", fetch_log.follow_outages, [-500, -90, -60, 60, 121], [0, 60])
+    arrivals = ([-500, -90, -60, 60, 121], [0, 60])
+    follow_faults(spark, lake, tmp_path / "log", fetch_log.follow_outages, *arrivals)
     outages = lake.table(fetch_log.OUTAGES).read().orderBy("started_at").collect()
     assert [((o.started_at - MIDNIGHT).total_seconds(), o.faults) for o in outages] == [
         (-500, 1),
@@ -84,7 +86,9 @@ def test_a_late_fault_joins_two_outages_across_a_month_end(spark, lake, tmp_path
 @pytest.mark.parametrize(("max_lateness", "attempts"), [(None, 2), ("1 hour", 1)])
 def test_rows_are_only_too_late_if_a_limit_is_set(spark, lake, tmp_path, max_lateness, attempts):
     arrivals = ([0, 86400], [10])
-    follow_faults(spark, lake, tmp_path / "log", fetch_log.follow_health, *arrivals, max_lateness=max_lateness)
+    follow_faults(
+        spark, lake, tmp_path / "log", fetch_log.follow_health, *arrivals, max_lateness=max_lateness
+    )
     assert bag(lake.table(fetch_log.FETCH_HEALTH).read(), "window_start", "attempts") == bag(
         [(MIDNIGHT, attempts), (MIDNIGHT + timedelta(days=1), 1)]
     )

@@ -4,7 +4,6 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ludolake.schemas import LONG, STRING, TableSpec, struct_of
 from ludolake.storage import scratch
@@ -58,7 +57,7 @@ def test_overwriting_empties_what_gets_no_rows_and_spares_the_rest(
 
 @pytest.mark.parametrize("partitions", [None, [2020]])
 def test_a_failed_overwrite_leaves_the_old_rows(spark, stored, partitions):
-    failing = spark.range(1).select("id", F.raise_error("boom").alias("text"), F.lit(2020).alias("year"))
+    failing = spark.range(1).selectExpr("id", "raise_error('boom') AS text", "2020 AS year")
     with pytest.raises(Exception, match="boom"):
         stored.overwrite(failing, partitions)
     assert bag(stored.read()) == bag(START)
