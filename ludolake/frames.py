@@ -48,15 +48,13 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Cache ``frames`` for the block. Their lineage stays, so a lost executor loses no rows."""
-    for frame in frames:
-        frame.persist()
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Cache ``rows`` for the block. Their lineage stays, so a lost executor loses none of them."""
+    rows.persist()
     try:
         yield
     finally:
-        for frame in reversed(frames):
-            frame.unpersist()
+        rows.unpersist()
 
 
 def run_together(

@@ -12,6 +12,9 @@ from ludolake.storage.scratch import materialize
 
 _MIDDLE_SCORE = 50.0
 
+# The ridge penalty is this divided by the training games, so it fades as the catalog grows.
+_PRIOR_WEIGHT = 50
+
 
 def predict_metacritic(catalog: DataFrame) -> Evaluated:
     """A ridge regression on rating, engagement and genres, against always guessing the mean.
@@ -27,7 +30,7 @@ def predict_metacritic(catalog: DataFrame) -> Evaluated:
         *(feature.alias(name) for name, feature in numbers.items()),
     )
     train = in_subset(games, "train")
-    (mean,) = train.agg(F.avg("label")).first()
+    mean, examples = train.agg(F.avg("label"), F.count("*")).first()
     if mean is None:
         mean = _MIDDLE_SCORE
         scored = games.withColumn("prediction", F.lit(mean))
@@ -35,7 +38,7 @@ def predict_metacritic(catalog: DataFrame) -> Evaluated:
         stages = [
             CountVectorizer(inputCol="tags", outputCol="genres", vocabSize=1024),
             VectorAssembler(inputCols=[*numbers, "genres"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=0.05),
+            LinearRegression(regParam=_PRIOR_WEIGHT / examples, standardization=False),
         ]
         scored = Pipeline(stages=stages).fit(train).transform(games)
 

@@ -17,6 +17,9 @@ from ludolake.operators.label_sets import label_pair_totals
 from ludolake.schemas import DOUBLE, LONG, struct_of
 from ludolake.storage.scratch import materialize
 
+# The ridge penalty is this divided by the training games, so it fades as the catalog grows.
+_PRIOR_WEIGHT = 2
+
 # The normal equations of this many genres take 32 MB; a real catalog has a few dozen.
 _MOST_GENRES = 2000
 
@@ -32,13 +35,13 @@ def predict_popular(catalog: DataFrame, min_added: int = 100) -> Evaluated:
         _facts_at_release().alias("facts"),
     )
     train = in_subset(games, "train")
-    (rate,) = train.agg(F.avg("label")).first()
+    rate, examples = train.agg(F.avg("label"), F.count("*")).first()
     if rate in (None, 0, 1):
         scored = games.withColumn("probability", F.lit(0.5 if rate is None else rate))
     else:
         stages = [
             HashingTF(inputCol="facts", outputCol="features", numFeatures=2**13, binary=True),
-            LogisticRegression(regParam=0.001, tol=1e-4),
+            LogisticRegression(regParam=_PRIOR_WEIGHT / examples, standardization=False, tol=1e-4),
         ]
         scored = Pipeline(stages=stages).fit(train).transform(games)
         scored = scored.withColumn("probability", vector_to_array("probability")[1])

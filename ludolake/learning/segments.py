@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.frames import cached
+from ludolake.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,8 @@ def segment_games(catalog: DataFrame, count: int = 6) -> tuple[DataFrame, list[S
     games = measured.select(
         F.col("id").alias("game_id"), *(F.log1p(name).alias(name) for name in MEASURES)
     )
-    points = games.groupBy(*MEASURES).agg(F.count("*").alias("games"))
-    with cached(points):
+    with Scratch(catalog.sparkSession) as scratch:
+        points = scratch.keep(games.groupBy(*MEASURES).agg(F.count("*").alias("games")))
         count = min(count, points.count())
         centres = _fit_centres(points, count)
         segments = _segments(points, centres)

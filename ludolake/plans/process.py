@@ -57,7 +57,8 @@ def process_years(
     parsed = parse_pages(pages.where(F.col("year").isin(years)), MODEL_FIELDS)
     rows = flatten_results(parsed, keep_pages=True)
     tables = normalize(rows.where(F.col("pos").isNotNull()), last_only)
-    with cached(rows, *tables.values()):
+    # The tables are not cached too: that would fix their partitioning, and so their many files.
+    with cached(rows):
         faults = {row.year: row for row in _page_faults(rows).collect()}
         checks = check_years(tables).collect()
         outcomes = [

@@ -1,6 +1,7 @@
 """Tables that follow the raw pages as they land, in whatever order that is."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from ludolake.schemas import DIMENSIONS, DOUBLE, LONG, STRING, TIMESTAMP, TableS
 from ludolake.scope import MAJOR_PLATFORMS
 from ludolake.sources.page_json import INPUT_ORDER, flatten_results, parse_pages, read_records
 from ludolake.storage.lake import Lake
+from ludolake.storage.scratch import Scratch
 from ludolake.streaming.runner import StreamRun, add_once
 
 _GAME_VALUES = {"name": STRING, "released": STRING, "rating": DOUBLE, "added": LONG}
@@ -92,20 +94,19 @@ def follow_dimensions(pages: DataFrame, lake: Lake, run: StreamRun) -> Streaming
         first_seen_at = F.min("first_seen_at")
         return last_per_key(sightings, key, order, ["name", *order], first_seen_at=first_seen_at)
 
+    def upsert(labels: DataFrame, name: str) -> None:
+        table = lake.table(LIVE_DIMENSIONS[name])
+        (key,) = table.spec.key
+        own = labels.where(F.col("dim_table") == name).withColumnRenamed("label_id", key)
+        table.rewrite(latest(stack([table.read(), own]), [key]))
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
         records = read_records(use_all_cores(batch, "file_path"), ["genres", "platforms"])
         seen = dict.fromkeys(("first_seen_at", "last_seen_at"), F.col("landed_at"))
         sightings = label_elements(records).dropna(subset="label_id").withColumns(seen)
-        labels = latest(sightings, ["dim_table", "label_id"])
-
-        def upsert(name: str) -> None:
-            table = lake.table(LIVE_DIMENSIONS[name])
-            (key,) = table.spec.key
-            own = labels.where(F.col("dim_table") == name).withColumnRenamed("label_id", key)
-            table.rewrite(latest(stack([table.read(), own]), [key]))
-
-        with cached(labels):
-            run_together(lake.spark, upsert, partition_values(labels, "dim_table"))
+        with Scratch(lake.spark) as scratch:
+            labels = scratch.keep(latest(sightings, ["label_id", "dim_table"]))
+            run_together(lake.spark, partial(upsert, labels), partition_values(labels, "dim_table"))
 
     return run.start(pages, merge)
 
