@@ -6,18 +6,25 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from ludolake.plans import flows, load, raw_zone, repair
 from ludolake.plans.build import OnFailure, build_marts
 from ludolake.plans.extract import Rerun, extract_spans, extract_year
 from ludolake.plans.process import ProcessingError, process_year
 from ludolake.quality.data_tests import DataTestError
+from ludolake.quality.lake import AUDITS
 from ludolake.queries.index import all_queries
-from ludolake.schemas import CATALOG_GAMES, FETCH_LOG, GAMES, RAW_PAGES
+from ludolake.schemas import CATALOG_GAMES, YEARLY_TABLES
+from ludolake.scope import MAJOR_PLATFORMS, MAJOR_STORES, Scope
 from ludolake.session import build_session
-from ludolake.sources.catalog import Catalog, RemoteCatalog, ServiceError, TableCatalog
+from ludolake.sources.catalog import Catalog, ServiceError
 from ludolake.sources.page_files import read_page_files
+from ludolake.sources.remote_catalog import RemoteCatalog
+from ludolake.sources.table_catalog import TableCatalog
 from ludolake.storage.lake import Lake
 from ludolake.storage.metastore import register_zone
+from ludolake.storage.table import Table
 from ludolake.streaming import fetch_log, pages, reload
 from ludolake.streaming.runner import StreamRun
 
@@ -26,15 +33,14 @@ log = logging.getLogger(__name__)
 # The key comes from the environment so that it shows in no process list or shell history.
 ACCESS_KEY_VARIABLE = "LUDOLAKE_ACCESS_KEY"
 
-# Each stream, and the kind of rows that it reads.
+# Each stream, and the table of the lake that it follows.
 _STREAMS = {
-    "games": (pages.follow_games, RAW_PAGES),
-    "dimensions": (pages.follow_dimensions, RAW_PAGES),
-    "genre-platform-counts": (pages.follow_genre_platform_counts, RAW_PAGES),
-    "year-reloads": (reload.follow_year_reloads, GAMES),
-    "health": (fetch_log.follow_health, FETCH_LOG),
-    "outages": (fetch_log.follow_outages, FETCH_LOG),
-    "range-progress": (fetch_log.follow_range_progress, FETCH_LOG),
+    "games": (pages.follow_games, lambda lake: lake.raw),
+    "dimensions": (pages.follow_dimensions, lambda lake: lake.raw),
+    "genre-platform-counts": (pages.follow_genre_platform_counts, lambda lake: lake.raw),
+    "health": (fetch_log.follow_health, lambda lake: lake.fetch_log),
+    "outages": (fetch_log.follow_outages, lambda lake: lake.fetch_log),
+    "range-progress": (fetch_log.follow_range_progress, lambda lake: lake.fetch_log),
 }
 
 _JOB_FAILURES = (flows.StageFailed, ServiceError, ProcessingError, DataTestError, FileNotFoundError)
@@ -107,9 +113,7 @@ def _build(args: Arguments) -> None:
 def _rebuild(args: Arguments) -> None:
     """Rebuild the warehouse and the marts from the raw zone alone."""
     lake = _lake(args)
-    if not lake.raw.exists():
-        raise FileNotFoundError(f"There is no raw zone at {lake.raw.path}")
-    flows.rebuild_from_raw(lake.raw.read(), lake)
+    flows.rebuild_from_raw(_existing(lake.raw).read(), lake)
 
 
 def _repair(args: Arguments) -> None:
@@ -126,21 +130,30 @@ def _register(args: Arguments) -> None:
 
 
 def _follow(args: Arguments) -> None:
-    """Keep a table current from a folder in which Parquet files arrive."""
+    """Keep a derived table current as pages land or attempts are logged."""
     lake = _lake(args)
-    follow, source = _STREAMS[args.stream]
-    arriving = lake.spark.readStream.schema(source.schema).parquet(args.source)
+    follow, source_of = _STREAMS[args.stream]
     run = StreamRun(f"{lake.root}/checkpoints/{args.stream}", args.interval)
-    follow(arriving, lake, run).awaitTermination()
+    follow(_existing(source_of(lake)).read_stream(), lake, run).awaitTermination()
+
+
+def _follow_loads(args: Arguments) -> None:
+    """Reload the years of a warehouse table from Parquet files as they arrive in a folder."""
+    lake = _lake(args)
+    reader = lake.spark.readStream.schema(lake.warehouse[args.table].spec.schema)
+    run = StreamRun(f"{lake.root}/checkpoints/load-{args.table}", args.interval)
+    arriving = reader.parquet(args.source)
+    reload.follow_year_reloads(arriving, lake, run, args.table).awaitTermination()
+
+
+def _audit(args: Arguments) -> None:
+    """Run one of the audits over the lake."""
+    _deliver(AUDITS[args.name](_lake(args)), args.output)
 
 
 def _query(args: Arguments) -> None:
-    """Run a named query over a snapshot, and show or store its result."""
-    result = all_queries()[args.name].run(build_session(), args.snapshot)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    """Run a named query over a snapshot."""
+    _deliver(all_queries()[args.name].run(build_session(), args.snapshot), args.output)
 
 
 def _queries(_args: Arguments) -> None:
@@ -149,18 +162,39 @@ def _queries(_args: Arguments) -> None:
         print(f"{name:30}{query.purpose}")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
+def _existing(table: Table) -> Table:
+    if not table.exists():
+        raise FileNotFoundError(f"There is no table at {table.path}")
+    return table
+
+
 def _lake(args: Arguments) -> Lake:
     return Lake(build_session(), args.lake)
 
 
 def _catalog(args: Arguments) -> Catalog:
+    lake, scope = _lake(args), Scope(tuple(args.platforms), tuple(args.stores), feed=args.feed)
     if args.catalog_table:
-        reader = build_session().read.schema(CATALOG_GAMES.schema)
-        return TableCatalog(reader.parquet(args.catalog_table))
+        reader = lake.spark.read.schema(CATALOG_GAMES.schema)
+        return TableCatalog(reader.parquet(args.catalog_table), scope)
     key = os.environ.get(ACCESS_KEY_VARIABLE)
     if not key:
         raise SystemExit(f"Set {ACCESS_KEY_VARIABLE} to the service's access key")
-    return RemoteCatalog(build_session(), args.catalog_url, key, connections=args.connections)
+    return RemoteCatalog(
+        lake.spark,
+        args.catalog_url,
+        key,
+        scope,
+        connections=args.connections,
+        fetch_log=lake.fetch_log if args.feed else None,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -184,6 +218,9 @@ def _parser() -> argparse.ArgumentParser:
         source = sub.add_mutually_exclusive_group(required=True)
         source.add_argument("--catalog-url", help=f"the service; needs {ACCESS_KEY_VARIABLE}")
         source.add_argument("--catalog-table", help="a Parquet export of the catalog")
+        sub.add_argument("--platforms", type=int, nargs="+", default=MAJOR_PLATFORMS, metavar="ID")
+        sub.add_argument("--stores", type=int, nargs="+", default=MAJOR_STORES, metavar="ID")
+        sub.add_argument("--feed", help="prefix the pages, and log HTTP attempts, with this name")
         sub.add_argument("--connections", type=int, default=8, help="parallel requests")
         sub.add_argument("--max-pages", type=int, help="page limit per year, for trial runs")
         sub.add_argument("--rerun", choices=[mode.value for mode in Rerun], default="overwrite")
@@ -214,14 +251,18 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair)
     command("register", _register).add_argument("--database", required=True)
 
-    follow = command("follow", _follow)
+    follow, follow_loads = command("follow", _follow), command("follow-loads", _follow_loads)
     follow.add_argument("stream", choices=_STREAMS)
-    follow.add_argument("--source", required=True)
-    follow.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    follow_loads.add_argument("table", choices=[spec.name for spec in YEARLY_TABLES])
+    follow_loads.add_argument("--source", required=True)
+    for sub in (follow, follow_loads):
+        sub.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
 
-    query = command("query", _query, lake=False)
+    audit, query = command("audit", _audit), command("query", _query, lake=False)
+    audit.add_argument("name", choices=AUDITS)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--snapshot", required=True, help="folder of <table>.parquet")
-    query.add_argument("--output", help="new folder for the result as Parquet")
+    for sub in (audit, query):
+        sub.add_argument("--output", help="new folder for all rows; without it, show the first")
     command("queries", _queries, lake=False)
     return parser

@@ -11,24 +11,30 @@ def is_page(file_path: Column) -> Column:
     return file_path.endswith(".json")
 
 
-def range_name(start: Column, end: Column) -> Column:
-    """``games_START_END``, with which the names of a range's pages begin."""
-    return F.format_string("games_%s_%s", *(F.date_format(day, "yyyyMMdd") for day in (start, end)))
+def in_year_folder(year: Column, name: Column) -> Column:
+    return F.format_string("year=%d/%s", year, name)
 
 
-def page_name(start: Column, end: Column, page: Column) -> Column:
-    """``games_START_END_NNN.json``. The page number is padded to three digits but never cut."""
-    return F.format_string("%s_%03d.json", range_name(start, end), page)
+def feed_path(year: Column, feed: Column) -> Column:
+    """``year=Y/FEED_games_``, which starts the paths of a feed's pages. The feed may be null."""
+    return in_year_folder(year, F.concat_ws("_", feed, F.lit("games_")))
 
 
-def split_page_path(file_path: Column) -> tuple[Column, Column]:
-    """A path's ``range_path`` and ``page``. The page is null if the path has no number."""
-    range_path, number = (F.regexp_extract(file_path, _NUMBERED_PAGE, group) for group in (1, 2))
-    return range_path.alias("range_path"), number.try_cast("long").alias("page")
+def range_path(of_feed: Column, start: Column, end: Column) -> Column:
+    """A :func:`feed_path` and ``START_END``."""
+    bounds = (F.date_format(day, "yyyyMMdd") for day in (start, end))
+    return F.format_string("%s%s_%s", of_feed, *bounds)
 
 
-def in_year_folder(year: Column, name: Column) -> Column:
-    return F.format_string("year=%d/%s", year, name)
+def page_path(of_range: Column, page: Column) -> Column:
+    """A :func:`range_path` and ``_NNN.json``. The number is padded but never cut."""
+    return F.format_string("%s_%03d.json", of_range, page)
+
+
+def split_page_path(file_path: Column) -> tuple[Column, Column]:
+    """A path's ``range_path`` and ``page``. The page is null if the path has no number."""
+    stem, number = (F.regexp_extract(file_path, _NUMBERED_PAGE, group) for group in (1, 2))
+    return stem.alias("range_path"), number.try_cast("long").alias("page")
 
 
 def redact_access_key(body: Column) -> Column:

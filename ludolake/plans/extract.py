@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from ludolake.frames import literal_frame
 from ludolake.functions.dates import as_utc
 from ludolake.functions.numbers import sum_or_zero
-from ludolake.functions.pages import in_year_folder, page_name, range_name, split_page_path
+from ludolake.functions.pages import feed_path, page_path, range_path, split_page_path
 from ludolake.operators.date_ranges import RANGE, Span, calendar_years, span_frame
 from ludolake.operators.paging import with_missing_pages
-from ludolake.sources.catalog import Catalog, raise_first_failure
+from ludolake.scope import Scope
+from ludolake.sources.catalog import Catalog, first_failure
 from ludolake.storage.scratch import Scratch
 from ludolake.storage.table import Table
 
@@ -31,7 +32,7 @@ class Rerun(Enum):
     """Fetch only from the first page that each block lacks."""
 
     REPLACE = "replace"
-    """Fetch every page and drop all others, so that none of an older plan stays behind."""
+    """Fetch every page and drop the feed's others, so that none of an older plan stays behind."""
 
 
 @dataclass(frozen=True)
@@ -82,16 +83,18 @@ def extract_spans(
     with Scratch(catalog.spark) as scratch:
         if rerun is Rerun.RESUME:
             stored = raw.read().where(F.col("year").isin(years))
-            blocks = scratch.keep(_unfinished(blocks, stored, catalog.scope.block_size))
+            blocks = scratch.keep(_unfinished(blocks, stored, catalog.scope))
         answers = catalog.fetch(blocks, scratch)
         totals = {row.year: row.asDict() for row in _yearly_totals(answers).collect()}
-        failed = sum(figures.pop("failures") for figures in totals.values())
+        failure = first_failure(answers)
+        pages = _as_pages(answers, catalog.scope)
         if rerun is not Rerun.REPLACE:
-            raw.upsert(_as_pages(answers))
-        elif not failed:
-            raw.overwrite(_as_pages(answers), years)
-        if failed:
-            raise_first_failure(answers)
+            raw.upsert(pages)
+        elif not failure:
+            others = raw.read().where(~F.col("file_path").startswith(_feed_path(catalog.scope)))
+            raw.rewrite(others.unionByName(pages), years)
+    if failure:
+        raise failure
 
     reports = [
         ExtractTotals(
@@ -112,23 +115,29 @@ def warn_of_oversized_days(plan: DataFrame, cap: Column) -> None:
         log.warning("%s alone holds %d games, more than the cap of %d", day, games, limit)
 
 
-def _as_pages(answers: DataFrame) -> DataFrame:
-    name = page_name(*map(F.col, RANGE), F.col("page"))
+def _feed_path(scope: Scope) -> Column:
+    return feed_path(F.col("year"), F.lit(scope.feed))
+
+
+def _range_path(scope: Scope) -> Column:
+    return range_path(_feed_path(scope), *map(F.col, RANGE))
+
+
+def _as_pages(answers: DataFrame, scope: Scope) -> DataFrame:
     return answers.where((F.col("http_status") == 200) & F.col("error").isNull()).select(
-        in_year_folder(F.col("year"), name).alias("file_path"),
+        page_path(_range_path(scope), F.col("page")).alias("file_path"),
         "year",
         as_utc(F.current_timestamp()).alias("landed_at"),
         "body",
     )
 
 
-def _unfinished(blocks: DataFrame, stored: DataFrame, block_size: int) -> DataFrame:
+def _unfinished(blocks: DataFrame, stored: DataFrame, scope: Scope) -> DataFrame:
     """The blocks that lack a page, each cut to start at the first one it lacks."""
-    range_path = in_year_folder(F.col("year"), range_name(*map(F.col, RANGE)))
     compared = with_missing_pages(
-        blocks.withColumn("range_path", range_path),
+        blocks.withColumn("range_path", _range_path(scope)),
         stored.select(*split_page_path(F.col("file_path"))),
-        block_size,
+        scope.block_size,
     )
     resumed = compared.withColumn("first_page", F.array_min("missing"))
     return resumed.where(F.col("first_page").isNotNull()).select(*blocks.columns)
@@ -140,5 +149,4 @@ def _yearly_totals(answers: DataFrame) -> DataFrame:
         sum_or_zero("records").alias("records"),
         F.count_if(F.col("http_status") == 200).alias("pages"),
         F.count_distinct("range_start").alias("ranges_visited"),
-        F.count("error").alias("failures"),
     )

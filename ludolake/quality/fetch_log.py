@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import sum_or_zero
-from ludolake.functions.pages import in_year_folder, is_page, page_name
+from ludolake.functions.pages import feed_path, is_page, page_path, range_path
 from ludolake.operators.date_ranges import RANGE
 from ludolake.operators.dedup import last_per_key
 from ludolake.operators.salting import salted_join
@@ -96,9 +96,9 @@ def reconcile_pages(log: DataFrame, files: DataFrame) -> DataFrame:
     only stored.
     """
     newest = last_per_key(log, ["feed", "year"], ["requested_at", "run_id"], ["run_id"])
-    name = F.concat_ws("_", "feed", page_name(*map(F.col, RANGE), F.col("page")))
+    of_range = range_path(feed_path(F.year("range_start"), F.col("feed")), *map(F.col, RANGE))
     fetched = log.where((F.col("kind") == "page") & (F.col("http_status") == 200)).select(
-        *newest.columns, in_year_folder(F.year("range_start"), name).alias("file_path")
+        *newest.columns, page_path(of_range, F.col("page")).alias("file_path")
     )
     expected = (
         salted_join(fetched, newest, newest.columns)

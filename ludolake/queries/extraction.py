@@ -11,9 +11,9 @@ from ludolake.quality.raw_zone import page_inventory
 from ludolake.queries.sandbox import new_lake
 from ludolake.queries.shared_sql import PLAN, SCOPE
 from ludolake.scope import PAGE_SIZE, RANGE_CAP, TRACKED_YEARS
-from ludolake.sources.catalog import TableCatalog
 from ludolake.sources.page_json import read_records
 from ludolake.sources.snapshot import Snapshot
+from ludolake.sources.table_catalog import TableCatalog
 from ludolake.storage.scratch import materialize
 
 TRACKED_SPANS = date_ranges.calendar_years(TRACKED_YEARS)

@@ -12,8 +12,8 @@ from ludolake.queries.sandbox import new_lake
 from ludolake.queries.shared_sql import SCOPE, SIGHTINGS, rounded_mean
 from ludolake.schemas import STRING, struct_of
 from ludolake.scope import TRACKED_YEARS
-from ludolake.sources.catalog import TableCatalog
 from ludolake.sources.snapshot import Snapshot
+from ludolake.sources.table_catalog import TableCatalog
 from ludolake.storage.table import Table
 
 log = logging.getLogger(__name__)

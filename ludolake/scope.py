@@ -17,18 +17,31 @@ TRACKED_YEARS = range(2020, 2026)
 
 @dataclass(frozen=True)
 class Scope:
-    """A game is in scope if it is on any of ``platforms`` and in any of ``stores``."""
+    """A game is in scope if it is on any of ``platforms`` and in any of ``stores``.
+
+    ``feed`` names this share of the catalog, so that several can land in one raw zone.
+    """
 
     platforms: tuple[int, ...] = MAJOR_PLATFORMS
     stores: tuple[int, ...] = MAJOR_STORES
     page_size: int = PAGE_SIZE
     range_cap: int = RANGE_CAP
+    feed: str | None = None
 
     @property
     def block_size(self) -> int:
         """The pages of a range that just fits the cap."""
         return -(-self.range_cap // self.page_size)
 
+    def request_parameters(self) -> dict[str, str | int]:
+        """How the service is asked for this scope, newest games first."""
+        return {
+            "platforms": ",".join(map(str, self.platforms)),
+            "stores": ",".join(map(str, self.stores)),
+            "ordering": "-released",
+            "page_size": self.page_size,
+        }
+
     def on_platform(self) -> Column:
         return _has_any("platforms.platform.id", self.platforms)
 

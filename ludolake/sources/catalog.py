@@ -1,38 +1,23 @@
-"""The paged catalog as a Spark source: a remote service, or a table served in the same pages.
+"""The paged catalog as a Spark source, whatever serves the pages.
 
 The unit of work is a block of consecutive pages of one date range. A range within the cap is one
 block. A single day beyond the cap is several, so that it does not end up in one task.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ludolake.frames import literal_frame, stack
-from ludolake.functions.numbers import ceil_div
-from ludolake.functions.pages import redact_access_key
-from ludolake.operators import date_ranges
 from ludolake.operators.date_ranges import RANGE
-from ludolake.operators.paging import page_blocks, paginate, spend_page_limit
-from ludolake.schemas import CATALOG_GAMES
+from ludolake.operators.paging import page_blocks, spend_page_limit
 from ludolake.scope import Scope
-from ludolake.sources.client import (
-    ANSWER,
-    HttpTransport,
-    PageReader,
-    RetryPolicy,
-    StoredPages,
-    Transport,
-)
+from ludolake.sources.client import ANSWER, PageReader
 from ludolake.storage.scratch import Scratch
 
-_ANSWER_SCHEMA = from_arrow_schema(ANSWER)
-_BLOCK = ("year", *RANGE, "block", "first_page", "last_page", "open_ended")
+ANSWER_SCHEMA = from_arrow_schema(ANSWER, prefer_timestamp_ntz=True)
+BLOCK = ("year", *RANGE, "block", "first_page", "last_page", "open_ended")
 
 
 class ServiceError(Exception):
@@ -69,14 +54,15 @@ class Catalog(ABC):
         """
 
     @abstractmethod
-    def _answers(self, blocks: DataFrame) -> DataFrame:
-        """The final answer to every request that reading ``blocks`` takes."""
+    def _written_answers(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+        """Request the pages of ``blocks``, and keep each final answer in ``scratch``."""
 
     def read(self, ranges: DataFrame) -> DataFrame:
         """All pages of disjoint ranges as a table of final answers, or a :class:`ServiceError`."""
         scratch = Scratch(self.spark)
         answers = self.fetch(scratch.keep(self.blocks(self.count(ranges))), scratch)
-        raise_first_failure(answers)
+        if failure := first_failure(answers):
+            raise failure
         return answers
 
     def blocks(self, plan: DataFrame, max_pages: int | Column | None = None) -> DataFrame:
@@ -89,162 +75,27 @@ class Catalog(ABC):
         budget = spend_page_limit(plan, F.lit(max_pages).cast("long"), self.scope.page_size)
         blocks = page_blocks(budget, F.col("pages_allowed"), self.scope.block_size)
         open_ended = F.lit(max_pages is None) & (F.col("last_page") == F.col("pages_planned"))
-        return blocks.withColumn("open_ended", open_ended).select(*_BLOCK)
+        return blocks.withColumn("open_ended", open_ended).select(*BLOCK)
 
     def fetch(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
         """One row per final answer, failures included, without the access key in any link.
 
         The answers are written to ``scratch`` as they come, so neither a lost executor nor a
         second use of the result asks the service again. A 404 or a missing link ends its range,
-        and whatever later blocks of that range returned is left out.
+        and pages that later blocks of that range returned are left out. A failure never is: other
+        blocks may have been given up because of it.
         """
-        redacted = self._answers(blocks).withColumn("body", redact_access_key(F.col("body")))
-        answers = scratch.keep(redacted)
+        answers = self._written_answers(blocks, scratch)
         endings = answers.where(~F.col("has_next") & F.col("error").isNull())
         ends = endings.groupBy(*RANGE).agg(F.min("page").alias("end_page"))
         # Ranges are disjoint, so this side has at most one row per calendar day.
         bounded = answers.join(F.broadcast(ends), list(RANGE), "left")
-        return bounded.where(F.col("page") <= F.coalesce("end_page", "page")).drop("end_page")
+        in_range = F.col("page") <= F.coalesce("end_page", "page")
+        return bounded.where(in_range | F.col("error").isNotNull()).drop("end_page")
 
 
-def raise_first_failure(answers: DataFrame) -> None:
-    """Raise a :class:`ServiceError` for the earliest failed answer, if there is one."""
+def first_failure(answers: DataFrame) -> ServiceError | None:
+    """The error of the earliest failed answer, if there is one."""
     failed = answers.where(F.col("error").isNotNull()).drop("body")
     first = failed.orderBy("range_start", "page").first()
-    if first:
-        raise ServiceError(first)
-
-
-class RemoteCatalog(Catalog):
-    """The service at ``url``. At most ``connections`` tasks talk to it at the same time."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        access_key: str,
-        scope: Scope = Scope(),
-        retry: RetryPolicy = RetryPolicy(),
-        connections: int = 8,
-        transport: Transport = HttpTransport(),
-    ):
-        parameters = {"key": access_key, **_filters(scope)}
-        super().__init__(spark, scope, PageReader(url, parameters, retry))
-        self._connections = connections
-        self._transport = transport
-
-    def count(self, ranges: DataFrame) -> DataFrame:
-        """Ask for one record of each range, and read the count that comes with it."""
-        prober = replace(self._reader, parameters={**self._reader.parameters, "page_size": 1})
-        first_page = {"first_page": F.lit(1), "last_page": F.lit(1), "open_ended": F.lit(False)}
-        probes = self._read(prober, ranges.withColumns(first_page)).drop("body")
-        answers = sorted(probes.collect(), key=lambda answer: answer.range_start)
-        for answer in answers:
-            if answer.error or answer.http_status != 200:
-                raise ServiceError(answer)
-        counted = literal_frame(self.spark, answers, probes.schema)
-        return counted.select("year", *RANGE, F.col("total_count").alias("games_count"))
-
-    def plan(self, spans: DataFrame) -> DataFrame:
-        """Probe all ranges of one depth together. A depth has at most one range per day."""
-        too_large = date_ranges.needs_split(F.lit(self.scope.range_cap))
-        levels = [self.count(spans)]
-        while not (crowded := levels[-1].where(too_large)).isEmpty():
-            levels.append(self.count(date_ranges.split_ranges(crowded)))
-        pieces = stack(
-            level.withColumn("depth", F.lit(depth).cast("long"))
-            for depth, level in enumerate(levels)
-        )
-        return pieces.where(~too_large & (F.col("games_count") > 0))
-
-    def _answers(self, blocks: DataFrame) -> DataFrame:
-        return self._read(self._reader, blocks)
-
-    def _read(self, reader: PageReader, blocks: DataFrame) -> DataFrame:
-        transport = self._transport
-
-        def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (row for batch in batches for row in batch.to_pylist()):
-                answers = reader.read_block(transport, block)
-                yield from answers.to_batches()
-                if answers["error"].null_count < answers.num_rows:
-                    return
-
-        queues = blocks.repartition(self._connections)
-        ordered = queues.sortWithinPartitions("range_start", "first_page")
-        return ordered.mapInArrow(read_blocks, _ANSWER_SCHEMA)
-
-
-class TableCatalog(Catalog):
-    """A table of catalog records, such as a bulk export, served in the pages of the service.
-
-    Spark filters, orders and renders the pages. Each block is then read by the same client as a
-    remote one, through the transport that ``serve`` makes of the block's bodies.
-    """
-
-    def __init__(
-        self,
-        games: DataFrame,
-        scope: Scope = Scope(),
-        retry: RetryPolicy = RetryPolicy(),
-        serve: Callable[[Mapping[int, str]], Transport] = StoredPages,
-    ):
-        super().__init__(games.sparkSession, scope, PageReader("/games", _filters(scope), retry))
-        self.games = scope.select(games)
-        self._daily = date_ranges.daily_counts(self.games, "released")
-        self._serve = serve
-
-    def count(self, ranges: DataFrame) -> DataFrame:
-        return date_ranges.count_in_ranges(ranges, self._daily)
-
-    def plan(self, spans: DataFrame) -> DataFrame:
-        tree = date_ranges.halving_tree(spans, self._daily)
-        return date_ranges.ranges_within_cap(tree, F.lit(self.scope.range_cap))
-
-    def render(self, blocks: DataFrame) -> DataFrame:
-        """Each block once per ``page``, with the JSON ``body`` of that page."""
-        wanted = blocks.groupBy(*RANGE).agg(
-            F.min("first_page").alias("from_page"), F.max("last_page").alias("to_page")
-        )
-        record = F.to_json(F.struct(*CATALOG_GAMES.schema.names), {"ignoreNullFields": "false"})
-        page = F.col("page")
-        pages = (
-            paginate(self.games, wanted, self.scope.page_size)
-            .where(page.between(F.col("from_page"), F.col("to_page")))
-            .withColumns({"block": ceil_div(page, self.scope.block_size), "record": record})
-            .repartition(*RANGE, "block")
-            .groupBy("page", *RANGE, "block", "range_count")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "record"))).alias("ordered"))
-            # Blocks grow with the catalog, yet look tiny to the planner: never broadcast them.
-            .join(blocks.hint("shuffle_hash"), [*RANGE, "block"])
-        )
-        has_next = page * self.scope.page_size < F.col("range_count")
-        bounds = (F.col(bound).cast("string") for bound in RANGE)
-        link = F.format_string('"?dates=%s,%s&page=%d"', *bounds, page + 1)
-        head = F.format_string(
-            '{"count":%d,"next":%s,"results":[',
-            "range_count",
-            F.when(has_next, link).otherwise("null"),
-        )
-        body = F.concat(head, F.array_join("ordered.record", ","), F.lit("]}"))
-        return pages.select(*_BLOCK, "page", body.alias("body"))
-
-    def _answers(self, blocks: DataFrame) -> DataFrame:
-        reader, serve = self._reader, self._serve
-
-        def read_block(pages: pa.Table) -> pa.Table:
-            bodies = dict(zip(pages["page"].to_pylist(), pages["body"].to_pylist()))
-            (block,) = pages.drop_columns(["page", "body"]).slice(0, 1).to_pylist()
-            return reader.read_block(serve(bodies), block)
-
-        by_block = self.render(blocks).groupBy(*RANGE, "block")
-        return by_block.applyInArrow(read_block, _ANSWER_SCHEMA)
-
-
-def _filters(scope: Scope) -> dict[str, str | int]:
-    return {
-        "platforms": ",".join(map(str, scope.platforms)),
-        "stores": ",".join(map(str, scope.stores)),
-        "ordering": "-released",
-        "page_size": scope.page_size,
-    }
+    return first and ServiceError(first)

@@ -12,7 +12,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cached_property
 from itertools import count
 from urllib.parse import parse_qs, urlencode, urljoin, urlsplit
@@ -23,10 +23,22 @@ from pyspark import cloudpickle
 # Gateway errors, which are worth another attempt. A 429 or a 500 is not.
 TRANSIENT_STATUSES = (502, 503, 504)
 
+WEB_SCHEMES = ("http", "https")
+
 # Takes a URL and a timeout, and returns the status and the body. Raises TimeoutError or
 # ConnectionError when there is no answer.
 Transport = Callable[[str, float], tuple[int, str]]
 
+_TRY = pa.struct(
+    {
+        "attempt": pa.int64(),
+        "requested_at": pa.timestamp("us"),
+        "http_status": pa.int64(),
+        "net_error": pa.string(),
+        "elapsed_ms": pa.int64(),
+    }
+)
+
 # The final answer to the request for one page. ``error`` is set if that answer fails the run.
 ANSWER = pa.schema(
     {
@@ -42,6 +54,7 @@ ANSWER = pa.schema(
         "has_next": pa.bool_(),
         "body": pa.string(),
         "error": pa.string(),
+        "tries": pa.list_(_TRY),
     }
 )
 
@@ -122,28 +135,53 @@ class PageReader:
             answer = self._request(transport, url)
             link = answer.pop("next", None)
             url = urljoin(url, link) if link else None
-            if url and urlsplit(url).hostname != urlsplit(self.url).hostname:
+            if url and not self._is_own(url):
                 answer["error"] = "the next link leaves the service"
             yield {**answer, "page": page, "has_next": url is not None}
             if url is None or answer.get("error") or page == last:
                 return
 
+    def _is_own(self, url: str) -> bool:
+        address = urlsplit(url)
+        return address.scheme in WEB_SCHEMES and address.hostname == urlsplit(self.url).hostname
+
     def _request(self, transport: Transport, url: str) -> dict:
         """The final answer to ``url``. Its error never quotes the URL, which holds the key."""
-        waited = 0
+        tries, waited = [], 0
         for attempt in count(1):
-            try:
-                status, body = transport(url, self.retry.timeout_seconds)
-                answer = _interpret(status, body)
-            except (TimeoutError, ConnectionError) as fault:
-                status, answer = None, {"error": type(fault).__name__}
-            transient = status is None or status in TRANSIENT_STATUSES
-            if not transient or attempt > self.retry.retries:
+            outcome, body = _try_once(transport, url, self.retry.timeout_seconds)
+            tries.append({"attempt": attempt, **outcome})
+            status, net_error = outcome["http_status"], outcome["net_error"]
+            if not (net_error or status in TRANSIENT_STATUSES) or attempt > self.retry.retries:
                 break
             pause = attempt * self.retry.step_seconds
             self.retry.sleep(pause)
             waited += pause
-        return {**answer, "http_status": status, "attempts": attempt, "waited_seconds": waited}
+        return {
+            **({"error": f"no answer ({net_error})"} if net_error else _interpret(status, body)),
+            "http_status": status,
+            "attempts": attempt,
+            "waited_seconds": waited,
+            "tries": tries,
+        }
+
+
+def _try_once(transport: Transport, url: str, timeout: float) -> tuple[dict, str]:
+    requested_at, started = datetime.now(UTC), time.monotonic()
+    status, body, net_error = None, "", None
+    try:
+        status, body = transport(url, timeout)
+    except TimeoutError:
+        net_error = "timeout"
+    except ConnectionError:
+        net_error = "connection"
+    outcome = {
+        "requested_at": requested_at.replace(tzinfo=None),
+        "http_status": status,
+        "net_error": net_error,
+        "elapsed_ms": int(1000 * (time.monotonic() - started)),
+    }
+    return outcome, body
 
 
 def _interpret(status: int, body: str) -> dict:

@@ -9,6 +9,7 @@ from ludolake.frames import Tables, run_together
 from ludolake.models.marts import MARTS
 from ludolake.schemas import (
     DIMENSIONS,
+    FETCH_LOG,
     LONG,
     RAW_PAGES,
     WAREHOUSE_TABLES,
@@ -57,6 +58,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.fetch_log = Table(spark, root, FETCH_LOG)
         self.raw = Table(spark, root, RAW_PAGES)
         self.processed = Zone(spark, f"{root}/processed", PROCESSED_TABLES)
         self.warehouse = Zone(spark, f"{root}/warehouse", WAREHOUSE_TABLES)

@@ -5,6 +5,7 @@ expects one writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -51,6 +52,11 @@ class Table:
             return staged
         return self._scan().where(~self._within(partitions)).unionByName(staged)
 
+    def read_stream(self) -> DataFrame:
+        """The rows of each file once. Rows that a rewrite puts into new files come again."""
+        reader = self.spark.readStream.format(self.spec.file_format).options(**self._options)
+        return reader.schema(self.spec.schema).load(self.path)
+
     def partitions(self) -> list[tuple[int, ...]]:
         """The values of the (integer) partition columns, from the names of the folders."""
         columns = self.spec.partition_by
@@ -60,7 +66,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self._finish_rewrite()
-        self._writer(rows).mode("append").save(self.path)
+        # Hadoop commits everything in its attempt's folder, even the output of a job that was
+        # killed there earlier. A number of its own gives this write a folder of its own.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(rows).options(**attempt).mode("append").save(self.path)
 
     def overwrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Make ``partitions`` hold exactly their share of ``rows``, even if that is nothing.

@@ -3,7 +3,9 @@ from datetime import date
 import pytest
 
 from ludolake import cli
-from tests.builders import URL, bag, game, write_snapshot
+from ludolake.quality.lake import AUDITS
+from ludolake.streaming.pages import LIVE_GAMES
+from tests.builders import URL, bag, game, table, write_snapshot
 
 
 def test_the_stages_run_one_by_one(spark, lake, tmp_path):
@@ -21,6 +23,8 @@ def test_the_stages_run_one_by_one(spark, lake, tmp_path):
     assert run("build") == 0
     assert run("register", "--database", "dashboard") == 0
     assert bag(spark.table("dashboard.genre_popularity")) == bag([("G5", 1, 3.0, 3)])
+    assert run("follow", "games") == 0
+    assert bag(lake.table(LIVE_GAMES).read(), "year", "game_id") == bag([(2021, 1)])
 
     assert run("delete-year", "--year", "2021") == 0
     assert lake.warehouse["games"].read().isEmpty()
@@ -28,6 +32,18 @@ def test_the_stages_run_one_by_one(spark, lake, tmp_path):
     assert bag(lake.warehouse["games"].read(), "game_id") == bag([(1,)])
 
 
+@pytest.mark.parametrize("name", AUDITS)
+def test_audits_run_on_an_empty_lake(lake, name):
+    assert cli.main(["audit", name, "--lake", lake.root]) == 0
+
+
+def test_bridges_can_be_loaded_as_they_arrive(spark, lake, tmp_path):
+    source = str(tmp_path / "arriving")
+    table(spark, "game_genre", [{"game_id": 1, "genre_id": 2, "year": 2024}]).write.parquet(source)
+    assert cli.main(["follow-loads", "game_genre", "--lake", lake.root, "--source", source]) == 0
+    assert bag(lake.warehouse["game_genre"].read()) == bag([(1, 2, 2024)])
+
+
 def test_a_query_can_be_listed_and_stored(spark, tmp_path, capsys):
     assert cli.main(["queries"]) == 0
     assert "stg_genres" in capsys.readouterr().out

@@ -82,7 +82,9 @@ def test_a_404_ends_the_range_quietly():
     assert not pauses
 
 
-@pytest.mark.parametrize("link", ["https://elsewhere.invalid/?page=2", "file:///etc/hostname"])
+@pytest.mark.parametrize(
+    "link", ["https://elsewhere.invalid/?page=2", "ftp://catalog.invalid/", "file:///etc/hostname"]
+)
 def test_links_that_leave_the_service_are_not_followed(link):
     (answer,), urls, _ = read([ok(link)])
     assert answer["error"] and len(urls) == 1

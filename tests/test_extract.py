@@ -3,17 +3,25 @@
 import json
 import logging
 import os
+from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
+from ludolake import cli
 from ludolake.operators.date_ranges import span_frame
 from ludolake.plans.extract import ExtractTotals, Rerun, extract_year
+from ludolake.quality.lake import AUDITS
 from ludolake.quality.raw_zone import page_inventory
 from ludolake.scope import Scope
-from ludolake.sources.catalog import RemoteCatalog, ServiceError, TableCatalog
+from ludolake.sources import remote_catalog
+from ludolake.sources.catalog import ServiceError
+from ludolake.sources.client import RetryPolicy
+from ludolake.sources.remote_catalog import RemoteCatalog
+from ludolake.sources.table_catalog import TableCatalog
+from ludolake.streaming.fetch_log import RANGE_PROGRESS
 from tests.builders import ACCESS_KEY, URL, FakeService, bag, game, page, table
 
 SCOPE = Scope(page_size=2, range_cap=6)
@@ -81,13 +89,52 @@ def test_a_failed_run_is_resumed_without_fetching_what_it_landed(spark, lake, tm
 
 @pytest.mark.parametrize(("rerun", "stale"), [(Rerun.OVERWRITE, [999]), (Rerun.REPLACE, [])])
 def test_pages_of_an_older_plan_go_only_when_asked(spark, lake, rerun, stale):
-    older = [page("old.json", [game(999)], year) for year in (2019, 2020)]
-    lake.raw.append(table(spark, "raw_pages", older))
+    older = [page("games_20200101_20201231_001.json", [game(999)], year) for year in (2019, 2020)]
+    other_feed = page("retro_games_20200101_20201231_001.json", [game(500)])
+    lake.raw.append(table(spark, "raw_pages", [*older, other_feed]))
     extract_year(remote(spark), lake.raw, 2020, rerun=rerun)
-    assert landed_ids(lake) == IN_SCOPE + stale
+    assert landed_ids(lake) == [*IN_SCOPE, 500, *stale]
     assert landed_ids(lake, 2019) == [999]
 
 
+def test_waves_fetch_every_block_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(remote_catalog, "BLOCKS_PER_TASK", 1)
+    extract_year(remote(spark), lake.raw, 2020)
+    assert landed_ids(lake) == IN_SCOPE
+
+
+def test_a_failure_beyond_the_end_of_its_range_still_fails_the_run(spark, lake):
+    catalog = remote(spark, statuses={(LAST_DAY, 2): 404, (LAST_DAY, 4): 500})
+    with pytest.raises(ServiceError, match="page 4: HTTP 500"):
+        extract_year(catalog, lake.raw, 2020)
+
+
+def test_the_fetch_log_agrees_with_what_was_landed(spark, lake):
+    service, failed_once = FakeService(GAMES), set()
+
+    def flaky(url: str, timeout: float) -> tuple[int, str]:
+        if "page=3" in url and url not in failed_once:
+            failed_once.add(url)
+            raise TimeoutError
+        return service(url, timeout)
+
+    scope, retry = replace(SCOPE, feed="main"), RetryPolicy(step_seconds=0)
+    catalog = RemoteCatalog(spark, URL, ACCESS_KEY, scope, retry, 2, lake.fetch_log, flaky)
+    totals = asdict(extract_year(catalog, lake.raw, 2020))
+
+    (run,) = AUDITS["runs"](lake).drop("run_id").collect()
+    assert {"year": 2020, **run.asDict()} == totals
+    assert bag(AUDITS["landed-pages"](lake), "state") == {("current",): 11}
+    assert bag(AUDITS["requests"](lake).where("attempts > 1"), "page", "outcome") == {(3, "ok"): 2}
+    assert cli.main(["follow", "range-progress", "--lake", lake.root]) == 0
+    assert bag(lake.table(RANGE_PROGRESS).read(), "state") == {("complete",): 2}
+
+
+def test_a_bad_address_is_refused_before_the_key_is_added_to_it(spark):
+    with pytest.raises(ValueError, match="Not a web address"):
+        RemoteCatalog(spark, "catalog.invalid/games", ACCESS_KEY)
+
+
 def test_tasks_that_die_halfway_lose_and_double_nothing(spark, lake):
     service = FakeService(GAMES)
 

@@ -9,7 +9,8 @@ from ludolake.plans.build import OnFailure, build_marts
 from ludolake.plans.process import ProcessingError, process_year, process_years
 from ludolake.plans.raw_zone import DAMAGED_PAGES
 from ludolake.quality.data_tests import DataTestError
-from ludolake.sources.catalog import RemoteCatalog, TableCatalog
+from ludolake.sources.remote_catalog import RemoteCatalog
+from ludolake.sources.table_catalog import TableCatalog
 from tests.builders import URL, FakeService, bag, frame, game, page, table
 
 ACTION, CASUAL, INDIE, RENAMED = (4, "Action"), (40, "Casual"), (51, "Indie"), (51, "Independent")

@@ -55,10 +55,11 @@ def test_whole_numbers_survive_and_fractions_do_not(spark):
 
 
 def test_page_numbers_are_padded_but_never_cut(spark):
-    bounds = F.lit(date(2020, 1, 1)), F.lit(date(2020, 7, 1))
-    assert evaluate(spark, lambda page: pages.page_name(*bounds, page), "bigint", [7, 1000]) == {
-        7: "games_20200101_20200701_007.json",
-        1000: "games_20200101_20200701_1000.json",
+    of_feed = pages.feed_path(F.lit(2020), F.lit(None))
+    of_range = pages.range_path(of_feed, F.lit(date(2020, 1, 1)), F.lit(date(2020, 7, 1)))
+    assert evaluate(spark, lambda page: pages.page_path(of_range, page), "bigint", [7, 1000]) == {
+        7: "year=2020/games_20200101_20200701_007.json",
+        1000: "year=2020/games_20200101_20200701_1000.json",
     }
 
 

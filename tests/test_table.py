@@ -2,6 +2,7 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -63,6 +64,14 @@ def test_a_failed_overwrite_leaves_the_old_rows(spark, stored, partitions):
     assert bag(stored.read()) == bag(START)
 
 
+def test_an_append_does_not_commit_what_a_killed_job_left_behind(spark, stored):
+    leftover = Path(stored.path, "_temporary/0/task_202601010000_0001_m_000000/year=2020")
+    leftover.mkdir(parents=True)
+    pq.write_table(pa.table({"id": [99], "text": ["stale"]}), leftover / "part-00000.parquet")
+    stored.append(notes(spark, [(8, "f", 2020)]))
+    assert bag(stored.read()) == bag([*START, (8, "f", 2020)])
+
+
 def test_upsert_matches_null_keys_and_rewrites_only_where_it_must(spark, stored):
     appended_to = data_files(stored, "year=2021")
     stored.upsert(notes(spark, [(None, "B", 2020), (7, "e", 2021)]))
