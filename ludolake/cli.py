@@ -15,7 +15,7 @@ from ludolake.plans.process import ProcessingError, process_year
 from ludolake.quality.data_tests import DataTestError
 from ludolake.quality.lake import AUDITS
 from ludolake.queries.index import all_queries
-from ludolake.schemas import CATALOG_GAMES, YEARLY_TABLES
+from ludolake.schemas import CATALOG_GAMES, WAREHOUSE_TABLES, YEARLY_TABLES
 from ludolake.scope import MAJOR_PLATFORMS, MAJOR_STORES, Scope
 from ludolake.session import build_session
 from ludolake.sources.catalog import Catalog, ServiceError
@@ -99,6 +99,11 @@ def _load(args: Arguments) -> None:
     load.load_year(lake.processed, lake.warehouse, args.year)
 
 
+def _load_parquet(args: Arguments) -> None:
+    """Add Parquet files, such as another warehouse's export, to a warehouse table."""
+    load.load_parquet(args.source, _lake(args).warehouse[args.table], args.truncate)
+
+
 def _delete_year(args: Arguments) -> None:
     """Remove a load year from the warehouse's games and bridges."""
     load.delete_year(_lake(args).warehouse, args.year)
@@ -251,6 +256,11 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair)
     command("register", _register).add_argument("--database", required=True)
 
+    load_parquet = command("load-parquet", _load_parquet)
+    load_parquet.add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
+    load_parquet.add_argument("--source", required=True)
+    load_parquet.add_argument("--truncate", action="store_true", help="replace all stored rows")
+
     follow, follow_loads = command("follow", _follow), command("follow-loads", _follow_loads)
     follow.add_argument("stream", choices=_STREAMS)
     follow_loads.add_argument("table", choices=[spec.name for spec in YEARLY_TABLES])

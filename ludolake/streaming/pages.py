@@ -62,8 +62,10 @@ LIVE_DIMENSIONS = {
 def follow_games(pages: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Keep each game's first record in input order, as the batch job does, and count its copies.
 
-    A page that lands late but sorts early takes over. Damaged pages are listed in a table of their
-    own. The stored table is all the state there is, and only years with new pages are rewritten.
+    A page that lands late but sorts early takes over. One that lands a second time updates the
+    games that are still in their place, and counts as further copies. Damaged pages are listed in
+    a table of their own. The stored table is all the state there is, and only years with new pages
+    are rewritten.
     """
     games, damaged = lake.table(LIVE_GAMES), lake.table(DAMAGED_PAGES)
 
@@ -77,7 +79,7 @@ def follow_games(pages: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery
             merged = first_per_key(
                 stack([games.read(), records]),
                 LIVE_GAMES.key,
-                INPUT_ORDER,
+                [*INPUT_ORDER, F.isnotnull("batch_id")],
                 [*INPUT_ORDER, *_GAME_VALUES],
                 copies=add_once("copies", batch_id),
             )

@@ -37,11 +37,13 @@ def test_audits_run_on_an_empty_lake(lake, name):
     assert cli.main(["audit", name, "--lake", lake.root]) == 0
 
 
-def test_bridges_can_be_loaded_as_they_arrive(spark, lake, tmp_path):
+def test_bridges_can_be_loaded_as_they_arrive_or_at_once(spark, lake, tmp_path):
     source = str(tmp_path / "arriving")
     table(spark, "game_genre", [{"game_id": 1, "genre_id": 2, "year": 2024}]).write.parquet(source)
     assert cli.main(["follow-loads", "game_genre", "--lake", lake.root, "--source", source]) == 0
     assert bag(lake.warehouse["game_genre"].read()) == bag([(1, 2, 2024)])
+    assert cli.main(["load-parquet", "game_genre", "--lake", lake.root, "--source", source]) == 0
+    assert lake.warehouse["game_genre"].read().count() == 2
 
 
 def test_a_query_can_be_listed_and_stored(spark, tmp_path, capsys):

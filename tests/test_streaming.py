@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ludolake.plans.raw_zone import store_pages
 from ludolake.queries import streams
 from ludolake.queries.index import all_queries
 from ludolake.schemas import FETCH_LOG
 from ludolake.sources.snapshot import SCHEMAS, Snapshot
-from ludolake.streaming import fetch_log
+from ludolake.streaming import fetch_log, pages
 from ludolake.streaming.runner import StreamRun
-from tests.builders import arrow_table, bag
+from tests.builders import arrow_table, bag, game, page, table
 from tests.comparison import assert_matches_sql
 
 STREAMS = {
@@ -50,6 +51,15 @@ def test_three_arrivals_and_a_replayed_batch(spark, awkward_dir, tmp_path, monke
     assert batches == [0, 1, 1, 2]
 
 
+def test_a_page_that_lands_again_updates_its_games(spark, lake):
+    for added in (1, 2):
+        store_pages(table(spark, "raw_pages", [page("a.json", [game(7, added=added)])]), lake.raw)
+        run = StreamRun(f"{lake.root}/checkpoint")
+        pages.follow_games(lake.raw.read_stream(), lake, run).awaitTermination()
+    games = lake.table(pages.LIVE_GAMES).read()
+    assert bag(games, "game_id", "added", "copies") == bag([(7, 2, 2)])
+
+
 MIDNIGHT = datetime(2026, 2, 1)
 
 
