@@ -5,6 +5,10 @@ shrink geometrically, and no step adds edges. An edge always points from a ``nod
 ``parent``.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +24,8 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    edges = scratch.keep(oriented.where(F.col("node") != F.col("parent")).distinct())
+    links = oriented.where(F.col("node") != F.col("parent")).distinct()
+    edges = scratch.keep(_contract_batches(links))
     nodes = scratch.keep(_describe_nodes(edges))
     # The edges are stars when every node that has a parent is on no other edge.
     while not nodes.where(F.col("lowest").isNotNull() & (F.col("count") > 1)).isEmpty():
@@ -33,6 +38,23 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return sized.select("node", "component", (F.col("count") + 1).alias("size"))
 
 
+def _contract_batches(edges: DataFrame) -> DataFrame:
+    """Turn whatever is connected within one Arrow batch into a star, which spares whole steps."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(ids))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            leaves = ids != ids[root]
+            yield pa.record_batch([ids[leaves], ids[root][leaves]], schema=batch.schema)
+
+    return edges.mapInArrow(contract, edges.schema)
+
+
 def _describe_nodes(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``lowest`` parent, if it has any, and the ``count`` of its edges."""
     ends = edges.select(F.explode(F.array("node", "parent")).alias("node"), "parent")

@@ -5,8 +5,10 @@ task. These aggregate instead, so each map task forwards at most one candidate p
 count as one key. Name the most selective key column first: Spark sorts fastest on that one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,21 @@ def last_per_key(
     return _pick(F.max_by, rows, key, order, values, totals)
 
 
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Of rows that are exact copies by an integer ``key``, keep one per Arrow batch.
+
+    A stream's ``dropDuplicates`` has no map-side step. This stands in for one, so that a row
+    which is delivered millions of times is not sent to one task that often.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _pick(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,

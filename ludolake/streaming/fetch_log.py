@@ -12,6 +12,7 @@ from ludolake.frames import partition_values, stack
 from ludolake.functions.dates import as_utc, from_utc, year_month
 from ludolake.functions.numbers import ceil_div, sum_or_zero
 from ludolake.operators.date_ranges import RANGE
+from ludolake.operators.dedup import drop_nearby_copies
 from ludolake.quality.fetch_log import is_transient_fault
 from ludolake.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, struct_of
 from ludolake.scope import PAGE_SIZE
@@ -201,7 +202,8 @@ def _range_states(blocks: DataFrame, page_size: int) -> DataFrame:
 
 
 def _each_attempt_once(log: DataFrame, max_lateness: str | None) -> DataFrame:
-    timed = log.withColumn("event_time", from_utc(F.col("requested_at")))
+    thinned = drop_nearby_copies(log, "attempt_id")
+    timed = thinned.withColumn("event_time", from_utc(F.col("requested_at")))
     if max_lateness:
         timed = timed.withWatermark("event_time", max_lateness)
     return timed.dropDuplicates(["attempt_id", "event_time"])

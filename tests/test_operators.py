@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludolake.operators import date_ranges, paging
 from ludolake.operators.components import connected_components
-from ludolake.operators.dedup import first_per_key, last_per_key
+from ludolake.operators.dedup import drop_nearby_copies, first_per_key, last_per_key
 from ludolake.operators.merge import merge_rows
 from ludolake.operators.similarity import nearest_by_jaccard
 from ludolake.storage.scratch import Scratch
@@ -28,6 +28,11 @@ def test_a_winner_keeps_its_nulls_and_null_keys_are_one_key(spark):
     assert bag(last) == bag([(1, "later"), (None, None)])
 
 
+def test_nearby_copies_are_dropped_and_no_key_is_lost(spark):
+    rows = spark.range(1000, numPartitions=2).selectExpr("if(id % 100 = 0, id, 7) AS key")
+    assert bag(drop_nearby_copies(rows, "key")) == bag([(n,) for n in (7, 7, *range(0, 1000, 100))])
+
+
 def test_merge_overwrites_inserts_and_never_matches_null(spark):
     schema = "id bigint, name string"
     target = frame(spark, schema, [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "x")])
@@ -83,7 +88,9 @@ def test_pages_match_one_sort_whatever_the_ids_are(spark):
     assert bag(paged, "id", "position", "page", "range_count") == bag(expected)
 
 
-def test_components_follow_long_chains_and_large_stars(spark):
+@pytest.mark.parametrize("edges_per_batch", ["5", "10000"])
+def test_components_follow_long_chains_and_large_stars(spark, settings, edges_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     dice = random.Random(2)
     chain = dice.sample(range(1000, 2000), 300)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 800)), (5000, 5000)]
