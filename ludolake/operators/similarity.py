@@ -74,15 +74,10 @@ def _overlaps_by_subset(sets: DataFrame, wanted: int) -> DataFrame:
         .where(F.col("number") > 0)
         .withColumn("shared", F.bit_count("number"))
     )
-    peer = F.struct(F.col("set_id").alias("peer_set"), F.col("size").alias("peer_size"))
-    index = (
-        top_per_group(subsets, ["subset"], ["size", "set_id"], wanted)
-        .groupBy("subset")
-        .agg(F.collect_list(peer).alias("smallest"))
-    )
+    smallest = top_per_group(subsets, ["subset"], ["size", "set_id"], wanted)
+    index = smallest.select("subset", "set_id", "size").toDF("subset", "peer_set", "peer_size")
     return (
         salted_join(subsets, index, ["subset"], spread_by="set_id")
-        .select("set_id", "size", "shared", F.inline("smallest"))
         .groupBy("set_id", "size", "peer_set", "peer_size")
         .agg(F.max("shared").alias("shared"))
     )

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON may repeat a key. The typed parser takes the last value, and so should the untyped one.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A flow runs several hundred generated classes, and the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.

@@ -1,6 +1,7 @@
 """Reading and keeping raw pages. The damaged texts and the access key are made up."""
 
 import json
+import random
 from pathlib import Path
 
 from ludolake.plans import raw_zone
@@ -35,6 +36,32 @@ def test_verdicts(spark):
     assert {file["body"]: verdicts[file["file_path"]] for file in files} == expected
 
 
+def test_mangled_pages_are_judged_like_a_strict_json_parser_would(spark):
+    def judge(body: str) -> tuple:
+        try:
+            document = json.loads(body)
+        except ValueError:
+            return "invalid_json", None
+        if not isinstance(document, dict):
+            return "not_object", None
+        if "results" not in document:
+            return "no_results", 0
+        results = document["results"]
+        return ("ok", len(results)) if isinstance(results, list) else ("not_list", None)
+
+    sound = json.dumps({"count": 2, "results": [game(1, [5], name='a"]}'), game(2, rating=1.5)]})
+    dice, bodies = random.Random(4), [sound[:end] for end in range(len(sound))]
+    for _ in range(3000):
+        start = dice.randrange(len(sound) + 1)
+        junk = "".join(dice.choices('{}[]",:\\ 0-.e/\n\0', k=dice.randrange(3)))
+        bodies.append(sound[:start] + junk + sound[start + dice.choice([0, 1, 2, 20]) :])
+
+    files = [page(f"{number}.json", body) for number, body in enumerate(bodies)]
+    shapes = page_shapes(table(spark, "raw_pages", files))
+    expected = [(file["file_path"], *judge(file["body"])) for file in files]
+    assert bag(shapes, "file_path", "verdict", "records") == bag(expected)
+
+
 def test_an_unreadable_value_costs_only_itself(spark):
     results = [
         {"id": 1, "added": "many", "rating": 4, "genres": [7, {"id": 3}]},
