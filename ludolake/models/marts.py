@@ -1,6 +1,7 @@
 """The five marts behind the dashboard, over the staging views.
 
-They group by name, so ids that share a name merge. Rows that find no partner drop out.
+They group by name, so ids that share a name merge. Rows that find no partner drop out. The
+dimensions carry no broadcast hint: Spark broadcasts them as long as their size allows it.
 """
 
 from collections.abc import Callable

@@ -100,7 +100,7 @@ def upsert_games(batch: DataFrame, games: Table) -> None:
     with Scratch(games.spark) as scratch:
         source = scratch.keep(last_per_key(batch, ["game_id"], ["year"], [*GAME_VALUES, "year"]))
         stored = games.read().drop("action")
-        matched = stored.join(source, "game_id", "left_semi")
+        matched = stored.select("game_id", "year").distinct().join(source, "game_id", "left_semi")
         years = partition_values(matched.select("year").union(source.select("year")))
         if years:
             merged = merge_rows(stored.where(F.col("year").isin(years)), source, "game_id")
