@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,10 +24,9 @@ def read_page_files(
 ) -> DataFrame:
     """Every file in the folders of ``years`` (or of all years) as a row of a raw pages table.
 
-    Spark's file sources skip empty files and names that start with ``_`` or ``.``, and they hold
-    the whole listing in one process. An empty page must fail its year, a hand-made ``_patch.json``
-    is a page, and a large zone has billions of files. So tasks list the folders and read the
-    files, on any file system that Arrow supports.
+    Spark's file sources skip empty files and names that start with ``_`` or ``.``. But an empty
+    page must fail its year, and a hand-made ``_patch.json`` is a page. So a task per year lists
+    the names, and all tasks share the reading, on any file system that Arrow supports.
     """
     pattern = "year=*" if years is None else "year={%s}" % ",".join(map(str, years))
     uris = [(folder.uri,) for folder in Location(spark, root).glob(pattern)]
@@ -40,13 +40,14 @@ def read_page_files(
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
             files, path = open_folder(uri)
-            found = [
+            entries = files.get_file_info(fs.FileSelector(path, recursive=True))
+            found = (
                 {"folder": uri, "name": entry.path[len(path) + 1 :], "modified": entry.mtime}
-                for entry in files.get_file_info(fs.FileSelector(path, recursive=True))
+                for entry in entries
                 if entry.is_file
-            ]
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
+            )
+            while chunk := list(islice(found, _FILES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(chunk)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = cache(open_folder)

@@ -18,7 +18,11 @@ from ludolake.storage.scratch import Scratch
 
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "json": {
+        "mode": "FAILFAST",
+        "ignoreNullFields": "false",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    },
 }
 
 Partitions = Collection[int] | None

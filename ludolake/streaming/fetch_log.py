@@ -4,7 +4,7 @@ By default a row counts however late it arrives, so the id of every attempt stay
 store. A ``max_lateness`` such as ``"4 days"`` lets older ids expire, and drops rows later than it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,7 @@ from ludolake.quality.fetch_log import is_transient_fault
 from ludolake.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, struct_of
 from ludolake.scope import PAGE_SIZE
 from ludolake.storage.lake import Lake
+from ludolake.storage.table import Table
 from ludolake.streaming.runner import StreamRun
 
 OUTAGE_GAP_SECONDS = 60
@@ -102,40 +103,6 @@ def follow_outages(
     first one that a micro-batch could extend or join to another.
     """
     slots, outages = lake.table(FAULT_SLOTS), lake.table(OUTAGES)
-    gap = F.make_dt_interval(secs=F.lit(OUTAGE_GAP_SECONDS))
-
-    def revise(changed: DataFrame) -> None:
-        slots.upsert(changed)
-        reach = changed.groupBy("feed").agg((F.min("started_at") - gap).alias("reach"))
-        stored = outages.read().join(reach, "feed", "left")
-        reopened = (F.col("ended_at") >= F.col("reach")).eqNullSafe(True)
-        starts = stack([stored.where(reopened), changed])
-        months = partition_values(starts, "month")
-        if not months:
-            return
-        recent = (
-            slots.read()
-            .where(F.col("month") >= months[0])
-            .join(starts.groupBy("feed").agg(F.min("started_at").alias("restart")), "feed")
-            .where(F.col("started_at") >= F.col("restart"))
-        )
-        outages.rewrite(stack([stored.where(~reopened), chain(recent)]), months)
-
-    def chain(recent: DataFrame) -> DataFrame:
-        # A feed has at most one slot per minute, however many faults it has.
-        in_order = Window.partitionBy("feed").orderBy("started_at")
-        after_gap = F.col("started_at") > F.lag("ended_at").over(in_order) + gap
-        return (
-            recent.withColumn("after_gap", after_gap)
-            .withColumn("outage", F.count_if("after_gap").over(in_order))
-            .groupBy("feed", "outage")
-            .agg(
-                *(F.min(name).alias(name) for name in ("started_at", "month")),
-                *(F.max(name).alias(name) for name in ("ended_at", "max_attempt")),
-                F.sum("faults").alias("faults"),
-            )
-        )
-
     counted = (
         _each_attempt_once(log.where(is_transient_fault()), max_lateness)
         .groupBy("feed", F.window("event_time", f"{OUTAGE_GAP_SECONDS} seconds"))
@@ -149,7 +116,46 @@ def follow_outages(
             {"slot": as_utc(F.col("window.start")), "month": year_month(F.col("started_at"))}
         )
     )
-    return run.start_updates(counted, revise)
+    return run.start_updates(counted, lambda changed: _revise_outages(changed, slots, outages))
+
+
+def _revise_outages(changed: DataFrame, slots: Table, outages: Table) -> None:
+    slots.upsert(changed)
+    reach = changed.groupBy("feed").agg((F.min("started_at") - _outage_gap()).alias("reach"))
+    stored = outages.read().join(reach, "feed", "left")
+    reopened = (F.col("ended_at") >= F.col("reach")).eqNullSafe(True)
+    # Every revised outage starts where a reopened one did, or at a changed slot.
+    starts = stack([stored.where(reopened), changed])
+    months = partition_values(starts, "month")
+    if not months:
+        return
+    recent = (
+        slots.read()
+        .where(F.col("month") >= months[0])
+        .join(starts.groupBy("feed").agg(F.min("started_at").alias("restart")), "feed")
+        .where(F.col("started_at") >= F.col("restart"))
+    )
+    outages.rewrite(stack([stored.where(~reopened), _chain_slots(recent)]), months)
+
+
+def _chain_slots(slots: DataFrame) -> DataFrame:
+    # A feed has at most one slot per minute, however many faults it has.
+    in_order = Window.partitionBy("feed").orderBy("started_at")
+    after_gap = F.col("started_at") > F.lag("ended_at").over(in_order) + _outage_gap()
+    return (
+        slots.withColumn("after_gap", after_gap)
+        .withColumn("outage", F.count_if("after_gap").over(in_order))
+        .groupBy("feed", "outage")
+        .agg(
+            *(F.min(name).alias(name) for name in ("started_at", "month")),
+            *(F.max(name).alias(name) for name in ("ended_at", "max_attempt")),
+            F.sum("faults").alias("faults"),
+        )
+    )
+
+
+def _outage_gap() -> Column:
+    return F.make_dt_interval(secs=F.lit(OUTAGE_GAP_SECONDS))
 
 
 def follow_range_progress(
