@@ -22,6 +22,7 @@ from ludolake.sources.catalog import Catalog, ServiceError
 from ludolake.sources.page_files import read_page_files
 from ludolake.sources.remote_catalog import RemoteCatalog
 from ludolake.sources.table_catalog import TableCatalog
+from ludolake.storage.files import Location
 from ludolake.storage.lake import Lake
 from ludolake.storage.metastore import register_zone
 from ludolake.storage.table import Table
@@ -84,6 +85,8 @@ def _extract(args: Arguments) -> None:
 def _import_pages(args: Arguments) -> None:
     """Add a folder of year=Y folders with one JSON file per page to the raw zone."""
     lake = _lake(args)
+    if not Location(lake.spark, args.source).glob("year=*"):
+        raise FileNotFoundError(f"There are no year folders in {args.source}")
     raw_zone.store_pages(read_page_files(lake.spark, args.source), lake.raw)
 
 

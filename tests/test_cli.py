@@ -46,6 +46,15 @@ def test_bridges_can_be_loaded_as_they_arrive_or_at_once(spark, lake, tmp_path):
     assert lake.warehouse["game_genre"].read().count() == 2
 
 
+def test_importing_pages_needs_a_year_folder(lake, tmp_path):
+    command = ["import-pages", "--lake", lake.root, "--source", str(tmp_path)]
+    assert cli.main(command) == 1
+    (tmp_path / "year=2020").mkdir()
+    (tmp_path / "year=2020" / "a.json").write_text("{}")
+    assert cli.main(command) == 0
+    assert bag(lake.raw.read(), "file_path") == bag([("year=2020/a.json",)])
+
+
 def test_a_query_can_be_listed_and_stored(spark, tmp_path, capsys):
     assert cli.main(["queries"]) == 0
     assert "stg_genres" in capsys.readouterr().out
