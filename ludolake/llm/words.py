@@ -105,9 +105,10 @@ class Words:
         with_gaps = pa.StringArray.from_buffers(len(self._edges), edges, pa.py_buffer(self._padded))
         return with_gaps.take(np.arange(0, len(self._edges), 2))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each whole word."""
-        octets = np.ndarray(len(self.data), "<u8", self._padded, strides=(1,))
+    def hashes(self, translation: bytes | None = None) -> np.ndarray:
+        """A 64-bit hash of each whole word, after any ``translation`` of its bytes."""
+        data = self._padded.translate(translation) if translation else self._padded
+        octets = np.ndarray(len(self.data), "<u8", data, strides=(1,))
         hashes = mix(octets[self.starts] & _LOW_BYTES[np.minimum(self.sizes, 8)])
         long = np.flatnonzero(self.sizes > 8)
         pieces = (self.sizes[long] - 1) // 8
