@@ -3,14 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.llm.corpus import read_table
+from ludolake.llm.corpus import in_fold, read_table
+from ludolake.llm.decontamination import scan_for_contamination
+from ludolake.llm.language_id import fit_language_identifier
+from ludolake.llm.language_model import fit_language_model
 from ludolake.llm.licenses import scan_licenses
+from ludolake.llm.line_frequency import judge_documents
+from ludolake.llm.near_duplicates import Similarity, near_duplicate_components
+from ludolake.llm.recipe import MIN_QUALITY, has_held_out_label, packed_pieces, quality_score
 from ludolake.llm.token_store import read_tokens, token_index, write_token_store
 from ludolake.llm.tokens import default_tokenizer_path
 from ludolake.llm.warc_bundles import bundle_index, read_records, write_bundles
 from ludolake.storage.scratch import Scratch
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that learned from four fifths of them."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 1)
+    model = fit_language_model(documents.where(~held_out))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document mentions or carries.
 
@@ -42,6 +64,14 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def retrieval_packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of lexically related texts."""
+    pieces = packed_pieces(read_table(spark, sf_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def token_store_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the documents as bit-packed ids, and locate and checksum each as it is read back."""
     path = Scratch(spark).uri
@@ -53,3 +83,52 @@ def token_store_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that are 85% alike, and whether it is the one to keep."""
+    documents = read_table(spark, sf_dir, "documents")
+    components = near_duplicate_components(documents, Similarity(min_percent=85))
+    return components.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the held-out third."""
+    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(3, 1)
+    model = fit_language_identifier(documents.where(~held_out))
+    return model.predict(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        "score",
+        "runner_up",
+        "ambiguous",
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's statistics, the boilerplate that it loses, and whether it is kept."""
+    verdicts = judge_documents(read_table(spark, sf_dir, "documents"))
+    return verdicts.withColumn("removed_lines", F.size("removed_lines").cast("long"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return scan_for_contamination(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether that is high enough to keep it."""
+    documents = read_table(spark, sf_dir, "documents")
+    score = quality_score(documents, read_table(spark, sf_dir, "labels")).alias("score")
+    scored = documents.select("doc_id", has_held_out_label().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
