@@ -20,8 +20,11 @@ def run_sql(statement: str, snapshot_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, snapshot_dir: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(statement, snapshot_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
-    actual, expected = result.toArrow(), run_sql(statement, snapshot_dir)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
