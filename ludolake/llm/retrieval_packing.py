@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ludolake.llm.bm25 import TERM_BITS, CorpusStatistics, ShardIndex, corpus_statistics
 from ludolake.llm.corpus import texts_by_id
-from ludolake.llm.tokens import Encoder, share_tokenizer
+from ludolake.llm.tokens import Encoder, share_encoder
 from ludolake.llm.words import mix, offsets_of, text_slices
 
 _PIECES = (
@@ -62,13 +62,10 @@ def pack_by_retrieval(documents: DataFrame, tokenizer_path: str, packing: Packin
     """
     texts = texts_by_id(documents)
     statistics = corpus_statistics(texts, packing.term_buckets)
-    tokenizer = share_tokenizer(documents.sparkSession, tokenizer_path)
-    encoder = None
+    encoder = share_encoder(documents.sparkSession, tokenizer_path, packing.end_id)
 
     def pack(shard: pa.Table) -> pa.Table:
-        nonlocal encoder
-        encoder = encoder or Encoder(tokenizer.value, packing.end_id)
-        return _pack_shard(shard.sort_by("doc_id"), encoder, statistics, packing)
+        return _pack_shard(shard.sort_by("doc_id"), encoder.value, statistics, packing)
 
     route = partial(_route, statistics, packing.shard_bytes)
     routed = texts.mapInArrow(route, "doc_id long, text string, shard long")

@@ -12,7 +12,7 @@ from ludolake.frames import shuffle_partitions
 from ludolake.llm import shared_files
 from ludolake.llm.bit_packing import PackedReader, PackedWriter, bits_per_id
 from ludolake.llm.corpus import texts_by_id
-from ludolake.llm.tokens import SLICE_BYTES, Encoder, share_tokenizer
+from ludolake.llm.tokens import SLICE_BYTES, share_encoder
 from ludolake.llm.words import text_slices
 from ludolake.storage.files import Location
 
@@ -31,13 +31,13 @@ def write_token_store(
     """
     spark = documents.sparkSession
     folder = (Location(spark, path) / "ids").qualified()
-    tokenizer = share_tokenizer(spark, tokenizer_path)
+    shared = share_encoder(spark, tokenizer_path, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
-        encoder, name = Encoder(tokenizer.value, end_id), shared_files.new_name(".bits")
+        encoder, name = shared.value, shared_files.new_name(".bits")
         with shared_files.create(folder, name) as sink:
             writer = PackedWriter(sink, bits_per_id(encoder.vocabulary_size), block_ids)
             for rows in text_slices(chain([first], batches), SLICE_BYTES):

@@ -10,13 +10,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ludolake.llm.words import Words, offsets_of, ranges
+from ludolake.llm.words import Words, offsets_of, ranges, utf8_bytes
 
 SLICE_BYTES = 2**22
 
-_MOST_REMEMBERED_BYTES = 2**23
-_WORDS_PER_CALL = 1024
-_SPACING_PROBE = " It's 12  words,\tCafé\r\nand\x0b(more) \x0c ones \n"
+_MOST_REMEMBERED_BYTES = 2**24
+_WORDS_PER_CALL = 128
+_PROBE = " It's 12  words,\tCafé.\r\nAnd\x0b(more) \x0c Ones, too. \n"
 
 
 def default_tokenizer_path() -> str:
@@ -24,63 +24,89 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer file to the executors, which need no copy of their own."""
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+def share_encoder(spark: SparkSession, path: str, end_id: int) -> Broadcast:
+    """Send an :class:`Encoder` to the executors. A worker keeps its copy from task to task."""
+    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8"), end_id))
 
 
 class Encoder:
     """Turns whole texts into ids, without special tokens but with ``end_id`` after each text.
 
-    A vocabulary that drops white space encodes a word the same wherever it stands. Each distinct
-    word is then encoded once and remembered, which is several times faster and gives equal ids.
+    A vocabulary that drops case and white space encodes a word the same wherever it stands. If a
+    probe shows that, each distinct word is encoded once and remembered, which is several times
+    faster and gives the same ids.
     """
 
     def __init__(self, definition: str, end_id: int):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition, self._end_id = definition, end_id
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
         self.vocabulary_size = max(self._tokenizer.get_vocab_size(), end_id + 1)
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids_of(word)]
-        self._drops_spaces = by_word == self._ids_of(_SPACING_PROBE)
-        self._forget()
+        self._known = pa.array([], pa.string())
+        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        probe = pa.array([_PROBE])
+        self._wordwise = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+
+    def __reduce__(self):
+        return type(self), (self._definition, self._end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts. Null is empty."""
-        ids, offsets = self._by_word(texts) if self._drops_spaces else self._by_text(texts)
+        ids, offsets = self._by_word(texts) if self._wordwise else self._by_text(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
     def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._ids_of(text or ""), "<u4") for text in texts.to_pylist()]
+        ids = [
+            np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4")
+            for text in texts.to_pylist()
+        ]
         return np.concatenate(ids), offsets_of([len(own) for own in ids])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(_with_fewer_spellings(texts), lower=False)
+        coded = pc.dictionary_encode(words.spellings())
+        entries, codes = self._look_up(coded.dictionary), coded.indices.to_numpy()
+        starts, stops = self._bounds[entries], self._bounds[entries + 1]
+        sizes = (stops - starts)[codes]
+        return self._ids[ranges(starts[codes], sizes)], offsets_of(sizes)[words.offsets]
+
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each of these words in the memory, to which new ones are added."""
         if self._known.nbytes > _MOST_REMEMBERED_BYTES:
-            self._forget()
-        words = Words(texts, lower=False)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._known, words.spellings()]))
-        codes = coded.indices.to_numpy()[len(self._known) :]
-        self._remember(coded.dictionary[len(self._known) :].to_pylist())
-        self._known = coded.dictionary
-        sizes = self._sizes[codes]
-        ids = self._ids[ranges(offsets_of(self._sizes)[codes], sizes)]
-        return ids, offsets_of(sizes)[words.offsets]
-
-    def _remember(self, words: list[str]) -> None:
-        ids, sizes = [self._ids], [self._sizes]
+            # Common words tend to be met early, so the latest ones are forgotten.
+            kept = len(self._known) * 3 // 4
+            self._known, self._bounds = self._known[:kept], self._bounds[: kept + 1]
+            self._ids = self._ids[: self._bounds[-1]]
+        wanted = pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()
+        entries = np.full(len(distinct) + 1, -1)
+        entries[wanted] = np.arange(len(wanted))
+        new = np.flatnonzero(entries[:-1] < 0)
+        entries[new] = len(self._known) + np.arange(len(new))
+        self._remember(distinct.take(new))
+        return entries[:-1]
+
+    def _remember(self, words: pa.Array) -> None:
+        ids, sizes = [self._ids], [self._bounds[-1:]]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
+            some = words[start : start + _WORDS_PER_CALL].to_pylist()
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, "<u4"))
             sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._known, self._ids = pa.concat_arrays([self._known, words]), np.concatenate(ids)
+        self._bounds = np.concatenate([self._bounds[:-1], np.cumsum(np.concatenate(sizes))])
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._ids, self._sizes = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,``: lower an initial, and part a comma or stop from a letter.
+
+    Only ASCII neighbours qualify, so nothing that Unicode normalisation could combine is touched.
+    """
+    data, offsets = utf8_bytes(texts)
+    around = np.pad(data, 1, constant_values=ord(" "))
+    blank, small = (around == ord(" ")) | (around == ord("\n")), around - ord("a") < 26
+    initials = blank[:-2] & (data - ord("A") < 26) & small[2:]
+    marks = np.flatnonzero(small[:-2] & ((data == ord(",")) | (data == ord("."))) & blank[2:])
+    spaced = np.insert(data + initials * np.uint8(ord("a") - ord("A")), marks, ord(" "))
+    bounds = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced))
