@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """``kind`` tells how much a match proves: a license's ``name``, a ``notice`` or its ``text``."""
+    """``kind`` tells what a match is: a license's ``name``, a ``notice`` of it or its ``text``."""
 
     label: str
     kind: str

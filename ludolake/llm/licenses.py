@@ -22,7 +22,7 @@ _SCANS = (
 def scan_licenses(
     documents: DataFrame, templates: Sequence[Template] = LICENSE_TEMPLATES
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_words``, ``matches``, and the share of words in them, ``coverage``.
+    """Each row's ``doc_id``, ``n_words``, ``matches``, and their share of it, ``coverage``.
 
     A match has its template's ``label`` and ``kind``, and spans the words from ``start`` (counted
     from 0) up to ``end``. A match that lies within another of the same template is left out.

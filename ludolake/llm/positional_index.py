@@ -1,6 +1,6 @@
 """A positional inverted index of a corpus, built and searched with DataFrame functions alone.
 
-A posting is a hashed ``term``, a ``doc_id`` and a ``position``. Each split of the corpus becomes one
+A posting is a hashed ``term``, a ``doc_id`` and a ``position``. Each split of the corpus is one
 segment, sorted by term, so building needs no shuffle and no word's list ends up in one task.
 """
 
@@ -70,8 +70,8 @@ class PositionalIndex:
             phrases = scratch.keep(distinct.withColumn("phrase", F.xxhash64("words")))
             rarest = broadcast_if_small(scratch.keep(self._rarest_terms(phrases, anchors)))
             start = (F.col("position") - F.col("offset")).alias("start")
-            adjusted = self.postings().join(rarest, "term").select("phrase", "doc_id", start, "rank")
-            candidates = scratch.keep(_intersect(scratch.keep(adjusted), anchors, slack))
+            lists = self.postings().join(rarest, "term").select("phrase", "doc_id", start, "rank")
+            candidates = scratch.keep(_intersect(scratch.keep(lists), anchors, slack))
             return materialize(self._check(candidates, phrases, slack))
 
     def _rarest_terms(self, phrases: DataFrame, count: int) -> DataFrame:

@@ -59,7 +59,7 @@ def write_token_store(
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``file``, ``offset`` there, ``n_tokens``, and ``start`` in the whole store."""
+    """Each document's ``file``, ``offset`` there, ``n_tokens``, and ``start`` in the store."""
     entries = spark.read.schema(_ENTRIES).parquet(f"{path}/index")
     # This window sees one row per file.
     so_far = F.sum("ids").over(Window.orderBy("first_id"))
