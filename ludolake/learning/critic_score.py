@@ -12,6 +12,9 @@ from ludolake.storage.scratch import materialize
 
 _MIDDLE_SCORE = 50.0
 
+# The largest vector that Spark has. The default size would leave out the rarest genres.
+_EVERY_GENRE = 2**31 - 1
+
 # The ridge penalty is this divided by the training games, so it fades as the catalog grows.
 _PRIOR_WEIGHT = 50
 
@@ -36,7 +39,7 @@ def predict_metacritic(catalog: DataFrame) -> Evaluated:
         scored = games.withColumn("prediction", F.lit(mean))
     else:
         stages = [
-            CountVectorizer(inputCol="tags", outputCol="genres", vocabSize=1024),
+            CountVectorizer(inputCol="tags", outputCol="genres", vocabSize=_EVERY_GENRE),
             VectorAssembler(inputCols=[*numbers, "genres"], outputCol="features"),
             LinearRegression(regParam=_PRIOR_WEIGHT / examples, standardization=False),
         ]

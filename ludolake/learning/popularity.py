@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 from ludolake.frames import literal_frame
 from ludolake.functions.arrays import or_empty
 from ludolake.functions.games import id_set
+from ludolake.learning.conjugate_gradients import solve
 from ludolake.learning.holdout import Evaluated, in_subset, subset
 from ludolake.operators.label_sets import label_pair_totals
 from ludolake.schemas import DOUBLE, LONG, struct_of
-from ludolake.storage.scratch import materialize
+from ludolake.storage.scratch import Scratch, materialize
 
 # The ridge penalty is this divided by the training games, so it fades as the catalog grows.
 _PRIOR_WEIGHT = 2
 
-# The normal equations of this many genres take 32 MB; a real catalog has a few dozen.
-_MOST_GENRES = 2000
-
 
 def predict_popular(catalog: DataFrame, min_added: int = 100) -> Evaluated:
     """The probability that ``min_added`` users add a game, from what is known at its release."""
@@ -67,24 +65,23 @@ def genre_effects(catalog: DataFrame, penalty: float = 1.0) -> DataFrame:
     """Each genre's own effect on ``ln(1 + added)``, and under a null id the intercept.
 
     This is an exact ridge regression on unscaled genre indicators with a free intercept. Spark sums
-    its normal equations, one row per pair of genres, and only that small system is solved locally.
+    its normal equations, one row per pair of genres that share a game, and they stay distributed.
     """
+    spark = catalog.sparkSession
     games = catalog.where(F.col("added") >= 0).select(id_set("genres.id").alias("ids"), "added")
     totals = label_pair_totals(games, "ids", games=F.lit(1), engagement=F.log1p("added"))
-    most_pairs = (_MOST_GENRES + 1) * (_MOST_GENRES + 2) // 2
-    pairs = totals.take(most_pairs + 1)
-    if len(pairs) > most_pairs or len({pair.label_b for pair in pairs}) > _MOST_GENRES + 1:
-        raise ValueError(f"Cannot separate the effects of more than {_MOST_GENRES} genres")
-
-    terms = [pair for pair in pairs if pair.label_a is None]
-    place = {term.label_b: index for index, term in enumerate(terms)}
-    gram = np.zeros((len(terms), len(terms)))
-    for pair in pairs:
-        a, b = place[pair.label_a], place[pair.label_b]
-        gram[a, b] = gram[b, a] = pair.games
-    gram += np.diag([0.0 if term.label_b is None else penalty for term in terms])
-    effects = np.linalg.solve(gram, [term.engagement for term in terms])
+    with Scratch(spark) as scratch:
+        pairs = scratch.keep(totals)
+        terms = sorted(pairs.where(F.isnull("label_a")).collect(), key=lambda term: -term.games)
+        numbered = [(term.label_b, number) for number, term in enumerate(terms)]
+        places = literal_frame(spark, numbered, struct_of(label=LONG, place=LONG))
+        ridge = F.when(F.col("label_a") == F.col("label_b"), penalty).otherwise(0.0)
+        matrix = (
+            pairs.join(places.toDF("a", "row"), F.expr("a <=> label_a"))
+            .join(places.toDF("b", "column"), F.expr("b <=> label_b"))
+            .select("row", "column", (F.col("games") + ridge).alias("value"))
+        )
+        effects = solve(matrix, np.array([term.engagement for term in terms]), scratch)
 
     rows = [(term.label_b, term.games, effect) for term, effect in zip(terms, effects)]
-    schema = struct_of(genre_id=LONG, games_count=LONG, effect=DOUBLE)
-    return literal_frame(catalog.sparkSession, rows, schema)
+    return literal_frame(spark, rows, struct_of(genre_id=LONG, games_count=LONG, effect=DOUBLE))
