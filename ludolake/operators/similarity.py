@@ -1,26 +1,26 @@
-"""Exact nearest neighbours of small sets by Jaccard similarity, without comparing all pairs.
+"""Near neighbours of sets by Jaccard similarity, from a bounded number of candidates per set.
 
 Items with equal sets are interchangeable, so the search runs over distinct sets. Among the sets
-that meet a set A in the same subset, the smallest are the most similar to A. It is therefore
-enough to index the few smallest sets above every subset, and to look A up under each of its own.
-A set of n labels costs 2**n lookups, however many items there are. The rare set for which that is
-more than meeting every other set directly takes the direct way instead. Both ways are exact.
+that meet a set A in the same subset, the smallest are the most similar to A. Each set is therefore
+filed under a fixed number of its subsets, and meets the few smallest sets that are filed under the
+same ones. The subsets are the set's first labels under several orders of all labels, so sets that
+overlap much tend to choose the same. The choice of peers is approximate; similarities are exact.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.frames import shuffle_partitions, stack
+from ludolake.frames import shuffle_partitions
 from ludolake.operators.ranking import top_per_group
 from ludolake.operators.salting import salted_join
 from ludolake.storage.scratch import Scratch
 
-# The subsets of one set are listed in one array, which this keeps at half a megabyte.
-_MOST_INDEXED_LABELS = 16
+_ORDERS = 32
+_PREFIX_LENGTHS = [1, 2, 3, 4, 5, 6, 8, 12, 20]
 
 
 def nearest_by_jaccard(items: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """For each ``id``, the ``count`` others whose ``labels`` are most similar, if they overlap.
+    """For each ``id``, up to ``count`` others whose ``labels`` overlap its own the most.
 
     ``labels`` is a non-empty ascending set. Rows have ``peer_id``, ``similarity`` and ``place``
     from 1, ties going to the smaller id.
@@ -32,24 +32,11 @@ def nearest_by_jaccard(items: DataFrame, count: int, scratch: Scratch) -> DataFr
         top_per_group(items, ["labels"], ["id"], wanted)
         .groupBy("labels")
         .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("members"))
-        .withColumn("size", F.size("labels"))
     )
-    number_of_sets, largest = sets.agg(F.count("*"), F.max("size")).first()
-    most_labels = min(number_of_sets.bit_length(), _MOST_INDEXED_LABELS)
-    # Few stored bytes turn into many rows here, so the work is not left to the files' splits.
-    spread = sets.repartition(shuffle_partitions(scratch.spark), "set_id")
-    indexed = F.col("size") <= most_labels
-    small, large = spread.where(indexed), sets.where(~indexed)
-    overlaps = [_overlaps_by_subset(small, wanted)]
-    if largest and largest > most_labels:
-        overlaps += [_overlaps_by_label(large, spread), _overlaps_by_label(small, large)]
-    closeness = F.col("shared") / (F.col("size") + F.col("peer_size") - F.col("shared"))
-    nearest = top_per_group(stack(overlaps), ["set_id"], [closeness.desc(), "peer_set"], wanted)
-
-    best = _best_members(nearest, sets, wanted)
-    candidates = salted_join(items, best, ["labels"], spread_by="id")
+    best = _best_members(_candidates(sets, wanted, scratch), sets, wanted)
+    with_peers = salted_join(items, best, ["labels"], spread_by="id")
     others = F.filter("peers", lambda peer: peer.peer_id != F.col("id"))
-    return candidates.select("id", F.posexplode(F.slice(others, 1, count))).select(
+    return with_peers.select("id", F.posexplode(F.slice(others, 1, count))).select(
         "id",
         (F.col("pos") + 1).cast("long").alias("place"),
         "col.peer_id",
@@ -57,52 +44,42 @@ def nearest_by_jaccard(items: DataFrame, count: int, scratch: Scratch) -> DataFr
     )
 
 
-def _overlaps_by_subset(sets: DataFrame, wanted: int) -> DataFrame:
-    """Each set with the ``wanted`` smallest sets above each of its subsets.
+def _candidates(sets: DataFrame, wanted: int, scratch: Scratch) -> DataFrame:
+    """Each ``set_id`` with itself and the ``wanted`` smallest sets under each of its subsets."""
 
-    A set that is indexed under some subset of an intersection is also indexed under all of it,
-    where it has fewer rivals, so the largest subset found is the whole intersection.
-    """
+    def shuffled(label: Column) -> Column:
+        return F.struct(F.xxhash64("order", label), label.alias("label"))
 
-    def double(subsets: Column, label: Column) -> Column:
-        return F.concat(subsets, F.transform(subsets, lambda key: F.xxhash64(key, label)))
-
-    # Subset number i holds the labels at the set bits of i.
-    keys = F.aggregate("labels", F.array(F.lit(0).cast("long")), double)
-    subsets = (
-        sets.select("set_id", "size", F.posexplode(keys).alias("number", "subset"))
-        .where(F.col("number") > 0)
-        .withColumn("shared", F.bit_count("number"))
-    )
-    smallest = top_per_group(subsets, ["subset"], ["size", "set_id"], wanted)
-    index = smallest.select("subset", "set_id", "size").toDF("subset", "peer_set", "peer_size")
-    return (
-        salted_join(subsets, index, ["subset"], spread_by="set_id")
-        .groupBy("set_id", "size", "peer_set", "peer_size")
-        .agg(F.max("shared").alias("shared"))
+    # Few stored bytes turn into many rows here, so the work is not left to the files' splits.
+    spread = sets.repartition(shuffle_partitions(scratch.spark), "set_id")
+    subset = F.xxhash64(F.sort_array(F.slice("labels", 1, F.col("length")))).alias("subset")
+    filed = scratch.keep(
+        spread.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_ORDERS))))
+        .withColumn("labels", F.sort_array(F.transform("labels", shuffled))["label"])
+        .withColumn("length", F.explode(F.slice(F.lit(_PREFIX_LENGTHS), 1, F.size("labels"))))
+        .select("set_id", F.size("labels").alias("size"), subset)
+        .distinct()
     )
+    smallest = top_per_group(filed, ["subset"], ["size", "set_id"], wanted)
+    index = smallest.select("subset", F.col("set_id").alias("peer_set"))
+    met = salted_join(filed, index, ["subset"], spread_by="set_id").select("set_id", "peer_set")
+    return scratch.keep(met.union(sets.select("set_id", "set_id")).distinct())
 
 
-def _overlaps_by_label(sets: DataFrame, peers: DataFrame) -> DataFrame:
-    """Each of ``sets`` with every one of ``peers`` that shares a label with it."""
-    columns = ("set_id", "size", F.explode("labels").alias("label"))
-    theirs = peers.select(*columns).toDF("peer_set", "peer_size", "label")
-    meetings = sets.select(*columns).join(theirs, "label")
-    pairs = meetings.groupBy("set_id", "size", "peer_set", "peer_size")
-    return pairs.agg(F.count("*").alias("shared"))
-
-
-def _best_members(nearest: DataFrame, sets: DataFrame, wanted: int) -> DataFrame:
-    """Each set's best items as ``peers``. Similarity comes from the sets, not from their hashes."""
+def _best_members(candidates: DataFrame, sets: DataFrame, wanted: int) -> DataFrame:
+    """Each set's ``labels`` with the best items of its candidates as ``peers``."""
     theirs = sets.select("set_id", "labels", "members").toDF("peer_set", "peer_labels", "members")
     both = ("labels", "peer_labels")
-    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
+    compared = (
+        salted_join(candidates, theirs, ["peer_set"], spread_by="set_id")
+        .join(sets.select("set_id", "labels"), "set_id")
+        .withColumn("similarity", F.size(F.array_intersect(*both)) / F.size(F.array_union(*both)))
+    )
     ranked = F.struct((-F.col("similarity")).alias("rank"), "peer_id", "similarity")
     return (
-        nearest.join(sets.select("set_id", "labels"), "set_id")
-        .join(theirs, "peer_set")
-        .select("labels", similarity.alias("similarity"), F.explode("members").alias("peer_id"))
+        top_per_group(compared, ["set_id"], [F.desc("similarity"), "peer_set"], wanted)
         .where(F.col("similarity") > 0)
-        .groupBy("labels")
+        .withColumn("peer_id", F.explode("members"))
+        .groupBy("set_id", "labels")
         .agg(F.slice(F.sort_array(F.collect_list(ranked)), 1, wanted).alias("peers"))
     )

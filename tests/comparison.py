@@ -1,9 +1,11 @@
-"""Compare a DataFrame with the result of a SQL statement in DuckDB."""
+"""Compare a DataFrame with the result of a SQL statement in DuckDB, or of brute force."""
 
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -31,6 +33,23 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
 
+def assert_near_best_peers(result: DataFrame, sets: dict[int, set]) -> None:
+    """Peers are ranked by exact similarity, and for 99% of the ids reach 0.9 of the best five."""
+    ids, labels = {key: row for row, key in enumerate(sets)}, set().union(*sets.values())
+    members = np.array([[label in own for label in labels] for own in sets.values()], float)
+    sizes, peers, close = members.sum(axis=1), defaultdict(list), 0
+    for key, place, peer, similarity in sorted(result.collect()):
+        peers[key].append((-similarity, peer))
+        assert place == len(peers[key]) <= 5 and peer != key
+    for key, row in ids.items():
+        shared = members @ members[row]
+        exact = shared / (sizes + sizes[row] - shared)
+        exact[row] = 0
+        assert peers[key] == sorted({(-exact[ids[peer]], peer) for _, peer in peers[key]})
+        close += -sum(rank for rank, _ in peers[key]) >= 0.9 * np.sort(exact)[-5:].sum()
+    assert close >= 0.99 * len(sets)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def describe(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)

@@ -10,7 +10,7 @@ from ludolake.learning import critic_score, genre_suggestion, popularity, segmen
 from ludolake.queries import estimates
 from ludolake.queries.shared_sql import PAIRS
 from tests.builders import bag, game, table
-from tests.comparison import run_sql
+from tests.comparison import assert_near_best_peers, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,33 @@ def test_genre_effects_solve_the_ridge_problem(spark, any_dir):
     assert [row.effect for row in found] == pytest.approx(effects, abs=1e-9)
 
 
+def test_genre_effects_of_thousands_of_genres_match_a_dense_solve(spark):
+    dice, design = np.random.default_rng(1), np.zeros((3000, 2501))
+    design[:, 0], added = 1, dice.integers(0, 1000, 3000).tolist()
+    genres = [[1 + n % 2500, *dice.integers(1, 100, 2).tolist()] for n in range(3000)]
+    for row, own in zip(design, genres):
+        row[own] = 1
+    gram = design.T @ design + np.diag([0, *[1] * 2500])
+    games = [game(n, own, added=added[n]) for n, own in enumerate(genres)]
+    found = popularity.genre_effects(table(spark, "catalog_games", games)).orderBy("genre_id")
+    expected = np.linalg.solve(gram, design.T @ np.log1p(added))
+    assert [row.effect for row in found.collect()] == pytest.approx(expected, abs=1e-8)
+
+
+def test_the_critics_score_learns_from_the_rarest_of_many_genres(spark):
+    common = [game(n, range(1100), metacritic=50) for n in range(1, 80)]
+    rare = [game(n, [*range(1100), 5000], metacritic=90) for n in range(80, 160)]
+    evaluated = critic_score.predict_metacritic(table(spark, "catalog_games", common + rare))
+    predicted = dict(evaluated.report().select("game_id", "predicted").collect())
+    assert predicted[100] > predicted[5] + 10
+
+
+def test_similar_games_come_close_to_the_best_peers(spark, any_dir):
+    statement = f"WITH {PAIRS} SELECT game_id, list(genre_id) AS ids FROM genre_pairs GROUP BY ALL"
+    sets = {row["game_id"]: set(row["ids"]) for row in run_sql(statement, any_dir).to_pylist()}
+    assert_near_best_peers(estimates.similar_games(spark, any_dir), sets)
+
+
 def test_segments_are_tight_and_distances_are_to_their_means(spark, any_dir):
     games = with_truth(estimates.cluster_games(spark, any_dir), any_dir)
     measures = list(segments.MEASURES)

@@ -1,7 +1,6 @@
 """The operators against brute-force versions of themselves."""
 
 import random
-from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -14,6 +13,7 @@ from ludolake.operators.merge import merge_rows
 from ludolake.operators.similarity import nearest_by_jaccard
 from ludolake.storage.scratch import Scratch
 from tests.builders import bag, frame
+from tests.comparison import assert_near_best_peers
 
 
 def test_a_winner_keeps_its_nulls_and_null_keys_are_one_key(spark):
@@ -106,20 +106,15 @@ def test_components_follow_long_chains_and_large_stars(spark, settings, edges_pe
         assert bag(found) == bag(expected)
 
 
-def test_nearest_sets_match_comparing_all_pairs(spark):
+@pytest.mark.parametrize(
+    ("sizes", "count"), [([1, 1, 2, 2, 3, 4, 6, 12, 30], 200), (range(12, 25), 1500)]
+)
+def test_nearest_sets_come_close_to_comparing_all_pairs(spark, sizes, count):
     dice = random.Random(3)
-    sizes = [1, 1, 2, 2, 3, 4, 6, 12, 30]
-    sets = [set(dice.sample(range(35), dice.choice(sizes))) for _ in range(200)]
+    sets = [set(dice.sample(range(35), dice.choice(sizes))) for _ in range(count)]
     sets += [{5}] * 100 + [{900}, {901, 902}, {902}, set(range(35)), set(range(35))]
-    items = dict(zip(dice.sample(range(-500, 500), len(sets)), sets))
-
-    expected = Counter()
-    for item, own in items.items():
-        scores = ((len(own & other) / len(own | other), peer) for peer, other in items.items())
-        best = sorted((-score, peer) for score, peer in scores if score and peer != item)[:5]
-        expected.update((item, n + 1, peer, -score) for n, (score, peer) in enumerate(best))
+    items = dict(zip(dice.sample(range(-5000, 5000), len(sets)), sets))
     rows = [(item, sorted(labels)) for item, labels in items.items()]
     with Scratch(spark) as scratch:
         labelled = frame(spark, "id bigint, labels array<bigint>", rows)
-        found = nearest_by_jaccard(labelled, 5, scratch)
-        assert bag(found) == expected
+        assert_near_best_peers(nearest_by_jaccard(labelled, 5, scratch), items)
