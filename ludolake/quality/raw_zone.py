@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.arrays import or_empty
-from ludolake.functions.numbers import ceil_div
+from ludolake.functions.numbers import ceil_div, sum_or_zero
 from ludolake.functions.pages import split_page_path
 from ludolake.models.normalize import GAME_FIELDS, MODEL_FIELDS, label_elements
+from ludolake.operators.dedup import first_per_key
 from ludolake.operators.paging import page_blocks, with_missing_pages
 from ludolake.schemas import GAME_VALUES
 from ludolake.scope import PAGE_SIZE
@@ -95,13 +96,11 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     The fixed schema reads a renamed or retyped field as null without complaint; this shows it.
     A key is ``unused`` if no table is built from it.
     """
-    members = page_json.read_untyped_records(pages).select(
-        "year", F.posexplode_outer("fields").alias("place", "field", "value")
+    members = page_json.read_field_types(pages).select(
+        "year", F.posexplode_outer("fields").alias("place", "member")
     )
     # A record is counted at its first key, or at the null row that stands for having none.
-    counts = members.groupBy(
-        "year", "field", page_json.json_type(F.col("value")).alias("json_type")
-    ).agg(
+    counts = members.groupBy("year", "member.field", "member.json_type").agg(
         F.count("*").alias("records"),
         F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("leading"),
     )
@@ -161,3 +160,33 @@ def label_spellings(pages: DataFrame) -> DataFrame:
         (F.col("uses") / F.sum("uses").over(same_label)).alias("share"),
         (F.col("last_use") == F.max("last_use").over(same_label)).alias("chosen"),
     )
+
+
+def version_totals(pages: DataFrame, versions: DataFrame) -> DataFrame:
+    """The records, games and adds of each version of a year, and the games that have gone since."""
+    records, key = page_json.read_records(pages, ["id", "added"]), ["year", "version"]
+    order, copies = page_json.INPUT_ORDER, F.count("*")
+    games = first_per_key(records, ["game_id", *key], order, ["added"], copies=copies)
+    # A game has one row per version here.
+    last_seen = F.max("version").over(Window.partitionBy("game_id", "year"))
+    counted = (
+        games.withColumn("last_seen", last_seen)
+        .groupBy(*key, "last_seen")
+        .agg(
+            F.sum("copies").alias("records"),
+            F.count("game_id").alias("games"),
+            F.sum(F.when(F.col("game_id").isNotNull(), F.col("added"))).alias("added"),
+        )
+    )
+    current = F.col("current_version")
+    dropped = F.when(F.col("last_seen") < current, F.col("games"))
+    return (
+        versions.join(counted, key, "left")
+        .groupBy(*key, (F.col("version") == current).alias("is_current"))
+        .agg(
+            sum_or_zero("records").alias("records"),
+            sum_or_zero("games").alias("games_count"),
+            F.sum("added").alias("total_added"),
+            sum_or_zero(dropped).alias("dropped_games"),
+        )
+    )

@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page is 30 KB of text, so the default of 4096 rows would take 120 MB of heap per task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # JSON may repeat a key. The typed parser takes the last value, and so should the untyped one.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A flow runs several hundred generated classes, and the default cache of 100 recompiles them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time it takes to build a plan.

@@ -1,24 +1,41 @@
 """Parse stored pages into typed records.
 
 A page is a JSON object with ``count``, ``next`` and a list of ``results``. Sound pages take one
-typed parse that skips every field not asked for. Only a page which that parse rejects is read
-again, as a variant, to tell what is wrong with it and to save whatever is readable.
+typed parse that skips every field not asked for. Only a page with something doubtful in it is read
+again, value by value, to tell what is wrong with it and to save whatever is readable.
+
+For that second reading, a mark is put at the start of every JSON string. Any value can then be
+taken as text, and its first character tells its type. No session setting bears on either reading.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from ludolake.functions.pages import is_page
-from ludolake.schemas import BOOLEAN, LONG, RECORD, STRING, struct_of
+from ludolake.schemas import DOUBLE, LONG, RECORD, STRING, struct_of
 
 # Records are ordered by their file's path, then by their place in its results.
 INPUT_ORDER = ("file_path", "pos")
 
 DAMAGED = ("invalid_json", "not_object", "not_list")
 
+_STRING_MARK = "s"
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_TYPE_BY_START = {
+    _STRING_MARK: "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+}
+
+# No page can know this, so none can close its own envelope.
+_SECRET_KEY = f"envelope_{secrets.token_hex(16)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,19 +48,20 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names)) -
 
     The verdict is ``ok``, ``no_results`` (the key is absent), one of :data:`DAMAGED`, or
     ``ignored`` for a file that is not named like a page. Only an ``ok`` page has ``results``. In
-    them, unreadable fields and elements that are not objects are null.
+    them, elements that are not objects are null, and so are unreadable fields: numbers that are not
+    finite, and lists or objects in place of text. Of a repeated key, the last value counts.
     """
     record = struct_of(*(RECORD[name] for name in fields))
     schema = struct_of(count=LONG, next=STRING, results=ArrayType(record))
     named_page = is_page(F.col("file_path"))
     body = F.when(named_page, F.col("body"))
-    sound = F.col("_typed.results").isNotNull()
-    document = F.col("_document")
+    beyond_doubt = f"_typed.results IS NOT NULL AND ({_doubtful('_typed', schema)}) IS NOT TRUE"
+    sound, document = F.col("_sound"), F.col("_document")
 
     parsed = _with_document(pages, "_typed", body, schema)
-    parsed = _with_document(parsed, "_document", F.when(~sound, body), VariantType())
-    # Numbers are salvaged by way of their text, since a direct cast would cut 5.7 down to 5.
-    salvaged = document.try_cast(_as_text(schema)).try_cast(schema)
+    parsed = parsed.withColumn("_sound", _once(F.expr(beyond_doubt)))
+    parsed = _with_document(parsed, "_document", _mark_strings(F.when(~sound, body)), STRING)
+    salvaged = F.expr(_salvage("_document", schema))
     page = F.when(sound, F.col("_typed")).otherwise(salvaged)
     verdict = F.when(~named_page, "ignored").when(sound, "ok").otherwise(_diagnose(document))
     kept = [name for name in pages.columns if name != "body"]
@@ -71,54 +89,112 @@ def read_records(pages: DataFrame, fields: Sequence[str] = tuple(RECORD.names))
     return flatten_results(parse_pages(pages, fields))
 
 
-def read_untyped_records(pages: DataFrame) -> DataFrame:
-    """The same records as :func:`read_records`, each a map ``fields`` of all its JSON values."""
-    pages = pages.where(is_page(F.col("file_path")))
-    documents = _with_document(pages, "_document", F.col("body"), VariantType())
-    results = F.try_variant_get("_document", "$.results", "array<map<string,variant>>")
-    records = documents.withColumn("fields", F.explode(results)).drop("body", "_document")
-    return records.where(F.col("fields").isNotNull())
+def read_field_types(pages: DataFrame) -> DataFrame:
+    """The same records as :func:`read_records`, each a list ``fields`` of its keys and their types.
+
+    An entry has a ``field`` and its ``json_type``: null, boolean, number, string, array or object.
+    """
+
+    def describe(member: Column) -> Column:
+        name = F.substr(member["key"], F.lit(2)).alias("field")
+        return F.struct(name, _json_type(member["value"]).alias("json_type"))
 
+    def is_last_of_its_name(member: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice("keys", place + 2, F.size("keys")), member["key"])
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: null, boolean, number, string, array or object."""
-    scalar_types = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string"}
-    names = F.create_map(*(F.lit(text) for pair in scalar_types.items() for text in pair))
+    results = f"{_STRING_MARK}results"
+    pages, marked = pages.where(is_page(F.col("file_path"))), _mark_strings(F.col("body"))
+    documents = _with_document(pages, "body", marked, struct_of(**{results: ArrayType(STRING)}))
+    members = F.filter(F.map_entries("record"), is_last_of_its_name)
     return (
-        F.when(value.try_cast("array<variant>").isNotNull(), "array")
-        .when(value.try_cast("map<string,variant>").isNotNull(), "object")
-        .when(value.isNotNull(), F.coalesce(names[F.schema_of_variant(value)], F.lit("number")))
+        documents.withColumn("record", F.explode(F.col("body")[results]))
+        .where(F.col("record").startswith("{"))
+        .withColumn("record", F.from_json("record", MapType(STRING, STRING)))
+        .withColumn("keys", F.map_keys("record"))
+        .select(*pages.drop("body").columns, F.transform(members, describe).alias("fields"))
     )
 
 
 def _with_document(rows: DataFrame, name: str, text: Column, kind: DataType) -> DataFrame:
-    """Add ``text`` parsed as ``kind``, or null unless all of it is one JSON value of that kind."""
+    """Add ``text`` parsed as ``kind``, or null unless all of it is one JSON value of that kind.
+
+    A string is the kind of any value, and holds its JSON text.
+    """
     # Spark stops reading after the first value. Inside an envelope, text that trails the value is
-    # either a syntax error, a second value, or keeps the closing mark from being reached.
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = struct_of(values=ArrayType(kind), closed=BOOLEAN, rejected=STRING)
-    # Filters are not pushed through a generator, so they cannot repeat the parse.
-    once = F.explode(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
-    read = F.col(name)
-    whole = read["closed"] & read["rejected"].isNull() & (F.size(read["values"]) == 1)
-    return rows.withColumn(name, once).withColumn(name, F.when(whole, F.get(read["values"], 0)))
+    # either a syntax error, a second value, or keeps the closing mark from its place.
+    closing, values = f'{{"{_SECRET_KEY}":1}}', f"{name}.{_SECRET_KEY}"
+    envelope = F.concat(F.lit(f'{{"{_SECRET_KEY}":['), text, F.lit(f",{closing}]}}"))
+    first, second = (f"get({values}, {place})" for place in (0, 1))
+    if kind == STRING:
+        value, closed = f"coalesce({first}, 'null')", f"{second} = '{closing}'"
+    else:
+        fields = ", ".join(f"'{field}', {first}.{field}" for field in kind.names)
+        value = f"named_struct({fields})"
+        closed = f"{second}.{_SECRET_KEY} = 1"
+        kind = struct_of(*kind, **{_SECRET_KEY: LONG})
+    whole = f"{name}.rejected IS NULL AND size({values}) = 2 AND {closed}"
+    schema = struct_of(**{_SECRET_KEY: ArrayType(kind)}, rejected=STRING)
+    parsed = rows.withColumn(name, _once(F.from_json(envelope, schema, _STRICT_JSON)))
+    return parsed.withColumn(name, F.expr(f"CASE WHEN {whole} THEN {value} END"))
+
+
+def _once(value: Column) -> Column:
+    """Filters are not pushed through a generator, so they cannot repeat the work of ``value``."""
+    return F.explode(F.array(value))
+
+
+def _doubtful(value: str, kind: DataType) -> str:
+    """SQL for whether the typed parse may have let an unreadable part of ``value`` through."""
+    if isinstance(kind, StructType):
+        return " OR ".join(_doubtful(f"{value}.{field.name}", field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return f"exists({value}, item -> {_doubtful('item', kind.elementType)})"
+    if kind == STRING:
+        return f"startswith({value}, '{{') OR startswith({value}, '[')"
+    return f"isnan({value} * 0)" if kind == DOUBLE else "false"
+
+
+def _salvage(text: str, kind: DataType) -> str:
+    """SQL that reads a marked value's ``text`` as ``kind``, with null where it does not fit."""
+    if isinstance(kind, StructType):
+        names = [_STRING_MARK + name for name in kind.names]
+        members = f"from_json({text}, '{', '.join(f'{name} string' for name in names)}')"
+        fields = ", ".join(
+            f"'{field.name}', {_salvage(f'member.{name}', field.dataType)}"
+            for name, field in zip(names, kind)
+        )
+        record = f"transform(array({members}), member -> named_struct({fields}))[0]"
+        return f"CASE WHEN startswith({text}, '{{') THEN {record} END"
+    if isinstance(kind, ArrayType):
+        items, item = f"from_json({text}, 'array<string>')", _salvage("item", kind.elementType)
+        return f"CASE WHEN startswith({text}, '[') THEN transform({items}, item -> {item}) END"
+    scalar = f"regexp_replace({text}, '^{_STRING_MARK}', '')"
+    if kind == STRING:
+        return f"CASE WHEN left({text}, 1) NOT IN ('{{', '[') THEN {scalar} END"
+    number = f"try_cast({scalar} AS DOUBLE)"
+    if kind == DOUBLE:
+        return f"CASE WHEN NOT isnan({number} * 0) THEN {number} END"
+    whole = f"CASE WHEN {number} % 1 = 0 THEN try_cast({scalar} AS DECIMAL(20)) END"
+    return f"try_cast({whole} AS BIGINT)"
+
+
+def _mark_strings(text: Column) -> Column:
+    return F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
+
+
+def _json_type(marked: Column) -> Column:
+    names = F.create_map(*(F.lit(text) for pair in _TYPE_BY_START.items() for text in pair))
+    start = F.substring(marked, 1, 1)
+    return F.when(marked.isNull(), "null").otherwise(F.coalesce(names[start], F.lit("number")))
 
 
 def _diagnose(document: Column) -> Column:
-    results = F.try_variant_get(document, "$.results", "variant")
+    key = f"{_STRING_MARK}results"
+    keys = F.map_keys(F.from_json(document, MapType(STRING, STRING)))
     return (
         F.when(document.isNull(), "invalid_json")
-        .when(json_type(document) != "object", "not_object")
-        .when(results.isNull(), "no_results")
-        .when(json_type(results) != "array", "not_list")
-        .otherwise("ok")
+        .when(~document.startswith("{"), "not_object")
+        .when(F.from_json(document, f"{key} string")[key].startswith("["), "ok")
+        .when(F.array_contains(keys, key), "not_list")
+        .otherwise("no_results")
     )
-
-
-def _as_text(kind: DataType) -> DataType:
-    """``kind`` with every scalar in it turned into a string."""
-    if isinstance(kind, StructType):
-        return struct_of(**{field.name: _as_text(field.dataType) for field in kind})
-    if isinstance(kind, ArrayType):
-        return ArrayType(_as_text(kind.elementType))
-    return STRING

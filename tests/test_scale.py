@@ -73,7 +73,7 @@ def test_counting_ranges_reads_no_names_and_needs_no_range_join(spark, awkward_d
 )
 def test_a_page_is_parsed_once_and_only_a_rejected_one_again(spark, awkward_dir, plan_of, query):
     plan = plan_of(query(spark, awkward_dir))
-    assert plan.count("from_json(") == 2 and "Python" not in plan
+    assert plan.count('concat({"envelope_') == 2 and "Python" not in plan
 
 
 def test_top_games_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
