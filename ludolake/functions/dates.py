@@ -14,13 +14,24 @@ def release_date(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_DATE), text.try_cast("date"))
 
 
+def release_date_sql(column: str) -> str:
+    """:func:`release_date` as SQL text, for views that a metastore keeps."""
+    return f"CASE WHEN {column} RLIKE r'{_WHOLE_DATE}' THEN try_cast({column} AS DATE) END"
+
+
 def date_range(start: Column, end: Column) -> Column:
     return F.struct(start.alias("range_start"), end.alias("range_end"))
 
 
 def halves(start: Column, end: Column) -> tuple[Column, Column]:
-    """The halves of a range of two or more days. An odd day goes to the left one."""
-    middle = F.date_add(start, F.shiftright(F.datediff(end, start), 1))
+    """The halves of a range. An odd day goes to the left one.
+
+    A single day or a reversed range has none, and fails the job with both bounds named.
+    """
+    bounds = (start.cast("string"), end.cast("string"))
+    refusal = F.raise_error(F.format_string("Cannot split the range from %s to %s", *bounds))
+    days = F.when(start < end, F.datediff(end, start)).otherwise(refusal)
+    middle = F.date_add(start, F.shiftright(days, 1))
     return date_range(start, middle), date_range(F.date_add(middle, 1), end)
 
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _NUMBERED_PAGE = r"(?s)\A(.*)_([0-9]{3,9})\.json\z"
 
+# About a gigabyte of text.
+_PAGES_PER_PART = 2**15
+
 
 def is_page(file_path: Column) -> Column:
     """Whether a stored file counts as a page. Case matters."""
@@ -37,6 +40,12 @@ def split_page_path(file_path: Column) -> tuple[Column, Column]:
     return stem.alias("range_path"), number.try_cast("long").alias("page")
 
 
+def page_part(file_path: Column) -> Column:
+    """A number that the pages of one feed and range share. A huge range has several."""
+    range_path, page = split_page_path(file_path)
+    return F.shiftrightunsigned(F.xxhash64(range_path, F.floor(page / _PAGES_PER_PART)), 16)
+
+
 def redact_access_key(body: Column) -> Column:
     """Blank the value of every ``key`` query parameter and leave all other text as it is."""
     return F.regexp_replace(body, r'key=(?<=[?&]key=)[^&"]*', "key=REDACTED")

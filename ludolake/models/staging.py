@@ -1,43 +1,40 @@
 """Staging views: the warehouse with parsed dates and clear names, across all load years."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ludolake.frames import Tables
-from ludolake.functions.dates import release_date
+from ludolake.functions.dates import release_date_sql
+
+# The columns of each table's view. Views keep every row, so a pair loaded in two years comes twice.
+STAGED_COLUMNS = {
+    "games": (
+        "game_id",
+        "name",
+        f"{release_date_sql('released')} AS released_date",
+        "rating",
+        "ratings_count",
+        "playtime",
+        "added",
+        "metacritic",
+    ),
+    "genres": ("genre_id", "name AS genre_name"),
+    "platforms": ("platform_id", "name AS platform_name"),
+    "game_genre": ("game_id", "genre_id"),
+    "game_platform": ("game_id", "platform_id"),
+}
 
 
 def stage_games(games: DataFrame) -> DataFrame:
-    released_date = release_date(F.col("released")).alias("released_date")
-    measures = ("rating", "ratings_count", "playtime", "added", "metacritic")
-    return games.select("game_id", "name", released_date, *measures)
+    return games.selectExpr(*STAGED_COLUMNS["games"])
 
 
 def stage_genres(genres: DataFrame) -> DataFrame:
-    return genres.withColumnRenamed("name", "genre_name")
-
-
-def stage_platforms(platforms: DataFrame) -> DataFrame:
-    return platforms.withColumnRenamed("name", "platform_name")
-
-
-def stage_bridge(bridge: DataFrame) -> DataFrame:
-    """A pair that was loaded in two years comes twice."""
-    return bridge.drop("year")
-
-
-_STAGES = {
-    "games": stage_games,
-    "genres": stage_genres,
-    "platforms": stage_platforms,
-    "game_genre": stage_bridge,
-    "game_platform": stage_bridge,
-}
+    return genres.selectExpr(*STAGED_COLUMNS["genres"])
 
 
 def stage(warehouse: Tables) -> Tables:
     """The staged form of the given warehouse tables, under the same names."""
-    return {name: _STAGES[name](rows) for name, rows in warehouse.items()}
+    return {name: rows.selectExpr(*STAGED_COLUMNS[name]) for name, rows in warehouse.items()}
 
 
 def publish_views(warehouse: Tables) -> Tables:

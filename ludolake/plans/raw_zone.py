@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from ludolake.functions.arrays import names_where
 from ludolake.functions.dates import release_date
 from ludolake.functions.numbers import is_fractional
-from ludolake.functions.pages import is_page, redact_access_key
+from ludolake.functions.pages import is_page, page_part, redact_access_key
 from ludolake.schemas import LONG, RECORD, STRING, TableSpec, struct_of
 from ludolake.sources.page_json import DAMAGED, parse_pages
 from ludolake.storage.table import Partitions, Table
@@ -42,7 +42,9 @@ def store_pages(files: DataFrame, raw: Table) -> None:
 
     A page replaces a stored one of the same name, so storing a year again doubles nothing.
     """
-    pages = files.where(is_page(F.col("file_path")))
+    # Gathering the pages of a range keeps every task from writing a small file to every folder.
+    named = files.where(is_page(F.col("file_path")))
+    pages = named.withColumn("part", page_part(F.col("file_path"))).hint("rebalance", "part")
     raw.upsert(pages.withColumn("body", redact_access_key(F.col("body"))))
 
 

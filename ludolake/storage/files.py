@@ -61,8 +61,11 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, data: bytes) -> None:
         stream = self._files.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(data)
         finally:
             stream.close()

@@ -11,12 +11,14 @@ from ludolake.schemas import (
     DIMENSIONS,
     FETCH_LOG,
     LONG,
-    RAW_PAGES,
     WAREHOUSE_TABLES,
     YEARLY_TABLES,
     TableSpec,
     struct_of,
 )
+from ludolake.storage.change_log import ChangeLog
+from ludolake.storage.raw_table import RawTable
+from ludolake.storage.raw_versions import RawVersions
 from ludolake.storage.table import Partitions, Table
 
 # A processed year has dimensions of its own; only the warehouse merges them across years.
@@ -59,7 +61,8 @@ class Lake:
         self.spark = spark
         self.root = root
         self.fetch_log = Table(spark, root, FETCH_LOG)
-        self.raw = Table(spark, root, RAW_PAGES)
+        self.raw = RawTable(spark, root)
+        self.raw_versions = RawVersions(spark, f"{root}/raw_versions")
         self.processed = Zone(spark, f"{root}/processed", PROCESSED_TABLES)
         self.warehouse = Zone(spark, f"{root}/warehouse", WAREHOUSE_TABLES)
         self.marts = Zone(spark, f"{root}/marts", (mart.spec for mart in MARTS))
@@ -67,3 +70,7 @@ class Lake:
     def table(self, spec: TableSpec) -> Table:
         """A table outside the main flow, such as a quarantine, a summary or a stream's output."""
         return Table(self.spark, f"{self.root}/derived", spec)
+
+    def change_log(self, spec: TableSpec) -> ChangeLog:
+        """A stream's table that is too large to be rewritten by every micro-batch."""
+        return ChangeLog(self.spark, f"{self.root}/derived", spec)

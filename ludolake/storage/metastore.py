@@ -5,6 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from ludolake.models.staging import STAGED_COLUMNS
 from ludolake.storage.files import Location
 from ludolake.storage.lake import Zone
 from ludolake.storage.table import Table
@@ -18,6 +19,24 @@ def register_zone(zone: Zone, database: str) -> None:
             register_table(table, f"{database}.{name}")
 
 
+def publish_staging_views(warehouse: Zone, database: str) -> None:
+    """Create or replace the lasting views ``database.stg_<name>`` of the warehouse's tables.
+
+    They query the tables' folders directly, so every later load shows through, new years included.
+    """
+    spark = warehouse.spark
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    for name, table in warehouse.tables.items():
+        if not table.exists():
+            raise FileNotFoundError(f"There is no table at {table.path}")
+        table.declare_schema()
+        folder = _quoted(Location(spark, table.path).qualified())
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {_quoted(database)}.stg_{name} "
+            f"AS SELECT {', '.join(STAGED_COLUMNS[name])} FROM parquet.{folder}"
+        )
+
+
 def register_table(table: Table, name: str) -> None:
     """Make ``name`` an external table over the table's current files. Repeat it after a load."""
     spark, spec = table.spark, table.spec
@@ -40,3 +59,7 @@ def register_table(table: Table, name: str) -> None:
     if spec.partition_by:
         run("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
+
+
+def _quoted(identifier: str) -> str:
+    return f"`{identifier.replace('`', '``')}`"

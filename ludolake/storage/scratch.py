@@ -22,14 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch(Location):
-    """A new, uniquely named folder in the shared space.
+    """A new, uniquely named folder below ``parent``, by default in the shared space.
 
     As a context manager it removes itself when the block succeeds. After a failure it stays,
     because an interrupted table rewrite is finished from it.
     """
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/scratch-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        parent = parent or shared_folder(spark)
+        super().__init__(spark, f"{parent.rstrip('/')}/scratch-{uuid4().hex}")
 
     def __enter__(self) -> "Scratch":
         return self

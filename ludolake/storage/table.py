@@ -8,11 +8,14 @@ import json
 import secrets
 from collections.abc import Collection
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from ludolake.frames import literal_frame, partition_values
-from ludolake.schemas import TableSpec
+from ludolake.frames import literal_frame
+from ludolake.schemas import TableSpec, struct_of
 from ludolake.storage.files import Location
 from ludolake.storage.scratch import Scratch
 
@@ -25,14 +28,14 @@ _FORMAT_OPTIONS = {
     },
 }
 
-Partitions = Collection[int] | None
+Partitions = Collection[int] | Collection[tuple[int, ...]] | None
 
 
 class Table:
     """The table ``spec`` describes, stored at ``root/<name>``.
 
-    Where a method takes ``partitions``, they are values of the first partition column, and None
-    stands for the whole table. Any write creates a missing table.
+    Where a method takes ``partitions``, they are values of the first partition column or tuples of
+    values of the first few, and None stands for the whole table. Any write creates a missing table.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
@@ -41,20 +44,23 @@ class Table:
         self.path = f"{root}/{spec.name}"
         self._folder = Location(spark, self.path)
         self._journal = Location(spark, f"{root}/_journal/{spec.name}")
+        self._staging = f"{root}/_staging"
         self._options = _FORMAT_OPTIONS[spec.file_format]
 
     def exists(self) -> bool:
         return self._folder.exists() or self._unfinished_rewrite() is not None
 
-    def read(self) -> DataFrame:
-        """All rows, or none if the table is missing. An unfinished rewrite counts as done."""
-        unfinished = self._unfinished_rewrite()
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The rows of ``partitions``, without listing the others. A missing table has no rows.
+
+        An unfinished rewrite counts as done.
+        """
+        stored, unfinished = self._scan(partitions), self._unfinished_rewrite()
         if unfinished is None:
-            return self._scan()
-        staged, partitions = unfinished
-        if partitions is None:
-            return staged
-        return self._scan().where(~self._within(partitions)).unionByName(staged)
+            return stored
+        staged, replaced = unfinished
+        staged = staged.where(self._within(partitions))
+        return stored.where(~self._within(replaced)).unionByName(staged)
 
     def read_stream(self) -> DataFrame:
         """The rows of each file once. Rows that a rewrite puts into new files come again."""
@@ -96,7 +102,7 @@ class Table:
     def rewrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Like :meth:`overwrite`, for ``rows`` computed from the table itself.
 
-        The rows are staged in scratch space and noted in a journal before any stored file is
+        The rows are staged beside the table and noted in a journal before any stored file is
         touched. Wherever the job stops, readers see all of the old rows or all of the new, and
         the next write finishes the swap.
         """
@@ -104,39 +110,61 @@ class Table:
             self._overwrite(rows, partitions)
             return
         self._finish_rewrite()
-        with Scratch(self.spark) as staging:
+        with Scratch(self.spark, self._staging) as staging:
             self._conform(rows).where(self._within(partitions)).write.parquet(staging.uri)
-            values = None if partitions is None else sorted(partitions)
-            self._journal.write_text(json.dumps({"rows": staging.uri, "partitions": values}))
+            values = None if partitions is None else _as_tuples(partitions)
+            entry = {"rows": staging.uri.rpartition("/")[2], "partitions": values}
+            self._journal.write_text(json.dumps(entry) + "\n")
             self._finish_rewrite()
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of those with the same key; null keys equal each other.
 
-        The key includes the partition column, so only the partitions of ``rows`` are searched.
-        Those that hold one of the keys are rewritten, and the others appended to. ``rows`` is
-        evaluated several times.
+        The key determines the partition, so only the partitions of ``rows`` are searched. Those
+        that hold one of the keys are rewritten, and the others appended to. ``rows`` is evaluated
+        several times.
         """
         if not self.exists():
             self.append(rows)
             return
-        column, rows = self.spec.partition_by[0], self._conform(rows)
-        touched = set(partition_values(rows, column))
-        stored = self.read().where(self._within(touched)).alias("stored")
-        keys = rows.select(*self.spec.key).alias("new")
-        match = [F.expr(f"stored.{name} <=> new.{name}") for name in self.spec.key]
-        changed = set(partition_values(stored.join(keys, match, "left_semi"), column))
+        rows = self._conform(rows)
+        touched = self._partitions_of(rows)
+        stored = self.read(touched)
+        changed = self._partitions_of(self._match(stored, rows, "left_semi"))
         if changed:
-            self.rewrite(stored.join(keys, match, "left_anti").unionByName(rows), changed)
+            others = self._conform(self._match(stored, rows, "left_anti"))
+            self.rewrite(others.unionByName(rows), changed)
         if touched - changed:
             self.append(rows.where(self._within(touched - changed)))
 
-    def _scan(self) -> DataFrame:
+    def delete(self, rows: DataFrame) -> None:
+        """Take ``rows`` of the table out by their key, rewriting only their partitions."""
+        if touched := self._partitions_of(rows):
+            self.rewrite(self._match(self.read(touched), rows, "left_anti"), touched)
+
+    def declare_schema(self) -> None:
+        """Leave a Parquet summary file, so that the folder can be queried even without rows."""
+        stored = (field for field in self.spec.schema if field.name not in self.spec.partition_by)
+        summary = pa.BufferOutputStream()
+        pq.write_metadata(to_arrow_schema(struct_of(*stored)), summary)
+        (self._folder / "_common_metadata").write_bytes(summary.getvalue().to_pybytes())
+
+    def _match(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        keys = rows.select(*(F.col(name).alias(f"_{name}") for name in self.spec.key))
+        return stored.join(keys, [F.expr(f"{name} <=> _{name}") for name in self.spec.key], how)
+
+    def _partitions_of(self, rows: DataFrame) -> set[tuple[int, ...]]:
+        values = self._conform(rows).select(*self.spec.partition_by).distinct()
+        return set(map(tuple, values.collect()))
+
+    def _scan(self, partitions: Partitions) -> DataFrame:
         schema = self.spec.schema
-        if not self._folder.exists():
+        folders = [self._folder] if partitions is None else self._partition_folders(partitions)
+        if not (folders and self._folder.exists()):
             return literal_frame(self.spark, [], schema)
-        reader = self.spark.read.format(self.spec.file_format).options(**self._options)
-        return reader.schema(schema).load(self.path).selectExpr(*schema.names)
+        reader = self.spark.read.format(self.spec.file_format).schema(schema)
+        paths = [folder.uri for folder in folders]
+        return reader.load(paths, basePath=self.path, **self._options).selectExpr(*schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.spec.schema)
@@ -152,13 +180,21 @@ class Table:
     def _within(self, partitions: Partitions) -> Column:
         if partitions is None:
             return F.lit(True)
-        return F.col(self.spec.partition_by[0]).isin(*partitions)
+        values = _as_tuples(partitions)
+        if not values:
+            return F.lit(False)
+        columns = self.spec.partition_by[: len(values[0])]
+        if len(columns) == 1:
+            return F.col(columns[0]).isin([value for (value,) in values])
+        return F.concat_ws("/", *columns).isin(["/".join(map(str, value)) for value in values])
 
     def _partition_folders(self, partitions: Partitions) -> list[Location]:
         """The folders of those of ``partitions`` that exist."""
-        column = self.spec.partition_by[0]
-        values = ["*"] if partitions is None else partitions
-        return [folder for value in values for folder in self._folder.glob(f"{column}={value}")]
+        paths = (
+            "/".join(f"{column}={part}" for column, part in zip(self.spec.partition_by, value))
+            for value in ([("*",)] if partitions is None else _as_tuples(partitions))
+        )
+        return [folder for path in paths for folder in self._folder.glob(path)]
 
     def _overwrite(self, rows: DataFrame, partitions: Partitions) -> None:
         writer = self._writer(rows.where(self._within(partitions))).mode("overwrite")
@@ -175,20 +211,28 @@ class Table:
                 self._empty(folder)
 
     def _empty(self, partition: Location) -> None:
-        nothing = literal_frame(self.spark, [], self.spec.schema).drop(self.spec.partition_by[0])
+        columns = self.spec.partition_by
+        depth = 1 + columns.index(partition.uri.rpartition("/")[2].partition("=")[0])
+        nothing = literal_frame(self.spark, [], self.spec.schema).drop(*columns[:depth])
         writer = nothing.write.format(self.spec.file_format).mode("overwrite")
         writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.spec.partition_by[1:]).save(partition.uri)
+        writer.partitionBy(*columns[depth:]).save(partition.uri)
 
     def _unfinished_rewrite(self) -> tuple[DataFrame, Partitions] | None:
         noted = self._journal.read_text() if self._journal.exists() else ""
-        if not noted:
+        # An entry takes effect with its last byte, so one that was cut off has changed nothing.
+        if not noted.endswith("\n"):
             return None
         entry = json.loads(noted)
-        return self.spark.read.schema(self.spec.schema).parquet(entry["rows"]), entry["partitions"]
+        reader = self.spark.read.schema(self.spec.schema)
+        return reader.parquet(f"{self._staging}/{entry['rows']}"), entry["partitions"]
 
     def _finish_rewrite(self) -> None:
         unfinished = self._unfinished_rewrite()
         if unfinished:
             self._overwrite(*unfinished)
             self._journal.write_text("")
+
+
+def _as_tuples(partitions: Collection) -> list[tuple[int, ...]]:
+    return sorted((value,) if isinstance(value, int) else tuple(value) for value in partitions)

@@ -99,11 +99,17 @@ def test_a_rewrite_that_stops_halfway_loses_no_row(spark, lake, stored, monkeypa
     assert bag(on_disk) == bag(restarted.read()) == bag([*expected, (8, "f", 2020)])
 
 
-def test_a_rewrite_leaves_nothing_in_scratch_space(stored, tmp_path, monkeypatch):
-    shared = tmp_path / "shared"
-    monkeypatch.setattr(scratch, "shared_folder", lambda _spark: str(shared))
+def test_a_rewrite_needs_no_scratch_space_and_leaves_nothing_staged(stored, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _spark: pytest.fail("used scratch space"))
     stored.rewrite(stored.read())
-    assert not any(shared.iterdir())
+    assert not any(Path(stored.path).with_name("_staging").iterdir())
+
+
+def test_a_journal_entry_that_was_cut_off_changes_nothing(stored):
+    journal = Path(stored.path).with_name("_journal")
+    journal.mkdir()
+    (journal / "notes").write_text('{"rows": "scra')
+    assert bag(stored.read()) == bag(START)
 
 
 def test_a_clustered_table_is_sorted_across_its_files(spark, lake, settings):
