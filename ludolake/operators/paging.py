@@ -16,7 +16,8 @@ def paginate(games: DataFrame, ranges: DataFrame, page_size: int) -> DataFrame:
 
     A range runs from its newest game to its oldest, then by ``id``, which must be unique.
     ``range_count`` is its number of games. A placeholder date can hold much of the catalog, so
-    games are ranked in blocks of neighbouring ids: no task sorts more than 2**16 games.
+    games are ranked in blocks of neighbouring ids. No task sorts more than the 2**16 games of a
+    block, or, where ids are sparse, the totals of 2**24 blocks per day.
     """
     # Disjoint ranges have at most one row per calendar day.
     days = F.broadcast(ranges.withColumn("released", F.explode(F.sequence(*RANGE))))

@@ -5,17 +5,17 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ludolake.frames import literal_frame
+from ludolake.frames import literal_frame, stack
 from ludolake.functions.dates import as_utc
 from ludolake.functions.numbers import sum_or_zero
 from ludolake.functions.pages import feed_path, page_path, range_path, split_page_path
 from ludolake.operators.date_ranges import RANGE, Span, calendar_years, span_frame
 from ludolake.operators.paging import with_missing_pages
 from ludolake.scope import Scope
-from ludolake.sources.catalog import Catalog, first_failure
+from ludolake.sources.catalog import Catalog
 from ludolake.storage.scratch import Scratch
 from ludolake.storage.table import Table
 
@@ -34,6 +34,9 @@ class Rerun(Enum):
     REPLACE = "replace"
     """Fetch every page and drop the feed's others, so that none of an older plan stays behind."""
 
+    FINISH = "finish"
+    """Resume, and then drop the feed's pages that the plan does not have."""
+
 
 @dataclass(frozen=True)
 class ExtractTotals:
@@ -41,10 +44,10 @@ class ExtractTotals:
 
     year: int
     ranges_planned: int
-    requests: int = 0
-    records: int = 0
-    pages: int = 0
-    ranges_visited: int = 0
+    requests: int
+    records: int
+    pages: int
+    ranges_visited: int
 
 
 def extract_year(
@@ -68,8 +71,8 @@ def extract_spans(
 ) -> list[ExtractTotals]:
     """Land several disjoint spans in one pass, each under the year in which it starts.
 
-    ``max_pages`` applies to each year. When a request fails for good, the pages fetched so far
-    are still landed for a resumed run to keep, unless they would replace a whole year.
+    ``max_pages`` applies to each year. Pages land wave by wave, so a run that fails or is killed
+    can be resumed from where it got to. Older pages are dropped only once all new ones are there.
     """
     spans = list(spans)
     years = sorted({start.year for start, _ in spans})
@@ -79,30 +82,26 @@ def extract_spans(
     plan = literal_frame(catalog.spark, ranges, planned.schema)
     warn_of_oversized_days(plan, F.lit(catalog.scope.range_cap))
 
-    blocks = catalog.blocks(plan, max_pages)
+    scope = catalog.scope
+    due = blocks = catalog.blocks(plan, max_pages)
+    drops_others = rerun in (Rerun.REPLACE, Rerun.FINISH) and raw.exists()
+    fetched, visits = [], []
     with Scratch(catalog.spark) as scratch:
-        if rerun is Rerun.RESUME:
-            stored = raw.read().where(F.col("year").isin(years))
-            blocks = scratch.keep(_unfinished(blocks, stored, catalog.scope))
-        answers = catalog.fetch(blocks, scratch)
-        totals = {row.year: row.asDict() for row in _yearly_totals(answers).collect()}
-        failure = first_failure(answers)
-        pages = _as_pages(answers, catalog.scope)
-        if rerun is not Rerun.REPLACE:
+        if rerun in (Rerun.RESUME, Rerun.FINISH):
+            due = scratch.keep(_unfinished(blocks, raw.read(years), scope))
+        for answers, failure in catalog.fetch(due, scratch):
+            pages = _as_pages(answers, scope)
             raw.upsert(pages)
-        elif not failure:
-            others = raw.read().where(~F.col("file_path").startswith(_feed_path(catalog.scope)))
-            raw.rewrite(others.unionByName(pages), years)
-    if failure:
-        raise failure
-
-    reports = [
-        ExtractTotals(
-            ranges_planned=sum(row.year == year for row in ranges),
-            **totals.get(year, {"year": year}),
-        )
-        for year in years
-    ]
+            if failure:
+                raise failure
+            fetched.append(pages.select("file_path"))
+            visits += _range_totals(answers).collect()
+        if drops_others:
+            resumed = _planned_paths(blocks, scope).where(F.lit(rerun is Rerun.FINISH))
+            own = raw.read(years).where(F.col("file_path").startswith(_feed_path(scope)))
+            raw.delete(own.join(stack([resumed, *fetched]), "file_path", "left_anti"))
+
+    reports = [_year_totals(year, ranges, visits) for year in years]
     for report in reports:
         log.info("Extracted %s", report)
     return reports
@@ -143,10 +142,24 @@ def _unfinished(blocks: DataFrame, stored: DataFrame, scope: Scope) -> DataFrame
     return resumed.where(F.col("first_page").isNotNull()).select(*blocks.columns)
 
 
-def _yearly_totals(answers: DataFrame) -> DataFrame:
-    return answers.groupBy("year").agg(
+def _planned_paths(blocks: DataFrame, scope: Scope) -> DataFrame:
+    pages = blocks.withColumn("page", F.explode(F.sequence("first_page", "last_page")))
+    return pages.select(page_path(_range_path(scope), F.col("page")).alias("file_path"))
+
+
+def _range_totals(answers: DataFrame) -> DataFrame:
+    return answers.groupBy("year", "range_start").agg(
         F.count("*").alias("requests"),
         sum_or_zero("records").alias("records"),
         F.count_if(F.col("http_status") == 200).alias("pages"),
-        F.count_distinct("range_start").alias("ranges_visited"),
+    )
+
+
+def _year_totals(year: int, ranges: list[Row], visits: list[Row]) -> ExtractTotals:
+    own = [visit for visit in visits if visit.year == year]
+    return ExtractTotals(
+        year,
+        ranges_planned=sum(planned.year == year for planned in ranges),
+        ranges_visited=len({visit.range_start for visit in own}),
+        **{name: sum(visit[name] for visit in own) for name in ("requests", "records", "pages")},
     )

@@ -37,10 +37,10 @@ def refresh_year(
     lake: Lake,
     year: int = 2020,
     max_pages: int | None = None,
-    rerun: Rerun = Rerun.OVERWRITE,
+    resume: bool = False,
 ) -> None:
     """Extract, process and load one year, test the warehouse, and rebuild the marts over all."""
-    backfill(catalog, lake, year, year, max_pages, rerun)
+    backfill(catalog, lake, year, year, max_pages, resume)
 
 
 def backfill(
@@ -49,21 +49,28 @@ def backfill(
     first_year: int,
     last_year: int,
     max_pages: int | None = None,
-    rerun: Rerun = Rerun.OVERWRITE,
+    resume: bool = False,
 ) -> None:
     """Run the whole flow for a span of years, or raise :class:`StageFailed`.
 
     Each stage handles all years in one pass, with the result of loading them in ascending order.
     If a year cannot be processed, those before it are still loaded. The marts change only when
     every stage has passed, and running the flow again after any stop ends in the same state.
+
+    A full run drops the pages of older range plans, so that it replaces its years. A trial run with
+    ``max_pages`` only overwrites pages by name. ``resume`` keeps the pages that have landed.
     """
     if last_year < first_year:
         raise ValueError(f"The last year, {last_year}, is before the first, {first_year}")
     years = range(first_year, last_year + 1)
+    if max_pages is None:
+        rerun = Rerun.FINISH if resume else Rerun.REPLACE
+    else:
+        rerun = Rerun.RESUME if resume else Rerun.OVERWRITE
     with _stage("extract", years):
         extract_spans(catalog, lake.raw, calendar_years(years), max_pages, rerun)
     with _stage("process", years):
-        outcomes = process_years(lake.raw.read(), lake.processed, years)
+        outcomes = process_years(lake.raw.read(years), lake.processed, years)
     ready = [outcome.year for outcome in takewhile(lambda outcome: outcome.written, outcomes)]
     if ready:
         with _stage("load", ready):

@@ -5,13 +5,18 @@ block. A single day beyond the cap is several, so that it does not end up in one
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Container, Iterator
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ludolake.frames import literal_frame, stack
 from ludolake.operators.date_ranges import RANGE
 from ludolake.operators.paging import page_blocks, spend_page_limit
+from ludolake.schemas import DATE, LONG, struct_of
 from ludolake.scope import Scope
 from ludolake.sources.client import ANSWER, PageReader
 from ludolake.storage.scratch import Scratch
@@ -31,6 +36,13 @@ class ServiceError(Exception):
         self.year = answer.year
 
 
+class Wave(NamedTuple):
+    """The final answers to some blocks, and the earliest of them that fails the run, if any."""
+
+    answers: DataFrame
+    failure: ServiceError | None
+
+
 class Catalog(ABC):
     """A catalog that can count the games of a date range and serve them page by page.
 
@@ -54,16 +66,24 @@ class Catalog(ABC):
         """
 
     @abstractmethod
-    def _written_answers(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-        """Request the pages of ``blocks``, and keep each final answer in ``scratch``."""
+    def _written_waves(
+        self, blocks: DataFrame, ended: Container[date], scratch: Scratch
+    ) -> Iterator[DataFrame]:
+        """Request ``blocks`` in waves, and keep the final answers of each in ``scratch``.
+
+        No block is in a wave before an earlier block of its range. Between waves, ``ended`` gains
+        the first day of each range that has come to its end.
+        """
 
     def read(self, ranges: DataFrame) -> DataFrame:
         """All pages of disjoint ranges as a table of final answers, or a :class:`ServiceError`."""
         scratch = Scratch(self.spark)
-        answers = self.fetch(scratch.keep(self.blocks(self.count(ranges))), scratch)
-        if failure := first_failure(answers):
-            raise failure
-        return answers
+        answers = [literal_frame(self.spark, [], ANSWER_SCHEMA)]
+        for wave in self.fetch(scratch.keep(self.blocks(self.count(ranges))), scratch):
+            if wave.failure:
+                raise wave.failure
+            answers.append(wave.answers)
+        return stack(answers)
 
     def blocks(self, plan: DataFrame, max_pages: int | Column | None = None) -> DataFrame:
         """The blocks that read counted ranges, up to ``max_pages`` per year.
@@ -77,25 +97,36 @@ class Catalog(ABC):
         open_ended = F.lit(max_pages is None) & (F.col("last_page") == F.col("pages_planned"))
         return blocks.withColumn("open_ended", open_ended).select(*BLOCK)
 
-    def fetch(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-        """One row per final answer, failures included, without the access key in any link.
+    def fetch(self, blocks: DataFrame, scratch: Scratch) -> Iterator[Wave]:
+        """Request ``blocks`` wave by wave. No answer has the access key in a link.
 
-        The answers are written to ``scratch`` as they come, so neither a lost executor nor a
-        second use of the result asks the service again. A 404 or a missing link ends its range,
-        and pages that later blocks of that range returned are left out. A failure never is: other
-        blocks may have been given up because of it.
+        A wave is written to ``scratch`` as it comes, so neither a lost executor nor a second use
+        of it asks the service again. A 404 or a missing link ends its range. Whatever later blocks
+        of that range returned, page or error, is left out, since no link leads there.
         """
-        answers = self._written_answers(blocks, scratch)
-        endings = answers.where(~F.col("has_next") & F.col("error").isNull())
-        ends = endings.groupBy(*RANGE).agg(F.min("page").alias("end_page"))
-        # Ranges are disjoint, so this side has at most one row per calendar day.
-        bounded = answers.join(F.broadcast(ends), list(RANGE), "left")
-        in_range = F.col("page") <= F.coalesce("end_page", "page")
-        return bounded.where(in_range | F.col("error").isNotNull()).drop("end_page")
-
-
-def first_failure(answers: DataFrame) -> ServiceError | None:
-    """The error of the earliest failed answer, if there is one."""
-    failed = answers.where(F.col("error").isNotNull()).drop("body")
-    first = failed.orderBy("range_start", "page").first()
-    return first and ServiceError(first)
+        ended: set[date] = set()
+        for answers in self._written_waves(blocks, ended, scratch):
+            # Ranges are disjoint, so there is at most one per calendar day.
+            ranges = sorted(_range_outcomes(answers).collect())
+            ended.update(row.range_start for row in ranges if row.end_page)
+            overrun = [row[:2] for row in ranges if row.end_page and row.end_page < row.last_page]
+            if overrun:
+                limits = literal_frame(self.spark, overrun, struct_of(start=DATE, end_page=LONG))
+                beyond = F.expr("range_start = start AND page > end_page")
+                answers = answers.join(limits, beyond, "left_anti")
+            failures = (
+                ServiceError(row.failed)
+                for row in ranges
+                if row.failed and row.failed.page <= (row.end_page or row.last_page)
+            )
+            yield Wave(answers, next(failures, None))
+
+
+def _range_outcomes(answers: DataFrame) -> DataFrame:
+    sound = F.col("error").isNull()
+    failed = F.struct("page", "year", *RANGE, "error", "http_status", "attempts")
+    return answers.groupBy("range_start").agg(
+        F.min(F.when(sound & ~F.col("has_next"), F.col("page"))).alias("end_page"),
+        F.max("page").alias("last_page"),
+        F.min(F.when(~sound, failed)).alias("failed"),
+    )

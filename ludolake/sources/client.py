@@ -23,7 +23,8 @@ from pyspark import cloudpickle
 # Gateway errors, which are worth another attempt. A 429 or a 500 is not.
 TRANSIENT_STATUSES = (502, 503, 504)
 
-WEB_SCHEMES = ("http", "https")
+# The schemes of web addresses, with their default ports.
+WEB_SCHEMES = {"http": 80, "https": 443}
 
 # Takes a URL and a timeout, and returns the status and the body. Raises TimeoutError or
 # ConnectionError when there is no answer.
@@ -135,16 +136,12 @@ class PageReader:
             answer = self._request(transport, url)
             link = answer.pop("next", None)
             url = urljoin(url, link) if link else None
-            if url and not self._is_own(url):
+            if url and _origin(url) != _origin(self.url):
                 answer["error"] = "the next link leaves the service"
             yield {**answer, "page": page, "has_next": url is not None}
             if url is None or answer.get("error") or page == last:
                 return
 
-    def _is_own(self, url: str) -> bool:
-        address = urlsplit(url)
-        return address.scheme in WEB_SCHEMES and address.hostname == urlsplit(self.url).hostname
-
     def _request(self, transport: Transport, url: str) -> dict:
         """The final answer to ``url``. Its error never quotes the URL, which holds the key."""
         tries, waited = [], 0
@@ -166,6 +163,13 @@ class PageReader:
         }
 
 
+def _origin(url: str) -> tuple[str, str]:
+    """A link carries the access key, so it may change neither scheme, host nor port."""
+    address = urlsplit(url)
+    default_port = f":{WEB_SCHEMES.get(address.scheme)}"
+    return address.scheme, address.netloc.lower().removesuffix(default_port)
+
+
 def _try_once(transport: Transport, url: str, timeout: float) -> tuple[dict, str]:
     requested_at, started = datetime.now(UTC), time.monotonic()
     status, body, net_error = None, "", None

@@ -1,7 +1,9 @@
 """The catalog as a web service."""
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import replace
+from datetime import date
+from itertools import islice
 from urllib.parse import urlsplit
 from uuid import uuid4
 
@@ -12,7 +14,6 @@ from pyspark.sql import functions as F
 from ludolake.frames import literal_frame, stack
 from ludolake.functions.pages import redact_access_key
 from ludolake.operators.date_ranges import RANGE, needs_split, split_ranges
-from ludolake.schemas import LONG, TableSpec, struct_of
 from ludolake.scope import Scope
 from ludolake.sources.catalog import ANSWER_SCHEMA, Catalog, ServiceError
 from ludolake.sources.client import WEB_SCHEMES, HttpTransport, PageReader, RetryPolicy, Transport
@@ -22,8 +23,6 @@ from ludolake.storage.table import Table
 # This is the most that has to be fetched again when an executor is lost.
 BLOCKS_PER_TASK = 16
 
-_ANSWERS = TableSpec("answers", struct_of(*ANSWER_SCHEMA, wave=LONG), partition_by=("wave",))
-
 
 class RemoteCatalog(Catalog):
     """The service at ``url``. At most ``connections`` tasks talk to it at the same time.
@@ -79,29 +78,34 @@ class RemoteCatalog(Catalog):
         )
         return pieces.where(~too_large & (F.col("games_count") > 0))
 
-    def _written_answers(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
-        """Fetch in waves of one short task per connection, and start no wave after a failure."""
-        stored = Table(self.spark, f"{scratch.uri}/{uuid4().hex}", _ANSWERS)
-        waves = -(-blocks.count() // (self._connections * BLOCKS_PER_TASK))
-        for wave in range(waves):
-            due = blocks.where(F.pmod(F.xxhash64(*RANGE, "block"), F.lit(waves)) == wave)
-            tidied = {"body": redact_access_key(F.col("body")), "wave": F.lit(wave)}
-            stored.append(self._request(self._reader, due).withColumns(tidied))
-            answers = stored.read().where(F.col("wave") == wave)
+    def _written_waves(
+        self, blocks: DataFrame, ended: Container[date], scratch: Scratch
+    ) -> Iterator[DataFrame]:
+        """A wave is one short task per connection. Blocks of a range that has ended are skipped."""
+        in_order = blocks.orderBy("range_start", "block").toLocalIterator()
+        due = (block for block in in_order if block.range_start not in ended)
+        while wave := list(islice(due, self._connections * BLOCKS_PER_TASK)):
+            answers = self._request(self._reader, literal_frame(self.spark, wave, blocks.schema))
+            answers = scratch.keep(answers.withColumn("body", redact_access_key(F.col("body"))))
             self._log_attempts(answers, "page")
-            if not answers.where(F.col("error").isNotNull()).isEmpty():
-                break
-        return stored.read().drop("wave")
+            yield answers
 
     def _request(self, reader: PageReader, blocks: DataFrame) -> DataFrame:
         transport = self._transport
 
         def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            stopped = None
             for block in (row for batch in batches for row in batch.to_pylist()):
+                if (block["range_start"], block["range_end"]) == stopped:
+                    continue
                 answers = reader.read_block(transport, block)
                 yield from answers.to_batches()
-                if answers["error"].null_count < answers.num_rows:
+                failed = answers["error"][-1].is_valid
+                # An error in a later block fails the run only if no earlier one ends the range.
+                if failed and block.get("block", 1) == 1:
                     return
+                if failed or not answers["has_next"][-1].as_py():
+                    stopped = (block["range_start"], block["range_end"])
 
         queues = blocks.repartition(self._connections)
         ordered = queues.sortWithinPartitions("range_start", "first_page")

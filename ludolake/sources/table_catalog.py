@@ -1,6 +1,7 @@
 """The catalog as a table."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Iterator, Mapping
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,7 +73,10 @@ class TableCatalog(Catalog):
         body = F.concat(head, F.array_join("ordered.record", ","), F.lit("]}"))
         return pages.select(*BLOCK, "page", body.alias("body"))
 
-    def _written_answers(self, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    def _written_waves(
+        self, blocks: DataFrame, ended: Container[date], scratch: Scratch
+    ) -> Iterator[DataFrame]:
+        """There is no service to spare, so all blocks are one wave."""
         reader, serve = self._reader, self._serve
 
         def read_block(pages: pa.Table) -> pa.Table:
@@ -81,4 +85,4 @@ class TableCatalog(Catalog):
             return reader.read_block(serve(bodies), block)
 
         by_block = self.render(blocks).groupBy(*RANGE, "block")
-        return scratch.keep(by_block.applyInArrow(read_block, ANSWER_SCHEMA))
+        yield scratch.keep(by_block.applyInArrow(read_block, ANSWER_SCHEMA))

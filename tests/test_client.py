@@ -83,7 +83,14 @@ def test_a_404_ends_the_range_quietly():
 
 
 @pytest.mark.parametrize(
-    "link", ["https://elsewhere.invalid/?page=2", "ftp://catalog.invalid/", "file:///etc/hostname"]
+    "link",
+    [
+        "https://elsewhere.invalid/?page=2",
+        "https://catalog.invalid:8443/games?page=2",
+        "http://catalog.invalid/games?page=2",
+        "ftp://catalog.invalid/",
+        "file:///etc/hostname",
+    ],
 )
 def test_links_that_leave_the_service_are_not_followed(link):
     (answer,), urls, _ = read([ok(link)])

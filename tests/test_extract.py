@@ -53,7 +53,7 @@ def test_a_remote_service_and_a_table_land_the_same_pages(spark, lake, caplog):
     assert totals == ExtractTotals(2020, 2, requests=11, records=20, pages=11, ranges_visited=2)
     assert "2020-12-31 alone holds 15 games" in caplog.text
     assert landed_ids(lake) == IN_SCOPE
-    files = Path(lake.raw.path).glob("year=2020/*.json")
+    files = Path(lake.raw.path).glob("year=2020/*/*.json")
     stored = "".join(file.read_text("utf-8") for file in files)
     assert "Délta" in stored and ACCESS_KEY not in stored
 
@@ -87,7 +87,9 @@ def test_a_failed_run_is_resumed_without_fetching_what_it_landed(spark, lake, tm
     assert requests_file.read_text().count("page_size=2") == 1
 
 
-@pytest.mark.parametrize(("rerun", "stale"), [(Rerun.OVERWRITE, [999]), (Rerun.REPLACE, [])])
+@pytest.mark.parametrize(
+    ("rerun", "stale"), [(Rerun.OVERWRITE, [999]), (Rerun.REPLACE, []), (Rerun.FINISH, [])]
+)
 def test_pages_of_an_older_plan_go_only_when_asked(spark, lake, rerun, stale):
     older = [page("games_20200101_20201231_001.json", [game(999)], year) for year in (2019, 2020)]
     other_feed = page("retro_games_20200101_20201231_001.json", [game(500)])
@@ -103,10 +105,35 @@ def test_waves_fetch_every_block_once(spark, lake, monkeypatch):
     assert landed_ids(lake) == IN_SCOPE
 
 
-def test_a_failure_beyond_the_end_of_its_range_still_fails_the_run(spark, lake):
-    catalog = remote(spark, statuses={(LAST_DAY, 2): 404, (LAST_DAY, 4): 500})
-    with pytest.raises(ServiceError, match="page 4: HTTP 500"):
-        extract_year(catalog, lake.raw, 2020)
+@pytest.mark.parametrize("blocks_per_task", [1, 16])
+def test_errors_beyond_a_404_do_not_count(spark, lake, monkeypatch, blocks_per_task):
+    monkeypatch.setattr(remote_catalog, "BLOCKS_PER_TASK", blocks_per_task)
+    games = [*GAMES, *(game(n, released=NEW_YEAR) for n in range(300, 320))]
+    statuses = {(NEW_YEAR, 2): 404, (NEW_YEAR, 4): 500, (NEW_YEAR, 7): 500}
+    service = FakeService(games, statuses)
+    catalog = RemoteCatalog(spark, URL, ACCESS_KEY, SCOPE, connections=3, transport=service)
+    extract_year(catalog, lake.raw, 2020)
+    assert landed_ids(lake) == [*IN_SCOPE, 300]
+
+
+def test_a_run_that_dies_after_a_wave_is_resumed_from_the_next(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(remote_catalog, "BLOCKS_PER_TASK", 1)
+    dying = remote(spark)
+    fetch = dying.fetch
+
+    def one_wave(*arguments):
+        yield next(fetch(*arguments))
+        raise KeyboardInterrupt
+
+    dying.fetch = one_wave
+    with pytest.raises(KeyboardInterrupt):
+        extract_year(dying, lake.raw, 2020)
+    assert lake.raw.read().count() == 6
+
+    requests_file = tmp_path / "requests"
+    extract_year(remote(spark, requests_file=requests_file), lake.raw, 2020, rerun=Rerun.RESUME)
+    assert landed_ids(lake) == IN_SCOPE
+    assert requests_file.read_text().count("page_size=2") == 5
 
 
 def test_the_fetch_log_agrees_with_what_was_landed(spark, lake):

@@ -4,11 +4,13 @@ from datetime import date
 
 import pytest
 
+from ludolake import cli
 from ludolake.plans import flows, load, repair
 from ludolake.plans.build import OnFailure, build_marts
 from ludolake.plans.process import ProcessingError, process_year, process_years
 from ludolake.plans.raw_zone import DAMAGED_PAGES
 from ludolake.quality.data_tests import DataTestError
+from ludolake.scope import Scope
 from ludolake.sources.remote_catalog import RemoteCatalog
 from ludolake.sources.table_catalog import TableCatalog
 from tests.builders import URL, FakeService, bag, frame, game, page, table
@@ -167,3 +169,18 @@ def test_a_flow_names_the_stage_that_failed(spark, lake):
     with pytest.raises(flows.StageFailed, match="test failed for 2020"):
         flows.refresh_year(TableCatalog(table(spark, "catalog_games", CATALOG)), lake)
     assert not any(mart.exists() for mart in lake.marts.tables.values())
+
+
+@pytest.mark.parametrize("from_command_line", [False, True])
+def test_a_second_refresh_replaces_the_year_although_its_ranges_differ(
+    spark, lake, monkeypatch, from_command_line
+):
+    for ids, added in (((1, 2, 3), 10), ((1, 2, 4, 5), 100)):
+        games = [game(n, [INDIE], released=date(2020, 13 - 2 * n, 1), added=added) for n in ids]
+        catalog = TableCatalog(table(spark, "catalog_games", games), Scope(range_cap=3))
+        if from_command_line:
+            monkeypatch.setattr(cli, "_catalog", lambda _args, catalog=catalog: catalog)
+            assert cli.main(["refresh", "--lake", lake.root, "--catalog-table", "unused"]) == 0
+        else:
+            flows.refresh_year(catalog, lake)
+    assert bag(lake.marts["genre_popularity"].read()) == bag([("Indie", 4, 100.0, 400)])
