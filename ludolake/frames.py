@@ -48,13 +48,15 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Cache ``rows`` for the block. Their lineage stays, so a lost executor loses none of them."""
-    rows.persist()
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Cache ``frames`` for the block. Their lineage stays, so a lost executor loses no row."""
+    for rows in frames:
+        rows.persist()
     try:
         yield
     finally:
-        rows.unpersist()
+        for rows in frames:
+            rows.unpersist()
 
 
 def run_together(

@@ -62,7 +62,10 @@ def build_dimension(records: DataFrame, dimension: TableSpec, last_only: bool =
     labels = label_elements(records, (dimension,))
     if last_only:
         labels = labels.where("is_last")
-    named = last_per_key(labels, ["year", "label_id"], [*INPUT_ORDER, "element"], ["name"])
+    # A maximum of numbers needs no sort, and leaves only a few rows per page for the one that does.
+    place = F.max(F.shiftleft("pos", 32) + F.col("element")).alias("place")
+    per_page = labels.groupBy("year", "label_id", "file_path", "name").agg(place)
+    named = last_per_key(per_page, ["year", "label_id"], ["file_path", "place"], ["name"])
     return named.withColumnRenamed("label_id", *dimension.key)
 
 

@@ -16,6 +16,8 @@ from ludolake.storage.lake import Zone
 
 log = logging.getLogger(__name__)
 
+_ROWS_PER_WRITER = 2_000_000
+
 
 @dataclass(frozen=True)
 class YearOutcome:
@@ -56,23 +58,30 @@ def process_years(
     years = sorted(years)
     parsed = parse_pages(pages.where(F.col("year").isin(years)), MODEL_FIELDS)
     rows = flatten_results(parsed, keep_pages=True)
-    tables = normalize(rows.where(F.col("pos").isNotNull()), last_only)
-    # The tables are not cached too: that would fix their partitioning, and so their many files.
     with cached(rows):
         faults = {row.year: row for row in _page_faults(rows).collect()}
-        checks = check_years(tables).collect()
-        outcomes = [
-            _judge(year, faults.get(year), [check for check in checks if check.year == year])
-            for year in years
-        ]
-        sound_years = [outcome.year for outcome in outcomes if outcome.written]
-        if sound_years:
-            processed.overwrite(tables, sound_years)
+        usable = F.col("pos").isNotNull() & ~F.col("year").isin(*faults)
+        tables = normalize(rows.where(usable), last_only)
+        # Each table is shuffled once. Its key check and its write both start from that result.
+        with cached(*tables.values()):
+            checks = check_years(tables).collect()
+            outcomes = [
+                _judge(year, faults.get(year), [check for check in checks if check.year == year])
+                for year in years
+            ]
+            if sound_years := [outcome.year for outcome in outcomes if outcome.written]:
+                sized = {name: tables[name].coalesce(_writers(name, checks)) for name in tables}
+                processed.overwrite(sized, sound_years)
     for outcome in outcomes:
         log.log(logging.INFO if outcome.written else logging.ERROR, "Processed %s", outcome)
     return outcomes
 
 
+def _writers(table_name: str, checks: list[Row]) -> int:
+    rows = sum(check.row_count for check in checks if check.table_name == table_name)
+    return 1 + rows // _ROWS_PER_WRITER
+
+
 def _page_faults(rows: DataFrame) -> DataFrame:
     damage = F.format_string("%s (%s)", "file_path", "verdict")
     damaged = F.col("verdict").isin(*DAMAGED)
