@@ -29,8 +29,8 @@ def last_per_key(
     return _pick(F.max_by, rows, key, order, values, totals)
 
 
-def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Of rows that are exact copies by an integer ``key``, keep one per Arrow batch.
+def drop_nearby_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """Of rows that are exact copies by their ``key``, keep one per Arrow batch.
 
     A stream's ``dropDuplicates`` has no map-side step. This stands in for one, so that a row
     which is delivered millions of times is not sent to one task that often.
@@ -38,8 +38,9 @@ def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            keys = pa.table({"_row": np.arange(len(batch)), **{name: batch[name] for name in key}})
+            firsts = keys.group_by(list(key), use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
     return rows.mapInArrow(thin, rows.schema)
 

@@ -26,7 +26,7 @@ def _drain(follow: Follower, source: DataFrame, lake: Lake | None = None) -> Lak
 def stream_pages_to_games(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The yearly games table, kept current as pages land."""
     lake = _drain(pages.follow_games, Snapshot(spark, snapshot_dir).stream("raw_pages"))
-    return lake.table(pages.LIVE_GAMES).read().drop("pos", "batch_id")
+    return lake.change_log(pages.LIVE_GAMES).read()
 
 
 STREAM_PAGES_TO_GAMES_SQL = f"""

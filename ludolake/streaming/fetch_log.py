@@ -1,7 +1,6 @@
 """Tables that follow the fetch log: service health, outages and the progress of running ranges.
 
-By default a row counts however late it arrives, so the id of every attempt stays in the state
-store. A ``max_lateness`` such as ``"4 days"`` lets older ids expire, and drops rows later than it.
+A row counts once, however late it arrives, so the id of every attempt stays in the state store.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,14 +70,12 @@ RANGE_PROGRESS = TableSpec(
 )
 
 
-def follow_health(
-    log: DataFrame, lake: Lake, run: StreamRun, max_lateness: str | None = None
-) -> StreamingQuery:
+def follow_health(log: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Keep each feed's attempts, retries, successes, faults and latency per five minutes."""
     health = lake.table(FETCH_HEALTH)
     start = as_utc(F.col("window.start"))
     windows = (
-        _each_attempt_once(log, max_lateness)
+        _each_attempt_once(log, "feed", "attempt", "http_status", "net_error", "elapsed_ms")
         .groupBy("feed", F.window("event_time", "5 minutes"))
         .agg(
             F.count("*").alias("attempts"),
@@ -92,9 +89,7 @@ def follow_health(
     return run.start_updates(windows, health.upsert)
 
 
-def follow_outages(
-    log: DataFrame, lake: Lake, run: StreamRun, max_lateness: str | None = None
-) -> StreamingQuery:
+def follow_outages(log: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Keep each feed's outages: runs of transient faults with no gap of over a minute.
 
     Spark's session windows sort all faults of a feed in one task, and cannot revise a session
@@ -104,7 +99,7 @@ def follow_outages(
     """
     slots, outages = lake.table(FAULT_SLOTS), lake.table(OUTAGES)
     counted = (
-        _each_attempt_once(log.where(is_transient_fault()), max_lateness)
+        _each_attempt_once(log.where(is_transient_fault()), "feed", "attempt")
         .groupBy("feed", F.window("event_time", f"{OUTAGE_GAP_SECONDS} seconds"))
         .agg(
             F.min("requested_at").alias("started_at"),
@@ -159,11 +154,7 @@ def _outage_gap() -> Column:
 
 
 def follow_range_progress(
-    log: DataFrame,
-    lake: Lake,
-    run: StreamRun,
-    max_lateness: str | None = None,
-    page_size: int = PAGE_SIZE,
+    log: DataFrame, lake: Lake, run: StreamRun, page_size: int = PAGE_SIZE
 ) -> StreamingQuery:
     """Keep the pages fetched and needed, and the state, of each run's date ranges.
 
@@ -174,13 +165,15 @@ def follow_range_progress(
 
     def revise(changed: DataFrame) -> None:
         blocks.upsert(changed)
-        touched = blocks.read().join(changed, _RUN_RANGE.names, "left_semi")
+        in_years = blocks.read(partition_values(changed))
+        touched = in_years.join(changed, _RUN_RANGE.names, "left_semi")
         progress.upsert(_range_states(touched, page_size))
 
     ok = F.col("http_status") == 200
     fetched = F.bitmap_construct_agg(F.when(ok, F.bitmap_bit_position("page")))
+    answer = ("page", "http_status", "results_count", "total_count")
     counted = (
-        _each_attempt_once(log.where(F.col("kind") == "page"), max_lateness)
+        _each_attempt_once(log.where(F.col("kind") == "page"), "run_id", *RANGE, *answer)
         .groupBy("run_id", *RANGE, F.bitmap_bucket_number("page").alias("block"))
         .agg(
             F.bitmap_count(fetched).alias("pages_fetched"),
@@ -207,9 +200,7 @@ def _range_states(blocks: DataFrame, page_size: int) -> DataFrame:
     )
 
 
-def _each_attempt_once(log: DataFrame, max_lateness: str | None) -> DataFrame:
-    thinned = drop_nearby_copies(log, "attempt_id")
+def _each_attempt_once(log: DataFrame, *columns: str) -> DataFrame:
+    thinned = drop_nearby_copies(log.select("attempt_id", "requested_at", *columns), "attempt_id")
     timed = thinned.withColumn("event_time", from_utc(F.col("requested_at")))
-    if max_lateness:
-        timed = timed.withWatermark("event_time", max_lateness)
     return timed.dropDuplicates(["attempt_id", "event_time"])

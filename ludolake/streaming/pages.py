@@ -3,18 +3,24 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludolake.frames import cached, partition_values, run_together, stack, use_all_cores
+from ludolake.frames import partition_values, run_together, stack, use_all_cores
+from ludolake.functions.dates import from_utc
 from ludolake.models.normalize import label_elements
-from ludolake.operators.dedup import first_per_key, last_per_key
-from ludolake.operators.label_sets import count_shared_games
+from ludolake.operators.dedup import drop_nearby_copies, first_per_key, last_per_key
 from ludolake.plans.raw_zone import DAMAGED_PAGES, damaged_pages
 from ludolake.schemas import DIMENSIONS, DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, struct_of
 from ludolake.scope import MAJOR_PLATFORMS
-from ludolake.sources.page_json import INPUT_ORDER, flatten_results, parse_pages, read_records
+from ludolake.sources.page_json import (
+    DAMAGED,
+    INPUT_ORDER,
+    flatten_results,
+    parse_pages,
+    read_records,
+)
 from ludolake.storage.lake import Lake
 from ludolake.storage.scratch import Scratch
 from ludolake.streaming.runner import StreamRun, add_once
@@ -23,23 +29,8 @@ _GAME_VALUES = {"name": STRING, "released": STRING, "rating": DOUBLE, "added": L
 
 LIVE_GAMES = TableSpec(
     "live_games",
-    struct_of(
-        year=LONG,
-        game_id=LONG,
-        file_path=STRING,
-        **_GAME_VALUES,
-        copies=LONG,
-        pos=LONG,
-        batch_id=LONG,
-    ),
+    struct_of(year=LONG, game_id=LONG, file_path=STRING, **_GAME_VALUES, copies=LONG),
     key=("game_id", "year"),
-    partition_by=("year",),
-)
-KNOWN_LABELS = TableSpec(
-    "known_labels",
-    struct_of(game_id=LONG, dim_table=STRING, label_id=LONG, batch_id=LONG),
-    key=("game_id", "dim_table", "label_id"),
-    partition_by=("batch_id",),
 )
 LIVE_GENRE_PLATFORM_COUNTS = TableSpec(
     "live_genre_platform_counts",
@@ -63,29 +54,30 @@ def follow_games(pages: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery
     """Keep each game's first record in input order, as the batch job does, and count its copies.
 
     A page that lands late but sorts early takes over. One that lands a second time updates the
-    games that are still in their place, and counts as further copies. Damaged pages are listed in
-    a table of their own. The stored table is all the state there is, and only years with new pages
-    are rewritten.
+    games that are still in their place, and counts as further copies; a landing that is only
+    delivered again counts for nothing. Damaged pages are listed in a table of their own. The
+    winners are keyed state, so a micro-batch writes the games on its pages and reads no others.
     """
-    games, damaged = lake.table(LIVE_GAMES), lake.table(DAMAGED_PAGES)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_pages(use_all_cores(batch, "file_path"), ["id", *_GAME_VALUES])
-        rows = flatten_results(parsed, keep_pages=True)
-        with cached(rows):
-            records = rows.where(F.col("pos").isNotNull()).withColumn("copies", F.lit(1))
-            years = partition_values(records)
-            damaged.upsert(damaged_pages(rows))
-            merged = first_per_key(
-                stack([games.read(), records]),
-                LIVE_GAMES.key,
-                [*INPUT_ORDER, F.isnotnull("batch_id")],
-                [*INPUT_ORDER, *_GAME_VALUES],
-                copies=add_once("copies", batch_id),
-            )
-            games.rewrite(merged.withColumn("batch_id", F.lit(batch_id)), years)
+    games, damaged = lake.change_log(LIVE_GAMES), lake.table(DAMAGED_PAGES)
+    landings = pages.dropDuplicates(["file_path", "landed_at"])
+    rows = flatten_results(parse_pages(landings, ["id", *_GAME_VALUES]), keep_pages=True)
+    # A stream has one output, so each damaged page passes through as a group of its own.
+    damaged_path = F.when(F.col("verdict").isin(*DAMAGED), F.col("file_path"))
+    winners = first_per_key(
+        rows.withColumn("damaged", damaged_path).where("pos IS NOT NULL OR damaged IS NOT NULL"),
+        [*LIVE_GAMES.key, "damaged"],
+        [*INPUT_ORDER, -F.unix_micros(from_utc(F.col("landed_at")))],
+        ["file_path", "verdict", *_GAME_VALUES],
+        copies=F.count("*"),
+    )
 
-    return run.start(pages, merge)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(lake.spark) as scratch:
+            changed = scratch.keep(batch)
+            games.upsert(changed.where(F.col("damaged").isNull()), batch_id)
+            damaged.upsert(damaged_pages(changed))
+
+    return run.start(winners, store, "update")
 
 
 def follow_dimensions(pages: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
@@ -116,35 +108,23 @@ def follow_dimensions(pages: DataFrame, lake: Lake, run: StreamRun) -> Streaming
 def follow_genre_platform_counts(pages: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Keep the exact number of distinct games per genre and major platform.
 
-    A game's genres and platforms may come from different pages, so each label of a game is stored
-    under the micro-batch that first showed it. A combination is new if either of its labels is,
-    and only the games with a new label are looked at again.
+    A game's genres and platforms may come from different pages, so each game's distinct labels are
+    keyed state. Joining the two streams of new labels yields each of a game's combinations once,
+    when the later of its labels arrives, and a micro-batch adds only those to the counts.
     """
-    known, counts = lake.table(KNOWN_LABELS), lake.table(LIVE_GENRE_PLATFORM_COUNTS)
-    is_genre = F.col("dim_table") == "genres"
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        records = read_records(use_all_cores(batch, "file_path"), ["id", "genres", "platforms"])
-        labels = label_elements(records).select(*KNOWN_LABELS.key).dropna()
-        seen = labels.where(is_genre | F.col("label_id").isin(*MAJOR_PLATFORMS)).distinct()
-        earlier = known.read().where(F.col("batch_id") < batch_id)
-        fresh = seen.join(earlier, seen.columns, "left_anti")
-        known.overwrite(fresh.withColumn("batch_id", F.lit(batch_id)), [batch_id])
-
-        history, is_new = known.read(), F.col("batch_id") == batch_id
-        touched = history.join(history.where(is_new), "game_id", "left_semi")
-        label = F.struct("label_id", is_new.alias("is_new"))
-        pairs = count_shared_games(
-            touched.where(is_genre).withColumn("genre", label),
-            "genre",
-            touched.where(~is_genre).withColumn("platform", label),
-            "platform",
-        )
-        gains = pairs.where("genre.is_new OR platform.is_new").selectExpr(
-            "genre.label_id AS genre_id", "platform.label_id AS platform_id", "games_count"
-        )
+    counts = lake.table(LIVE_GENRE_PLATFORM_COUNTS)
+
+    def new_labels(field: str, ids: str, name: str, wanted: Column) -> DataFrame:
+        pairs = read_records(pages, ["id", field]).select("game_id", F.explode(ids).alias(name))
+        return drop_nearby_copies(pairs.dropna().where(wanted), *pairs.columns).dropDuplicates()
+
+    def add(combinations: DataFrame, batch_id: int) -> None:
+        gains = combinations.withColumn("games_count", F.lit(1))
         total = add_once("games_count", batch_id).alias("games_count")
-        totals = stack([counts.read(), gains]).groupBy(*counts.spec.key).agg(total)
+        totals = stack([gains, counts.read()]).groupBy(*counts.spec.key).agg(total)
         counts.rewrite(totals.withColumn("batch_id", F.lit(batch_id)))
 
-    return run.start(pages, add)
+    is_major = F.col("platform_id").isin(*MAJOR_PLATFORMS)
+    genres = new_labels("genres", "genres.id", "genre_id", F.lit(True))
+    platforms = new_labels("platforms", "platforms.platform.id", "platform_id", is_major)
+    return run.start(genres.join(platforms, "game_id"), add)

@@ -27,6 +27,8 @@ def follow_year_reloads(
     table, arrivals = lake.warehouse[table_name], arrivals_table(lake, table_name)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if not batch.where(F.col("year").isNull()).isEmpty():
+            raise ValueError(f"Some rows that arrived for {table_name} have no load year")
         earlier = arrivals.partitions()
         replayed = any(number == batch_id for number, _ in earlier)
         arrivals.overwrite(batch.withColumn("batch_id", F.lit(batch_id)), [batch_id])

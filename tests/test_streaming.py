@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ludolake.plans.raw_zone import store_pages
+from ludolake.plans.raw_zone import DAMAGED_PAGES, store_pages
 from ludolake.queries import streams
 from ludolake.queries.index import all_queries
-from ludolake.schemas import FETCH_LOG
+from ludolake.schemas import FETCH_LOG, LONG, TableSpec, struct_of
 from ludolake.sources.snapshot import SCHEMAS, Snapshot
-from ludolake.streaming import fetch_log, pages
+from ludolake.storage import change_log
+from ludolake.streaming import fetch_log, overwrites, pages
 from ludolake.streaming.runner import StreamRun
-from tests.builders import arrow_table, bag, game, page, table
+from tests.builders import arrow_table, bag, frame, game, page, table
 from tests.comparison import assert_matches_sql
 
 STREAMS = {
@@ -51,19 +52,62 @@ def test_three_arrivals_and_a_replayed_batch(spark, awkward_dir, tmp_path, monke
     assert batches == [0, 1, 1, 2]
 
 
-def test_a_page_that_lands_again_updates_its_games(spark, lake):
-    for added in (1, 2):
-        store_pages(table(spark, "raw_pages", [page("a.json", [game(7, added=added)])]), lake.raw)
-        run = StreamRun(f"{lake.root}/checkpoint")
-        pages.follow_games(lake.raw.read_stream(), lake, run).awaitTermination()
-    games = lake.table(pages.LIVE_GAMES).read()
-    assert bag(games, "game_id", "added", "copies") == bag([(7, 2, 2)])
+def land_and_follow(spark, lake, follow, *landed: dict) -> None:
+    store_pages(table(spark, "raw_pages", list(landed)), lake.raw)
+    follow(lake.raw.read_stream(), lake, StreamRun(f"{lake.root}/checkpoint")).awaitTermination()
+
+
+def test_a_page_that_lands_again_updates_its_games_and_no_others(spark, lake):
+    first = [page("a.json", [game(7, added=1)]), page("b.json", [game(8)]), page("c.json", "{")]
+    land_and_follow(spark, lake, pages.follow_games, *first)
+    games = lake.change_log(pages.LIVE_GAMES)
+    files = set(Path(games.path).rglob("*.parquet"))
+
+    land_and_follow(spark, lake, pages.follow_games, page("a.json", [game(7, added=2)], day=2))
+    assert bag(games.read(), "game_id", "added", "copies") == bag([(7, 2, 2), (8, None, 1)])
+    assert bag(lake.table(DAMAGED_PAGES).read()) == {("year=2020/c.json", "invalid_json", 2020): 1}
+    written = set(Path(games.path).rglob("*.parquet")) ^ files
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+
+
+def test_only_the_latest_landing_of_a_page_counts(spark, lake, tmp_path):
+    folder, checkpoint = tmp_path / "landings", tmp_path / "checkpoint"
+    folder.mkdir()
+
+    def deliver(name: str, *landings: dict):
+        pq.write_table(arrow_table("raw_pages", list(landings)), folder / f"{name}.parquet")
+        arriving = spark.readStream.schema(SCHEMAS["raw_pages"]).parquet(str(folder))
+        run = EachBatchTwice(str(checkpoint))
+        overwrites.follow_genre_engagement(arriving, lake, run).awaitTermination()
+        return bag(overwrites.genre_engagement(lake).drop("year"))
+
+    old = page("a.json", [game(1, [5], added=10), game(2, [6], added=3)])
+    other = page("b.json", [game(1, [7], added=20), game(3, [6])])
+    assert deliver("first", old, other, old) == bag([(5, 1, 10), (6, 2, 3), (7, 1, 10)])
+    emptied = bag([(6, 1, None), (7, 1, 20)])
+    assert deliver("rerun", page("a.json", [], day=3), other) == emptied
+    assert deliver("late", page("a.json", [game(9, [5])], day=2)) == emptied
+
+
+class EachBatchTwice(StreamRun):
+    def start(self, rows, sink, mode="append"):
+        return super().start(rows, lambda *batch: [sink(*batch) for _ in range(2)], mode)
+
+
+def test_a_change_log_stays_small_and_survives_replays(spark, lake, monkeypatch):
+    monkeypatch.setattr(change_log, "SLOTS_PER_TIER", 2)
+    log = lake.change_log(TableSpec("notes", struct_of(id=LONG, value=LONG), key=("id",)))
+    keys = [1, None, 2, 3, 2, None, 4, 2, 5]
+    for batch_id in [*range(8), 7, 8]:
+        log.upsert(frame(spark, "id long, value long", [(keys[batch_id], batch_id)]), batch_id)
+    assert bag(log.read()) == bag([(1, 0), (None, 5), (2, 7), (3, 3), (4, 6), (5, 8)])
+    assert len(list(Path(log.path).glob("slot=*"))) == 7
 
 
 MIDNIGHT = datetime(2026, 2, 1)
 
 
-def follow_faults(spark, lake, folder: Path, follow, *arrivals: list[int], **options) -> None:
+def follow_faults(spark, lake, folder: Path, follow, *arrivals: list[int]) -> None:
     """Deliver faults, given as seconds from midnight, and catch up after each arrival."""
     for number, seconds in enumerate(arrivals):
         faults = [
@@ -79,7 +123,7 @@ def follow_faults(spark, lake, folder: Path, follow, *arrivals: list[int], **opt
         folder.mkdir(exist_ok=True)
         pq.write_table(arrow_table("fetch_log", faults), folder / f"{number}.parquet")
         log = spark.readStream.schema(FETCH_LOG.schema).parquet(str(folder))
-        follow(log, lake, StreamRun(f"{lake.root}/checkpoint"), **options).awaitTermination()
+        follow(log, lake, StreamRun(f"{lake.root}/checkpoint")).awaitTermination()
 
 
 def test_a_late_fault_joins_two_outages_across_a_month_end(spark, lake, tmp_path):
@@ -93,12 +137,8 @@ def test_a_late_fault_joins_two_outages_across_a_month_end(spark, lake, tmp_path
     ]
 
 
-@pytest.mark.parametrize(("max_lateness", "attempts"), [(None, 2), ("1 hour", 1)])
-def test_rows_are_only_too_late_if_a_limit_is_set(spark, lake, tmp_path, max_lateness, attempts):
-    arrivals = ([0, 86400], [10])
-    follow_faults(
-        spark, lake, tmp_path / "log", fetch_log.follow_health, *arrivals, max_lateness=max_lateness
-    )
+def test_a_row_counts_however_late_it_is(spark, lake, tmp_path):
+    follow_faults(spark, lake, tmp_path / "log", fetch_log.follow_health, [0, 86400], [10])
     assert bag(lake.table(fetch_log.FETCH_HEALTH).read(), "window_start", "attempts") == bag(
-        [(MIDNIGHT, attempts), (MIDNIGHT + timedelta(days=1), 1)]
+        [(MIDNIGHT, 2), (MIDNIGHT + timedelta(days=1), 1)]
     )
