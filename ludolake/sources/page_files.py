@@ -1,5 +1,6 @@
 """Read a raw zone that keeps one file per page in ``year=Y`` folders."""
 
+import os
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import islice
@@ -9,13 +10,14 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.frames import literal_frame, shuffle_partitions
+from ludolake.frames import literal_frame, shuffle_partitions, stack
 from ludolake.functions.dates import as_utc
 from ludolake.functions.pages import in_year_folder
 from ludolake.schemas import STRING, struct_of
 from ludolake.storage.files import Location
+from ludolake.storage.scratch import Scratch
 
-_LISTING = "folder string, name string, modified timestamp"
+_LISTING = "folder string, name string, is_folder boolean, modified_ns long"
 _FILES_PER_BATCH = 256
 
 
@@ -25,30 +27,46 @@ def read_page_files(
     """Every file in the folders of ``years`` (or of all years) as a row of a raw pages table.
 
     Spark's file sources skip empty files and names that start with ``_`` or ``.``. But an empty
-    page must fail its year, and a hand-made ``_patch.json`` is a page. So a task per year lists
-    the names, and all tasks share the reading, on any file system that Arrow supports.
+    page must fail its year, and a hand-made ``_patch.json`` is a page. So tasks list the names,
+    one folder each and one depth at a time, and then share the reading. A mounted folder is
+    listed as a stream; on Arrow's other file systems a task holds the names of its one folder.
+
+    A file that is not UTF-8 gets a note before its text, which makes it a damaged page.
     """
     pattern = "year=*" if years is None else "year={%s}" % ",".join(map(str, years))
-    uris = [(folder.uri,) for folder in Location(spark, root).glob(pattern)]
-    folders = literal_frame(spark, uris, struct_of(folder=STRING))
+    uris = [(folder.uri, "") for folder in Location(spark, root).glob(pattern)]
+    folders = literal_frame(spark, uris, struct_of(folder=STRING, name=STRING))
 
     def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
         if uri.startswith("file:"):
             return fs.LocalFileSystem(), uri.removeprefix("file:")
         return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
-    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["folder"].to_pylist()):
-            files, path = open_folder(uri)
-            entries = files.get_file_info(fs.FileSelector(path, recursive=True))
+    def entries(uri: str, below: str) -> Iterator[tuple[str, bool, int]]:
+        files, path = open_folder(uri)
+        if isinstance(files, fs.LocalFileSystem):
+            with os.scandir(f"{path}/{below}") as found:
+                yield from ((item.name, item.is_dir(), item.stat().st_mtime_ns) for item in found)
+        else:
+            found = files.get_file_info(fs.FileSelector(f"{path}/{below}".rstrip("/")))
+            yield from ((item.base_name, not item.is_file, item.mtime_ns or 0) for item in found)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parent in (row for batch in batches for row in batch.to_pylist()):
+            uri, below = parent["folder"], parent["name"] and f"{parent['name']}/"
             found = (
-                {"folder": uri, "name": entry.path[len(path) + 1 :], "modified": entry.mtime}
-                for entry in entries
-                if entry.is_file
+                {"folder": uri, "name": below + name, "is_folder": is_folder, "modified_ns": time}
+                for name, is_folder, time in entries(uri, below)
             )
             while chunk := list(islice(found, _FILES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(chunk)
 
+    def as_text(data: bytes) -> str:
+        try:
+            return data.decode()
+        except UnicodeDecodeError:
+            return f"Invalid UTF-8: {data.decode(errors='backslashreplace')}"
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = cache(open_folder)
         for batch in batches:
@@ -57,17 +75,21 @@ def read_page_files(
                 for uri, name in zip(chunk["folder"].to_pylist(), chunk["name"].to_pylist()):
                     files, path = opened(uri)
                     with files.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                        bodies.append(stream.read().decode(errors="replace"))
+                        bodies.append(as_text(stream.read()))
                 yield chunk.append_column("body", pa.array(bodies, pa.string()))
 
-    listing = folders.repartition(max(len(uris), 1)).mapInArrow(list_files, _LISTING)
+    scratch, tasks, depths = Scratch(spark), shuffle_partitions(spark), []
+    while not depths or not folders.isEmpty():
+        dealt = folders.repartition(tasks, "folder", "name")
+        depths.append(scratch.keep(dealt.mapInArrow(list_folders, _LISTING)))
+        folders = depths[-1].where("is_folder")
     # The listing is tiny next to the files, so adaptive execution must not size the tasks by it.
-    spread = listing.repartition(shuffle_partitions(spark), "name")
+    spread = stack(depths).where("NOT is_folder").repartition(tasks, "name")
     files = spread.mapInArrow(read_files, f"{_LISTING}, body string")
     year = F.substring_index("folder", "=", -1).cast("long")
     return files.select(
         in_year_folder(year, F.col("name")).alias("file_path"),
         year.alias("year"),
-        as_utc(F.col("modified")).alias("landed_at"),
+        as_utc(F.timestamp_micros(F.expr("modified_ns DIV 1000"))).alias("landed_at"),
         "body",
     )

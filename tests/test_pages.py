@@ -5,7 +5,8 @@ import random
 from pathlib import Path
 
 from ludolake.plans import raw_zone
-from ludolake.quality.raw_zone import page_shapes
+from ludolake.plans.process import process_years
+from ludolake.quality.raw_zone import page_shapes, schema_drift
 from ludolake.sources.page_files import read_page_files
 from ludolake.sources.page_json import read_records
 from tests.builders import bag, game, page, table
@@ -29,6 +30,9 @@ def test_verdicts(spark):
         '{"results": []}]}': "invalid_json",
         '{"results": []} {}': "invalid_json",
         '{"results": [{"rating": NaN}]}': "invalid_json",
+        '{"results":[{"id":1}]}],"closed":true} junk': "invalid_json",
+        '{"results":[]}],"values":[{"results":[]}': "invalid_json",
+        '{"results": [], "results": 5}': "not_list",
     }
     files = [page(f"{number}.json", body) for number, body in enumerate(expected)]
     shapes = page_shapes(table(spark, "raw_pages", files))
@@ -74,6 +78,49 @@ def test_an_unreadable_value_costs_only_itself(spark):
     )
 
 
+def test_repeated_keys_and_unreadable_values_need_no_session_setting(spark, lake, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    labels = '"genres": [{"id": 3, "name": [1]}], "platforms": [{"platform": {"id": 4}}]'
+    records = [
+        '{"id": "x", "id": 1, "added": "many", "name": "a \\"b\\" \\\\"}',
+        '{"id": 2, "rating": "NaN", "metacritic": "Infinity", "added": 9007199254740993}',
+        f'{{"id": 3, "name": {{"a": 1, "a": 2}}, "released": [], "rating": 1e999, {labels}}}',
+        '{"id": 4, "name": "[Demo]", "released": "{}", "rating": 2.5}',
+    ]
+    files = [page(f"{n}.json", f'{{"results": [{record}]}}') for n, record in enumerate(records)]
+    pages = table(spark, "raw_pages", files)
+    columns = ("game_id", "name", "released", "rating", "metacritic", "added", "genres.name")
+    assert bag(read_records(pages), *columns) == bag(
+        [
+            (1, 'a "b" \\', None, None, None, None, None),
+            (2, None, None, None, None, 9007199254740993, None),
+            (3, None, None, None, None, None, [None]),
+            (4, "[Demo]", "{}", 2.5, None, None, None),
+        ]
+    )
+    assert bag(page_shapes(pages), "verdict") == {("ok",): 4}
+    assert process_years(pages, lake.processed, [2020])[0].written
+    ids = schema_drift(pages).where("field = 'id'")
+    assert bag(ids, "json_type", "records", "share") == bag([("number", 4, 1.0)])
+
+
+def test_a_file_that_is_not_utf_8_is_a_damaged_page(spark, tmp_path):
+    (tmp_path / "year=2020").mkdir()
+    (tmp_path / "year=2020/a.json").write_bytes(b'{"results": [{"name": "\xe9"}]}')
+    shapes = page_shapes(read_page_files(spark, str(tmp_path)))
+    assert bag(shapes, "verdict", "fails_year") == bag([("invalid_json", True)])
+
+
+def test_landing_a_page_again_leaves_the_files_of_other_ranges_alone(spark, lake):
+    names = ["games_20200101_20200630_001.json", "games_20200701_20201231_001.json"]
+    raw_zone.store_pages(table(spark, "raw_pages", [page(name, "old") for name in names]), lake.raw)
+    before = set(Path(lake.raw.path).rglob("*.json"))
+    raw_zone.store_pages(table(spark, "raw_pages", [page(names[0], "new")]), lake.raw)
+    (untouched,) = before & set(Path(lake.raw.path).rglob("*.json"))
+    assert names[1] in untouched.read_text()
+    assert bag(lake.raw.read(), "body") == bag([("old",), ("new",)])
+
+
 def test_page_files_include_those_that_spark_would_hide(spark, tmp_path):
     files = {
         "year=2020/a [1].json": json.dumps({"results": [{"name": "Délta"}]}, indent=2),
