@@ -4,13 +4,15 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ludolake.plans import flows, load, raw_zone, repair
+from ludolake.operators.date_ranges import calendar_years
+from ludolake.plans import flows, history, load, raw_zone, repair
 from ludolake.plans.build import OnFailure, build_marts
-from ludolake.plans.extract import Rerun, extract_spans, extract_year
+from ludolake.plans.extract import Rerun, extract_spans
 from ludolake.plans.process import ProcessingError, process_year
 from ludolake.quality.data_tests import DataTestError
 from ludolake.quality.lake import AUDITS
@@ -20,13 +22,14 @@ from ludolake.scope import MAJOR_PLATFORMS, MAJOR_STORES, Scope
 from ludolake.session import build_session
 from ludolake.sources.catalog import Catalog, ServiceError
 from ludolake.sources.page_files import read_page_files
+from ludolake.sources.processed_files import with_load_year
 from ludolake.sources.remote_catalog import RemoteCatalog
 from ludolake.sources.table_catalog import TableCatalog
 from ludolake.storage.files import Location
 from ludolake.storage.lake import Lake
-from ludolake.storage.metastore import register_zone
+from ludolake.storage.metastore import publish_staging_views, register_zone
 from ludolake.storage.table import Table
-from ludolake.streaming import fetch_log, pages, reload
+from ludolake.streaming import fetch_log, overwrites, pages, reload
 from ludolake.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
@@ -39,6 +42,7 @@ _STREAMS = {
     "games": (pages.follow_games, lambda lake: lake.raw),
     "dimensions": (pages.follow_dimensions, lambda lake: lake.raw),
     "genre-platform-counts": (pages.follow_genre_platform_counts, lambda lake: lake.raw),
+    "genre-engagement": (overwrites.follow_genre_engagement, lambda lake: lake.raw),
     "health": (fetch_log.follow_health, lambda lake: lake.fetch_log),
     "outages": (fetch_log.follow_outages, lambda lake: lake.fetch_log),
     "range-progress": (fetch_log.follow_range_progress, lambda lake: lake.fetch_log),
@@ -64,22 +68,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(args: Arguments) -> None:
     """Extract, process and load one year, then test and rebuild the marts."""
-    flows.refresh_year(_catalog(args), _lake(args), args.year, args.max_pages, Rerun(args.rerun))
+    flows.refresh_year(_catalog(args), _lake(args), args.year, args.max_pages, args.resume)
 
 
 def _backfill(args: Arguments) -> None:
     """Run the whole flow for a span of years."""
     years = (args.first_year, args.last_year)
-    flows.backfill(_catalog(args), _lake(args), *years, args.max_pages, Rerun(args.rerun))
+    flows.backfill(_catalog(args), _lake(args), *years, args.max_pages, args.resume)
 
 
 def _extract(args: Arguments) -> None:
     """Land the pages of a year, or of any span of dates, in the raw zone."""
-    options = (args.max_pages, Rerun(args.rerun))
-    if args.dates:
-        extract_spans(_catalog(args), _lake(args).raw, [tuple(args.dates)], *options)
-    else:
-        extract_year(_catalog(args), _lake(args).raw, args.year, *options)
+    lake, spans = _lake(args), [tuple(args.dates)] if args.dates else calendar_years([args.year])
+    years = [start.year for start, _ in spans]
+    with lake.raw_versions.new_version(years) if args.versioned else nullcontext(lake.raw) as raw:
+        extract_spans(_catalog(args), raw, spans, args.max_pages, Rerun(args.rerun))
 
 
 def _import_pages(args: Arguments) -> None:
@@ -93,7 +96,11 @@ def _import_pages(args: Arguments) -> None:
 def _process(args: Arguments) -> None:
     """Turn a year's raw pages into five validated tables."""
     lake = _lake(args)
-    process_year(lake.raw.read(), lake.processed, args.year, args.last_label_only)
+    if args.versioned or args.version is not None:
+        raw = lake.raw_versions.read(args.year, args.version)
+    else:
+        raw = lake.raw.read([args.year])
+    process_year(raw, lake.processed, args.year, args.last_label_only)
 
 
 def _load(args: Arguments) -> None:
@@ -104,7 +111,19 @@ def _load(args: Arguments) -> None:
 
 def _load_parquet(args: Arguments) -> None:
     """Add Parquet files, such as another warehouse's export, to a warehouse table."""
-    load.load_parquet(args.source, _lake(args).warehouse[args.table], args.truncate)
+    load.load_parquet(args.source, _lake(args).warehouse[args.table], args.truncate, args.year)
+
+
+def _import_processed(args: Arguments) -> None:
+    """Load processed years that another tool wrote as year=Y/<table>.parquet."""
+    load.import_processed(args.source, _lake(args).warehouse, args.years)
+
+
+def _record_history(args: Arguments) -> None:
+    """Add the warehouse's games, as they are after a numbered load, to their history."""
+    lake = _lake(args)
+    games = _existing(lake.warehouse["games"]).read()
+    history.record_load(games, lake.table(history.GAME_HISTORY), args.load)
 
 
 def _delete_year(args: Arguments) -> None:
@@ -131,10 +150,11 @@ def _repair(args: Arguments) -> None:
 
 
 def _register(args: Arguments) -> None:
-    """Make the warehouse and the marts known to the session's metastore."""
+    """Make the warehouse, its staging views and the marts known to the session's metastore."""
     lake = _lake(args)
     for zone in (lake.warehouse, lake.marts):
         register_zone(zone, args.database)
+    publish_staging_views(lake.warehouse, args.database)
 
 
 def _follow(args: Arguments) -> None:
@@ -150,7 +170,7 @@ def _follow_loads(args: Arguments) -> None:
     lake = _lake(args)
     reader = lake.spark.readStream.schema(lake.warehouse[args.table].spec.schema)
     run = StreamRun(f"{lake.root}/checkpoints/load-{args.table}", args.interval)
-    arriving = reader.parquet(args.source)
+    arriving = with_load_year(reader.parquet(args.source))
     reload.follow_year_reloads(arriving, lake, run, args.table).awaitTermination()
 
 
@@ -231,21 +251,32 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--feed", help="prefix the pages, and log HTTP attempts, with this name")
         sub.add_argument("--connections", type=int, default=8, help="parallel requests")
         sub.add_argument("--max-pages", type=int, help="page limit per year, for trial runs")
-        sub.add_argument("--rerun", choices=[mode.value for mode in Rerun], default="overwrite")
         return sub
 
-    extracting("refresh", _refresh).add_argument("--year", type=int, default=2020)
-
-    backfill = extracting("backfill", _backfill)
+    refresh, backfill = extracting("refresh", _refresh), extracting("backfill", _backfill)
+    refresh.add_argument("--year", type=int, default=2020)
     backfill.add_argument("--first-year", type=int, required=True)
     backfill.add_argument("--last-year", type=int, required=True)
+    for sub in (refresh, backfill):
+        sub.add_argument("--resume", action="store_true", help="keep what a stopped run landed")
 
-    span = extracting("extract", _extract).add_mutually_exclusive_group(required=True)
+    extract = extracting("extract", _extract)
+    extract.add_argument("--rerun", choices=[mode.value for mode in Rerun], default="overwrite")
+    extract.add_argument("--versioned", action="store_true", help="land as a new version")
+    span = extract.add_mutually_exclusive_group(required=True)
     span.add_argument("--year", type=int)
     span.add_argument("--dates", type=date.fromisoformat, nargs=2, metavar=("START", "END"))
 
     command("import-pages", _import_pages).add_argument("--source", required=True)
-    yearly("process", _process).add_argument(
+    import_processed = command("import-processed", _import_processed)
+    import_processed.add_argument("--source", required=True)
+    import_processed.add_argument("--years", type=int, nargs="+", help="by default, all")
+    command("record-history", _record_history).add_argument("--load", type=int, required=True)
+
+    process = yearly("process", _process)
+    process.add_argument("--versioned", action="store_true", help="read the current version")
+    process.add_argument("--version", type=int, help="read this version of the year's pages")
+    process.add_argument(
         "--last-label-only",
         action="store_true",
         help="register only each record's last genre and platform, as legacy loaders did",
@@ -263,6 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     load_parquet.add_argument("table", choices=[spec.name for spec in WAREHOUSE_TABLES])
     load_parquet.add_argument("--source", required=True)
     load_parquet.add_argument("--truncate", action="store_true", help="replace all stored rows")
+    load_parquet.add_argument("--year", type=int, help="load year of the rows that have none")
 
     follow, follow_loads = command("follow", _follow), command("follow-loads", _follow_loads)
     follow.add_argument("stream", choices=_STREAMS)

@@ -1,26 +1,27 @@
 """The overwrite-or-insert merge of a source into a stored table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.salting import salted_join
 
 
-def merge_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def merge_rows(target: DataFrame, source: DataFrame, key: str, salted: bool = False) -> DataFrame:
     """The rows of ``target`` after merging ``source``, each with the ``action`` taken.
 
-    Every target row whose key is in the source is ``updated`` to the source's values, even nulls.
-    Other source rows are ``inserted``, and other target rows are ``kept``. A null key matches
-    nothing. ``source`` must hold each non-null key once.
+    Every target row whose key is in the source is ``updated`` to the source's values, even nulls,
+    in the columns that the source has. Other source rows are ``inserted``, and other target rows
+    are ``kept``. A null key matches nothing. ``source`` must hold each non-null key once.
+    ``salted`` costs a pass over the target, and is for one in which a key may have very many rows.
     """
-    values = [name for name in target.columns if name != key]
-    old, new = F.col("_old"), F.col("_new")
-    both = salted_join(
-        target.select(key, F.struct(*values).alias("_old")),
-        source.select(key, F.struct(*values).alias("_new")),
-        [key],
-        "full",
-    )
-    action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
-    merged = both.select(key, F.coalesce(new, old).alias("_merged"), action.alias("action"))
-    return merged.select(key, "_merged.*", "action").select(*target.columns, "action")
+    old = target.select(key, F.struct(*target.columns).alias("_old"))
+    new = source.select(key, F.struct(*source.columns).alias("_new"))
+    both = salted_join(old, new, [key], "full") if salted else old.join(new, key, "full")
+    unmatched = F.col("_new").isNull()
+
+    def merged(name: str) -> Column:
+        winner = "_new" if name in source.columns else "_old"
+        return F.when(unmatched, F.col("_old")[name]).otherwise(F.col(winner)[name]).alias(name)
+
+    action = F.when(unmatched, "kept").when(F.col("_old").isNull(), "inserted").otherwise("updated")
+    return both.select(*map(merged, target.columns), action.alias("action"))

@@ -4,15 +4,17 @@ Every step replaces or merges, so a load that stopped anywhere is repaired by ru
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.frames import Tables, partition_values, run_together
+from ludolake.frames import Tables, partition_values, run_together, stack
 from ludolake.operators.dedup import last_per_key
 from ludolake.operators.merge import merge_rows
 from ludolake.schemas import DIMENSIONS, GAME_VALUES, YEARLY_TABLES
+from ludolake.sources.processed_files import processed_years, read_processed_files, with_load_year
+from ludolake.storage.files import Location
 from ludolake.storage.lake import Zone
 from ludolake.storage.scratch import Scratch
 from ludolake.storage.table import Table
@@ -47,9 +49,28 @@ def delete_year(warehouse: Zone, year: int) -> None:
     run_together(warehouse.spark, lambda spec: warehouse[spec.name].clear([year]), YEARLY_TABLES)
 
 
-def load_parquet(path: str, table: Table, truncate: bool = False) -> None:
-    """Append Parquet files to a table, or with ``truncate`` make them all that it holds."""
+def import_processed(source: str, warehouse: Zone, years: Collection[int] | None = None) -> None:
+    """Load years that another tool wrote as ``year=Y/<table>.parquet``, by default all there are.
+
+    All files are found before anything is written, and they are left as they are.
+    """
+    folder = Location(warehouse.spark, source)
+    years = processed_years(folder) if years is None else years
+    if years:
+        load_years(read_processed_files(folder, years), warehouse, years)
+
+
+def load_parquet(path: str, table: Table, truncate: bool = False, year: int | None = None) -> None:
+    """Append Parquet files to a table, or with ``truncate`` make them all that it holds.
+
+    A row without a load year takes that of its ``year=Y`` folder, or else ``year``. If that leaves
+    any row without one, nothing is loaded.
+    """
     rows = table.spark.read.schema(table.spec.schema).parquet(path)
+    if "year" in table.spec.partition_by:
+        rows = with_load_year(rows, year)
+        if not rows.where(F.col("year").isNull()).isEmpty():
+            raise ValueError(f"Some rows of {path} have no load year")
     if truncate:
         table.overwrite(rows)
     else:
@@ -63,23 +84,27 @@ def upsert_dimensions(batch: Tables, warehouse: Zone) -> None:
     )
 
 
-def upsert_dimension(labels: DataFrame, dimension: Table) -> None:
-    """Merge each ``year`` of ``labels`` into a dimension, in ascending order. Nothing is deleted.
+def upsert_dimension(
+    labels: DataFrame, dimension: Table, key: str | None = None, values: Sequence[str] = ()
+) -> None:
+    """Merge ``labels`` into a dimension, in ascending order of any ``year``. Nothing is deleted.
 
-    A year is first reduced to one name per id. Known ids take that name, even null, and others
-    are inserted. A null id matches nothing, so each year that has one inserts it. A missing
-    dimension starts as the first year's distinct rows, as with :func:`create_dimension`.
+    ``key`` and ``values`` default to the dimension's key and all its other columns. A year is first
+    reduced to one row per key. Known keys take its values, even nulls, and others are inserted. A
+    null key matches nothing, so each year that has one inserts it. A missing dimension starts as
+    the first year's distinct rows, as with :func:`create_dimension`.
     """
-    (key,) = dimension.spec.key
-    if dimension.exists():
-        stored = dimension.read()
-    else:
-        in_first_year = F.col("year") == labels.agg(F.min("year")).scalar()
-        stored = labels.where(in_first_year).select(key, "name").distinct()
+    key = key or dimension.spec.key[0]
+    values = values or [name for name in dimension.spec.schema.names if name != key]
+    turn = F.col("year") if "year" in labels.columns else F.lit(0)
+    labels, stored = labels.select(key, *values, turn.alias("_turn")), dimension.read()
+    if not dimension.exists():
+        in_first_year = F.col("_turn") == labels.agg(F.min("_turn")).scalar()
+        stored = stack([stored, labels.where(in_first_year).drop("_turn").distinct()])
         labels = labels.where(~in_first_year)
-    # Later merges overwrite earlier ones, so only each id's last year has to be applied.
-    keyed = labels.withColumn("null_id_year", F.when(F.col(key).isNull(), F.col("year")))
-    source = last_per_key(keyed, [key, "null_id_year"], ["year", "name"], ["name"])
+    # Later merges overwrite earlier ones, so only each key's last year has to be applied.
+    keyed = labels.withColumn("_null_key_turn", F.when(F.col(key).isNull(), F.col("_turn")))
+    source = last_per_key(keyed, [key, "_null_key_turn"], ["_turn", *values], values)
     dimension.rewrite(merge_rows(stored, source, key))
 
 
@@ -103,5 +128,5 @@ def upsert_games(batch: DataFrame, games: Table) -> None:
         matched = stored.select("game_id", "year").distinct().join(source, "game_id", "left_semi")
         years = partition_values(matched.select("year").union(source.select("year")))
         if years:
-            merged = merge_rows(stored.where(F.col("year").isin(years)), source, "game_id")
-            games.rewrite(merged, years)
+            touched = stored.where(F.col("year").isin(years))
+            games.rewrite(merge_rows(touched, source, "game_id", salted=True), years)

@@ -16,6 +16,9 @@ AUDITS: dict[str, Callable[[Lake], DataFrame]] = {
     "schema-drift": lambda lake: raw_zone.schema_drift(lake.raw.read()),
     "conflicts": lambda lake: raw_zone.record_conflicts(lake.raw.read()),
     "spellings": lambda lake: raw_zone.label_spellings(lake.raw.read()),
+    "versions": lambda lake: raw_zone.version_totals(
+        lake.raw_versions.read_all(), lake.raw_versions.versions()
+    ),
     "reload-diff": lambda lake: warehouse.reload_diff(lake.warehouse.read(), lake.processed.read()),
     "years": lambda lake: data_tests.check_years(lake.warehouse.read()),
     "null-keys": lambda lake: data_tests.null_keys(lake.warehouse.read()),

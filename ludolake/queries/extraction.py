@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ludolake.frames import partition_values
+from ludolake.functions.dates import halves
 from ludolake.functions.numbers import ceil_div, whole_times
 from ludolake.operators import date_ranges, paging
 from ludolake.operators.date_ranges import RANGE
-from ludolake.plans import extract
-from ludolake.quality.raw_zone import page_inventory
+from ludolake.plans import extract, raw_zone
+from ludolake.quality.raw_zone import page_inventory, version_totals
 from ludolake.queries.sandbox import new_lake
-from ludolake.queries.shared_sql import PLAN, SCOPE
+from ludolake.queries.shared_sql import PLAN, RECORDS, SCOPE
 from ludolake.scope import PAGE_SIZE, RANGE_CAP, TRACKED_YEARS
 from ludolake.sources.page_json import read_records
 from ludolake.sources.snapshot import Snapshot
@@ -71,6 +73,27 @@ FROM probed LEFT JOIN in_scope ON released BETWEEN range_start AND range_end GRO
 """
 
 
+def split_date_range(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Where each range that a past run asked for would be halved, unless it cannot be."""
+    ranges = Snapshot(spark, snapshot_dir)["fetch_log"].select(*RANGE).distinct()
+    start, end = map(F.col, RANGE)
+    left, right = halves(start, end)
+    return ranges.select(
+        *RANGE,
+        F.when(start < end, "split").otherwise("refused").alias("status"),
+        F.when(start < end, left.range_end).alias("left_end"),
+        F.when(start < end, right.range_start).alias("right_start"),
+    )
+
+
+SPLIT_DATE_RANGE_SQL = """
+SELECT DISTINCT range_start, range_end, if(range_start < range_end, 'split', 'refused') AS status,
+    if(status = 'split', range_start + ((range_end - range_start) // 2)::INT, NULL) AS left_end,
+    left_end + 1 AS right_start
+FROM fetch_log
+"""
+
+
 def bounded_date_ranges(
     spark: SparkSession, snapshot_dir: str, caps: tuple[int, ...] = (RANGE_CAP, 200)
 ) -> DataFrame:
@@ -199,3 +222,32 @@ SELECT year, count(DISTINCT turn) FILTER (early) AS pages_at_stop,
     count(*) AS records, count(DISTINCT id) AS distinct_games
 FROM judged GROUP BY ALL
 """
+
+
+def raw_zone_versions(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The stored pages and a new extraction as two versions of each year, compared."""
+    snapshot, zone = Snapshot(spark, snapshot_dir), new_lake(spark).raw_versions
+    with zone.new_version(partition_values(snapshot["raw_pages"])) as raw:
+        raw_zone.store_pages(snapshot.pages(), raw)
+    with zone.new_version(TRACKED_YEARS) as raw:
+        extract.extract_spans(_catalog(spark, snapshot_dir), raw, TRACKED_SPANS)
+    return version_totals(zone.read_all(), zone.versions())
+
+
+RAW_ZONE_VERSIONS_SQL = f"""
+WITH {RECORDS}, {SCOPE},
+listed AS (SELECT year, 1 AS version FROM raw_pages UNION SELECT *, 2 FROM range(2020, 2026)),
+versions AS (SELECT *, version = max(version) OVER (PARTITION BY year) AS is_current FROM listed),
+landed AS (
+    SELECT year, 1 AS version, game_id, count(*) AS copies,
+        first(added ORDER BY file_path, pos) FILTER (game_id IS NOT NULL) AS added
+    FROM records GROUP BY ALL
+    UNION ALL SELECT year, 2, id, 1, added FROM tracked),
+judged AS (
+    SELECT *, bool_or(is_current) OVER (PARTITION BY year, game_id) AS survives
+    FROM versions LEFT JOIN landed USING (year, version))
+SELECT year, version::BIGINT AS version, is_current, coalesce(sum(copies), 0)::BIGINT AS records,
+    count(game_id) AS games_count, sum(added)::BIGINT AS total_added,
+    count(game_id) FILTER (NOT survives) AS dropped_games
+FROM judged GROUP BY ALL
+"""

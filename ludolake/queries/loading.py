@@ -1,20 +1,27 @@
 """Loads, merges and repairs, each run on a copy of a snapshot's warehouse."""
 
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.frames import Tables, run_together, stack
+from ludolake.frames import Tables, literal_frame, run_together, stack
 from ludolake.functions.arrays import or_empty
 from ludolake.operators.label_sets import label_sets
-from ludolake.plans import load, repair
-from ludolake.queries.sandbox import game_totals, label_rows, new_lake, yearly_rows
-from ludolake.queries.shared_sql import LOADED, yearly_counts
-from ludolake.schemas import DIMENSIONS, GAMES, STRING, YEARLY_TABLES, struct_of
+from ludolake.plans import history, load, repair
+from ludolake.queries.sandbox import (
+    game_totals,
+    label_rows,
+    new_lake,
+    passing_database,
+    warehouse_totals,
+    yearly_rows,
+)
+from ludolake.queries.shared_sql import LOADED, RELEASE_DATE, SCOPE, yearly_counts
+from ludolake.schemas import DIMENSIONS, GAMES, GENRES, LONG, STRING, YEARLY_TABLES, struct_of
+from ludolake.scope import TRACKED_YEARS, Scope
 from ludolake.sources.snapshot import Snapshot
-from ludolake.storage.metastore import register_table
+from ludolake.storage import metastore
 from ludolake.storage.scratch import materialize
 
 
@@ -52,14 +59,7 @@ def load_year(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, snapshot_dir)
     warehouse = new_lake(spark, snapshot.warehouse()).warehouse
     load.load_years(snapshot.batch(), warehouse, snapshot.batch_years())
-
-    loaded = warehouse.read()
-    labels = label_rows(loaded).withColumnRenamed("dim_table", "table_name")
-    return (
-        stack([yearly_rows(loaded).drop("name"), labels])
-        .groupBy("table_name", "year", "label_id", "name")
-        .agg(F.count("*").alias("row_count"), F.sum("added").alias("total_added"))
-    )
+    return warehouse_totals(warehouse.read())
 
 
 LOAD_YEAR_SQL = f"""
@@ -110,16 +110,16 @@ def load_parquet(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     snapshot, lake = Snapshot(spark, snapshot_dir), new_lake(spark)
 
     def load_by(mode: str) -> DataFrame:
-        name = f"games_{mode}_{uuid4().hex}"
-        table = lake.table(replace(GAMES, name=name))
+        table, name = lake.table(replace(GAMES, name=mode)), f"{database}.games_{mode}"
         if mode != "create":
             table.append(snapshot["games"])
         load.load_parquet(snapshot.path("batch_games"), table, truncate=mode == "truncate")
-        register_table(table, name)
+        metastore.register_table(table, name)
         return spark.table(name).withColumn("mode", F.lit(mode))
 
-    loaded = run_together(spark, load_by, ["append", "truncate", "create"])
-    return stack(loaded).groupBy("mode", "year").agg(*game_totals())
+    with passing_database(spark) as database:
+        loaded = run_together(spark, load_by, ["append", "truncate", "create"])
+        return materialize(stack(loaded).groupBy("mode", "year").agg(*game_totals()))
 
 
 LOAD_PARQUET_SQL = """
@@ -196,6 +196,33 @@ WITH {_merged_labels_sql("SELECT year FROM batch_labels")} SELECT * FROM merged_
 """
 
 
+def upsert_wide_dimension(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Genres with their name, last year and number of games, after merging each waiting year."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    wide = replace(GENRES, schema=struct_of(*GENRES.schema, last_year=LONG, games_count=LONG))
+    genres, batch = new_lake(spark).table(wide), snapshot.batch()
+    genres.append(snapshot["genres"].to(wide.schema))
+
+    label, pairs = ["genre_id", "year"], batch["game_genre"].dropna()
+    counts = pairs.groupBy(label).agg(F.count_distinct("game_id").alias("games_count"))
+    source = batch["genres"].join(counts, label, "left").withColumn("last_year", F.col("year"))
+    load.upsert_dimension(source, genres)
+    return genres.read()
+
+
+UPSERT_WIDE_DIMENSION_SQL = """
+WITH waiting AS (
+    SELECT DISTINCT label_id AS genre_id, name, year FROM batch_labels WHERE dim_table = 'genres'
+    QUALIFY label_id IS NULL OR year = max(year) OVER (PARTITION BY label_id)),
+counts AS (
+    SELECT genre_id, year, count(DISTINCT game_id) AS games_count
+    FROM batch_game_genre WHERE game_id IS NOT NULL GROUP BY ALL),
+source AS (SELECT * FROM waiting LEFT JOIN counts USING (genre_id, year))
+SELECT genre_id, if(year IS NULL, genres.name, source.name) AS name, year AS last_year, games_count
+FROM genres FULL JOIN source USING (genre_id)
+"""
+
+
 def upsert_games(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The games after merging the waiting ones by id, each with what the merge did to it."""
     snapshot = Snapshot(spark, snapshot_dir)
@@ -244,3 +271,96 @@ platform_lists AS (
 SELECT kept.*, coalesce(genre_ids, []) AS genre_ids, coalesce(platform_ids, []) AS platform_ids
 FROM kept LEFT JOIN genre_lists USING (game_id, year) LEFT JOIN platform_lists USING (game_id, year)
 """
+
+
+def game_history(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Every state of every game over three loads: as stored, from the batch, from the catalog."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    lake = new_lake(spark, snapshot.warehouse([GAMES]))
+    games, states = lake.warehouse["games"], lake.table(history.GAME_HISTORY)
+    history.record_load(games.read(), states, 1)
+
+    games.overwrite(snapshot["batch_games"], snapshot.batch_years())
+    history.record_load(games.read(), states, 2)
+
+    as_games = {"game_id": F.col("id"), "year": F.year("released")}
+    games.overwrite(Scope().select(snapshot["catalog_games"]).withColumns(as_games), TRACKED_YEARS)
+    history.record_load(games.read(), states, 3)
+    return states.read().drop("ended_by")
+
+
+GAME_HISTORY_SQL = f"""
+WITH {LOADED}, {SCOPE},
+loads AS (
+    SELECT 1 AS turn, * FROM games
+    UNION ALL SELECT 2, * FROM loaded_games
+    UNION ALL SELECT 3, * FROM loaded_games WHERE year NOT BETWEEN 2020 AND 2025
+    UNION ALL
+    SELECT 3, id, name, released::VARCHAR, rating, ratings_count, added, playtime, metacritic, year
+    FROM tracked),
+states AS (
+    SELECT * FROM loads WHERE game_id IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY turn, game_id
+        ORDER BY year DESC, added DESC, ratings_count DESC, rating DESC, playtime DESC,
+            metacritic DESC, released DESC, name DESC)),
+stretches AS (
+    SELECT *, turn - row_number() OVER (PARTITION BY {", ".join(GAMES.schema.names)} ORDER BY turn)
+        AS stretch
+    FROM states)
+SELECT game_id, min(turn)::BIGINT AS valid_from, nullif(max(turn) + 1, 4)::BIGINT AS valid_to,
+    {", ".join(GAMES.schema.names[1:])}
+FROM stretches GROUP BY stretch, {", ".join(GAMES.schema.names)}
+"""
+
+
+def publish_staging_views(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The rows and nulls that another session sees in the views, before and after a load."""
+    snapshot, reader = Snapshot(spark, snapshot_dir), spark.newSession()
+    warehouse = new_lake(spark, snapshot.warehouse()).warehouse
+
+    def profile(view: str, moment: str) -> DataFrame:
+        rows, total = reader.sql(f"SELECT * FROM {database}.{view}"), F.count("*")
+        nulls = ((total - F.count(name)).alias(name) for name in rows.columns)
+        counts = rows.agg(F.lit(view).alias("view_name"), total.alias(f"rows_{moment}"), *nulls)
+        return counts.unpivot(counts.columns[:2], rows.columns, "column_name", f"nulls_{moment}")
+
+    def seen(moment: str) -> DataFrame:
+        columns = stack(profile(f"stg_{name}", moment) for name in warehouse.tables)
+        return literal_frame(spark, columns.collect(), columns.schema)
+
+    with passing_database(spark) as database:
+        metastore.publish_staging_views(warehouse, database)
+        before = seen("before")
+        load.replace_years(snapshot.batch(), warehouse, snapshot.batch_years())
+        both = before.join(seen("after"), ["view_name", "column_name"])
+    figures = ("rows_before", "rows_after", "nulls_before", "nulls_after")
+    return both.select("view_name", "column_name", *figures)
+
+
+def _view_profile_sql(table: str, columns: dict[str, str]) -> str:
+    after = table if table in ("genres", "platforms") else f"loaded_{table}"
+    return " UNION ALL ".join(
+        f"""
+SELECT 'stg_{table}' AS view_name, '{column}' AS column_name,
+    (SELECT count(*) FROM {table}) AS rows_before, (SELECT count(*) FROM {after}) AS rows_after,
+    (SELECT count(*) FROM {table} WHERE {value} IS NULL) AS nulls_before,
+    (SELECT count(*) FROM {after} WHERE {value} IS NULL) AS nulls_after"""
+        for column, value in columns.items()
+    )
+
+
+_VIEW_COLUMNS = {
+    "games": {
+        **{name: name for name in GAMES.schema.names if name not in ("released", "year")},
+        "released_date": RELEASE_DATE,
+    },
+    "genres": {"genre_id": "genre_id", "genre_name": "name"},
+    "platforms": {"platform_id": "platform_id", "platform_name": "name"},
+    "game_genre": {"game_id": "game_id", "genre_id": "genre_id"},
+    "game_platform": {"game_id": "game_id", "platform_id": "platform_id"},
+}
+
+PUBLISH_STAGING_VIEWS_SQL = f"""
+WITH {LOADED} {" UNION ALL ".join(_view_profile_sql(*view) for view in _VIEW_COLUMNS.items())}
+"""

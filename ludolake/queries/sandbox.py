@@ -1,5 +1,9 @@
 """Lakes in scratch space for the queries that write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,17 @@ def new_lake(spark: SparkSession, warehouse: Tables | None = None) -> Lake:
     return lake
 
 
+@contextmanager
+def passing_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database, which leaves the metastore again when the block ends."""
+    name = f"sandbox_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION :folder", {"folder": Scratch(spark).uri})
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
 def yearly_rows(tables: Tables) -> DataFrame:
     """The rows of the games and both bridges together, each with its ``table_name``."""
     names = (spec.name for spec in YEARLY_TABLES)
@@ -39,3 +54,13 @@ def game_totals() -> tuple[Column, ...]:
         F.count_distinct("game_id").alias("distinct_games"),
         F.sum("added").alias("total_added"),
     )
+
+
+def warehouse_totals(tables: Tables) -> DataFrame:
+    """Rows and adds per year of the games and bridges, and rows per label of the dimensions."""
+    labels = label_rows(tables).withColumnRenamed("dim_table", "table_name")
+    return (
+        stack([yearly_rows(tables).drop("name"), labels])
+        .groupBy("table_name", "year", "label_id", "name")
+        .agg(F.count("*").alias("row_count"), F.sum("added").alias("total_added"))
+    )

@@ -23,8 +23,14 @@ def test_the_stages_run_one_by_one(spark, lake, tmp_path):
     assert run("build") == 0
     assert run("register", "--database", "dashboard") == 0
     assert bag(spark.table("dashboard.genre_popularity")) == bag([("G5", 1, 3.0, 3)])
+    assert bag(spark.newSession().table("dashboard.stg_games"), "game_id") == bag([(1,)])
+    assert run("record-history", "--load", "1") == 0
     assert run("follow", "games") == 0
-    assert bag(lake.table(LIVE_GAMES).read(), "year", "game_id") == bag([(2021, 1)])
+    assert bag(lake.change_log(LIVE_GAMES).read(), "year", "game_id") == bag([(2021, 1)])
+
+    assert run("process", "--year", "2021", "--versioned") == 1
+    assert run("extract", "--year", "2021", "--versioned", *catalog) == 0
+    assert run("process", "--year", "2021", "--version", "1") == 0
 
     assert run("delete-year", "--year", "2021") == 0
     assert lake.warehouse["games"].read().isEmpty()
