@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ludolake.llm.training import Batches, sum_vectors
 from ludolake.llm.words import Words, ranges, run_starts, text_slices
 
-TERM_BITS = 40
+_TERM_BITS = 40
 
 # The usual saturation of a term's count, and the usual weight of a document's length.
 _K1 = 1.2
@@ -22,37 +22,46 @@ class CorpusStatistics:
 
     documents: float
     words: float
-    bytes: float
     frequencies: np.ndarray
 
-    def frequency(self, terms: np.ndarray) -> np.ndarray:
-        """How many documents hold each term, or somewhat more."""
-        return np.minimum(self.frequencies[_bucket(terms, len(self.frequencies))], self.documents)
-
     def weigh(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, hash and BM25 weight of each text's distinct terms, in the order of the rows."""
         words = Words(texts)
-        rows, terms, counts = words.bags(TERM_BITS)
-        rarity = np.log((self.documents + 1) / (self.frequency(terms) + 0.5))
+        rows, terms, counts = words.bags(_TERM_BITS)
+        holders = self.frequencies[_bucket(terms, len(self.frequencies))]
+        rarity = np.log((self.documents + 1) / (np.minimum(holders, self.documents) + 0.5))
         damping = _K1 * (1 - _B + _B * words.counts * self.documents / max(self.words, 1))
         return rows, terms, rarity * counts * (_K1 + 1) / (counts + damping[rows])
 
+    def draw_terms(self, texts: pa.Array) -> np.ndarray:
+        """One term of each text by weighted min-hashing, or 0 if it has none.
+
+        Two texts draw the same term with a chance that grows with the weight that they share.
+        """
+        rows, terms, weights = self.weigh(texts)
+        times = -np.log((terms + 0.5) / 2**_TERM_BITS) / weights
+        soonest, drawn = np.full(len(texts), np.inf), np.zeros(len(texts), np.int64)
+        np.minimum.at(soonest, rows, times)
+        winners = times == soonest[rows]
+        drawn[rows[winners]] = terms[winners]
+        return drawn
+
 
 def corpus_statistics(texts: DataFrame, buckets: int) -> CorpusStatistics:
     def count(batches: Batches) -> np.ndarray:
-        totals, frequencies = np.zeros(3), np.zeros(buckets, np.int64)
+        totals, frequencies = np.zeros(2), np.zeros(buckets, np.int64)
         for rows in text_slices(batches):
             words = Words(rows["text"])
-            totals += (len(rows), len(words.starts), len(words.data))
-            np.add.at(frequencies, _bucket(words.bags(TERM_BITS)[1], buckets), 1)
+            totals += (len(rows), len(words.starts))
+            np.add.at(frequencies, _bucket(words.bags(_TERM_BITS)[1], buckets), 1)
         return np.concatenate([totals, frequencies])
 
-    sums = sum_vectors(texts.select("text"), 3 + buckets, count)
-    return CorpusStatistics(*sums[:3], sums[3:])
+    sums = sum_vectors(texts.select("text"), 2 + buckets, count)
+    return CorpusStatistics(*sums[:2], sums[2:])
 
 
 def _bucket(terms: np.ndarray, buckets: int) -> np.ndarray:
-    return (terms >> (TERM_BITS - 32)) * buckets >> 32
+    return (terms >> (_TERM_BITS - 32)) * buckets >> 32
 
 
 class ShardIndex:

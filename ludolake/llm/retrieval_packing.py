@@ -1,49 +1,50 @@
 """Pack documents into training sequences so that lexically related ones share a window.
 
 Whether a document is still unused depends on all earlier windows, so the greedy search cannot be
-one global loop. The BM25 index is sharded instead. Each document goes to the shard of a term drawn
-by weighted min-hashing, so any two documents of the corpus meet with a chance that grows with
-their weighted overlap. Each shard then fills its own windows. A shard depends on nothing but its
-documents and the corpus statistics, so a repeated task gives the same sequences.
+one global loop. The BM25 index is sharded instead. Every document draws one of its weighty terms,
+the whole corpus is ordered by those terms, and that order is cut into shards of bounded size. So
+related documents tend to meet wherever they come from, and each shard fills its own windows. The
+shards follow from the documents alone, so a repeated task or run gives the same sequences.
 """
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.llm.bm25 import TERM_BITS, CorpusStatistics, ShardIndex, corpus_statistics
+from ludolake.functions.numbers import whole_times
+from ludolake.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
 from ludolake.llm.corpus import texts_by_id
 from ludolake.llm.tokens import Encoder, share_encoder
-from ludolake.llm.words import mix, offsets_of, text_slices
+from ludolake.llm.training import Batches, sum_vectors
+from ludolake.llm.words import mix, offsets_of, text_slices, working_bytes
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, token_ids binary"
 )
-_SEQUENCE_BITS = 28
-_TERMS_PER_SHARD = 8
+_ROUTED = "doc_id long, text string, bytes long, term long, run long"
+_BUCKETS_PER_RUN = 8
+# A sequence's id is made of its run, its shard in that run, and its number in that shard.
+_SHARD_BITS = 16
+_SEQUENCE_BITS = 24
 
 
 @dataclass(frozen=True)
 class Packing:
     """Sequences of ``window`` ids, with ``end_id`` after each document.
 
-    A seed searches with its ``query_terms`` weightiest terms. A shard holds about ``shard_bytes``
-    of text; larger ones offer closer neighbours and need more memory. Document frequencies are
-    counted in ``term_buckets`` buckets, which every task receives.
+    A seed searches with its ``query_terms`` weightiest terms. A shard holds at most ``shard_bytes``
+    of text and one document more; larger ones offer closer neighbours and need more memory. Terms
+    are counted in ``term_buckets`` buckets, which every task receives.
     """
 
     end_id: int
     window: int = 2048
     query_terms: int = 64
-    shard_bytes: int = 2**22
+    shard_bytes: int = 6 * 2**20
     term_buckets: int = 2**18
 
 
@@ -67,9 +68,7 @@ def pack_by_retrieval(documents: DataFrame, tokenizer_path: str, packing: Packin
     def pack(shard: pa.Table) -> pa.Table:
         return _pack_shard(shard.sort_by("doc_id"), encoder.value, statistics, packing)
 
-    route = partial(_route, statistics, packing.shard_bytes)
-    routed = texts.mapInArrow(route, "doc_id long, text string, shard long")
-    return routed.groupBy("shard").applyInArrow(pack, _PIECES)
+    return _sharded(texts, statistics, packing).groupBy("run", "shard").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -82,26 +81,38 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     return sequences.select("sequence_id", padded.alias("token_ids"), boundaries)
 
 
-def _route(
-    statistics: CorpusStatistics, shard_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    shards = max(math.ceil(statistics.bytes / shard_bytes), 1)
-    for batch in text_slices(batches):
-        rows, terms, weights = statistics.weigh(batch["text"])
-        # The term that wins this race is the same for every document that gives it like weight.
-        times = -np.log((terms + 0.5) / 2**TERM_BITS) / weights
-        best, drawn = np.full(len(batch), np.inf), np.zeros(len(batch), np.int64)
-        np.minimum.at(best, rows, times)
-        winners = times == best[rows]
-        drawn[rows[winners]] = terms[winners]
-        # A term whose documents could take more than their part of a shard is spread over several.
-        crowd = np.where(np.isinf(best), statistics.documents, statistics.frequency(drawn))
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1
-        parts = np.maximum(crowd * sizes * _TERMS_PER_SHARD / shard_bytes, 1)
-        salts = (2 ** np.ceil(np.log2(parts))).astype(np.uint64)
-        salt = mix(batch["doc_id"].to_numpy().view(np.uint64)) % salts
-        shard = mix(mix(drawn.view(np.uint64)) + salt) % np.uint64(shards)
-        yield batch.append_column("shard", pa.array(shard.view(np.int64)))
+def _sharded(texts: DataFrame, statistics: CorpusStatistics, packing: Packing) -> DataFrame:
+    """Add each text's ``shard``, and the ``run`` of shards with which it is shuffled.
+
+    The bytes under each bucket of drawn terms are summed first, so all runs come out about equal.
+    A bucket that would crowd its run, such as that of a much copied text, is spread over several.
+    """
+    buckets = packing.term_buckets
+
+    def measure(batches: Batches) -> np.ndarray:
+        own = np.zeros(buckets, np.int64)
+        for rows in text_slices(batches):
+            terms = statistics.draw_terms(rows["text"])
+            np.add.at(own, terms % buckets, working_bytes(rows["text"]))
+        return own
+
+    loads = sum_vectors(texts.select("text"), buckets, measure)
+    starts = offsets_of(loads)
+    run_bytes = max(packing.shard_bytes / 2, _BUCKETS_PER_RUN * loads.mean())
+    widths = np.where(loads > run_bytes / 2, loads, 0)
+
+    def route(batches: Batches) -> Batches:
+        for rows in text_slices(batches):
+            terms = statistics.draw_terms(rows["text"])
+            bucket, spread = terms % buckets, mix(rows["doc_id"].to_numpy().view(np.uint64))
+            runs = (starts[bucket] + spread / 2.0**64 * widths[bucket]) // run_bytes
+            added = [working_bytes(rows["text"]), terms, runs.astype(np.int64)]
+            names = [*rows.column_names, "bytes", "term", "run"]
+            yield pa.record_batch([*rows.columns, *added], names)
+
+    so_far = F.sum("bytes").over(Window.partitionBy("run").orderBy("term", "doc_id"))
+    shard = F.shiftleft("run", _SHARD_BITS) + whole_times(so_far, packing.shard_bytes)
+    return texts.mapInArrow(route, _ROUTED).select("doc_id", "text", "run", shard.alias("shard"))
 
 
 def _pack_shard(

@@ -16,10 +16,14 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def working_bytes(texts: pa.Array) -> np.ndarray:
+    """The size of each text, plus an allowance for what even an empty row costs."""
+    return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
+
+
 def slice_bounds(texts: pa.Array, most_bytes: int = _SLICE_BYTES) -> list[slice]:
     """Runs of whole texts of about ``most_bytes``, which bound a task's working memory."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-    cuts = [*run_starts(offsets_of(sizes)[:-1] // most_bytes).tolist(), len(texts)]
+    cuts = [*run_starts(offsets_of(working_bytes(texts))[:-1] // most_bytes).tolist(), len(texts)]
     return [slice(start, stop) for start, stop in zip(cuts, cuts[1:])]
 
 

@@ -77,4 +77,5 @@ def test_windows_stay_on_one_topic_however_the_input_is_split(spark):
 def test_copies_are_spread_over_the_shards(spark):
     copies = documents(spark, dict.fromkeys(range(600), prose(1, 20)))
     pieces = pack_by_retrieval(copies, tokenizer_path(), Packing(1, 10**6, shard_bytes=8000))
-    assert max(bag(pieces, "sequence_id").values()) < 200
+    assert max(bag(pieces, "sequence_id").values()) <= 8000 / len(prose(1, 20))
+    assert max(bag(pieces.selectExpr("shiftright(sequence_id, 40) AS run")).values()) < 60
