@@ -5,13 +5,15 @@
 3. A group is cut into blocks of bounded size, and a task confirms links within a *tile* of two
    blocks on the full sets. It returns a forest, never all pairs.
 4. Tiles of neighbouring blocks come first, which connects a large cluster in linear time. Whatever
-   that leaves outside a group's main component then meets every block, so no link is lost.
+   that leaves outside a group's main component then meets every block, so no link is lost. A
+   document is spared that only if too many of its shingles are its own for it to have any link.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -111,10 +113,36 @@ def _link_sets(sets: DataFrame, texts: DataFrame, rule: Similarity, scratch: Scr
         return components(links)
     known = scratch.keep(components(links))
     crowded = salted_join(members, large.select("group"), ["group"], "inner", "doc_id", large)
-    tiles = _outsider_tiles(crowded.join(known, "doc_id", "left"), rule.block_shingles, scratch)
+    crowded = scratch.keep(crowded.join(known, "doc_id", "left"))
+    hopeful = crowded.join(_loners(keep_ids(texts, crowded), rule), "doc_id", "left_anti")
+    tiles = _outsider_tiles(hopeful, rule.block_shingles, scratch)
     return components(known.union(_confirm(tiles, candidates, rule)))
 
 
+def _loners(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """The ``doc_id`` of each text that shares too little with all the others together for a link.
+
+    Texts that have only a long passage in common crowd one group, and this clears them away in
+    linear time.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            sets = shingle_sets(rows["text"], rule.shingle_words)
+            sizes = np.array([len(own) for own in sets])
+            columns = [np.repeat(values, sizes) for values in (rows["doc_id"].to_numpy(), sizes)]
+            shingles = np.concatenate(sets).view(np.int64)
+            yield pa.record_batch([*columns, shingles], ["doc_id", "size", "shingle"])
+
+    shingles = texts.mapInArrow(list_shingles, "doc_id long, size long, shingle long")
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "size"))
+    )
+    unshared = holders.where(F.col("holders") == 1).groupBy("doc_id", "size").count()
+    size = F.col("size")
+    return unshared.where(100 * (size - F.col("count")) < rule.min_percent * size).select("doc_id")
+
+
 def _ring_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Each block with the one before it and the one after it."""
     block = F.pmod(F.xxhash64("doc_id"), "blocks")

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ludolake.llm import near_duplicates
 from ludolake.llm.hamming_join import SignatureLayout, hamming_groups
 from ludolake.llm.minhash import minhash_signatures
 from ludolake.llm.near_duplicates import Similarity, near_duplicate_components
@@ -75,5 +76,20 @@ def test_a_crowd_around_the_threshold_loses_no_link_between_its_blocks(spark, mo
     assert bag(found) == bag(brute_force(texts, 85))
 
 
+def test_texts_that_share_only_a_passage_do_not_all_meet(spark, monkeypatch):
+    texts = {key: f"{prose(-1, 120)} {prose(key + 9, 35)}" for key in range(200)}
+    texts[200] = f"{texts[7]} more"
+    confirm, shipped = near_duplicates._confirm, []
+
+    def counting(tiles, *arguments):
+        shipped.append(tiles.count())
+        return confirm(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    found = near_duplicate_components(documents(spark, texts), Similarity(block_shingles=2000))
+    assert bag(found) == bag(brute_force(texts, 80))
+    assert shipped[0] > 200 and shipped[1] < 10
+
+
 def test_odd_rows(spark):
     assert bag(near_duplicate_components(odd_documents(spark))) == bag(brute_force(ODD_TEXTS, 80))
