@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from ludolake.llm import queries, statements
+from ludolake.llm.__main__ import main
 from tests.comparison import assert_same_table
 from tests.llm.corpora import token_ids
 
@@ -88,3 +89,11 @@ def test_packed_pieces_are_those_of_the_tokenizer_and_leave_little_padding(spark
         assert piece.ids_crc32 == checksum(ids[piece.doc_id][piece.start :][: piece.length])
     assert pieces.length.sum() == sum(map(len, ids.values()))
     assert pieces.length.sum() > 0.99 * 2048 * pieces.sequence_id.nunique()
+
+
+def test_the_command_line_lists_and_runs_queries(spark, sample, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "near_duplicate_groups" in capsys.readouterr().out
+    main(["license_scan", "--tables", str(sample), "--output", str(tmp_path / "out")])
+    assert len(pd.read_parquet(tmp_path / "out").query("base_labels == 'mit'")) > 0
