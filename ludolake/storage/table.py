@@ -188,10 +188,12 @@ class Table:
             return F.col(columns[0]).isin([value for (value,) in values])
         return F.concat_ws("/", *columns).isin(["/".join(map(str, value)) for value in values])
 
-    def _partition_folders(self, partitions: Partitions) -> list[Location]:
-        """The folders of those of ``partitions`` that exist."""
+    def _partition_folders(self, partitions: Partitions, innermost: bool = False) -> list[Location]:
+        """The folders of those of ``partitions`` that exist, or the ``innermost`` ones below."""
+        columns = self.spec.partition_by
+        any_below = ("*",) * len(columns) if innermost else ()
         paths = (
-            "/".join(f"{column}={part}" for column, part in zip(self.spec.partition_by, value))
+            "/".join(f"{column}={part}" for column, part in zip(columns, value + any_below))
             for value in ([("*",)] if partitions is None else _as_tuples(partitions))
         )
         return [folder for path in paths for folder in self._folder.glob(path)]
@@ -203,7 +205,7 @@ class Table:
             return
         # A dynamic overwrite swaps all partitions in at the end of one job, but skips those that
         # get no rows. They are the ones in which a file from before the write has survived.
-        folders = self._partition_folders(partitions)
+        folders = self._partition_folders(partitions, innermost=True)
         old_files = [folder.any_data_file() for folder in folders]
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         for folder, old_file in zip(folders, old_files):

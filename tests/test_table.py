@@ -56,6 +56,14 @@ def test_overwriting_empties_what_gets_no_rows_and_spares_the_rest(
     assert bag(stored.read()) == bag([(5, "all", 2025)])
 
 
+@pytest.mark.parametrize("kept", [1, 2])
+def test_overwriting_a_year_empties_only_the_inner_folders_that_get_no_rows(spark, lake, kept):
+    table = lake.table(replace(NOTES, partition_by=("year", "id")))
+    table.append(notes(spark, [(1, "old", 2020), (2, "old", 2020)]))
+    table.overwrite(notes(spark, [(kept, "new", 2020)]), [2020])
+    assert bag(table.read()) == bag([(kept, "new", 2020)])
+
+
 @pytest.mark.parametrize("partitions", [None, [2020]])
 def test_a_failed_overwrite_leaves_the_old_rows(spark, stored, partitions):
     failing = spark.range(1).selectExpr("id", "raise_error('boom') AS text", "2020 AS year")
