@@ -13,6 +13,7 @@ from ludolake.models.normalize import MODEL_FIELDS, normalize
 from ludolake.quality.data_tests import check_years
 from ludolake.sources.page_json import DAMAGED, flatten_results, parse_pages
 from ludolake.storage.lake import Zone
+from ludolake.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -57,8 +58,8 @@ def process_years(
     """
     years = sorted(years)
     parsed = parse_pages(pages.where(F.col("year").isin(years)), MODEL_FIELDS)
-    rows = flatten_results(parsed, keep_pages=True)
-    with cached(rows):
+    with Scratch(processed.spark) as scratch:
+        rows = scratch.keep(flatten_results(parsed, keep_pages=True))
         faults = {row.year: row for row in _page_faults(rows).collect()}
         usable = F.col("pos").isNotNull() & ~F.col("year").isin(*faults)
         tables = normalize(rows.where(usable), last_only)
