@@ -38,11 +38,14 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._definition, self._end_id = definition, end_id
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab_size(), end_id + 1)
+        self._ends_word = _word_end_flags(self._tokenizer)
         self._known = pa.array([], pa.string())
         self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
         probe = pa.array([_PROBE])
@@ -82,20 +85,40 @@ class Encoder:
         entries = np.full(len(distinct) + 1, -1)
         entries[wanted] = np.arange(len(wanted))
         new = np.flatnonzero(entries[:-1] < 0)
+        letters_only = pc.utf8_is_alpha(distinct.take(new)).to_numpy(zero_copy_only=False)
+        new = new[np.argsort(letters_only, kind="stable")]
         entries[new] = len(self._known) + np.arange(len(new))
         self._remember(distinct.take(new))
         return entries[:-1]
 
     def _remember(self, words: pa.Array) -> None:
-        ids, sizes = [self._ids], [self._bounds[-1:]]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            sizes.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
+        spelled, step = words.to_numpy(zero_copy_only=False).tolist(), _WORDS_PER_CALL
+        calls = (spelled[start : start + step] for start in range(0, len(spelled), step))
+        ids, sizes = zip((self._ids, self._bounds[-1:]), *map(self._encode_words, calls))
         self._known, self._ids = pa.concat_arrays([self._known, words]), np.concatenate(ids)
         self._bounds = np.concatenate([self._bounds[:-1], np.cumsum(np.concatenate(sizes))])
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words end to end, and how many each word has."""
+        if "".join(words).isalpha():
+            # One text is encoded much faster than many. Each of these words has a token that ends
+            # it, so if there are no further such tokens, they mark the words.
+            (text,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(text.ids, "<u4")
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        each = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(each.word_ids, np.int64), minlength=len(words))
+        return np.array(each.ids, "<u4"), sizes
+
+
+def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray:
+    vocabulary = tokenizer.get_vocab()
+    flags = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+        flags[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return flags
+
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
     """Turn ``Word,`` into ``word ,``: lower an initial, and part a comma or stop from a letter.
