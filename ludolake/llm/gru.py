@@ -2,7 +2,7 @@
 
 Symbol ``s`` is member ``s % side`` of class ``s // side``. Its probability is that of its class
 times that of the member in the class, which takes ``2 * side`` logits instead of ``side ** 2``.
-Activations have one row per unit and one column per token, so that sums run over whole rows.
+Logits are in bits. Every layer's input ends in a constant 1, so its last column is its bias.
 """
 
 import math
@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from ludolake.llm.training import Adam, sigmoid
+from ludolake.llm.training import Adam
 
 # The symbol that ends a document. Reading it clears the state, so documents are independent.
 END = 0
@@ -19,32 +19,49 @@ _MOST_LANES = 256
 _FEWEST_UPDATES = 128
 _TOKENS_PER_SCORED_WINDOW = 4096
 _MOST_GRADIENT_NORM = 1.0
+# Two to this power is far from overflowing a 32-bit float.
+_SAFE_LOGIT = 100
 
 
-class _Step(NamedTuple):
-    """What the backward pass needs to know of one time step."""
+class _Unrolled(NamedTuple):
+    """The cell's ``inputs`` and ``gates`` by step, unit and lane, and its ``outputs`` by token."""
 
     carried: np.ndarray
-    before: np.ndarray
+    inputs: np.ndarray
     gates: np.ndarray
-    recalled: np.ndarray
-    candidate: np.ndarray
+    outputs: np.ndarray
 
 
-class _Prediction(NamedTuple):
-    """The output layer for the real tokens of a window, in ``order`` of their target's class."""
+class _Softmax(NamedTuple):
+    """Unnormalised probabilities with a column per token, and the flat places of the targets."""
+
+    odds: np.ndarray
+    totals: np.ndarray
+    targets: np.ndarray
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(np.maximum(self.odds.take(self.targets) / self.totals, 1e-37))
+
+    def errors(self) -> np.ndarray:
+        """The gradient of the logits, in place of the odds."""
+        errors = np.multiply(self.odds, math.log(2) / self.totals, out=self.odds)
+        errors.ravel()[self.targets] -= math.log(2)
+        return errors
+
+
+class _Tokens(NamedTuple):
+    """The tokens of a window without its padding, in ``order`` of their targets."""
 
     order: np.ndarray
-    class_columns: list[slice]
-    states: np.ndarray
-    probabilities: np.ndarray
-    targets: tuple[np.ndarray, ...]
+    outputs: np.ndarray
+    classes: np.ndarray
+    members: np.ndarray
+    by_class: list[slice]
 
 
 def _shapes(side: int, hidden: int) -> list[tuple[int, ...]]:
-    gates = 3 * hidden
-    recurrent = [(hidden, side * side), (gates, hidden), (gates, 1), (gates, hidden)]
-    return [*recurrent, (side, hidden), (side, 1), (side, side, hidden), (side, side, 1)]
+    cell = (4 * hidden, 2 * hidden + 1)
+    return [(side * side, hidden), cell, (side, hidden + 1), (side, side, hidden + 1)]
 
 
 def initial_weights(frequencies: np.ndarray, hidden: int) -> np.ndarray:
@@ -53,25 +70,26 @@ def initial_weights(frequencies: np.ndarray, hidden: int) -> np.ndarray:
     weights = np.zeros(sum(map(math.prod, _shapes(side, hidden))), np.float32)
     network, random = Gru(weights, side, hidden), np.random.default_rng(0)
     network.embedding[:] = random.normal(0, 0.3, network.embedding.shape)
-    for matrix in (network.from_input, network.from_state):
-        matrix[:] = random.normal(0, hidden**-0.5, matrix.shape)
-    shares = np.maximum(frequencies / frequencies.sum(), 1e-12).reshape(side, side, 1)
-    network.class_bias[:] = np.log(shares.sum(axis=1))
-    network.member_bias[:] = np.log(shares / shares.sum(axis=1, keepdims=True))
+    network.cell[:, :-1] = random.normal(0, hidden**-0.5, (4 * hidden, 2 * hidden))
+    shares = np.maximum(frequencies / frequencies.sum(), 1e-12).reshape(side, side)
+    network.to_class[:, -1] = np.log2(shares.sum(axis=1))
+    network.to_member[:, :, -1] = np.log2(shares / shares.sum(axis=1, keepdims=True))
     return weights
 
 
 class Gru:
-    """The network whose matrices are views of the flat ``weights``."""
+    """The network whose matrices are views of the flat ``weights``.
+
+    ``cell`` maps the state and the embedded symbol to four blocks in one product: the update gate,
+    the reset gate, the state's part of the candidate state, and the symbol's part of it.
+    """
 
     def __init__(self, weights: np.ndarray, side: int, hidden: int):
         self.weights, self.side, self.hidden = weights, side, hidden
         self.padding = side * side
         shapes = _shapes(side, hidden)
         parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes]))
-        views = [part.reshape(shape) for part, shape in zip(parts, shapes)]
-        self.embedding, self.from_input, self.gate_bias, self.from_state = views[:4]
-        self.to_class, self.class_bias, self.to_member, self.member_bias = views[4:]
+        self.embedding, self.cell, self.to_class, self.to_member = map(np.reshape, parts, shapes)
 
     def learn(self, symbols: np.ndarray, optimizer: Adam, window: int) -> None:
         """One pass of truncated backpropagation over documents that lie end to end.
@@ -106,13 +124,13 @@ class Gru:
                 places = np.minimum(offsets[running] + steps, len(symbols) - 1)
                 inputs = np.where(steps > 0, symbols[places - 1], END)
                 targets = np.where(steps < lengths[running], symbols[places], self.padding)
-                states, _ = self._unroll(self._embed(inputs), inputs, state)
-                predicted = self._predict(states, targets)
-                logs = np.log(np.maximum(predicted.probabilities[predicted.targets], 1e-37))
-                lane = predicted.order[: logs.shape[1]] % len(running)
-                totals[running] += np.bincount(lane, logs.sum(axis=0), len(running))
+                unrolled, state = self._unroll(inputs, state)
+                tokens = self._sort(unrolled.outputs, targets)
+                logs = self._classes(tokens).log_probabilities()
+                logs += self._members(tokens).log_probabilities()
+                totals[running] += np.bincount(tokens.order % len(running), logs, len(running))
                 running, done = running[lengths[running] > stop], stop
-                state = states[:, -1, : len(running)]
+                state = state[:, : len(running)]
         return totals
 
     def gradient(
@@ -123,89 +141,108 @@ class Gru:
         ``inputs`` and ``targets`` have one row per step and one column per lane.
         """
         slope = Gru(np.zeros_like(self.weights), self.side, self.hidden)
-        embedded = self._embed(inputs)
-        states, steps = self._unroll(embedded, inputs, state)
-        predicted = self._predict(states, targets)
-        by_state = self._back_through_output(predicted, slope).reshape(states.shape)
-        by_gate = self._back_through_time(by_state, steps, slope).reshape(3 * self.hidden, -1)
-        slope.from_input[:] = by_gate @ embedded.T
-        slope.gate_bias[:, 0] = by_gate.sum(axis=1)
+        unrolled, state = self._unroll(inputs, state)
+        tokens = self._sort(unrolled.outputs, targets)
+        # Padding takes the row of zeros after the last token.
+        rows = np.full(inputs.size, len(tokens.order))
+        rows[tokens.order] = np.arange(len(tokens.order))
+        by_output = self._back_through_output(tokens, slope).take(rows.reshape(inputs.shape), 0)
         read = inputs.ravel().astype(np.intp)
-        for unit, by_unit in enumerate(self.from_input.T @ by_gate):
-            slope.embedding[unit] = np.bincount(read, by_unit, self.padding)
-        return slope.weights / max(predicted.states.shape[1], 1), states[:, -1]
+        for unit, by_unit in enumerate(self._back_through_time(by_output, unrolled, slope)):
+            slope.embedding[:, unit] = np.bincount(read, by_unit.ravel(), self.padding)
+        return slope.weights / max(len(tokens.order), 1), state
 
     def blank_state(self, lanes: int) -> np.ndarray:
         return np.zeros((self.hidden, lanes), self.weights.dtype)
 
-    def _embed(self, inputs: np.ndarray) -> np.ndarray:
-        return self.embedding.take(inputs.ravel(), axis=1)
-
-    def _unroll(
-        self, embedded: np.ndarray, inputs: np.ndarray, state: np.ndarray
-    ) -> tuple[np.ndarray, list[_Step]]:
-        size = self.hidden
-        driven = self.from_input @ embedded.reshape(size, *inputs.shape).swapaxes(0, 1)
-        driven += self.gate_bias
-        states, steps = np.empty((size, *inputs.shape), state.dtype), []
-        for time, carried in enumerate((inputs != END).astype(state.dtype, order="C")):
-            before = state * carried
-            mixed = self.from_state @ before
-            gates, recalled = sigmoid(driven[time, :-size] + mixed[:-size]), mixed[-size:]
-            update, reset = gates[:size], gates[size:]
-            candidate = np.tanh(driven[time, -size:] + reset * recalled)
-            states[:, time] = state = candidate + update * (before - candidate)
-            steps.append(_Step(carried, before, gates, recalled, candidate))
-        return states, steps
-
-    def _predict(self, states: np.ndarray, targets: np.ndarray) -> _Prediction:
-        order = np.argsort(targets, axis=None, kind="stable")
-        classes, members = np.divmod(targets.ravel()[order], self.side)
+    def _separated(self, cell: np.ndarray) -> np.ndarray:
+        """``cell`` without the blocks that would mix the two parts of the candidate state."""
+        size, cell = self.hidden, cell.copy()
+        cell[2 * size : 3 * size, size:] = cell[3 * size :, :size] = 0
+        return cell
+
+    def _unroll(self, symbols: np.ndarray, state: np.ndarray) -> tuple[_Unrolled, np.ndarray]:
+        size, (steps, lanes) = self.hidden, symbols.shape
+        inputs = np.empty((steps, 2 * size + 1, lanes), state.dtype)
+        inputs[:, size:-1], inputs[:, -1] = self.embedding.take(symbols, 0).swapaxes(1, 2), 1
+        gates = np.empty((steps, 4, size, lanes), state.dtype)
+        outputs = np.ones((steps, lanes, size + 1), state.dtype)
+        unrolled = _Unrolled((symbols != END).astype(state.dtype, "C"), inputs, gates, outputs)
+        # The logistic function of x is (1 + tanh(x / 2)) / 2.
+        cell = self._separated(self.cell)
+        cell[: 2 * size] /= 2
+        for carried, stacked, own, output in zip(*unrolled):
+            before = np.multiply(state, carried, out=stacked[:size])
+            np.matmul(cell, stacked, out=own.reshape(-1, lanes))
+            opened = np.tanh(own[:2], out=own[:2])
+            opened += 1
+            opened *= 0.5
+            update, reset, recalled, candidate = own
+            candidate += reset * recalled
+            state = before - np.tanh(candidate, out=candidate)
+            state *= update
+            state += candidate
+            output[:, :size] = state.T
+        return unrolled, state
+
+    def _sort(self, outputs: np.ndarray, targets: np.ndarray) -> _Tokens:
+        order = np.argsort(targets, None, "stable")[: np.count_nonzero(targets != self.padding)]
+        classes, members = np.divmod(targets.take(order), self.side)
         bounds = np.searchsorted(classes, np.arange(self.side + 1)).tolist()
-        real, class_columns = bounds[-1], list(map(slice, bounds, bounds[1:]))
-        states = states.reshape(self.hidden, -1).take(order[:real], axis=1)
-        logits = np.empty((2, self.side, real), states.dtype)
-        np.add(self.to_class @ states, self.class_bias, out=logits[0])
-        for columns, matrix, bias in zip(class_columns, self.to_member, self.member_bias):
-            np.add(matrix @ states[:, columns], bias, out=logits[1, :, columns])
-        logits -= logits.max(axis=1, keepdims=True)
-        probabilities = np.exp(logits, out=logits)
-        probabilities *= 1 / probabilities.sum(axis=1, keepdims=True)
-        chosen = (np.arange(2)[:, None], np.stack([classes, members])[:, :real], np.arange(real))
-        return _Prediction(order, class_columns, states, probabilities, chosen)
-
-    def _back_through_output(self, predicted: _Prediction, slope: "Gru") -> np.ndarray:
-        """Fill in the output layer's gradient, and return that of each token's state."""
-        states, errors = predicted.states, predicted.probabilities
-        errors[predicted.targets] -= 1
-        slope.to_class[:] = errors[0] @ states.T
-        slope.class_bias[:, 0] = errors[0].sum(axis=1)
-        by_state = np.zeros((self.hidden, len(predicted.order)), states.dtype)
-        by_state[:, : states.shape[1]] = self.to_class.T @ errors[0]
-        for number, columns in enumerate(predicted.class_columns):
-            own = errors[1, :, columns]
-            slope.to_member[number] = own @ states[:, columns].T
-            slope.member_bias[number, :, 0] = own.sum(axis=1)
-            by_state[:, columns] += self.to_member[number].T @ own
-        inverse = np.empty_like(predicted.order)
-        inverse[predicted.order] = np.arange(len(inverse))
-        return by_state.take(inverse, axis=1)
+        outputs = outputs.reshape(targets.size, -1).take(order, 0)
+        return _Tokens(order, outputs, classes, members, list(map(slice, bounds, bounds[1:])))
+
+    def _classes(self, tokens: _Tokens) -> _Softmax:
+        return _softmax(self.to_class @ tokens.outputs.T, tokens.classes)
+
+    def _members(self, tokens: _Tokens) -> _Softmax:
+        logits = np.empty((self.side, len(tokens.order)), tokens.outputs.dtype)
+        for rows, matrix in zip(tokens.by_class, self.to_member):
+            np.matmul(matrix, tokens.outputs[rows].T, out=logits[:, rows])
+        return _softmax(logits, tokens.members)
+
+    def _back_through_output(self, tokens: _Tokens, slope: "Gru") -> np.ndarray:
+        """Fill in the output layers' gradient, and return that of each token's output."""
+        outputs = tokens.outputs
+        by_output = np.zeros((len(outputs) + 1, self.hidden + 1), outputs.dtype)
+        errors = self._members(tokens).errors()
+        for rows, matrix, by_matrix in zip(tokens.by_class, self.to_member, slope.to_member):
+            np.matmul(errors[:, rows], outputs[rows], out=by_matrix)
+            np.matmul(errors[:, rows].T, matrix, out=by_output[rows])
+        errors = self._classes(tokens).errors()
+        slope.to_class[:] = errors @ outputs
+        by_output[:-1] += errors.T @ self.to_class
+        return by_output
 
     def _back_through_time(
-        self, by_state: np.ndarray, steps: list[_Step], slope: "Gru"
+        self, by_output: np.ndarray, unrolled: _Unrolled, slope: "Gru"
     ) -> np.ndarray:
-        """Fill in the recurrent gradient, and return that of the input to each gate."""
-        size, later = self.hidden, 0
-        by_gate = np.empty((3 * size, *by_state.shape[1:]), by_state.dtype)
-        for time, step in reversed(list(enumerate(steps))):
-            update, reset = step.gates[:size], step.gates[size:]
-            total = by_state[:, time] + later
-            by_candidate = total * (1 - update) * (1 - step.candidate * step.candidate)
-            by_update = total * (step.before - step.candidate)
-            by_mixed = np.concatenate([by_update, by_candidate * step.recalled, by_candidate])
-            by_mixed[:-size] *= step.gates * (1 - step.gates)
-            by_gate[:, time] = by_mixed
-            by_mixed[-size:] *= reset
-            slope.from_state += by_mixed @ step.before.T
-            later = (total * update + self.from_state.T @ by_mixed) * step.carried
-        return by_gate
+        """Fill in the cell's gradient, and return that of the embedded symbols, unit by unit."""
+        size, later, backwards = self.hidden, 0, self._separated(self.cell)[:, :-1].T.copy()
+        by_symbol = np.empty((size, *by_output.shape[:2]), by_output.dtype)
+        by_gates = np.empty_like(unrolled.gates[0])
+        by_update, by_reset, by_recalled, by_candidate = by_gates
+        by_gates = by_gates.reshape(4 * size, -1)
+        for time in reversed(range(len(by_output))):
+            update, reset, recalled, candidate = unrolled.gates[time]
+            stacked = unrolled.inputs[time]
+            by_state = np.add(by_output[time, :, :size].T, later, order="C")
+            by_before = by_state * update
+            by_state -= by_before
+            np.multiply(by_state, 1 - candidate * candidate, out=by_candidate)
+            np.multiply(by_state * update, stacked[:size] - candidate, out=by_update)
+            np.multiply(by_candidate, reset, out=by_recalled)
+            np.multiply((by_candidate - by_recalled) * reset, recalled, out=by_reset)
+            slope.cell += by_gates @ stacked.T
+            by_stacked = backwards @ by_gates
+            by_symbol[:, time] = by_stacked[size:]
+            later = (by_before + by_stacked[:size]) * unrolled.carried[time]
+        slope.cell[:] = self._separated(slope.cell)
+        return by_symbol
+
+
+def _softmax(logits: np.ndarray, targets: np.ndarray) -> _Softmax:
+    if logits.max(initial=0) > _SAFE_LOGIT:
+        logits -= logits.max(axis=0)
+    odds, count = np.exp2(logits, out=logits), len(targets)
+    return _Softmax(odds, odds.sum(axis=0), targets.astype(np.intp) * count + np.arange(count))

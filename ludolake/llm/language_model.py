@@ -10,6 +10,7 @@ the network has a fixed size.
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from ludolake.storage.scratch import materialize
 
 _SMOOTHING = 0.5
 _SLICE_BYTES = 2**22
+# The network reads this many slices side by side, so that long documents have company.
+_SLICES_PER_PASS = 12
 # With the number of common words, this bounds what is sent to every task.
 _MOST_COMMON_WORD_BYTES = 40
 
@@ -130,8 +133,7 @@ def fit_language_model(
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     ends = F.when(F.col("word") == "", F.col("count"))
     totals = counts.agg(sum_or_zero("count"), F.count("*"), sum_or_zero(ends)).first()
-    short = counts.where(F.octet_length("word").between(1, _MOST_COMMON_WORD_BYTES))
-    common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow().combine_chunks()
+    common = _commonest(counts, common_words)
 
     symbols = _Symbols(common["word"].combine_chunks(), settings.classes**2)
     symbol_counts = sum_vectors(counts, symbols.count, partial(_count_symbols, symbols))
@@ -147,6 +149,18 @@ def fit_language_model(
     return LanguageModel(counts, *totals, common, symbols, symbol_shares, network)
 
 
+def _commonest(counts: DataFrame, wanted: int) -> pa.Table:
+    """The top of the vocabulary. A histogram of the counts keeps its long tail out of the sort."""
+    words = counts.where(F.octet_length("word").between(1, _MOST_COMMON_WORD_BYTES))
+    magnitude, least, above = F.floor(F.log2("count")), 0, 0
+    for least, size in sorted(words.groupBy(magnitude).count().collect(), reverse=True):
+        above += size
+        if above >= wanted:
+            break
+    top = words.where(magnitude >= least).orderBy(F.desc("count"), "word").limit(wanted)
+    return top.toArrow().combine_chunks()
+
+
 def _count_tokens(batches: Batches) -> Batches:
     for rows in text_slices(batches, _SLICE_BYTES):
         counted = pc.value_counts(Words(rows["text"]).spellings())
@@ -182,22 +196,28 @@ def _score(
 ) -> Batches:
     """The network's gain is its log10 probability of the symbols less that of their counts."""
     log_shares = np.log10(np.maximum(symbol_shares, 1e-300))
-    for batch in batches:
-        counted, streams, expected = [], [], []
-        for rows in text_slices([batch], _SLICE_BYTES):
-            words = Words(rows["text"])
-            counted.append(pa.record_batch({"doc_id": rows["doc_id"], **_look_up(words, common)}))
-            streams.append(symbols.of_texts(words))
-            expected.append(segment_sums(log_shares[streams[-1]], offsets_of(words.counts + 1)))
+
+    def prepare(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        words = Words(rows["text"])
+        coded = pc.dictionary_encode(words.spellings())
+        by_word = symbols.of_words(Words(coded.dictionary))[coded.indices.to_numpy()]
+        stream = np.insert(by_word, words.offsets[1:], END)
+        # Copying the ids lets go of the batch's texts.
+        columns = {"doc_id": rows["doc_id"].to_numpy().copy(), **_look_up(words, coded, common)}
+        expected = segment_sums(log_shares[stream], offsets_of(words.counts + 1))
+        return pa.record_batch(columns), stream, expected
+
+    slices = map(prepare, text_slices(batches, _SLICE_BYTES))
+    while prepared := list(islice(slices, _SLICES_PER_PASS)):
+        counted, streams, expected = zip(*prepared)
         scores = pa.concat_batches(counted)
         offsets = offsets_of(scores["n_tokens"].to_numpy())
         logs = network.log_likelihoods(np.concatenate(streams), offsets) / math.log(10)
         yield scores.append_column("context_gain", pa.array(logs - np.concatenate(expected)))
 
 
-def _look_up(words: Words, common: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+def _look_up(words: Words, coded: pa.DictionaryArray, common: pa.Table) -> dict:
     """Each text's totals over its common words, and its other words with their numbers."""
-    coded = pc.dictionary_encode(words.spellings())
     codes = coded.indices.to_numpy()
     places = pc.index_in(coded.dictionary, common["word"])
     counts = common["count"].take(places).fill_null(0).to_numpy()

@@ -23,19 +23,21 @@ def random_network() -> gru.Gru:
 def step_by_step(network: gru.Gru, symbols) -> float:
     """The log-likelihood of one document by the textbook equations, one token at a time."""
 
-    def log_softmax(logits):
-        return logits - np.logaddexp.reduce(logits)
+    def log_softmax(bits):
+        return (bits - np.logaddexp2.reduce(bits)) * math.log(2)
 
-    state, previous, total = np.zeros(network.hidden), gru.END, 0.0
+    size = network.hidden
+    to_update, to_reset, from_state, from_symbol = np.split(network.cell, 4)
+    state, previous, total = np.zeros(size), gru.END, 0.0
     for symbol in symbols:
-        driven = network.from_input @ network.embedding[:, previous] + network.gate_bias[:, 0]
-        driven, mixed = np.split(driven, 3), np.split(network.from_state @ state, 3)
-        update, reset = (1 / (1 + np.exp(-driven[gate] - mixed[gate])) for gate in (0, 1))
-        state = update * state + (1 - update) * np.tanh(driven[2] + reset * mixed[2])
-        group, member = divmod(int(symbol), network.side)
-        total += log_softmax(network.to_class @ state + network.class_bias[:, 0])[group]
-        members = network.to_member[group] @ state + network.member_bias[group, :, 0]
-        total, previous = total + log_softmax(members)[member], symbol
+        read = np.append(network.embedding[previous], 1)
+        both = np.append(state, read)
+        update, reset = (1 / (1 + np.exp(-matrix @ both)) for matrix in (to_update, to_reset))
+        candidate = np.tanh(from_symbol[:, size:] @ read + reset * (from_state[:, :size] @ state))
+        state = update * state + (1 - update) * candidate
+        (group, member), output = divmod(int(symbol), network.side), np.append(state, 1)
+        total += log_softmax(network.to_class @ output)[group]
+        total, previous = total + log_softmax(network.to_member[group] @ output)[member], symbol
     return total
 
 
