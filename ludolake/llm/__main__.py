@@ -12,7 +12,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m ludolake.llm", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in inspect.getmembers(queries, inspect.isfunction):
-        if query.__module__ == queries.__name__:
+        if query.__module__ == queries.__name__ and not name.startswith("_"):
             purpose = inspect.getdoc(query).splitlines()[0].replace("%", "%%")
             command = commands.add_parser(name, help=purpose)
             command.add_argument("--tables", required=True, help="folder of <table>.parquet")

@@ -23,7 +23,7 @@ from ludolake.functions.numbers import ceil_div
 from ludolake.llm.corpus import drop_ids, keep_ids, one_row_per_id, texts_by_id
 from ludolake.llm.hamming_join import SignatureLayout, hamming_groups
 from ludolake.llm.minhash import linked_roots, minhash_signatures, plausible_distance, shingle_sets
-from ludolake.llm.words import text_slices
+from ludolake.llm.words import release_memory, text_slices
 from ludolake.operators.components import connected_components
 from ludolake.operators.salting import salted_join
 from ludolake.storage.scratch import Scratch, materialize
@@ -33,6 +33,7 @@ _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, signature binary"
 _BASE_WEIGHT = 256
 # In a ring of this many blocks, every two are neighbours.
 _COMPLETE_RING = 3
+_LARGE_TILE_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Similarity:
     """Documents are linked if their shingle sets have ``min_percent`` Jaccard similarity.
 
     With the default layout, the signatures of a pair at exactly 85% lie too far apart to be found
-    once in ten million pairs, and at 80% once in 70,000. ``block_shingles`` changes no result.
+    once in 25 million pairs, and at 80% once in 70,000. ``block_shingles`` changes no result.
     """
 
     min_percent: int = 80
@@ -189,6 +190,8 @@ def _confirm(tiles: DataFrame, candidates: DataFrame, rule: Similarity) -> DataF
         sets = shingle_sets(tile["text"].combine_chunks(), rule.shingle_words)
         signatures = layout.decode(tile["signature"])
         roots = ids[linked_roots(sets, signatures, most_distance, rule.min_percent)]
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
         return pa.table({"doc_id": ids[ids != roots], "root": roots[ids != roots]})
 
     by_tile = tiles.join(candidates, "doc_id").groupBy("group", "low", "high")

@@ -10,16 +10,27 @@ from ludolake.llm.language_model import fit_language_model
 from ludolake.llm.licenses import scan_licenses
 from ludolake.llm.line_frequency import judge_documents
 from ludolake.llm.near_duplicates import Similarity, near_duplicate_components
-from ludolake.llm.recipe import MIN_QUALITY, has_held_out_label, packed_pieces, quality_score
+from ludolake.llm.recipe import (
+    MIN_QUALITY,
+    has_held_out_label,
+    packed_pieces,
+    quality_score,
+    use_small_batches,
+)
 from ludolake.llm.token_store import read_tokens, token_index, write_token_store
 from ludolake.llm.tokens import default_tokenizer_path
 from ludolake.llm.warc_bundles import bundle_index, read_records, write_bundles
 from ludolake.storage.scratch import Scratch
 
 
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, sf_dir, "documents")
+
+
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a model that learned from four fifths of them."""
-    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(5, 1)
+    documents, held_out = _documents(spark, sf_dir), in_fold(5, 1)
     model = fit_language_model(documents.where(~held_out))
     return model.score(documents).select(
         "doc_id",
@@ -44,7 +55,7 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
 
     names = F.filter("matches", lambda match: match["kind"] == "name")
-    return scan_licenses(read_table(spark, sf_dir, "documents")).select(
+    return scan_licenses(_documents(spark, sf_dir)).select(
         "doc_id",
         "n_words",
         F.size(names).cast("long").alias("n_base"),
@@ -66,7 +77,7 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def retrieval_packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of lexically related texts."""
-    pieces = packed_pieces(read_table(spark, sf_dir, "documents"))
+    pieces = packed_pieces(_documents(spark, sf_dir))
     return pieces.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
@@ -75,7 +86,7 @@ def retrieval_packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_store_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the documents as bit-packed ids, and locate and checksum each as it is read back."""
     path = Scratch(spark).uri
-    documents = read_table(spark, sf_dir, "documents")
+    documents = _documents(spark, sf_dir)
     write_token_store(documents, path, default_tokenizer_path(), end_id=2)
     return read_tokens(token_index(spark, path), path).select(
         "doc_id",
@@ -87,14 +98,14 @@ def token_store_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that are 85% alike, and whether it is the one to keep."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = _documents(spark, sf_dir)
     components = near_duplicate_components(documents, Similarity(min_percent=85))
     return components.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out third."""
-    documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(3, 1)
+    documents, held_out = _documents(spark, sf_dir), in_fold(3, 1)
     model = fit_language_identifier(documents.where(~held_out))
     return model.predict(documents).select(
         "doc_id",
@@ -108,7 +119,7 @@ def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's statistics, the boilerplate that it loses, and whether it is kept."""
-    verdicts = judge_documents(read_table(spark, sf_dir, "documents"))
+    verdicts = judge_documents(_documents(spark, sf_dir))
     return verdicts.withColumn("removed_lines", F.size("removed_lines").cast("long"))
 
 
@@ -128,7 +139,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being good, and whether that is high enough to keep it."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = _documents(spark, sf_dir)
     score = quality_score(documents, read_table(spark, sf_dir, "labels")).alias("score")
     scored = documents.select("doc_id", has_held_out_label().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))

@@ -1,6 +1,6 @@
 """The production settings that the queries and the corpus pipeline have in common."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.llm.corpus import in_fold
@@ -11,6 +11,15 @@ from ludolake.llm.tokens import default_tokenizer_path
 MIN_QUALITY = 0.7
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time, unless the session already names a size.
+
+    Executors and their idle Python workers keep the memory that their largest batch has taken.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, None) or "8m")
+
+
 def has_held_out_label() -> Column:
     """The quarter of the labels that is never learned from, so that the model can be judged."""
     return in_fold(4, 2)

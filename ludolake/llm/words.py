@@ -1,5 +1,7 @@
 """Split Arrow texts into words and hash them, with no Python object per word."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,18 +23,28 @@ def working_bytes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
 
 
-def slice_bounds(texts: pa.Array, most_bytes: int = _SLICE_BYTES) -> list[slice]:
-    """Runs of whole texts of about ``most_bytes``, which bound a task's working memory."""
-    cuts = [*run_starts(offsets_of(working_bytes(texts))[:-1] // most_bytes).tolist(), len(texts)]
+def slice_bounds(texts: pa.Array, target_bytes: int = _SLICE_BYTES) -> list[slice]:
+    """Runs of whole texts of about ``target_bytes``, which bound a task's working memory."""
+    offsets = offsets_of(working_bytes(texts))
+    runs = offsets[:-1] * round(offsets[-1] / target_bytes) // max(offsets[-1], 1)
+    cuts = [*run_starts(runs).tolist(), len(texts)]
     return [slice(start, stop) for start, stop in zip(cuts, cuts[1:])]
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], most_bytes: int = _SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], target_bytes: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for bounds in slice_bounds(batch["text"], most_bytes):
+        for bounds in slice_bounds(batch["text"], target_bytes):
             yield batch[bounds]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, or the worker would hold on to it while it is idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
