@@ -15,6 +15,7 @@ from ludolake.llm.output_codes import codewords, decode
 from ludolake.llm.training import (
     Adam,
     Batches,
+    bounded_sample,
     dealt_for_training,
     epochs,
     minibatches,
@@ -23,7 +24,6 @@ from ludolake.llm.training import (
     train_and_average,
 )
 from ludolake.llm.words import text_slices, utf8_bytes
-from ludolake.operators.ranking import top_per_group
 from ludolake.storage.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -112,7 +112,7 @@ def fit_language_identifier(
 
     with Scratch(documents.sparkSession) as scratch:
         ids = labelled.select("doc_id", "lang")
-        chosen = scratch.keep(top_per_group(ids, ["lang"], [F.xxhash64("doc_id")], quota))
+        chosen = scratch.keep(bounded_sample(ids, quota, F.col("lang")))
         rows = sum(min(size, quota) for size in sizes.values())
         sample = scratch.keep(dealt_for_training(keep_ids(labelled, chosen), rows, _ROWS_PER_TASK))
         sample = sample.where(F.col("text").rlike(_LETTER))

@@ -20,6 +20,7 @@ from ludolake.llm.factorisation_machine import SparseRows, gradient, initial_wei
 from ludolake.llm.training import (
     Adam,
     Batches,
+    bounded_sample,
     dealt_for_training,
     epochs,
     minibatches,
@@ -96,7 +97,7 @@ def fit_quality_classifier(
     usable = marks.where(F.col("label").isin(0, 1)).join(texts, "doc_id", "left_semi")
     weights = initial_weights(_DENSE_FEATURES + 2**hash_bits, rank)
     with Scratch(documents.sparkSession) as scratch:
-        chosen = scratch.keep(usable.orderBy(F.xxhash64("doc_id")).limit(sample_size))
+        chosen = scratch.keep(bounded_sample(usable, sample_size, stratum=F.lit("all")))
         examples = chosen.count()
         labelled = texts.join(broadcast_if_small(chosen), "doc_id")
         sample = scratch.keep(dealt_for_training(labelled, examples, _ROWS_PER_TASK))

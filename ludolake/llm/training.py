@@ -7,13 +7,16 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludolake.operators.ranking import top_per_group
+
 Batches = Iterator[pa.RecordBatch]
 Example = TypeVar("Example")
 
 _MINIBATCH_ROWS = 64
+_TIERS_PER_HALVING = 16
 
 
 def sum_vectors(rows: DataFrame, size: int, compute: Callable[[Batches], np.ndarray]) -> np.ndarray:
@@ -50,6 +53,24 @@ def train_and_average(
     return (weights + change).astype(weights.dtype)
 
 
+def bounded_sample(rows: DataFrame, size: int, stratum: Column) -> DataFrame:
+    """The ``size`` rows of each of a few strata whose unique ``doc_id`` has the lowest hash.
+
+    A histogram of the hashes shows where to cut, so hardly more than the sample is ever sorted.
+    """
+    draw = F.xxhash64("doc_id")
+    tier = F.floor(_TIERS_PER_HALVING * F.log2(draw + 2.0**63 + 1))
+    placed = rows.withColumns({"stratum": stratum, "tier": tier})
+    below = F.sum("count").over(Window.partitionBy("stratum").orderBy("tier")) - F.col("count")
+    tiers = placed.groupBy("stratum", "tier").count().withColumn("below", below)
+    cuts = tiers.where(F.col("below") < size).groupBy("stratum").max("tier").collect()
+    if not cuts:
+        return rows
+    last_tier = F.create_map(*(F.lit(part) for cut in cuts for part in cut))[F.col("stratum")]
+    hopeful = placed.where(F.col("tier") <= last_tier)
+    return top_per_group(hopeful, ["stratum"], [draw], size).select(*rows.columns)
+
+
 def dealt_for_training(sample: DataFrame, rows: int, rows_per_task: int) -> DataFrame:
     """A sample of about ``rows`` documents in equal partitions, each in a shuffled order."""
     tasks = max(math.ceil(rows / rows_per_task), 1)
