@@ -1,6 +1,8 @@
 """Encode texts with a ``tokenizers`` vocabulary inside tasks."""
 
 import os
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from ludolake.llm.words import Words, offsets_of, ranges, utf8_bytes
 
@@ -17,6 +20,12 @@ SLICE_BYTES = 2**22
 _MOST_REMEMBERED_BYTES = 2**24
 _WORDS_PER_CALL = 128
 _PROBE = " It's 12  words,\tCafé.\r\nAnd\x0b(more) \x0c Ones, too. \n"
+# One flag per byte value, set for the ASCII punctuation that ends a word. The marks left out can
+# continue a contraction or the name of a special token.
+_PARTING_MARKS = bytes(chr(byte) in set(string.punctuation) - set("'|>]_") for byte in range(256))
+
+# The ids of some words end to end, and how many each word has.
+_Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def default_tokenizer_path() -> str:
@@ -46,9 +55,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab_size(), end_id + 1)
         self._ends_word = _word_end_flags(self._tokenizer)
-        self._known = pa.array([], pa.string())
-        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(1, np.int64)
-        probe = pa.array([_PROBE])
+        # Words of a-z need neither normalising nor splitting, which take half of the time.
+        self._model_alone = Tokenizer(self._tokenizer.model)
+        self._model_alone.pre_tokenizer = WhitespaceSplit()
+        self._memory = _WordMemory(self._encode_words)
+        probe = _probe(self._tokenizer)
         self._wordwise = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
 
     def __reduce__(self):
@@ -69,47 +80,101 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(_with_fewer_spellings(texts), lower=False)
         coded = pc.dictionary_encode(words.spellings())
-        entries, codes = self._look_up(coded.dictionary), coded.indices.to_numpy()
+        ids, sizes = self._memory.encode(coded)
+        return ids, offsets_of(sizes)[words.offsets]
+
+    def _encode_words(self, words: pa.Array) -> _Encoded:
+        """Encode each kind of word by the cheapest call that is right for it."""
+        methods = (self._encode_apart, self._encode_letters, self._encode_ascii_letters)
+        kinds = np.add(pc.utf8_is_alpha(words), pc.ascii_is_alpha(words), dtype=np.int8)
+        spelled, step = words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL
+        parts = [(np.zeros(0, "<u4"), np.zeros(0, np.int64))]
+        for kind, method in enumerate(methods):
+            own = spelled[kinds == kind].tolist()
+            parts += [method(own[start : start + step]) for start in range(0, len(own), step)]
+        ids, sizes = map(np.concatenate, zip(*parts))
+        places = np.argsort(np.argsort(kinds, kind="stable"))
+        return ids[ranges(offsets_of(sizes)[places], sizes[places])], sizes[places]
+
+    def _encode_ascii_letters(self, words: list[str]) -> _Encoded:
+        return self._encode_joined(self._model_alone, " ".join(words).lower(), words)
+
+    def _encode_letters(self, words: list[str]) -> _Encoded:
+        return self._encode_joined(self._tokenizer, " ".join(words), words)
+
+    def _encode_joined(self, tokenizer: Tokenizer, text: str, words: list[str]) -> _Encoded:
+        # One text is encoded much faster than many. Each word of letters has a token that ends it,
+        # so if there are no further such tokens, they mark the words.
+        (encoded,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+            return ids, np.diff(ends, prepend=-1)
+        return self._encode_apart(words)
+
+    def _encode_apart(self, words: list[str]) -> _Encoded:
+        each = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(each.word_ids, np.int64), minlength=len(words))
+        return np.array(each.ids, "<u4"), sizes
+
+
+class _WordMemory:
+    """The ids of the words met so far, up to a bounded size.
+
+    A word is found by its hash and confirmed by its spelling, so a collision costs only time.
+    """
+
+    def __init__(self, encode_new: Callable[[pa.Array], _Encoded]):
+        self._encode_new = encode_new
+        # The empty word has the greatest hash, so every search ends at some entry.
+        self._words = pa.array([""])
+        self._ids, self._bounds = np.zeros(0, "<u4"), np.zeros(2, np.int64)
+        self._sorted_hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def encode(self, words: pa.DictionaryArray) -> _Encoded:
+        if self._words.nbytes > _MOST_REMEMBERED_BYTES:
+            self._forget()
+        entries, codes = self._look_up(words.dictionary), words.indices.to_numpy()
         starts, stops = self._bounds[entries], self._bounds[entries + 1]
         sizes = (stops - starts)[codes]
-        return self._ids[ranges(starts[codes], sizes)], offsets_of(sizes)[words.offsets]
+        return self._ids[ranges(starts[codes], sizes)], sizes
 
     def _look_up(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each of these words in the memory, to which new ones are added."""
-        if self._known.nbytes > _MOST_REMEMBERED_BYTES:
-            # Common words tend to be met early, so the latest ones are forgotten.
-            kept = len(self._known) * 3 // 4
-            self._known, self._bounds = self._known[:kept], self._bounds[: kept + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        wanted = pc.index_in(self._known, distinct).fill_null(len(distinct)).to_numpy()
-        entries = np.full(len(distinct) + 1, -1)
-        entries[wanted] = np.arange(len(wanted))
-        new = np.flatnonzero(entries[:-1] < 0)
-        letters_only = pc.utf8_is_alpha(distinct.take(new)).to_numpy(zero_copy_only=False)
-        new = new[np.argsort(letters_only, kind="stable")]
-        entries[new] = len(self._known) + np.arange(len(new))
-        self._remember(distinct.take(new))
-        return entries[:-1]
-
-    def _remember(self, words: pa.Array) -> None:
-        spelled, step = words.to_numpy(zero_copy_only=False).tolist(), _WORDS_PER_CALL
-        calls = (spelled[start : start + step] for start in range(0, len(spelled), step))
-        ids, sizes = zip((self._ids, self._bounds[-1:]), *map(self._encode_words, calls))
-        self._known, self._ids = pa.concat_arrays([self._known, words]), np.concatenate(ids)
-        self._bounds = np.concatenate([self._bounds[:-1], np.cumsum(np.concatenate(sizes))])
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words end to end, and how many each word has."""
-        if "".join(words).isalpha():
-            # One text is encoded much faster than many. Each of these words has a token that ends
-            # it, so if there are no further such tokens, they mark the words.
-            (text,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-            ids = np.array(text.ids, "<u4")
-            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
-                return ids, np.diff(ends, prepend=-1)
-        each = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(each.word_ids, np.int64), minlength=len(words))
-        return np.array(each.ids, "<u4"), sizes
+        """The entry of each of these words. New ones are added."""
+        hashes = Words(distinct, lower=False).hashes()
+        order = np.argsort(hashes)
+        hashes, words = hashes[order], distinct.take(order)
+        slots = np.searchsorted(self._sorted_hashes, hashes)
+        found = self._entries[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(found), words))
+        found[new] = len(self._words) + np.arange(len(new))
+        self._append(words.take(new))
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots[new], hashes[new])
+        self._entries = np.insert(self._entries, slots[new], found[new])
+        entries = np.empty_like(order)
+        entries[order] = found
+        return entries
+
+    def _append(self, words: pa.Array) -> None:
+        ids, sizes = self._encode_new(words)
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(sizes)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _forget(self) -> None:
+        """Common words tend to be met early, so the latest quarter goes."""
+        kept = len(self._words) * 3 // 4
+        self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
+        self._ids = self._ids[: self._bounds[-1]]
+        stays = self._entries < kept
+        self._sorted_hashes, self._entries = self._sorted_hashes[stays], self._entries[stays]
+
+
+def _probe(tokenizer: Tokenizer) -> pa.Array:
+    """Texts that try each assumption of encoding word by word."""
+    names = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    added = " ".join(f"{name} a{name}a" for name in names)
+    marked = " ".join(f"no{mark} NO{mark}{mark}one" for mark in string.punctuation)
+    return pa.array([_PROBE, string.ascii_letters, marked, added, added.swapcase()])
 
 
 def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray:
@@ -121,7 +186,7 @@ def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray:
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
-    """Turn ``Word,`` into ``word ,``: lower an initial, and part a comma or stop from a letter.
+    """Turn ``Word,`` into ``word ,``: lower an initial, and part a mark from the letter before.
 
     Only ASCII neighbours qualify, so nothing that Unicode normalisation could combine is touched.
     """
@@ -129,7 +194,8 @@ def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
     around = np.pad(data, 1, constant_values=ord(" "))
     blank, small = (around == ord(" ")) | (around == ord("\n")), around - ord("a") < 26
     initials = blank[:-2] & (data - ord("A") < 26) & small[2:]
-    marks = np.flatnonzero(small[:-2] & ((data == ord(",")) | (data == ord("."))) & blank[2:])
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_PARTING_MARKS), bool))
+    marks = marks[small[marks] | (around[marks] - ord("A") < 26)]
     spaced = np.insert(data + initials * np.uint8(ord("a") - ord("A")), marks, ord(" "))
     bounds = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
     return pa.StringArray.from_buffers(len(texts), pa.py_buffer(bounds), pa.py_buffer(spaced))

@@ -1,5 +1,7 @@
 """The word splitter and the encoder agree with plain versions on made-up texts."""
 
+import string
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from ludolake.llm import corpus, tokens
 from ludolake.llm.words import NOT_PUNCTUATION, NOT_SPACE, Words, slice_bounds
@@ -71,6 +74,31 @@ def test_the_encoder_stays_right_when_it_has_to_forget(monkeypatch):
         assert_encodes(encoder, [prose(seed, 200)], tokenizer_path())
 
 
+def test_the_encoder_stays_right_when_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
+    encoder = tokens.Encoder(Path(tokenizer_path()).read_text("utf-8"), 2)
+    monkeypatch.delattr(tokens.Encoder, "_by_text")
+    for seed in (1, 2, 1):
+        assert_encodes(encoder, [prose(seed, 200)], tokenizer_path())
+
+
+def test_words_are_parted_from_any_mark_without_changing_their_ids(monkeypatch):
+    encoder = tokens.Encoder(Path(tokenizer_path()).read_text("utf-8"), 2)
+    monkeypatch.delattr(tokens.Encoder, "_by_text")
+    sides = ("it", "IT", "it's", "s", "é", "7", "\u0338", "<|endoftext|>", "<|ENDOFTEXT|>", "'", "")
+    texts = ["".join(parts) for parts in product(sides, string.punctuation, sides)]
+    assert_encodes(encoder, texts, tokenizer_path())
+
+
+@pytest.mark.parametrize("token", ["STOP", "stop", "end-of-text"])
+def test_added_tokens_that_look_like_words_keep_their_ids(tmp_path, token):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "tokenizer.json")
+    tokenizer.add_special_tokens([token])
+    tokenizer.save(path)
+    texts = [f"Now {token}, {token.swapcase()} and non{token}."]
+    assert_encodes(tokens.Encoder(tokenizer.to_str(), 2), texts, path)
+
+
 def test_one_row_stands_for_each_id_and_keeps_its_columns(spark):
     odd = odd_documents(spark)
     distinct = corpus.one_row_per_id(odd)
