@@ -1,6 +1,8 @@
 """BM25 weights from corpus-wide statistics, and an inverted index of one shard's documents."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +30,38 @@ class CorpusStatistics:
         """The row, hash and BM25 weight of each text's distinct terms, in the order of the rows."""
         words = Words(texts)
         rows, terms, counts = words.bags(_TERM_BITS)
-        holders = self.frequencies[_bucket(terms, len(self.frequencies))]
-        rarity = np.log((self.documents + 1) / (np.minimum(holders, self.documents) + 0.5))
-        damping = _K1 * (1 - _B + _B * words.counts * self.documents / max(self.words, 1))
+        rarity, damping = self._rarity(terms), self._damping(words)
         return rows, terms, rarity * counts * (_K1 + 1) / (counts + damping[rows])
 
     def draw_terms(self, texts: pa.Array) -> np.ndarray:
-        """One term of each text by weighted min-hashing, or 0 if it has none.
+        """One term of each text by min-hashing under its BM25 weights, or 0 if it has none.
 
         Two texts draw the same term with a chance that grows with the weight that they share.
         """
-        rows, terms, weights = self.weigh(texts)
-        times = -np.log((terms + 0.5) / 2**_TERM_BITS) / weights
-        soonest, drawn = np.full(len(texts), np.inf), np.zeros(len(texts), np.int64)
-        np.minimum.at(soonest, rows, times)
-        winners = times == soonest[rows]
-        drawn[rows[winners]] = terms[winners]
+        words = Words(texts)
+        terms, damping = (words.hashes() >> (64 - _TERM_BITS)).view(np.int64), self._damping(words)
+        waits = -np.log((terms + 0.5) / 2**_TERM_BITS) / self._rarity(terms)
+        filled = words.counts > 0
+        # Repeats shorten a term's wait by less than this factor, so few terms have to be counted.
+        limits = np.minimum.reduceat(waits, words.offsets[:-1][filled]) * (1 + damping[filled])
+        hopeful = np.flatnonzero(waits <= np.repeat(limits, words.counts[filled]))
+        rows, terms = np.searchsorted(words.offsets, hopeful, "right") - 1, terms[hopeful]
+        distinct = np.unique_all(rows << _TERM_BITS | terms)
+        times = waits[hopeful] * (1 + damping[rows] / distinct.counts[distinct.inverse_indices])
+        drawn = np.zeros(len(texts), np.int64)
+        drawn[filled] = terms[np.lexsort((times, rows))[run_starts(rows)]]
         return drawn
 
+    def _rarity(self, terms: np.ndarray) -> np.ndarray:
+        return self._bucket_rarities.take(_bucket(terms, len(self.frequencies)))
+
+    @cached_property
+    def _bucket_rarities(self) -> np.ndarray:
+        return np.log((self.documents + 1) / (np.minimum(self.frequencies, self.documents) + 0.5))
+
+    def _damping(self, words: Words) -> np.ndarray:
+        return _K1 * (1 - _B + _B * words.counts * self.documents / max(self.words, 1))
+
 
 def corpus_statistics(texts: DataFrame, buckets: int) -> CorpusStatistics:
     def count(batches: Batches) -> np.ndarray:
@@ -75,17 +91,21 @@ class ShardIndex:
         starts = run_starts(terms[order])
         sizes = np.diff(starts, append=len(terms))
         # For each term of each text, where that term's postings lie.
-        self._list_starts, self._list_sizes = np.empty_like(order), np.empty_like(order)
-        self._list_starts[order] = np.repeat(starts, sizes)
-        self._list_sizes[order] = np.repeat(sizes, sizes)
+        lists = np.empty(len(order), np.int32)
+        lists[order] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        self._list_starts, self._list_sizes = starts[lists], sizes[lists]
+
+    def neighbours(self, seed: int, allowed: np.ndarray, query_terms: int) -> Iterator[int]:
+        """The ``allowed`` rows that match the seed's weightiest shared terms, best first.
 
-    def neighbours(self, seed: int, allowed: np.ndarray, query_terms: int) -> np.ndarray:
-        """The ``allowed`` rows that match the seed's weightiest shared terms, best first."""
+        A window takes only a few, so they are picked one by one instead of being sorted.
+        """
         terms = np.arange(self._offsets[seed], self._offsets[seed + 1])
         terms = terms[self._list_sizes[terms] > 1]
         query = terms[np.argsort(-self._weights[terms], kind="stable")[:query_terms]]
         postings = ranges(self._list_starts[query], self._list_sizes[query])
-        rows, weights = self._posted_rows[postings], self._posted_weights[postings]
-        scores = np.bincount(rows, weights, len(allowed))
-        found = np.flatnonzero((scores > 0) & allowed)
-        return found[np.argsort(-scores[found], kind="stable")]
+        rows, weights = self._posted_rows.take(postings), self._posted_weights.take(postings)
+        scores = np.bincount(rows, weights, len(allowed)) * allowed
+        while scores[best := int(scores.argmax())] > 0:
+            scores[best] = 0
+            yield best

@@ -3,6 +3,7 @@
 import ctypes
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,9 +76,12 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray, dtype=None) -> np.ndar
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the constants of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def sequence_hashes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -125,12 +129,12 @@ class Words:
         """A 64-bit hash of each whole word, after any ``translation`` of its bytes."""
         data = self._padded.translate(translation) if translation else self._padded
         octets = np.ndarray(len(self.data), "<u8", data, strides=(1,))
-        hashes = mix(octets[self.starts] & _LOW_BYTES[np.minimum(self.sizes, 8)])
+        hashes = mix(octets[self.starts] & _LOW_BYTES.take(self.sizes, mode="clip"))
         long = np.flatnonzero(self.sizes > 8)
         pieces = (self.sizes[long] - 1) // 8
         word, skipped = np.repeat(long, pieces), 8 * ranges(np.ones_like(pieces), pieces)
-        left = np.minimum(self.sizes[word] - skipped, 8)
-        rest = octets[self.starts[word] + skipped] & _LOW_BYTES[left]
+        masks = _LOW_BYTES.take(self.sizes[word] - skipped, mode="clip")
+        rest = octets[self.starts[word] + skipped] & masks
         hashes[long] += sequence_hashes(rest, offsets_of(pieces))
         return hashes + self.sizes.view(np.uint64) * _ODD
 
@@ -145,7 +149,9 @@ class Words:
 
     def bags(self, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's distinct word hashes of ``bits`` bits, as sorted rows, hashes and counts."""
-        keys = np.sort(self.rows() << bits | (self.hashes() >> (64 - bits)).view(np.int64))
+        keys = self.rows() << bits | (self.hashes() >> (64 - bits)).view(np.int64)
+        for start, stop in pairwise(self.offsets.tolist()):
+            keys[start:stop].sort()
         starts = run_starts(keys)
         distinct = keys[starts]
         return distinct >> bits, distinct & (2**bits - 1), np.diff(starts, append=len(keys))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ludolake.llm.bm25 import ShardIndex, corpus_statistics
+from ludolake.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
 from ludolake.llm.retrieval_packing import Packing, assemble_sequences, pack_by_retrieval
 from tests.builders import bag
 from tests.llm.corpora import (
@@ -44,6 +44,19 @@ def test_neighbours_are_ranked_by_bm25(spark):
     assert list(map(score, found)) == pytest.approx(expected)
 
 
+def test_each_text_draws_the_term_that_wins_under_its_full_weights():
+    repetitive = [prose(seed, 5 * seed, "ab") for seed in range(200)]
+    texts = pa.array([*ODD_TEXTS.values(), *repetitive, None])
+    statistics = CorpusStatistics(1000, 10**5, np.random.default_rng(0).integers(0, 1200, 64))
+    best = {}
+    for row, term, weight in zip(*statistics.weigh(texts)):
+        entry = (-math.log((term + 0.5) / 2**40) / weight, term)
+        best[row] = min(best.get(row, entry), entry)
+    expected = [best[row][1] if row in best else 0 for row in range(len(texts))]
+    assert statistics.draw_terms(texts).tolist() == expected
+    assert statistics.draw_terms(pa.array([None, " "])).tolist() == [0, 0]
+
+
 def test_every_id_of_odd_documents_lies_in_one_piece(spark):
     packing = Packing(end_id=1, window=64, shard_bytes=30_000)
     pieces = pack_by_retrieval(odd_documents(spark), tokenizer_path(), packing)
