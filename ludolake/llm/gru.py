@@ -166,23 +166,26 @@ class Gru:
         inputs = np.empty((steps, 2 * size + 1, lanes), state.dtype)
         inputs[:, size:-1], inputs[:, -1] = self.embedding.take(symbols, 0).swapaxes(1, 2), 1
         gates = np.empty((steps, 4, size, lanes), state.dtype)
+        states = np.empty((steps, size, lanes), state.dtype)
         outputs = np.ones((steps, lanes, size + 1), state.dtype)
         unrolled = _Unrolled((symbols != END).astype(state.dtype, "C"), inputs, gates, outputs)
         # The logistic function of x is (1 + tanh(x / 2)) / 2.
-        cell = self._separated(self.cell)
+        cell, half = self._separated(self.cell), np.array(0.5, state.dtype)
         cell[: 2 * size] /= 2
-        for carried, stacked, own, output in zip(*unrolled):
-            before = np.multiply(state, carried, out=stacked[:size])
-            np.matmul(cell, stacked, out=own.reshape(-1, lanes))
-            opened = np.tanh(own[:2], out=own[:2])
-            opened += 1
-            opened *= 0.5
-            update, reset, recalled, candidate = own
-            candidate += reset * recalled
-            state = before - np.tanh(candidate, out=candidate)
+        # A long document ends up running alone, so a step allocates and slices nothing.
+        blocks = (gates.reshape(steps, -1, lanes), gates[:, :2], *gates.swapaxes(0, 1))
+        by_step = zip(unrolled.carried, inputs, inputs[:, :size], states, *blocks)
+        for carried, stacked, before, after, own, both, update, reset, recalled, fresh in by_step:
+            np.multiply(state, carried, out=before)
+            np.matmul(cell, stacked, out=own)
+            np.tanh(both, out=both)
+            both *= half
+            both += half
+            fresh += np.multiply(reset, recalled, out=after)
+            state = np.subtract(before, np.tanh(fresh, out=fresh), out=after)
             state *= update
-            state += candidate
-            output[:, :size] = state.T
+            state += fresh
+        outputs[:, :, :size] = states.swapaxes(1, 2)
         return unrolled, state
 
     def _sort(self, outputs: np.ndarray, targets: np.ndarray) -> _Tokens:
@@ -204,14 +207,14 @@ class Gru:
     def _back_through_output(self, tokens: _Tokens, slope: "Gru") -> np.ndarray:
         """Fill in the output layers' gradient, and return that of each token's output."""
         outputs = tokens.outputs
-        by_output = np.zeros((len(outputs) + 1, self.hidden + 1), outputs.dtype)
+        by_output = np.zeros((len(outputs) + 1, self.hidden), outputs.dtype)
         errors = self._members(tokens).errors()
         for rows, matrix, by_matrix in zip(tokens.by_class, self.to_member, slope.to_member):
             np.matmul(errors[:, rows], outputs[rows], out=by_matrix)
-            np.matmul(errors[:, rows].T, matrix, out=by_output[rows])
+            np.matmul(errors[:, rows].T, matrix[:, :-1], out=by_output[rows])
         errors = self._classes(tokens).errors()
         slope.to_class[:] = errors @ outputs
-        by_output[:-1] += errors.T @ self.to_class
+        by_output[:-1] += errors.T @ self.to_class[:, :-1]
         return by_output
 
     def _back_through_time(

@@ -29,6 +29,8 @@ _SMOOTHING = 0.5
 _SLICE_BYTES = 2**22
 # The network reads this many slices side by side, so that long documents have company.
 _SLICES_PER_PASS = 12
+# This many small slices are counted together, which leaves Spark fewer rows to add up.
+_SLICES_PER_COUNT = 64
 # With the number of common words, this bounds what is sent to every task.
 _MOST_COMMON_WORD_BYTES = 40
 
@@ -97,13 +99,7 @@ class LanguageModel:
         """
         scoring = partial(_score, self.common, self.symbols, self.symbol_shares, self.network)
         scores = materialize(texts_by_id(documents).mapInArrow(scoring, _PARTIAL_SCORES))
-        # The hot words are the common ones, which were looked up in the tasks.
-        rare = scores.select("doc_id", F.inline("rare")).join(self.counts, "word", "left")
-        count, times = F.coalesce("count", F.lit(0)), F.col("times")
-        rare_totals = rare.groupBy("doc_id").agg(
-            F.sum(F.when(count > 0, times)).alias("rare_known"),
-            F.sum(times * F.log10(count + _SMOOTHING)).alias("rare_log_counts"),
-        )
+        rare_totals = _rare_totals(scores.select("doc_id", F.inline("rare")), self.counts)
         log_total = math.log10(self.train_tokens + _SMOOTHING * (self.distinct_tokens + 1))
         log_end = math.log10(self.train_documents + _SMOOTHING)
         log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + log_end
@@ -149,6 +145,26 @@ def fit_language_model(
     return LanguageModel(counts, *totals, common, symbols, symbol_shares, network)
 
 
+def _rare_totals(rare: DataFrame, counts: DataFrame) -> DataFrame:
+    """What each document's rare words add to its totals, in which they stand as unseen so far.
+
+    No key is hot, because the common words were looked up in the tasks. Numbers sort faster than
+    strings, so words meet by their hash and then count only if they are spelled alike.
+    """
+    key = F.xxhash64("word").alias("key")
+    counted = counts.select(key, F.col("word").alias("counted_word"), "count")
+    times = F.when(F.col("word") == F.col("counted_word"), F.col("times"))
+    return (
+        rare.select("*", key)
+        .join(counted, "key")
+        .groupBy("doc_id")
+        .agg(
+            F.sum(times).alias("rare_known"),
+            F.sum(times * F.log10(1 + F.col("count") / _SMOOTHING)).alias("rare_log_counts"),
+        )
+    )
+
+
 def _commonest(counts: DataFrame, wanted: int) -> pa.Table:
     """The top of the vocabulary. A histogram of the counts keeps its long tail out of the sort."""
     words = counts.where(F.octet_length("word").between(1, _MOST_COMMON_WORD_BYTES))
@@ -162,10 +178,12 @@ def _commonest(counts: DataFrame, wanted: int) -> pa.Table:
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    for rows in text_slices(batches, _SLICE_BYTES):
-        counted = pc.value_counts(Words(rows["text"]).spellings())
+    slices = ((len(rows), Words(rows["text"]).spellings()) for rows in text_slices(batches))
+    while split := list(islice(slices, _SLICES_PER_COUNT)):
+        documents, spellings = zip(*split)
+        counted = pc.value_counts(pa.chunked_array(spellings))
         yield pa.record_batch(counted.flatten(), ["word", "count"])
-        yield pa.record_batch({"word": [""], "count": [len(rows)]})
+        yield pa.record_batch({"word": [""], "count": [sum(documents)]})
 
 
 def _count_symbols(symbols: _Symbols, batches: Batches) -> np.ndarray:
@@ -221,7 +239,7 @@ def _look_up(words: Words, coded: pa.DictionaryArray, common: pa.Table) -> dict:
     codes = coded.indices.to_numpy()
     places = pc.index_in(coded.dictionary, common["word"])
     counts = common["count"].take(places).fill_null(0).to_numpy()
-    logs = np.where(counts > 0, np.log10(counts + _SMOOTHING), 0)
+    logs = np.log10(counts + _SMOOTHING)
     is_common = (counts > 0)[codes]
     rare = np.sort(words.rows()[~is_common] << 32 | codes[~is_common])
     firsts = run_starts(rare)

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ludolake.llm import gru
 from ludolake.llm.language_model import NetworkSettings, fit_language_model
@@ -105,3 +106,11 @@ def test_empty_tables(spark):
     (row,) = model.score(documents(spark, {1: "two words"})).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0))
     assert -20 < row.score < 0
+
+
+def test_rare_words_with_the_same_hash_keep_their_own_counts(spark, monkeypatch):
+    model = fit_language_model(documents(spark, {1: "a a a b b c"}), common_words=1)
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    (scored,) = model.score(documents(spark, {2: "b c c d"})).collect()
+    expected = sum(math.log10((count + 0.5) / 9.5) for count in (2, 1, 1, 0, 1))
+    assert (scored.n_known, scored.base_score) == (4, pytest.approx(expected))
