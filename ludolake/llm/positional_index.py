@@ -68,12 +68,18 @@ class PositionalIndex:
         distinct = phrases.select("words").where(F.size("words") > 0).distinct()
         with Scratch(self._spark) as scratch:
             phrases = scratch.keep(distinct.withColumn("phrase", F.xxhash64("words")))
-            rarest = broadcast_if_small(scratch.keep(self._rarest_terms(phrases, anchors, scratch)))
+            rarest = scratch.keep(self._rarest_terms(phrases, anchors, scratch))
+            anchored = self._postings_of(rarest).join(broadcast_if_small(rarest), "term")
             start = (F.col("position") - F.col("offset")).alias("start")
-            lists = self.postings().join(rarest, "term").select("phrase", "doc_id", start, "rank")
+            lists = anchored.select("phrase", "doc_id", start, "rank")
             candidates = scratch.keep(_intersect(scratch.keep(lists), anchors, slack))
             return materialize(self._check(candidates, phrases, slack))
 
+    def _postings_of(self, terms: DataFrame) -> DataFrame:
+        """The lists of these terms, picked in the scan: many phrases have few distinct words."""
+        wanted = broadcast_if_small(terms.select("term").distinct())
+        return self.postings().join(wanted, "term", "left_semi")
+
     def _rarest_terms(self, phrases: DataFrame, count: int, scratch: Scratch) -> DataFrame:
         """``count`` terms of each phrase by ``rank``, the last one repeated if it has fewer.
 
@@ -81,8 +87,7 @@ class PositionalIndex:
         """
         terms = phrases.select("phrase", F.posexplode("words").alias("offset", "word"))
         terms = terms.withColumn("term", F.xxhash64("word"))
-        wanted = broadcast_if_small(terms.select("term").distinct())
-        counted = self.postings().join(wanted, "term", "left_semi").groupBy("term").count()
+        counted = self._postings_of(terms).groupBy("term").count()
         frequencies = broadcast_if_small(scratch.keep(counted))
         entry = F.struct(F.zeroifnull("count").alias("count"), "offset", "term")
         ranked = (
