@@ -1,7 +1,7 @@
 """Remove the lines that a host repeats across its documents, and reject what is then too thin.
 
-Lines are compared with A-Z in lower case, every digit as 0, and white space collapsed. Copies of a
-document count as one document, so that duplicates do not erase each other before deduplication.
+Lines are compared with A-Z in lower case, every digit as 0, and white space collapsed. Copies and
+near copies of a document count as one, so that they do not erase each other before deduplication.
 """
 
 import string
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.corpus import drop_ids, keep_ids, one_row_per_id
+from ludolake.llm.near_duplicates import near_duplicate_components
 from ludolake.llm.words import Words, run_starts, segment_sums, sequence_hashes, text_slices
 from ludolake.operators.salting import salted_join
 from ludolake.storage.scratch import Scratch, materialize
@@ -37,14 +38,16 @@ _PROFILES = (
 class LineLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if it is in more than ``max_documents`` and more than ``max_host_share`` of its
-    host's documents. A document that lost lines is depleted if less than ``min_words_left`` or
-    ``min_share_left`` of its words remain. Before any of that, it fails the base rules with fewer
-    than ``min_words``, or more than ``max_repeat_percent`` of them in repeated three-word runs.
+    A line goes if it is in more than ``max_documents`` of its host's documents, however large the
+    host is. A caller who sets ``max_host_share`` also spares the lines within that share of them.
+
+    A document that lost lines is depleted if less than ``min_words_left`` or ``min_share_left`` of
+    its words remain. Before any of that, it fails the base rules with fewer than ``min_words``, or
+    more than ``max_repeat_percent`` of them in repeated three-word runs.
     """
 
     max_documents: int = 3
-    max_host_share: float = 0.01
+    max_host_share: float = 0.0
     min_words_left: int = 20
     min_share_left: float = 0.3
     min_words: int = 50
@@ -73,8 +76,10 @@ def judge_documents(
     needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * words)
     depleted = (removed > 0) & (words - removed < needed)
     with Scratch(documents.sparkSession) as scratch:
-        profiles = scratch.keep(one_row_per_id(texts).mapInArrow(_profile, _PROFILES))
-        judged = profiles.join(_removals(profiles, limits, scratch), "doc_id", "left").select(
+        texts = one_row_per_id(texts)
+        profiles = scratch.keep(texts.mapInArrow(_profile, _PROFILES))
+        removals = _removals(profiles, _families(texts, profiles, scratch), limits, scratch)
+        judged = profiles.join(removals, "doc_id", "left").select(
             "doc_id",
             *STATISTICS,
             base_failed.alias("base_failed"),
@@ -111,15 +116,31 @@ def clean_documents(
     return untouched.union(edited)
 
 
-def _removals(profiles: DataFrame, limits: LineLimits, scratch: Scratch) -> DataFrame:
+def _families(texts: DataFrame, profiles: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``doc_id`` with a ``family``, shared by near copies and by texts with the same lines."""
+    key = ["host", "content"]
+    members = profiles.select("doc_id", *key).join(near_duplicate_components(texts), "doc_id")
+    contents = scratch.keep(
+        members.groupBy(*key).agg(
+            F.min("component_id").alias("family"), F.count("*").alias("count")
+        )
+    )
+    named = salted_join(profiles, contents, key, spread_by="doc_id", counts=contents)
+    return scratch.keep(named.select("doc_id", "family"))
+
+
+def _removals(
+    profiles: DataFrame, families: DataFrame, limits: LineLimits, scratch: Scratch
+) -> DataFrame:
     key = ["line", "host"]
-    lines = profiles.select("doc_id", "host", "content", F.inline("lines"))
-    by_content = lines.groupBy(*key, "content").count()
-    frequencies = by_content.groupBy(*key).agg(
+    lines = profiles.select("doc_id", "host", F.inline("lines"))
+    related = profiles.join(families, "doc_id")
+    by_family = related.select("host", "family", F.inline("lines")).groupBy(*key, "family").count()
+    frequencies = by_family.groupBy(*key).agg(
         F.count("*").alias("documents"), F.sum("count").alias("count")
     )
     repeated = scratch.keep(frequencies.where(F.col("count") > limits.max_documents))
-    hosts = profiles.groupBy("host").agg(F.count_distinct("content").alias("host_documents"))
+    hosts = related.groupBy("host").agg(F.count_distinct("family").alias("host_documents"))
     limit = F.greatest(F.lit(limits.max_documents), limits.max_host_share * F.col("host_documents"))
     sized = salted_join(repeated, hosts, ["host"], spread_by="line")
     boilerplate = sized.where(F.col("documents") > limit).select(*key)

@@ -3,7 +3,15 @@ from collections import Counter
 from ludolake.llm.line_frequency import STATISTICS, LineLimits, clean_documents, judge_documents
 from ludolake.operators import salting
 from tests.builders import bag, frame
-from tests.llm.corpora import COLUMNS, ODD_TEXTS, by_id, odd_documents, prose, spaced_words
+from tests.llm.corpora import (
+    COLUMNS,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    odd_documents,
+    prose,
+    spaced_words,
+)
 
 
 def statistics(text: str | None) -> tuple:
@@ -53,3 +61,22 @@ def test_lines_go_only_where_their_host_repeats_them(spark, monkeypatch):
         if key not in (41, 42)
     ]
     assert bag(clean_documents(corpus, limits)) == bag(expected)
+
+
+def test_the_limit_does_not_loosen_on_a_large_host(spark):
+    texts = {key: prose(key, 60) for key in range(1000)}
+    texts |= {key: f"{texts[key]}\nin four documents" for key in range(4)}
+    texts |= {key: f"{texts[key]}\nin three documents" for key in range(10, 13)}
+    texts |= {key: f"{prose(5000, 70)}\n{prose(key, 25)}" for key in range(20, 25)}
+    verdicts = by_id(judge_documents(documents(spark, texts)))
+    removals = {key: row.removed_lines for key, row in verdicts.items() if row.removed_words}
+    assert removals == dict.fromkeys(range(4), [1]) | dict.fromkeys(range(20, 25), [0])
+    assert {key for key, row in verdicts.items() if not row.kept} == set(range(20, 25))
+
+
+def test_near_copies_lose_boilerplate_but_do_not_erase_each_other(spark):
+    article = "\n".join(prose(seed, 50) for seed in range(100, 104))
+    bodies = {key: f"{article}\n{prose(key, 3)}" for key in range(8)}
+    bodies |= {key: prose(key, 60) for key in range(10, 13)}
+    corpus = documents(spark, {key: f"{body}\nall about us" for key, body in bodies.items()})
+    assert bag(clean_documents(corpus), "doc_id", "text") == bag(list(bodies.items()))
