@@ -1,17 +1,33 @@
-"""BM25 weights from corpus-wide statistics, and an inverted index of one shard's documents."""
+"""BM25 weights from corpus-wide statistics, and an exact search of all shards of a corpus."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ludolake.llm.training import Batches, sum_vectors
-from ludolake.llm.words import Words, ranges, run_starts, text_slices
-
+from ludolake.llm.words import (
+    Words,
+    offsets_of,
+    ranges,
+    release_memory,
+    slice_bounds,
+    text_slices,
+    working_bytes,
+)
+
+_HITS = "block long, queries long, hits binary"
 _TERM_BITS = 40
+# A hit is its score above its inverted row, so the greatest hit is the best and earliest one.
+_ROW_BITS = 38
+_ROW_MASK = 2**_ROW_BITS - 1
+# So many of the commonest terms are scored by a matrix product, which beats their long postings.
+_DENSE_TERMS = 512
+_BLOCK_QUERIES = 64
 
 # The usual saturation of a term's count, and the usual weight of a document's length.
 _K1 = 1.2
@@ -33,24 +49,14 @@ class CorpusStatistics:
         rarity, damping = self._rarity(terms), self._damping(words)
         return rows, terms, rarity * counts * (_K1 + 1) / (counts + damping[rows])
 
-    def draw_terms(self, texts: pa.Array) -> np.ndarray:
-        """One term of each text by min-hashing under its BM25 weights, or 0 if it has none.
+    def points(self, weights: np.ndarray) -> np.ndarray:
+        """Weights as whole numbers, on a scale where those of one text add up without rounding.
 
-        Two texts draw the same term with a chance that grows with the weight that they share.
+        So a score does not depend on the order of its terms, nor on how the corpus is split.
         """
-        words = Words(texts)
-        terms, damping = (words.hashes() >> (64 - _TERM_BITS)).view(np.int64), self._damping(words)
-        waits = -np.log((terms + 0.5) / 2**_TERM_BITS) / self._rarity(terms)
-        filled = words.counts > 0
-        # Repeats shorten a term's wait by less than this factor, so few terms have to be counted.
-        limits = np.minimum.reduceat(waits, words.offsets[:-1][filled]) * (1 + damping[filled])
-        hopeful = np.flatnonzero(waits <= np.repeat(limits, words.counts[filled]))
-        rows, terms = np.searchsorted(words.offsets, hopeful, "right") - 1, terms[hopeful]
-        distinct = np.unique_all(rows << _TERM_BITS | terms)
-        times = waits[hopeful] * (1 + damping[rows] / distinct.counts[distinct.inverse_indices])
-        drawn = np.zeros(len(texts), np.int64)
-        drawn[filled] = terms[np.lexsort((times, rows))[run_starts(rows)]]
-        return drawn
+        mean_words = max(self.words, 1) / self.documents
+        greatest_sum = np.log(2 * self.documents + 2) * (_K1 + 1) * mean_words / (_K1 * _B)
+        return np.maximum(np.rint(weights * (2**23 / greatest_sum)), 1).astype(np.float32)
 
     def _rarity(self, terms: np.ndarray) -> np.ndarray:
         return self._bucket_rarities.take(_bucket(terms, len(self.frequencies)))
@@ -80,32 +86,162 @@ def _bucket(terms: np.ndarray, buckets: int) -> np.ndarray:
     return (terms >> (_TERM_BITS - 32)) * buckets >> 32
 
 
-class ShardIndex:
-    """Posting lists of some texts, searched with one of those texts as the query."""
+class Queries:
+    """All distinct terms of some texts, numbered in one ``vocabulary`` and cut into ``blocks``."""
+
+    def __init__(self, terms: np.ndarray, offsets: np.ndarray):
+        coded = pa.array(terms).dictionary_encode()
+        self.vocabulary, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        self.order = np.argsort(self.vocabulary)
+        self.common = np.argsort(-np.bincount(codes))[:_DENSE_TERMS].copy()
+        columns = np.full(len(self.vocabulary), -1)
+        columns[self.common] = np.arange(len(self.common))
+        # Per block: which common terms each query has, and the query and code of each other term.
+        self.blocks = []
+        for first in range(0, len(offsets) - 1, _BLOCK_QUERIES):
+            bounds = offsets[first : first + _BLOCK_QUERIES + 1]
+            own = codes[bounds[0] : bounds[-1]]
+            askers = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint8), np.diff(bounds))
+            rare = columns[own] < 0
+            flags = np.zeros((len(bounds) - 1, len(self.common)), bool)
+            flags[askers[~rare], columns[own[~rare]]] = True
+            self.blocks.append((flags, askers[rare], own[rare]))
 
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        rows, terms, self._weights = statistics.weigh(texts)
-        self._offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+
+class ShardIndex:
+    """Posting lists of some texts, for the terms of some queries."""
+
+    def __init__(self, texts: pa.Array, statistics: CorpusStatistics, queries: Queries):
+        parts = []
+        for bounds in slice_bounds(texts):
+            rows, terms, weights = statistics.weigh(texts[bounds])
+            parts.append((rows + bounds.start, terms, statistics.points(weights)))
+        rows, terms, points = map(np.concatenate, zip(*parts))
         order = np.argsort(terms)
-        self._posted_rows, self._posted_weights = rows[order], self._weights[order]
-        starts = run_starts(terms[order])
-        sizes = np.diff(starts, append=len(terms))
-        # For each term of each text, where that term's postings lie.
-        lists = np.empty(len(order), np.int32)
-        lists[order] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        self._list_starts, self._list_sizes = starts[lists], sizes[lists]
-
-    def neighbours(self, seed: int, allowed: np.ndarray, query_terms: int) -> Iterator[int]:
-        """The ``allowed`` rows that match the seed's weightiest shared terms, best first.
-
-        A window takes only a few, so they are picked one by one instead of being sorted.
+        self._queries, self._rows, self._points = queries, rows[order], points[order]
+        terms, wanted = terms[order], queries.vocabulary[queries.order]
+        self._starts, stops = np.empty((2, len(wanted)), np.int32)
+        self._starts[queries.order] = np.searchsorted(terms, wanted)
+        stops[queries.order] = np.searchsorted(terms, wanted, "right")
+        self._sizes = stops - self._starts
+
+        sizes, rows, points = self._postings(queries.common)
+        self._dense = np.zeros((len(sizes), len(texts)), np.float32)
+        self._dense[np.repeat(np.arange(len(sizes)), sizes), rows] = points
+
+    def scores(self, block: int) -> np.ndarray:
+        """The points of every text for each query of a block, over all of the query's terms."""
+        flags, askers, codes = self._queries.blocks[block]
+        scores = flags.astype(np.float32) @ self._dense
+        sizes, cells, points = self._postings(codes)
+        cells += np.repeat(askers.astype(np.int64) * scores.shape[1], sizes)
+        np.add.at(scores.reshape(-1), cells, points)
+        return scores
+
+    def _postings(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = self._sizes.take(codes)
+        places = ranges(self._starts.take(codes), sizes)
+        return sizes, self._rows.take(places), self._points.take(places)
+
+
+@dataclass(frozen=True)
+class CorpusSearch:
+    """Searches ``texts`` with some of their own. A text's row is its place in the sorted ``ids``.
+
+    The queries go to every task, which indexes its texts ``shard_bytes`` at a time and keeps the
+    best hits. Only those are shuffled.
+    """
+
+    texts: DataFrame
+    ids: np.ndarray
+    statistics: CorpusStatistics
+    shard_bytes: int
+
+    def neighbours(self, seeds: np.ndarray, allowed: np.ndarray, count: int) -> dict:
+        """For each seed, the ``count`` best ``allowed`` rows that share a term with it, best first.
+
+        Ties go to the smaller row. A seed that is allowed finds itself too.
         """
-        terms = np.arange(self._offsets[seed], self._offsets[seed + 1])
-        terms = terms[self._list_sizes[terms] > 1]
-        query = terms[np.argsort(-self._weights[terms], kind="stable")[:query_terms]]
-        postings = ranges(self._list_starts[query], self._list_sizes[query])
-        rows, weights = self._posted_rows.take(postings), self._posted_weights.take(postings)
-        scores = np.bincount(rows, weights, len(allowed)) * allowed
-        while scores[best := int(scores.argmax())] > 0:
-            scores[best] = 0
-            yield best
+        seeds, queries = self._queries(seeds)
+        context = self.texts.sparkSession.sparkContext
+        shared = context.broadcast((queries, self.ids, allowed))
+        statistics, shard_bytes = self.statistics, self.shard_bytes
+
+        def search(batches: Batches) -> Batches:
+            (asked, ids, wanted), best = shared.value, {}
+            for rows, texts in _shards(batches, ids, wanted, shard_bytes):
+                index = ShardIndex(texts, statistics, asked)
+                for block in range(len(asked.blocks)):
+                    hits = index.scores(block).astype(np.int64)
+                    hits <<= _ROW_BITS
+                    hits |= _ROW_MASK - rows
+                    _keep_best(best, block, hits, count)
+            yield from _hit_batches(best)
+            release_memory()
+
+        def merge(batches: Batches) -> Batches:
+            best = {}
+            for block, hits in _hit_blocks(batches):
+                _keep_best(best, block, hits, count)
+            yield from _hit_batches(best)
+
+        per_task = self.texts.coalesce(context.defaultParallelism).mapInArrow(search, _HITS)
+        merged = per_task.repartition("block").mapInArrow(merge, _HITS).toArrow()
+        shared.destroy()
+        found = {}
+        for block, hits in _hit_blocks(merged.to_batches()):
+            for seed, own in zip(seeds[block * _BLOCK_QUERIES :], np.sort(hits)[:, ::-1]):
+                found[int(seed)] = _ROW_MASK - (own[own > _ROW_MASK] & _ROW_MASK)
+        return found
+
+    def _queries(self, seeds: np.ndarray) -> tuple[np.ndarray, Queries]:
+        """The seeds in the order in which they were read, and their terms."""
+
+        def list_terms(batches: Batches) -> Batches:
+            for rows in text_slices(batches):
+                owners, terms, _ = Words(rows["text"]).bags(_TERM_BITS)
+                offsets = np.searchsorted(owners, np.arange(len(rows) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, terms)
+                yield pa.record_batch({"doc_id": rows["doc_id"], "terms": lists})
+
+        wanted = self.texts.sparkSession.createDataFrame(pa.table({"doc_id": self.ids[seeds]}))
+        texts = self.texts.join(F.broadcast(wanted), "doc_id", "left_semi")
+        listed = texts.mapInArrow(list_terms, "doc_id long, terms array<long>").toArrow()
+        terms = listed["terms"].combine_chunks()
+        queries = Queries(terms.flatten().to_numpy(), offsets_of(terms.value_lengths().to_numpy()))
+        return np.searchsorted(self.ids, listed["doc_id"].to_numpy()), queries
+
+
+def _shards(
+    batches: Batches, ids: np.ndarray, allowed: np.ndarray, shard_bytes: int
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """The rows and texts of the allowed documents, about ``shard_bytes`` at a time."""
+    rows, texts, size = [], [], 0
+    for batch in text_slices(batches, max(shard_bytes // 8, 1)):
+        own = np.searchsorted(ids, batch["doc_id"].to_numpy())
+        rows.append(own[allowed[own]])
+        texts.append(batch["text"].filter(allowed[own]))
+        size += working_bytes(texts[-1]).sum()
+        if size >= shard_bytes:
+            yield np.concatenate(rows), pa.concat_arrays(texts)
+            rows, texts, size = [], [], 0
+    if size:
+        yield np.concatenate(rows), pa.concat_arrays(texts)
+
+
+def _keep_best(best: dict[int, np.ndarray], block: int, hits: np.ndarray, count: int) -> None:
+    hits = np.hstack([best.get(block, hits[:, :0]), hits])
+    if hits.shape[1] > count:
+        hits.partition(-count)
+    best[block] = hits[:, -count:].copy()
+
+
+def _hit_batches(best: dict[int, np.ndarray]) -> Batches:
+    for block, hits in best.items():
+        yield pa.record_batch({"block": [block], "queries": [len(hits)], "hits": [hits.tobytes()]})
+
+
+def _hit_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield row["block"], np.frombuffer(row["hits"], np.int64).reshape(row["queries"], -1)

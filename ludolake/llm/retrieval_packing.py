@@ -1,51 +1,52 @@
 """Pack documents into training sequences so that lexically related ones share a window.
 
-Whether a document is still unused depends on all earlier windows, so the greedy search cannot be
-one global loop. The BM25 index is sharded instead. Every document draws one of its weighty terms,
-the whole corpus is ordered by those terms, and that order is cut into shards of bounded size. So
-related documents tend to meet wherever they come from, and each shard fills its own windows. The
-shards follow from the documents alone, so a repeated task or run gives the same sequences.
+Whether a document is still unused depends on all earlier windows, so packing goes in passes. In
+each, a batch of seeds searches every shard of what is left, and the windows are then laid out from
+their hits. A seed whose hits were taken by others searches again, so it never settles for worse
+ones. The search is spread over the cluster; the layout is one loop over ids and lengths alone.
+Nothing depends on how the input is split, so a repeated task or run gives the same sequences.
 """
 
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.numbers import whole_times
-from ludolake.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
-from ludolake.llm.corpus import texts_by_id
-from ludolake.llm.tokens import Encoder, share_encoder
-from ludolake.llm.training import Batches, sum_vectors
-from ludolake.llm.words import mix, offsets_of, text_slices, working_bytes
+from ludolake.llm.bm25 import CorpusSearch, corpus_statistics
+from ludolake.llm.corpus import broadcast_if_small, texts_by_id
+from ludolake.llm.tokens import SLICE_BYTES, share_encoder
+from ludolake.llm.training import Batches
+from ludolake.llm.words import offsets_of, release_memory, text_slices
+from ludolake.storage.scratch import Scratch, materialize
 
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, "
-    "sequence_id long, offset long, token_ids binary"
-)
-_ROUTED = "doc_id long, text string, bytes long, term long, run long"
-_BUCKETS_PER_RUN = 8
-# A sequence's id is made of its run, its shard in that run, and its number in that shard.
-_SHARD_BITS = 16
-_SEQUENCE_BITS = 24
+_ENCODED = "doc_id long, doc_tokens long, token_ids binary"
+_PLACES = "doc_id long, start long, length long, sequence_id long, offset long"
+# A sequence's id is made of its group and its number in that group.
+_SEQUENCE_BITS = 40
+# A seed asks for this many hits at first, and for more while too many seeds run out.
+_FIRST_HITS = 64
+# The seeds of a pass have about this many ids at most, which bounds the terms that tasks receive.
+_PASS_TOKENS = 2**24
 
 
 @dataclass(frozen=True)
 class Packing:
     """Sequences of ``window`` ids, with ``end_id`` after each document.
 
-    A seed searches with its ``query_terms`` weightiest terms. A shard holds at most ``shard_bytes``
-    of text and one document more; larger ones offer closer neighbours and need more memory. Terms
-    are counted in ``term_buckets`` buckets, which every task receives.
+    A task indexes about ``shard_bytes`` of text at a time, and sequences are numbered in groups of
+    at most that many bytes of ids, so it should exceed one window. The seeds of a pass share
+    ``pass_hits`` hits. Terms are counted in ``term_buckets`` buckets, which every task receives.
     """
 
     end_id: int
     window: int = 2048
-    query_terms: int = 64
     shard_bytes: int = 6 * 2**20
     term_buckets: int = 2**18
+    pass_hits: int = 2**20
 
 
 def pack_by_retrieval(documents: DataFrame, tokenizer_path: str, packing: Packing) -> DataFrame:
@@ -53,22 +54,45 @@ def pack_by_retrieval(documents: DataFrame, tokenizer_path: str, packing: Packin
 
     A piece has ``length`` of its document's ``doc_tokens`` ids from ``start`` on, and lies at
     ``offset`` in the sequence ``sequence_id``. A window opens with a seed, and the seed's best
-    unused neighbours follow. The one that overflows is cut, and its rest seeds the next window.
-    So every id is in one piece, and only a shard's last sequence needs padding. Ties go to the
-    smaller id, as does the next place when a seed runs out of neighbours.
+    unused neighbours in the whole corpus follow. The one that overflows is cut, and its rest seeds
+    the next window, or counts as unused again if it has to wait for a search. So every id is in
+    one piece, and only the last sequence needs padding. Ties go to the smaller id, and the next
+    seed goes on in the same window when one has no neighbours left.
 
     A null or empty text is the end id alone, and a long one spans sequences. Rows without an id
     are left out, rows that share one count once (with the greatest text), other columns are
     ignored, and no rows give no pieces.
     """
-    texts = texts_by_id(documents)
+    spark, texts = documents.sparkSession, texts_by_id(documents)
     statistics = corpus_statistics(texts, packing.term_buckets)
-    encoder = share_encoder(documents.sparkSession, tokenizer_path, packing.end_id)
-
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard.sort_by("doc_id"), encoder.value, statistics, packing)
-
-    return _sharded(texts, statistics, packing).groupBy("run", "shard").applyInArrow(pack, _PIECES)
+    encoder = share_encoder(spark, tokenizer_path, packing.end_id)
+
+    def encode(batches: Batches) -> Batches:
+        for rows in text_slices(batches, SLICE_BYTES):
+            ids, offsets = encoder.value.encode(rows["text"])
+            buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)]
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "doc_tokens": np.diff(offsets),
+                    "token_ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+                }
+            )
+
+    with Scratch(spark) as scratch:
+        encoded = scratch.keep(texts.mapInArrow(encode, _ENCODED))
+        sizes = encoded.select("doc_id", "doc_tokens").toArrow().sort_by("doc_id")
+        search = CorpusSearch(texts, sizes["doc_id"].to_numpy(), statistics, packing.shard_bytes)
+        folder, places = f"{scratch.uri}/places", spark.createDataFrame([], _PLACES)
+        for placed in _passes(search, sizes["doc_tokens"].to_numpy(), packing):
+            spark.createDataFrame(placed).write.mode("append").parquet(folder)
+        if len(sizes):
+            places = spark.read.schema(_PLACES).parquet(folder)
+        own_ids = F.col("token_ids").substr(4 * F.col("start") + 1, 4 * F.col("length"))
+        pieces = encoded.join(broadcast_if_small(places), "doc_id").select(
+            "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"
+        )
+        return materialize(pieces.withColumn("token_ids", own_ids))
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -81,78 +105,72 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     return sequences.select("sequence_id", padded.alias("token_ids"), boundaries)
 
 
-def _sharded(texts: DataFrame, statistics: CorpusStatistics, packing: Packing) -> DataFrame:
-    """Add each text's ``shard``, and the ``run`` of shards with which it is shuffled.
-
-    The bytes under each bucket of drawn terms are summed first, so all runs come out about equal.
-    A bucket that would crowd its run, such as that of a much copied text, is spread over several.
-    """
-    buckets = packing.term_buckets
-
-    def measure(batches: Batches) -> np.ndarray:
-        own = np.zeros(buckets, np.int64)
-        for rows in text_slices(batches):
-            terms = statistics.draw_terms(rows["text"])
-            np.add.at(own, terms % buckets, working_bytes(rows["text"]))
-        return own
-
-    loads = sum_vectors(texts.select("text"), buckets, measure)
-    starts = offsets_of(loads)
-    run_bytes = max(packing.shard_bytes / 2, _BUCKETS_PER_RUN * loads.mean())
-    widths = np.where(loads > run_bytes / 2, loads, 0)
-
-    def route(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
-            terms = statistics.draw_terms(rows["text"])
-            bucket, spread = terms % buckets, mix(rows["doc_id"].to_numpy().view(np.uint64))
-            runs = (starts[bucket] + spread / 2.0**64 * widths[bucket]) // run_bytes
-            added = [working_bytes(rows["text"]), terms, runs.astype(np.int64)]
-            names = [*rows.column_names, "bytes", "term", "run"]
-            yield pa.record_batch([*rows.columns, *added], names)
-
-    so_far = F.sum("bytes").over(Window.partitionBy("run").orderBy("term", "doc_id"))
-    shard = F.shiftleft("run", _SHARD_BITS) + whole_times(so_far, packing.shard_bytes)
-    return texts.mapInArrow(route, _ROUTED).select("doc_id", "text", "run", shard.alias("shard"))
-
-
-def _pack_shard(
-    shard: pa.Table, encoder: Encoder, statistics: CorpusStatistics, packing: Packing
-) -> pa.Table:
-    texts = shard["text"].combine_chunks()
-    ids, offsets = encoder.encode(texts)
-    lengths = np.diff(offsets)
-    order = _greedy_order(ShardIndex(texts, statistics), lengths.tolist(), packing)
-
-    placed = offsets_of(lengths[order])
-    cuts = np.union1d(placed, np.arange(0, placed[-1], packing.window))
-    turn = np.searchsorted(placed, cuts[:-1], "right") - 1
-    sequence, offset = np.divmod(cuts[:-1], packing.window)
-    stream = np.concatenate([ids[offsets[row] : offsets[row + 1]] for row in order])
-    buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(stream)]
-    return pa.table(
-        {
-            "doc_id": shard["doc_id"].take(order[turn]),
-            "start": cuts[:-1] - placed[turn],
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[order[turn]],
-            "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + sequence,
-            "offset": offset,
-            "token_ids": pa.Array.from_buffers(pa.binary(), len(turn), buffers),
-        }
-    )
-
-
-def _greedy_order(index: ShardIndex, lengths: list[int], packing: Packing) -> np.ndarray:
-    """The rows in the order in which they fill the windows."""
-    unused = np.ones(len(lengths), bool)
-    leftovers = (row for row in range(len(lengths)) if unused[row])
-    order, neighbours, filled = [], iter(()), 0
-    for _ in lengths:
-        neighbour = next(neighbours, None)
-        row = next(leftovers) if neighbour is None else neighbour
-        unused[row] = False
-        order.append(row)
-        if neighbour is None or filled == 0 or filled + lengths[row] > packing.window:
-            neighbours = iter(index.neighbours(row, unused, packing.query_terms))
-        filled = (filled + lengths[row]) % packing.window
-    return np.array(order)
+def _passes(search: CorpusSearch, lengths: np.ndarray, packing: Packing) -> Iterator[pa.Table]:
+    """Where the pieces of each pass lie, until every id has a place."""
+    group_tokens = max(packing.shard_bytes // 4, 1)
+    window = min(packing.window, group_tokens)
+    layout, depth = _Layout(lengths, window), _FIRST_HITS
+    while (unused := layout.left > 0).any():
+        is_cut = layout.left < lengths
+        waiting = np.concatenate([np.flatnonzero(unused & is_cut), np.flatnonzero(~is_cut)])
+        seeds = waiting[: max(packing.pass_hits // depth, 1)]
+        seeds = seeds[offsets_of(lengths[seeds])[:-1] < _PASS_TOKENS]
+        count = max(depth, packing.pass_hits // len(seeds))
+        pieces = layout.fill(seeds, search.neighbours(seeds, unused, count), count)
+        release_memory()
+        # As many hits as a window has ids always fill it, so the passes come to an end.
+        if 2 * np.count_nonzero(layout.left[seeds]) > len(seeds):
+            depth = max(min(4 * depth, window), _FIRST_HITS)
+        rows, starts, sizes, positions = pieces.T
+        group, sequence = np.divmod(positions // window, group_tokens // window)
+        yield pa.table(
+            {
+                "doc_id": search.ids[rows],
+                "start": starts,
+                "length": sizes,
+                "sequence_id": (group << _SEQUENCE_BITS) + sequence,
+                "offset": positions % window,
+            }
+        )
+
+
+class _Layout:
+    """The windows laid end to end, and how many ids of each row are ``left`` to place."""
+
+    def __init__(self, lengths: np.ndarray, window: int):
+        self.left = lengths.copy()
+        self._lengths, self._window, self._position = lengths, window, 0
+
+    def fill(self, seeds: np.ndarray, hits: dict[int, np.ndarray], count: int) -> np.ndarray:
+        """Place seeds and their ``count`` hits. Each piece is a row, start, size and position."""
+        pieces = array("q")
+        for seed in seeds.tolist():
+            while self.left[seed]:
+                followers = self._followers(seed, hits.get(seed), count)
+                if followers is None:
+                    break
+                for row in (seed, *followers):
+                    pieces.extend(self._place(row))
+                seed = row
+        return np.array(pieces, np.int64).reshape(-1, 4)
+
+    def _followers(self, seed: int, hits: np.ndarray | None, count: int) -> list[int] | None:
+        """The rows that share the seed's window, or None if it takes another search to tell."""
+        room = self._room() - self.left[seed]
+        if room <= 0:
+            return []
+        if hits is None:
+            return None
+        free = hits[(self.left[hits] > 0) & (hits != seed)]
+        last = np.searchsorted(np.cumsum(self.left[free]), room)
+        return None if last == len(free) and len(hits) == count else free[: last + 1].tolist()
+
+    def _place(self, row: int) -> tuple[int, int, int, int]:
+        left, position = int(self.left[row]), self._position
+        size = min(left, self._room())
+        self.left[row] -= size
+        self._position += size
+        return row, int(self._lengths[row]) - left, size, position
+
+    def _room(self) -> int:
+        return self._window - self._position % self._window

@@ -3,10 +3,9 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from ludolake.llm.bm25 import CorpusStatistics, ShardIndex, corpus_statistics
+from ludolake.llm.bm25 import CorpusSearch, corpus_statistics
 from ludolake.llm.retrieval_packing import Packing, assemble_sequences, pack_by_retrieval
 from tests.builders import bag
 from tests.llm.corpora import (
@@ -26,7 +25,8 @@ def on_topic(topic: int, seed: int, words: int) -> str:
 
 def test_neighbours_are_ranked_by_bm25(spark):
     texts = [on_topic(number % 2, number, 5 + 3 * number) for number in range(20)]
-    statistics = corpus_statistics(documents(spark, dict(enumerate(texts))), 2**20)
+    corpus = documents(spark, dict(enumerate(texts)))
+    search = CorpusSearch(corpus, np.arange(20), corpus_statistics(corpus, 2**20), 2000)
     bags = [Counter(text.split()) for text in texts]
     mean = sum(words.total() for words in bags) / len(bags)
 
@@ -39,22 +39,43 @@ def test_neighbours_are_ranked_by_bm25(spark):
         return total
 
     allowed = ~np.isin(np.arange(20), [4, 6])
-    found = ShardIndex(pa.array(texts), statistics).neighbours(4, allowed, query_terms=64)
+    found = search.neighbours(np.array([4]), allowed, 20)[4]
     expected = sorted(filter(None, map(score, np.flatnonzero(allowed))), reverse=True)
     assert list(map(score, found)) == pytest.approx(expected)
 
 
-def test_each_text_draws_the_term_that_wins_under_its_full_weights():
-    repetitive = [prose(seed, 5 * seed, "ab") for seed in range(200)]
-    texts = pa.array([*ODD_TEXTS.values(), *repetitive, None])
-    statistics = CorpusStatistics(1000, 10**5, np.random.default_rng(0).integers(0, 1200, 64))
-    best = {}
-    for row, term, weight in zip(*statistics.weigh(texts)):
-        entry = (-math.log((term + 0.5) / 2**40) / weight, term)
-        best[row] = min(best.get(row, entry), entry)
-    expected = [best[row][1] if row in best else 0 for row in range(len(texts))]
-    assert statistics.draw_terms(texts).tolist() == expected
-    assert statistics.draw_terms(pa.array([None, " "])).tolist() == [0, 0]
+def brute_force_scores(texts: list[str]) -> np.ndarray:
+    bags = [Counter(text.split()) for text in texts]
+    counts = np.array([[words[term] for words in bags] for term in sorted(set().union(*bags))])
+    holders, sizes = (counts > 0).sum(axis=1, keepdims=True), counts.sum(axis=0)
+    rarity = np.log((len(texts) + 1) / (holders + 0.5))
+    return (counts > 0).T @ (rarity * counts * 2.2 / (counts + 0.3 + 0.9 * sizes / sizes.mean()))
+
+
+@pytest.mark.parametrize("passes", [{}, {"pass_hits": 4096}], ids=["one pass", "several passes"])
+def test_a_seed_gets_its_best_unused_neighbours_from_all_shards(spark, passes):
+    texts = [on_topic(key % 40, key, 15 + key % 20) for key in range(300)]
+    packing = Packing(end_id=1, window=200, shard_bytes=8000, term_buckets=2**22, **passes)
+    pieces = pack_by_retrieval(documents(spark, dict(enumerate(texts))), tokenizer_path(), packing)
+    scores, left = brute_force_scores(texts), np.array([len(token_ids(text, 1)) for text in texts])
+    seed, compared = None, 0
+    for piece in pieces.orderBy("sequence_id", "offset").collect():
+        best = scores[seed, left > 0].max() if piece.offset else 0
+        if best:
+            assert scores[seed, piece.doc_id] == pytest.approx(best, rel=1e-3)
+            compared += 1
+        else:
+            seed = piece.doc_id
+        left[piece.doc_id] -= piece.length
+    assert compared > 200 and not left.any()
+
+
+def test_seeds_that_compete_for_the_same_hits_search_again(spark):
+    copies = documents(spark, dict.fromkeys(range(300), "the same") | {300: None, 301: ""})
+    packing = Packing(end_id=1, window=256, pass_hits=1024)
+    pieces = pack_by_retrieval(copies, tokenizer_path(), packing)
+    sizes = [size for _, size in sorted(pieces.groupBy("sequence_id").sum("length").collect())]
+    assert set(sizes[:-1]) == {256} and sum(sizes) == 300 * len(token_ids("the same", 1)) + 2
 
 
 def test_every_id_of_odd_documents_lies_in_one_piece(spark):
