@@ -113,3 +113,11 @@ def test_copies_are_spread_over_the_shards(spark):
     pieces = pack_by_retrieval(copies, tokenizer_path(), Packing(1, 10**6, shard_bytes=8000))
     assert max(bag(pieces, "sequence_id").values()) <= 8000 / len(prose(1, 20))
     assert max(bag(pieces.selectExpr("shiftright(sequence_id, 40) AS run")).values()) < 60
+
+
+def test_a_long_seed_searches_with_all_its_terms(spark):
+    weighty, light = prose(1, 70), prose(2, 5, "ijklmnop")
+    texts = [f"{weighty} {weighty} {light}", weighty, prose(3, 5, "qrstuvwx"), light]
+    corpus = documents(spark, dict(enumerate(texts)))
+    pieces = pack_by_retrieval(corpus, tokenizer_path(), Packing(end_id=1))
+    assert [piece.doc_id for piece in pieces.orderBy("offset").collect()] == [0, 1, 3, 2]
