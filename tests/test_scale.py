@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.analytics.platforms import catalog_cube
 from ludolake.models import marts, staging
 from ludolake.operators import salting
 from ludolake.queries import audits, extraction, processing, reports
@@ -83,3 +84,17 @@ def test_top_games_are_cut_before_the_shuffle(spark, awkward_dir, plan_of):
 def test_a_year_is_read_without_opening_the_others(spark, lake, awkward_dir, plan_of):
     lake.raw.append(Snapshot(spark, awkward_dir)["raw_pages"])
     assert re.search(r"PartitionFilters: .*= 2020", plan_of(lake.raw.read().where("year = 2020")))
+
+
+def test_the_cube_counts_distinct_games_without_holding_their_cells(spark, plan_of):
+    def bridge(label: str) -> DataFrame:
+        game, year = "nullif(id % 40, 0) AS game_id", f"pmod(xxhash64(id, '{label}'), 4) AS year"
+        value = f"nullif(pmod(xxhash64('{label}', id), 6), 0) AS {label}"
+        return spark.range(300).selectExpr(game, value, year)
+
+    genres, platforms = bridge("genre_id"), bridge("platform_id")
+    cube = catalog_cube(genres, platforms)
+    assert not re.search(r"Keys .*(game_id.*genre_id|genre_id.*game_id)", plan_of(cube))
+    pairs = genres.dropna().join(platforms.dropna(), ["game_id", "year"])
+    expected = pairs.cube("year", "genre_id", "platform_id").agg(F.count_distinct("game_id"))
+    assert bag(cube) == bag(expected)
