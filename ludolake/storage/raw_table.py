@@ -20,8 +20,8 @@ class RawTable(Table):
     Readers and writers see the columns of a page and never that of the part.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _LAYOUT)
+    def __init__(self, spark: SparkSession, root: str, gzipped: bool = False):
+        super().__init__(spark, root, replace(_LAYOUT, gzipped=gzipped))
 
     def read(self, partitions: Partitions = None) -> DataFrame:
         return super().read(partitions).drop("part")

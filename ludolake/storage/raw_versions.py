@@ -21,7 +21,8 @@ _FINISHED_RUNS = TableSpec(
 class RawVersions:
     """Each run lands in a folder of its own, which counts once the list of finished runs names it.
 
-    Runs are numbered from 1 as they finish, and a year's current version is its highest.
+    Runs are numbered from 1 as they finish, and a year's current version is its highest. Every run
+    adds a full copy of its pages, so their JSON lines are gzipped. Plain ones are read as well.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -63,4 +64,4 @@ class RawVersions:
         return sorted(self._finished.read().collect())
 
     def _pages_of(self, folder: str) -> RawTable:
-        return RawTable(self.spark, f"{self._root}/runs/{folder}")
+        return RawTable(self.spark, f"{self._root}/runs/{folder}", gzipped=True)

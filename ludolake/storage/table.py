@@ -27,6 +27,8 @@ _FORMAT_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     },
 }
+# JSON repeats itself so much that the fastest level already saves most of its bytes.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 Partitions = Collection[int] | Collection[tuple[int, ...]] | None
 
@@ -175,6 +177,8 @@ class Table:
         if self.spec.cluster_by:
             rows = rows.orderBy(*self.spec.cluster_by)
         writer = rows.write.format(self.spec.file_format).options(**self._options)
+        if self.spec.gzipped:
+            writer = writer.options(**_GZIP_OPTIONS)
         return writer.partitionBy(*self.spec.partition_by)
 
     def _within(self, partitions: Partitions) -> Column:

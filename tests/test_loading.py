@@ -1,6 +1,9 @@
 """Loads from other tools' files, wide dimensions, history, versions and lasting views."""
 
+import gzip
+import json
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +15,8 @@ from ludolake.plans import history, load
 from ludolake.plans.raw_zone import store_pages
 from ludolake.schemas import LONG, STRING, TableSpec, struct_of
 from ludolake.storage.metastore import publish_staging_views
-from tests.builders import arrow_table, bag, frame, page, table
+from ludolake.storage.raw_table import RawTable
+from tests.builders import arrow_table, bag, frame, game, page, table
 
 
 def test_a_year_folder_keeps_its_year_and_a_missing_year_is_refused(spark, lake, tmp_path):
@@ -115,3 +119,23 @@ def test_a_range_that_cannot_be_split_is_named(spark, day):
     bounds = [(2020, date(2020, 3, 5), date(2020, 3, day))]
     with pytest.raises(Exception, match=f"from 2020-03-05 to 2020-03-0{day}"):
         split_ranges(frame(spark, "year long, range_start date, range_end date", bounds)).collect()
+
+
+def test_a_version_keeps_whole_pages_in_a_fraction_of_their_bytes(spark, lake):
+    pages = [page(f"{name}.json", [game(n, [4, 51]) for n in range(200)]) for name in "ab"]
+    with lake.raw_versions.new_version([2020]) as raw:
+        store_pages(table(spark, "raw_pages", pages), raw)
+    files = [file.read_bytes() for file in Path(raw.path).rglob("part-*")]
+    assert sum(map(len, files)) < sum(len(own["body"]) for own in pages) / 5
+
+    expected = bag([(own["file_path"], own["body"]) for own in pages])
+    lines = [json.loads(line) for file in files for line in gzip.decompress(file).splitlines()]
+    assert bag([(line["file_path"], line["body"]) for line in lines]) == expected
+    assert bag(lake.raw_versions.read(2020), "file_path", "body") == expected
+
+
+def test_a_version_of_plain_files_is_still_read(spark, lake):
+    with lake.raw_versions.new_version([2020]) as raw:
+        plain = RawTable(spark, str(Path(raw.path).parent))
+        store_pages(table(spark, "raw_pages", [page("a.json", "plain")]), plain)
+    assert bag(lake.raw_versions.read(2020), "body") == bag([("plain",)])
