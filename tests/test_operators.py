@@ -6,7 +6,8 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from ludolake.operators import date_ranges, paging
+from ludolake.frames import shuffle_partitions
+from ludolake.operators import date_ranges, paging, similarity
 from ludolake.operators.components import connected_components
 from ludolake.operators.dedup import drop_nearby_copies, first_per_key, last_per_key
 from ludolake.operators.merge import merge_rows
@@ -118,3 +119,23 @@ def test_nearest_sets_come_close_to_comparing_all_pairs(spark, sizes, count):
     with Scratch(spark) as scratch:
         labelled = frame(spark, "id bigint, labels array<bigint>", rows)
         assert_near_best_peers(nearest_by_jaccard(labelled, 5, scratch), items)
+
+
+def test_more_sets_are_compared_in_more_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    partitions, tasks = shuffle_partitions(spark), []
+    best_members = similarity._best_members
+
+    def note_tasks(*arguments):
+        best = best_members(*arguments)
+        tasks.append(best.rdd.getNumPartitions())
+        return best
+
+    monkeypatch.setattr(similarity, "_best_members", note_tasks)
+    monkeypatch.setattr(similarity, "_SETS_PER_TASK", 5, raising=False)
+    items = {item: {item, item + 1} for item in range(10 * partitions)}
+    rows = [(item, sorted(labels)) for item, labels in items.items()]
+    with Scratch(spark) as scratch:
+        labelled = frame(spark, "id bigint, labels array<bigint>", rows)
+        assert_near_best_peers(nearest_by_jaccard(labelled, 5, scratch), items)
+    assert tasks == [2 * partitions]
