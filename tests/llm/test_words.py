@@ -1,6 +1,7 @@
 """The word splitter and the encoder agree with plain versions on made-up texts."""
 
 import string
+import tracemalloc
 from itertools import product
 from pathlib import Path
 
@@ -113,3 +114,19 @@ def test_filtering_by_ids_is_the_same_beyond_the_broadcast_limit(spark, monkeypa
     rows = spark.range(5).toDF("doc_id")
     assert bag(corpus.keep_ids(rows, rows.where("doc_id > 2"))) == bag([(3,), (4,)])
     assert bag(corpus.drop_ids(rows, rows.where("doc_id > 0"))) == bag([(0,)])
+
+
+def test_encoding_more_texts_takes_little_more_memory_than_their_ids():
+    encoder = tokens.Encoder(Path(tokenizer_path()).read_text("utf-8"), 2)
+    text = prose(1, 400)
+    expected = token_ids(text, 2)
+    texts = pa.array([text] * 4000)
+    tracemalloc.start()
+    try:
+        ids, offsets = encoder.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(ids, np.tile(expected, 4000))
+    assert np.array_equal(offsets, len(expected) * np.arange(4001))
+    assert peak < 3 * ids.nbytes
