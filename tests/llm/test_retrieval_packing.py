@@ -157,3 +157,34 @@ def test_texts_without_any_word_are_packed(spark):
     blank = documents(spark, {1: None, 2: "", 3: " "})
     pieces = pack_by_retrieval(blank, tokenizer_path(), Packing(end_id=1))
     assert bag(pieces, "doc_id", "offset") == bag([(1, 0), (2, 1), (3, 2)])
+
+
+def test_more_passes_do_not_read_the_texts_more_often(spark):
+    corpus = documents(spark, {key: on_topic(key % 5, key, 20) for key in range(60)})
+
+    def texts_read(pass_hits: int) -> int:
+        reads = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                reads.add(len(batch))
+                yield batch
+
+        packing = Packing(end_id=1, window=200, pass_hits=pass_hits)
+        pack_by_retrieval(corpus.mapInArrow(count, corpus.schema), tokenizer_path(), packing)
+        return reads.value
+
+    assert texts_read(pass_hits=512) == texts_read(pass_hits=2**20)
+
+
+def test_stored_terms_give_the_neighbours_that_their_texts_give(spark, tmp_path):
+    texts = [*ODD_TEXTS.values(), *(on_topic(key % 5, key, 5 + key) for key in range(60))]
+    corpus, rows = documents(spark, dict(enumerate(texts))), np.arange(len(texts))
+    statistics = corpus_statistics(corpus, 2**18)
+
+    def neighbours(searched) -> dict:
+        found = CorpusSearch(searched, rows, statistics, 8000).neighbours(rows, rows % 7 > 0, 10)
+        return {seed: hits.tolist() for seed, hits in found.items()}
+
+    stored = bm25.store_weighed(corpus, statistics, str(tmp_path / "terms"))
+    assert neighbours(stored) == neighbours(corpus)
