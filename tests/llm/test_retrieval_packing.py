@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -188,3 +189,49 @@ def test_stored_terms_give_the_neighbours_that_their_texts_give(spark, tmp_path)
 
     stored = bm25.store_weighed(corpus, statistics, str(tmp_path / "terms"))
     assert neighbours(stored) == neighbours(corpus)
+
+
+def in_language(language: int, seed: int, words: int) -> str:
+    """Made-up words: those that are common in one language, and rare ones that all may use."""
+    draw = random.Random(seed)
+    common = [f"common{language}x{draw.randrange(400)}" for _ in range(words)]
+    return " ".join([*common, *(f"rare{draw.randrange(20_000)}" for _ in range(words // 4)), "a"])
+
+
+def test_a_search_in_several_languages_is_exact_and_adds_few_terms_one_by_one(spark, monkeypatch):
+    texts = pa.array([None, *(in_language(key % 4, key, 7 * key % 600) for key in range(599))])
+    corpus, rows = documents(spark, dict(enumerate(texts.to_pylist()))), np.arange(600)
+    statistics = corpus_statistics(corpus, 2**18)
+    seeds, queries = CorpusSearch(corpus, rows, statistics, 2**20)._queries(rows[:300])
+    owners, terms, weights = statistics.weigh(texts)
+    distinct, codes = np.unique(terms, return_inverse=True)
+    points = np.zeros((600, len(distinct)), np.float32)
+    points[owners, codes] = statistics.points(weights)
+    added = []
+
+    def count_and_add(scores, askers, values):
+        added.append(len(askers))
+        np.add.at(scores, askers, values)
+
+    counting = vars(np) | {"add": SimpleNamespace(at=count_and_add)}
+    monkeypatch.setattr(bm25, "np", SimpleNamespace(**counting))
+    monkeypatch.setattr(bm25, "_SCORE_CELLS", 2**13)
+    shards = [(own, texts.take(own)) for own in np.split(rows, [0, 1, 300])]
+    best = bm25.search_shards(shards, queries, statistics, 600)
+    hits = np.zeros((300, 600), np.int64)
+    for block, own in best.items():
+        askers, places = np.nonzero(own)
+        scores, inverted_rows = np.divmod(own[askers, places], 2**bm25._ROW_BITS)
+        hits[block * bm25._BLOCK_QUERIES + askers, bm25._ROW_MASK - inverted_rows] = scores
+    assert np.array_equal(hits, (points[seeds] > 0) @ points.T)
+    shared_terms = np.count_nonzero(points[seeds], axis=0) @ np.count_nonzero(points, axis=0)
+    assert 0 < sum(added) < shared_terms / 20
+
+
+def test_hits_are_shuffled_whole_but_compressed():
+    scores, rows = np.random.default_rng(0).integers(2**17, size=(2, 64, 80))
+    best = {0: scores << bm25._ROW_BITS | (bm25._ROW_MASK - rows), 3: np.zeros((5, 0), np.int64)}
+    batches = list(bm25._hit_batches(best))
+    read = {block: hits.tolist() for block, hits in bm25._hit_blocks(batches)}
+    assert read == {block: hits.tolist() for block, hits in best.items()}
+    assert sum(batch.nbytes for batch in batches) < 0.7 * best[0].nbytes
